@@ -1,0 +1,90 @@
+"""The stored snapshot history and the stored current state."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starledger.functions.times import utc_date
+from starledger.models import staging
+from starledger.sources.inputs import SNAPSHOT_SCHEMA
+from starledger.sources.scratch import set_aside
+from starledger.sources.tables import Table
+
+
+def newest_fetch(staged: DataFrame) -> int:
+    """The load cursor: the newest fetch time in microseconds since the epoch, or 0 without rows."""
+    return staged.agg(F.unix_micros(F.max("meta_fetched_at"))).first()[0] or 0
+
+
+def fetched_after(staged: DataFrame, cursor: int) -> DataFrame:
+    """The snapshots that were fetched strictly after the cursor."""
+    return staged.where(F.col("meta_fetched_at") > F.timestamp_micros(F.lit(cursor)))
+
+
+class History(Table):
+    """Staged snapshots by fetch month. Loads only append; versions are resolved when it is read."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(
+            spark, root, schema=staging.STAGED_SCHEMA, partition_by=staging.MONTH, sort_by=["meta_full_name"]
+        )
+
+    def resolved(self) -> DataFrame:
+        """The history as readers see it: the newest fetch per month and repository."""
+        return staging.resolve_versions(self.read())
+
+    def load(self, staged: DataFrame) -> None:
+        """Append all snapshots the first time, and from then on those fetched after the newest stored one.
+
+        The cursor is global, so offering the same files again adds nothing, but a snapshot that lands after a
+        newer one was loaded is lost. `late_snapshots` measures that loss; the streaming load avoids it.
+        """
+        if self.exists():
+            staged = fetched_after(staged, newest_fetch(self.read_last_partition()))
+        self.append(staged)
+
+
+class CurrentState(Table):
+    """The newest snapshot of every repository, kept up to date without going back to the history."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, schema=f"{staging.MONTH} date, {SNAPSHOT_SCHEMA}")
+
+    def merge(self, staged: DataFrame) -> DataFrame:
+        """Take over each snapshot that is at least as new as the stored one; nothing is ever deleted.
+
+        Returns `meta_full_name` and `change_kind`, 'inserted' or 'updated', of the rows taken over.
+        """
+        stored = self.read()
+        stored_at = F.col("stored_at")
+        changes = set_aside(
+            staging.latest_per_repository(staged)
+            .join(stored.select("meta_full_name", F.col("meta_fetched_at").alias("stored_at")), "meta_full_name", "left")
+            .where(stored_at.isNull() | (F.col("meta_fetched_at") >= stored_at))
+            .withColumn("change_kind", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
+        )
+        kept = stored.join(changes, "meta_full_name", "left_anti")
+        self.replace(changes.selectExpr(*staging.STAGED_COLUMNS).unionByName(kept))
+        return changes.select("meta_full_name", "change_kind")
+
+
+def late_snapshots(flat: DataFrame) -> DataFrame:
+    """The snapshots that a load after every UTC day would lose to its cursor, given as `cursor_at`.
+
+    `changes_history` marks those that would have been their month's surviving version.
+    """
+    landed = staging.usable(flat).withColumn("day", utc_date("landed_at"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    cursor = F.coalesce(F.max("newest").over(earlier_days), F.timestamp_seconds(F.lit(0)))
+    # One row per calendar day, however many snapshots there are.
+    cursors = landed.groupBy("day").agg(F.max("meta_fetched_at").alias("newest")).select("day", cursor.alias("cursor_at"))
+    survivors = staging.latest_per_month(staging.stage(flat)).select(
+        F.col("arrival_no").alias("snapshot_id"), F.lit(True).alias("changes_history")
+    )
+    return (
+        landed.join(F.broadcast(cursors), "day")
+        .where(F.col("meta_fetched_at") <= F.col("cursor_at"))
+        .select("snapshot_id", "meta_full_name", "meta_fetched_at", "landed_at", "cursor_at")
+        .distinct()
+        .join(survivors, "snapshot_id", "left")
+        .fillna({"changes_history": False})
+    )
