@@ -82,14 +82,16 @@ FLAT_COLUMNS = tuple(_FIELDS)
 
 
 def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A folder with one JSON document per file, as `file_id`, `file_path` below the root, and `content`.
+    """A folder with one JSON document per file, as `file_id`, `file_path` below the root, and `content`."""
+    return as_snapshot_files(read_whole_files(spark, root), root)
 
-    Ids rise with the modification time; a hash of the path orders files of the same millisecond.
-    """
-    prefix = Folder(spark, root) / ""
+
+def as_snapshot_files(text_files: DataFrame, root: str) -> DataFrame:
+    """Ids rise with the modification time; a hash of the path orders files of the same millisecond."""
+    prefix = Folder(text_files.sparkSession, root) / ""
     path = F.substr("file_path", F.lit(len(prefix) + 1))
     file_id = F.shiftleft(F.unix_millis("modified_at"), 20) + F.pmod(F.xxhash64(path), F.lit(1 << 20))
-    return read_whole_files(spark, root).select(file_id.alias("file_id"), path.alias("file_path"), "content")
+    return text_files.select(file_id.alias("file_id"), path.alias("file_path"), "content")
 
 
 def on_snapshot_path(files: DataFrame) -> DataFrame:

@@ -61,8 +61,12 @@ def write_ordered_csv(
 def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per non-empty file at or below the paths: `file_path`, `modified_at` and its text, `content`."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.select(
+    return as_text_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths))
+
+
+def as_text_files(binary_files: DataFrame) -> DataFrame:
+    """The rows of Spark's binary file source with their content as UTF-8 text."""
+    return binary_files.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),

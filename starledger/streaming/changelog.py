@@ -1,0 +1,103 @@
+"""The best row per key of a stream, and totals over those rows that follow every replacement.
+
+Spark cannot aggregate the output of a streaming aggregation whose rows may still change. So each batch stores
+what it changes: the new winner with `sign` 1, and the row that it beats with `sign` -1. Totals add up those
+signed rows. A batch writes only its own changes, and no key expires, so a row may be any amount late.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starledger.functions import ColumnOrName
+from starledger.operators.aggregates import stack
+from starledger.operators.ranking import first_per_key
+from starledger.sources.tables import Table
+
+SIGN = "sign"
+
+
+class Winners:
+    """For each key, the first row in `order` of all that were ever offered. Offering rows again changes nothing.
+
+    With `partition_by`, one of the keys with few values, a batch reads only the partitions that it touches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        order: Sequence[ColumnOrName],
+        partition_by: str | None = None,
+        compact_every: int = 50,
+    ):
+        self.table = Table(spark, root, partition_by=partition_by)
+        self._keys = list(keys)
+        self._order = order
+        self._partition_by = partition_by
+        self._compact_every = compact_every
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._best(self.table.read())
+
+    def changes(self, offered: DataFrame) -> DataFrame:
+        """The signed rows that offering these would store."""
+        challengers = first_per_key(offered, self._keys, self._order).withColumn(SIGN, F.lit(1))
+        if not self.table.exists():
+            return challengers
+        stored = self.table.read()
+        if self._partition_by:
+            touched = offered.agg(F.collect_set(self._partition_by)).first()[0]
+            stored = stored.where(F.col(self._partition_by).isin(touched))
+        holders = self._best(stored.join(challengers, self._keys, "left_semi")).withColumn(SIGN, F.lit(-1))
+        # Between equal rows the holder comes first, so a repeat is no change.
+        winning_sign = F.first(SIGN).over(Window.partitionBy(*self._keys).orderBy(*self._order, SIGN))
+        contests = challengers.unionByName(holders).withColumn("_winning_sign", winning_sign)
+        return contests.where(F.col("_winning_sign") == 1).drop("_winning_sign")
+
+    def store(self, changes: DataFrame) -> None:
+        """Append the result of `changes`, and from time to time leave the beaten rows behind."""
+        commit = self.table.append(changes)
+        if commit.number - commit.notes.get("compacted_in", 0) >= self._compact_every:
+            self.table.replace(self.read().withColumn(SIGN, F.lit(1)), compacted_in=commit.number + 1)
+
+    def offer(self, offered: DataFrame) -> None:
+        """Let rows compete with the stored ones."""
+        self.store(self.changes(offered))
+
+    def changes_since(self, number: int) -> tuple[list[DataFrame], int]:
+        """The signed rows of every commit after the given one, and the number of the newest."""
+        log = self.table.log
+        newest = log.head().number
+        commits = map(log.at, range(number + 1, newest + 1))
+        return [self.table.read_added(c) for c in commits if c.notes.get("compacted_in") != c.number], newest
+
+    def _best(self, stored: DataFrame) -> DataFrame:
+        return first_per_key(stored.where(F.col(SIGN) == 1), self._keys, self._order).drop(SIGN)
+
+
+class Totals(Table):
+    """`repo_count` and further sums per group of the winners. A group that has lost all its rows disappears."""
+
+    def __init__(self, root: str, winners: Winners, groups: Mapping[str, Column], sums: Mapping[str, Column]):
+        super().__init__(winners.table.spark, root)
+        self._winners = winners
+        self._groups = groups
+        self._sums = {"repo_count": F.lit(1), **sums}
+
+    def catch_up(self) -> None:
+        """Add the changes not yet counted. How far it got is committed with the totals, so none counts twice."""
+        pending, newest = self._winners.changes_since(self.log.head().notes.get("counted_to", 0))
+        if not pending:
+            return
+        amounts = stack(pending).select(
+            *(value.alias(name) for name, value in self._groups.items()),
+            *((value * F.col(SIGN)).alias(name) for name, value in self._sums.items()),
+        )
+        if self.exists():
+            amounts = amounts.unionByName(self.read())
+        totals = amounts.groupBy(*self._groups).agg(*(F.sum(name).alias(name) for name in self._sums))
+        self.replace(totals.where(F.col("repo_count") != 0), counted_to=newest)
