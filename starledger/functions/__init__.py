@@ -1,6 +1,8 @@
 """Column expressions. All are built from Spark's own functions, so no row ever passes through Python."""
 
+import operator
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def is_true(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of any number of conditions."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def sort_columns(names: Iterable[str]) -> list[Column]:
     """A sort order from column names; a leading minus means descending."""
     return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in names]

@@ -32,7 +32,7 @@ class History(Table):
         """The history as readers see it: the newest fetch per month and repository."""
         return staging.resolve_versions(self.read())
 
-    def load(self, staged: DataFrame) -> None:
+    def load(self, staged: DataFrame, **notes: int) -> None:
         """Append all snapshots the first time, and from then on those fetched after the newest stored one.
 
         The cursor is global, so offering the same files again adds nothing, but a snapshot that lands after a
@@ -40,7 +40,11 @@ class History(Table):
         """
         if self.exists():
             staged = fetched_after(staged, newest_fetch(self.read_last_partition()))
-        self.append(staged)
+        self.append(staged, **notes)
+
+    def compact(self) -> None:
+        """Rewrite the history without its superseded versions and small files. Readers see no difference."""
+        self.replace(self.resolved())
 
 
 class CurrentState(Table):

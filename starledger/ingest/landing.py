@@ -57,24 +57,12 @@ class Landing:
 
     def documents(self) -> DataFrame:
         """Everything landed: the whole `content`, its `meta` and `data_json`, and the response it came from."""
-        line = F.col("value")
-        opening = F.substring_index(line, _BEFORE_PAYLOAD, 1)
-        notes = F.from_json(F.concat(opening, F.lit("}}")), _NOTES_SCHEMA)
-        payload_start = F.length(opening) + len(_BEFORE_PAYLOAD) + 1
-        return (
-            self.table.read()
-            .select("*", F.inline(F.array(notes)))
-            .select(
-                F.col("extract_date").alias("run_month"),
-                "_meta.owner",
-                "_meta.repo",
-                F.col("_response.id").alias("response_id"),
-                F.timestamp_micros("_response.fetched_micros").alias("fetched_at"),
-                F.col("_meta").alias("meta"),
-                F.substring(line, payload_start, F.length(line) - payload_start).alias("data_json"),
-                line.alias("content"),
-            )
-        )
+        return _as_documents(self.table.read())
+
+    def documents_since(self, bookmark: int) -> tuple[DataFrame, int]:
+        """What has landed since an earlier call, and the bookmark for the next. The first bookmark is 0."""
+        head = self.table.log.head()
+        return _as_documents(self.table.read_added(head, since=bookmark)), head.number
 
     def first_fetches(self) -> DataFrame:
         """One document per run month and repository: the earliest fetch, whenever it was landed."""
@@ -88,3 +76,21 @@ class Landing:
         """Land each distinct response that has not landed before."""
         distinct = first_per_key(successes, ["response_id"], ["fetched_at"])
         self.land(distinct.join(self.documents(), "response_id", "left_anti"))
+
+
+def _as_documents(lines: DataFrame) -> DataFrame:
+    """Only the notes in front of each payload are parsed."""
+    line = F.col("value")
+    opening = F.substring_index(line, _BEFORE_PAYLOAD, 1)
+    notes = F.from_json(F.concat(opening, F.lit("}}")), _NOTES_SCHEMA)
+    payload_start = F.length(opening) + len(_BEFORE_PAYLOAD) + 1
+    return lines.select("*", F.inline(F.array(notes))).select(
+        F.col("extract_date").alias("run_month"),
+        "_meta.owner",
+        "_meta.repo",
+        F.col("_response.id").alias("response_id"),
+        F.timestamp_micros("_response.fetched_micros").alias("fetched_at"),
+        F.col("_meta").alias("meta"),
+        F.substring(line, payload_start, F.length(line) - payload_start).alias("data_json"),
+        line.alias("content"),
+    )

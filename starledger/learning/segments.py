@@ -27,7 +27,8 @@ def segment_repositories(current: DataFrame, as_of: date, segments: int = 6, see
     if points.isEmpty():
         return points.select("repo_full_name", F.lit(1).alias("segment"))
     scaled = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(scaled)
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(scaled)
     centres = model.clusterCenters()
     by_stars = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])
     segment = F.array_position(F.lit(by_stars), F.col("prediction")).cast("int")

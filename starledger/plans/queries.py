@@ -44,14 +44,13 @@ def monthly_refresh(
     portfolio = Portfolio(
         spark,
         target or scratch_path(spark, "portfolio"),
-        host=host,
         datasets=datasets,
         rules=declared_rules(spark, data_dir),
         limits=replace(UNCAPPED, fail_on_empty=fail_on_empty),
     )
     inputs = Inputs(**{table.name: read_input(spark, data_dir, table.name) for table in fields(Inputs)})
     result = portfolio.refresh(
-        inputs, run_date=run_date, as_of=as_of, skip_discovery=skip_discovery, skip_export=skip_export
+        inputs, host=host, run_date=run_date, as_of=as_of, skip_discovery=skip_discovery, skip_export=skip_export
     ).release
     if result.export:
         shown = side_by_side(spark, result.export.build.read, datasets.values())

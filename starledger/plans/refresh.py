@@ -14,6 +14,8 @@ from starledger.ingest.history import History
 from starledger.ingest.landing import Landing
 from starledger.models.warehouse import Warehouse
 from starledger.plans.release import Release, release
+from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
+from starledger.publish.dashboard import Dashboard
 from starledger.publish.datasets import Datasets
 from starledger.publish.site import Limits, Site
 from starledger.quality.rules import Rule
@@ -23,8 +25,8 @@ from starledger.quality.rules import Rule
 class Inputs:
     """What a run reads. `catalog_urls` only starts the catalog; from then on the stored one counts."""
 
-    catalog_urls: DataFrame
     fetch_responses: DataFrame
+    catalog_urls: DataFrame | None = None
     search_pages: DataFrame | None = None
     snapshot_files: DataFrame | None = None
 
@@ -46,28 +48,43 @@ class Portfolio:
         spark: SparkSession,
         root: str,
         *,
-        host: str,
-        datasets: Datasets,
-        rules: Sequence[Rule],
+        datasets: Datasets = STANDARD_DATASETS,
+        rules: Sequence[Rule] = STANDARD_RULES,
         limits: Limits | None = None,
     ):
-        self.host = host
         self.rules = rules
         self.catalog = Catalog(spark, f"{root}/catalog")
         self.landing = Landing(spark, f"{root}/landing")
         self.history = History(spark, f"{root}/history")
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.site = Site(spark, f"{root}/site", datasets, limits)
+        self.dashboard = Dashboard(spark, f"{root}/dashboard")
+
+    def load(self, snapshot_files: DataFrame | None = None) -> None:
+        """Load what has landed since the last load into the history, together with any further files."""
+        documents, bookmark = self.landing.documents_since(self.history.log.head().notes.get("landing_bookmark", 0))
+        staged = stage_documents(documents, "response_id", FROM_LANDING)
+        if snapshot_files is not None:
+            staged = staged.unionByName(stage_files(snapshot_files))
+        self.history.load(staged, landing_bookmark=bookmark)
 
     def refresh(
-        self, inputs: Inputs, *, run_date: date, as_of: date, skip_discovery: bool = False, skip_export: bool = False
+        self,
+        inputs: Inputs,
+        *,
+        host: str,
+        run_date: date,
+        as_of: date,
+        skip_discovery: bool = False,
+        skip_export: bool = False,
     ) -> Refresh:
         """Discover, fetch, load, build, test and publish.
 
         Every stage commits all or nothing and adds only what is missing. A run that stopped anywhere is simply
         started again, and ends in the same state as one that never stopped.
         """
-        self.catalog.create(inputs.catalog_urls)
+        if inputs.catalog_urls is not None:
+            self.catalog.create(inputs.catalog_urls)
         discovered = None
         if inputs.search_pages is not None and not skip_discovery:
             discovered = discover(inputs.search_pages, self.catalog)
@@ -77,12 +94,9 @@ class Portfolio:
             self.landing,
             landed_files=inputs.snapshot_files,
             run_date=run_date,
-            host=self.host,
+            host=host,
         )
-        staged = stage_documents(self.landing.documents(), "response_id", FROM_LANDING)
-        if inputs.snapshot_files is not None:
-            staged = staged.unionByName(stage_files(inputs.snapshot_files))
-        self.history.load(staged)
+        self.load(inputs.snapshot_files)
         site = None if skip_export else self.site
         released = release(self.history.resolved(), self.warehouse, site, self.rules, run_date=run_date, as_of=as_of)
         return Refresh(discovered, fetched, released)

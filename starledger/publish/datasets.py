@@ -1,15 +1,13 @@
 """The six public datasets: their declared columns, how they are written, and how they are read back."""
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import sort_columns
+from starledger.functions import all_of, sort_columns
 from starledger.functions.csv_text import format_field, join_fields, parse_field
 from starledger.sources.csv_files import PART_BYTES, NullRecordError, explode_fields, write_ordered_csv
 from starledger.sources.inputs import collect_settings
@@ -94,7 +92,7 @@ def write_dataset(rows: DataFrame, dataset: Dataset, path: str, part_bytes: int
     """
     _check_schema(rows, dataset)
     required = [field.name for field in dataset.fields if field.is_required]
-    is_complete = reduce(operator.and_, map(F.isnotnull, required), F.lit(True))
+    is_complete = all_of(map(F.isnotnull, required))
     line = join_fields(format_field(F.col(field.name), field.type_name) for field in dataset.fields)
     try:
         return write_ordered_csv(
@@ -131,7 +129,7 @@ def read_leniently(files: DataFrame, dataset: Dataset, types: Mapping[str, str]
     return (
         explode_fields(files, {name: F.lit(name) for name in dataset.columns})
         .withColumns(values | {"_is_empty": is_empty})
-        .withColumn("is_readable", reduce(operator.and_, checks))
+        .withColumn("is_readable", all_of(checks))
         .drop("_is_empty")
     )
 

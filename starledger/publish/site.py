@@ -127,6 +127,8 @@ class Site:
         """
         if only is not None and not dry_run:
             raise ExportError("a single dataset can be exported only in a dry run")
+        if only is not None and only not in self.datasets:
+            raise ExportError(f"there is no dataset {only!r}")
         started = datetime.now(UTC)
         build_id = build_id or started.strftime("%Y%m%dT%H%M%S%fZ")
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", build_id):

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions import all_of
 from starledger.functions.times import utc_date
 from starledger.operators.aggregates import stack
 from starledger.sources.inputs import collect_settings, literal_rows
@@ -32,6 +33,9 @@ class Rule:
     accepted: Sequence[str] | None = None
     bound: int | None = None
 
+    def __str__(self) -> str:
+        return f"{self.model}: {self.rule_kind}({', '.join(self.column_names)})"
+
 
 def load_rules(quality_rules: DataFrame) -> list[Rule]:
     """The rules in a settings table."""
@@ -47,10 +51,12 @@ def evidence(
     the row's source has it at all; a column that is not there breaks no rule.
     """
     types = dict(rows.dtypes)
-    notes = F.array(*(_note(rule, types, as_of, present) for rule in rules))
+    notes = [_note(rule, types, as_of) for rule in rules]
+    if present is not None:
+        notes = [F.when(all_of(present[name] for name in rule.column_names), note) for rule, note in zip(rules, notes)]
     rule_ids = F.expr(f"array({', '.join(f'{rule.rule_id:d}L' for rule in rules)})")
     return (
-        rows.select(*by, F.posexplode(notes).alias("_index", "key"))
+        rows.select(*by, F.posexplode(F.array(*notes)).alias("_index", "key"))
         .dropna(subset="key")
         .select(*by, rule_ids[F.col("_index")].alias("rule_id"), "key")
     )
@@ -91,17 +97,17 @@ def failed_rules(report: DataFrame) -> dict[int, int]:
     return dict(report.where(~F.col("passed")).select("rule_id", "failures").collect())
 
 
-def _note(rule: Rule, types: Mapping[str, str], as_of: date, present: Column | None) -> Column:
+def _note(rule: Rule, types: Mapping[str, str], as_of: date) -> Column:
     """Null if a row gives the rule nothing to count; else its key as JSON, or '' for a broken row rule."""
     name = rule.column_names[0]
     value = F.col(name)
     match rule.rule_kind:
         case "unique":
-            is_complete = F.array_min(F.array(*map(F.isnotnull, rule.column_names)))
+            is_complete = all_of(map(F.isnotnull, rule.column_names))
             parts = (F.unix_micros(part) if types[part] == "timestamp" else F.col(part) for part in rule.column_names)
             return F.when(is_complete, F.to_json(F.array(*(part.cast("string") for part in parts))))
         case "not_null":
-            is_broken = value.isNull() if present is None else value.isNull() & present[name]
+            is_broken = value.isNull()
         case "accepted_values":
             is_broken = value.isNotNull() & ~value.cast("string").isin(*rule.accepted)
         case "at_least":

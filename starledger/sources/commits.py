@@ -55,6 +55,12 @@ class CommitLog:
         self._log.create_text(_file_name(commit.number), json.dumps(asdict(commit)))
         return commit
 
+    def retired_folders(self) -> list[str]:
+        """The paths that were visible once and no longer are, for a retention job to delete when it sees fit."""
+        head = self.head()
+        once_visible = {folder for number in range(1, head.number) for folder in self.at(number).folders}
+        return [self.root / folder for folder in sorted(once_visible.difference(head.folders))]
+
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"

@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
-import tempfile
+from functools import cache
+from tempfile import TemporaryDirectory
 from threading import Lock
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
             if not configured and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starledger-"))
+            context.setCheckpointDir(configured or _temporary_folder().name)
         return context.getCheckpointDir()
 
 
@@ -42,3 +43,9 @@ def set_aside(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    """Made on first use and removed when Python exits."""
+    return TemporaryDirectory(prefix="starledger-", ignore_cleanup_errors=True)

@@ -54,9 +54,9 @@ class Table:
         commit = commit or self.log.head()
         return self._read(commit, commit.folders)
 
-    def read_added(self, commit: Commit) -> DataFrame:
-        """Only the rows that one commit wrote."""
-        earlier = set(self.log.at(commit.number - 1).folders)
+    def read_added(self, commit: Commit, since: int | None = None) -> DataFrame:
+        """Only the rows that a commit wrote, or that were written after commit number `since` and up to it."""
+        earlier = set(self.log.at(commit.number - 1 if since is None else since).folders)
         return self._read(commit, [folder for folder in commit.folders if folder not in earlier])
 
     def read_last_partition(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Table:
         last = max(head.folders, default="").partition("/")[0]
         return self._read(head, [folder for folder in head.folders if folder.startswith(f"{last}/")])
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Commit:
+    def append(self, rows: DataFrame, batch: BatchId | None = None, **notes: Any) -> Commit:
         """Add rows without touching stored files. A micro-batch that is offered again is ignored."""
         head = self.log.head()
         streams = head.notes.get("streams", {})
@@ -75,7 +75,7 @@ class Table:
             streams = streams | {batch.stream: batch.number}
         schema = _widen(StructType.fromJson(head.notes["schema"]), rows.schema) if head.number else rows.schema
         folders = head.folders + self._write(rows, head.next_label())
-        return self.log.commit(head, folders, schema=schema.jsonValue(), streams=streams)
+        return self.log.commit(head, folders, schema=schema.jsonValue(), streams=streams, **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> Commit:
         """Make `rows` the whole table. They may be derived from the table itself."""

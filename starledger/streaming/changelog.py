@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starledger.functions import ColumnOrName
 from starledger.operators.aggregates import stack
 from starledger.operators.ranking import first_per_key
+from starledger.sources.scratch import cut_lineage
 from starledger.sources.tables import Table
 
 SIGN = "sign"
@@ -43,14 +44,18 @@ class Winners:
         """One row per key."""
         return self._best(self.table.read())
 
-    def changes(self, offered: DataFrame) -> DataFrame:
-        """The signed rows that offering these would store."""
-        challengers = first_per_key(offered, self._keys, self._order).withColumn(SIGN, F.lit(1))
+    def challengers(self, offered: DataFrame) -> DataFrame:
+        """The best offered row of each key, computed once."""
+        return cut_lineage(first_per_key(offered, self._keys, self._order))
+
+    def changes(self, challengers: DataFrame) -> DataFrame:
+        """The signed rows to store: each challenger that wins, and the stored row that it beats."""
+        challengers = challengers.withColumn(SIGN, F.lit(1))
         if not self.table.exists():
             return challengers
         stored = self.table.read()
         if self._partition_by:
-            touched = offered.agg(F.collect_set(self._partition_by)).first()[0]
+            touched = challengers.agg(F.collect_set(self._partition_by)).first()[0]
             stored = stored.where(F.col(self._partition_by).isin(touched))
         holders = self._best(stored.join(challengers, self._keys, "left_semi")).withColumn(SIGN, F.lit(-1))
         # Between equal rows the holder comes first, so a repeat is no change.
@@ -59,14 +64,14 @@ class Winners:
         return contests.where(F.col("_winning_sign") == 1).drop("_winning_sign")
 
     def store(self, changes: DataFrame) -> None:
-        """Append the result of `changes`, and from time to time leave the beaten rows behind."""
+        """Append signed rows, and from time to time leave the beaten rows behind."""
         commit = self.table.append(changes)
         if commit.number - commit.notes.get("compacted_in", 0) >= self._compact_every:
             self.table.replace(self.read().withColumn(SIGN, F.lit(1)), compacted_in=commit.number + 1)
 
     def offer(self, offered: DataFrame) -> None:
         """Let rows compete with the stored ones."""
-        self.store(self.changes(offered))
+        self.store(self.changes(self.challengers(offered)))
 
     def changes_since(self, number: int) -> tuple[list[DataFrame], int]:
         """The signed rows of every commit after the given one, and the number of the newest."""
@@ -80,13 +85,21 @@ class Winners:
 
 
 class Totals(Table):
-    """`repo_count` and further sums per group of the winners. A group that has lost all its rows disappears."""
+    """Sums per group of the winners, with their number in the column `count`. An emptied group disappears."""
 
-    def __init__(self, root: str, winners: Winners, groups: Mapping[str, Column], sums: Mapping[str, Column]):
+    def __init__(
+        self,
+        root: str,
+        winners: Winners,
+        groups: Mapping[str, Column],
+        sums: Mapping[str, Column],
+        count: str = "repo_count",
+    ):
         super().__init__(winners.table.spark, root)
         self._winners = winners
         self._groups = groups
-        self._sums = {"repo_count": F.lit(1), **sums}
+        self._sums = {count: F.lit(1), **sums}
+        self._count = count
 
     def catch_up(self) -> None:
         """Add the changes not yet counted. How far it got is committed with the totals, so none counts twice."""
@@ -100,4 +113,4 @@ class Totals(Table):
         if self.exists():
             amounts = amounts.unionByName(self.read())
         totals = amounts.groupBy(*self._groups).agg(*(F.sum(name).alias(name) for name in self._sums))
-        self.replace(totals.where(F.col("repo_count") != 0), counted_to=newest)
+        self.replace(totals.where(F.col(self._count) != 0), counted_to=newest)

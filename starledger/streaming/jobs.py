@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.metrics import language_or_unknown
-from starledger.functions.times import hour_number, run_month
+from starledger.functions.times import hour_number, run_month, utc_month
 from starledger.ingest import discovery, fetch
 from starledger.ingest.catalog import Catalog, clean_lines
 from starledger.ingest.documents import stage_files
@@ -15,7 +15,6 @@ from starledger.ingest.history import History
 from starledger.ingest.landing import FETCH_ORDER, SNAPSHOT_KEY, Landing
 from starledger.models.staging import MONTH, usable
 from starledger.models.summaries import summarize_star_histogram
-from starledger.operators.ranking import first_per_key
 from starledger.publish.dashboard import TOTALS
 from starledger.sources.scratch import cut_lineage
 from starledger.sources.tables import BatchId, Table
@@ -83,17 +82,24 @@ class LoadHistory(StreamJob):
 
 
 class TrackCurrentState(StreamJob):
-    """Keeps the newest flat snapshot of every repository, with whichever columns the stream has."""
+    """Keeps the newest flat snapshot of every repository, with whichever columns the stream has.
+
+    Spark's state holds each repository's winner, so a batch writes those it touched and reads nothing back.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.current = _newest(spark, f"{root}/current", ["meta_full_name"])
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return usable(stream)
+        snapshots = usable(stream)
+        newest = F.max_by(F.struct(*snapshots.columns), F.struct("meta_fetched_at", "snapshot_id"))
+        return snapshots.groupBy("meta_full_name").agg(newest.alias("newest")).select("newest.*")
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.current.offer(rows)
+        self.current.store(rows.withColumn(SIGN, F.lit(1)))
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -165,7 +171,7 @@ class LandResponses(StreamJob):
         return fetch.successes(stream).withColumn("run_month", run_month("run_date"))
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        earliest = cut_lineage(first_per_key(rows, SNAPSHOT_KEY, FETCH_ORDER))
+        earliest = self.index.challengers(rows)
         changes = cut_lineage(self.index.changes(earliest.select(*SNAPSHOT_KEY, *FETCH_ORDER)))
         self.landing.land(earliest.join(changes.where(F.col(SIGN) == 1), "response_id", "left_semi"), batch)
         self.index.store(changes)
@@ -203,46 +209,45 @@ class GrowCatalog(StreamJob):
 
 
 class WatchFetches(StreamJob):
-    """Counts each response once, by outcome, in the UTC hour of its fetch.
+    """Counts each response once, by outcome, in the UTC hour of its fetch, however late it or a repeat comes.
 
-    Spark's state remembers every response id, so a repeat is recognized however late it comes. If the log is
-    known to be at most so late, a `lateness` such as '3 days' bounds that state; later rows are then ignored.
+    The ids seen are stored by month. Spark's own deduplication would have to hold all of them in its state for
+    ever, and would send every copy of a response to one task.
     """
 
-    output_mode = "complete"
+    outcomes = ("ok", "refused", "not_found", "no_answer", "other_failure")
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.lateness = lateness
-        self.hours = Table(spark, f"{root}/hours")
+        self.seen = Winners(spark, f"{root}/seen", ["month", "response_id"], ["hour"], partition_by="month")
+        self.hours = Totals(
+            f"{root}/hours",
+            self.seen,
+            groups={"hour_start": F.timestamp_seconds(F.col("hour") * 3600)},
+            sums={f"{name}_count": (F.col("outcome") == name).cast("int") for name in self.outcomes},
+            count="request_count",
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        responses = fetch.mark_successes(stream).select("response_id", "fetched_at", "status_code", "is_ok")
-        if self.lateness:
-            responses = responses.withWatermark("fetched_at", self.lateness)
-        status, requests = F.col("status_code"), F.count("*")
-        counts = {
-            "ok_count": F.count_if("is_ok"),
-            "refused_count": F.count_if(status.isin(403, 429)),
-            "not_found_count": F.count_if(status == 404),
-            "no_answer_count": F.count_if(status.isNull()),
-        }
-        return (
-            responses.dropDuplicates(["response_id", "fetched_at"])
-            .groupBy(F.timestamp_seconds(hour_number("fetched_at") * 3600).alias("hour_start"))
-            .agg(
-                requests.alias("request_count"),
-                *(count.alias(name) for name, count in counts.items()),
-                (requests - sum(counts.values())).alias("other_failure_count"),
-                ((requests - counts["ok_count"]) / requests).alias("failure_rate"),
-            )
+        status = F.col("status_code")
+        outcome = (
+            F.when(F.col("is_ok"), "ok")
+            .when(status.isin(403, 429), "refused")
+            .when(status == 404, "not_found")
+            .when(status.isNull(), "no_answer")
+            .otherwise("other_failure")
+        )
+        return fetch.mark_successes(stream).select(
+            "response_id", utc_month("fetched_at").alias("month"), hour_number("fetched_at").alias("hour"), outcome.alias("outcome")
         )
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.hours.replace(rows)
+        self.seen.offer(rows)
+        self.hours.catch_up()
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        requests = F.col("request_count")
+        return self.hours.read().withColumn("failure_rate", (requests - F.col("ok_count")) / requests)
 
 
 def _newest(spark: SparkSession, root: str, keys: list[str], partition_by: str | None = None) -> Winners:

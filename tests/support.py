@@ -1,13 +1,63 @@
-"""Comparing Spark results with plain SQL."""
+"""Looking at Spark results and comparing them."""
 
+import importlib
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+import starledger
 from starledger.sources.inputs import SCHEMAS, input_path
+from tests.builders import frame
+
+
+def _queries_with_sql() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """A query has a statement of its name beside it. The two named here are inputs of queries, not results."""
+    found = {}
+    for path in sorted(Path(starledger.__file__).parent.glob("*/sql/*.sql")):
+        queries = importlib.import_module(f"starledger.{path.parents[1].name}.queries")
+        if hasattr(queries, path.stem) and path.stem not in ("monthly_rows", "staged_files"):
+            found[path.stem] = getattr(queries, path.stem)
+    return found
+
+
+QUERIES_WITH_SQL = _queries_with_sql()
+
+
+def dicts(result: DataFrame) -> list[dict]:
+    """The rows by column name, with instants that know their zone."""
+    return result.toArrow().to_pylist()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, of all columns or of the named ones."""
+    rows = [tuple(row.values()) for row in dicts(result.select(*columns or ["*"]))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values(result: DataFrame) -> list:
+    """The first column, in the result's own order."""
+    return result.toArrow().column(0).to_pylist()
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: list, kind: str = "string") -> list:
+    """A column function applied to each input."""
+    return values(frame(spark, f"input {kind}", [{"input": value} for value in inputs]).select(function(F.col("input"))))
+
+
+def files_in(folder: Path) -> dict[Path, bytes]:
+    """The data files below a folder, in name order."""
+    return {path.relative_to(folder): path.read_bytes() for path in sorted(folder.rglob("part-*"))}
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
