@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.models.staging import newest_first
+from starledger.models.staging import newest_per
 from starledger.operators.graphs import connected_components
 from starledger.operators.joins import look_up
 from starledger.operators.ordering import sort_into_slices, with_previous, with_running_sums
-from starledger.operators.ranking import first_per_key
 from starledger.sources.scratch import set_aside
 
 TRACKED_ATTRIBUTES = ("full_name", "language", "license_name", "archived")
@@ -23,7 +22,7 @@ def attribute_versions(staged: DataFrame, attributes: Sequence[str] = TRACKED_AT
     This looks at every fetch, so a polled repository can be huge. It is read in slices, not in one window.
     """
     fetch = [_NAME, "meta_fetched_at"]
-    fetches = first_per_key(staged, fetch, newest_first()).select(*fetch, *attributes)
+    fetches = newest_per(staged, fetch).select(*fetch, *attributes)
     compared = with_previous(sort_into_slices(fetches, fetch), [_NAME], attributes, "previous")
     flagged = compared.withColumn("is_start", ~F.col("previous").eqNullSafe(F.struct(*attributes)))
     numbered = with_running_sums(flagged, [_NAME], {"own_version": F.col("is_start").cast("int")})

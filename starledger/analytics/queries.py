@@ -48,6 +48,16 @@ def freshness_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.freshness_transitions(monthly_rows(spark, data_dir))
 
 
+def star_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-month dips and spikes in star counts that distort totals and trending lists."""
+    return trends.star_glitches(monthly_rows(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the repositories added in each month stay fetched and stay active."""
+    return trends.cohort_retention(monthly_rows(spark, data_dir))
+
+
 def repo_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity periods of each repository's name, language, licence and archive state."""
     return identity.attribute_versions(staged_rows(spark, data_dir))

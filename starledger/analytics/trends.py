@@ -130,6 +130,45 @@ def freshness_transitions(monthly: DataFrame) -> DataFrame:
     )
 
 
+def star_glitches(monthly: DataFrame, factor: int = 2, min_stars: int = 10) -> DataFrame:
+    """Months whose star count is a 'dip' or a 'spike' against both neighbouring observations.
+
+    A thin payload reads as 0 stars, and the recovery from it would top the next month's trending list.
+    """
+    series = Window.partitionBy("repo_full_name").orderBy("snapshot_month")
+    stars, before, after = F.col("stargazers_count"), F.col("stars_before"), F.col("stars_after")
+
+    def far_above(high: Column, low: Column) -> Column:
+        return (high / factor > low) & (high - low >= min_stars)
+
+    kind = F.when(far_above(F.least(before, after), stars), "dip").when(
+        far_above(stars, F.greatest(before, after)), "spike"
+    )
+    return (
+        _named(monthly)
+        .select(*_KEY, stars)
+        .withColumns({"stars_before": F.lag(stars).over(series), "stars_after": F.lead(stars).over(series)})
+        .withColumn("glitch", kind)
+        .dropna()
+    )
+
+
+def cohort_retention(monthly: DataFrame) -> DataFrame:
+    """Of the repositories first fetched in a month, how many are still fetched, and active, some months on."""
+    first_month = F.min("snapshot_month").over(Window.partitionBy("repo_full_name"))
+    months_since = month_number("snapshot_month") - month_number("cohort_month")
+    is_active = age_days("pushed_at", utc_date("meta_fetched_at")) <= ACTIVE_DAYS
+    cohort_size = F.max("repo_count").over(Window.partitionBy("cohort_month"))
+    return (
+        _named(monthly)
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("repo_count"), F.count_if(is_active).alias("active_repo_count"))
+        .withColumn("fetched_share", F.col("repo_count") / cohort_size)
+        .withColumn("active_share", F.col("active_repo_count") / cohort_size)
+    )
+
+
 def backfill_kpis(monthly: DataFrame) -> DataFrame:
     """The headline totals at the end of every month, with unfetched repositories carried forward.
 

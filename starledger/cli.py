@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.ingest.catalog import read_catalog_csv
 from starledger.ingest.discovery import discover
 from starledger.ingest.documents import read_snapshot_folder
-from starledger.ingest.fetch import FetchRun, fetch
+from starledger.ingest.fetch import fetch
 from starledger.plans.refresh import Inputs, Portfolio
 from starledger.publish import audit
 from starledger.publish.datasets import ExportError
@@ -80,7 +80,7 @@ class Commands:
         )
         return {
             "discovery": result.discovery and result.discovery.counters,
-            "fetch": _describe_fetch(result.fetch),
+            "fetch": result.fetch.counters,
             "failures": self._name_failures(result.release.failures),
             "export": result.release.export and _describe_export(result.release.export),
         }
@@ -91,7 +91,7 @@ class Commands:
         if (pages := self._search_pages()) is None:
             return {"lines": catalog.size()}
         run = discover(pages, catalog)
-        return run.counters | {"failed_pages": run.failed_pages.count(), "lines": catalog.size()}
+        return run.counters | {"lines": catalog.size()}
 
     def fetch(self) -> Report:
         """Land the run month's missing snapshots."""
@@ -106,13 +106,13 @@ class Commands:
             force=self.options.force,
             only=self.options.repo,
         )
-        return _describe_fetch(run)
+        return run.counters
 
     def build(self) -> Report:
         """Load new snapshots into the history and rebuild the models."""
         portfolio = self._portfolio
         portfolio.load(self._snapshot_files())
-        return {"models": list(portfolio.warehouse.build(portfolio.history.resolved(), self.as_of))}
+        return {"models": list(portfolio.warehouse.update(portfolio.history, self.as_of))}
 
     def test(self) -> Report:
         """Run the data tests on the stored models."""
@@ -224,10 +224,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 1 if report.get("error") or report.get("failures") else 0
 
 
-def _describe_fetch(run: FetchRun) -> Report:
-    return run.counters | {"rejected_lines": run.rejected_lines.count()}
-
-
 def _describe_export(export: Export) -> Report:
     build = export.build
     return {"folder": build.folder.path, "promoted": export.is_promoted, "no_op": export.no_op, "files": list(build.entries.values())}

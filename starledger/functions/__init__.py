@@ -35,6 +35,14 @@ def sort_columns(names: Iterable[str]) -> list[Column]:
     return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in names]
 
 
+def once(value: Column) -> Column:
+    """Select a costly value so that it is computed once per row.
+
+    Spark copies an ordinary projection into every later filter that mentions it, but not a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly expression once and use it several times, also inside an array function."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

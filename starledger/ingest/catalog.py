@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import ColumnOrName
+from starledger.functions import once
 from starledger.functions.csv_text import quote
 from starledger.functions.text import strip
 from starledger.sources.commits import CommitLog
 from starledger.sources.csv_files import explode_fields, read_whole_files, with_records_before, write_ordered_csv
-from starledger.sources.inputs import SCHEMAS, literal_rows
+from starledger.sources.inputs import literal_rows
 
 # The authority and the path of a URL. Spark's `parse_url` gives up on a URL with a space in it.
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
@@ -18,8 +18,7 @@ _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 def read_catalog_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """`line_no` and `url` from CSV files with a `url` header and any mix of line ends, in file name order."""
-    files = with_records_before(read_whole_files(spark, paths))
-    return explode_fields(files, {"url": F.lit("url")}).select(F.col("record_no").alias("line_no"), "url")
+    return _lines_of(with_records_before(read_whole_files(spark, paths)))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -33,16 +32,20 @@ def parse_urls(lines: DataFrame, host: str) -> DataFrame:
     A line is 'invalid' if it is no URL of a repository on the host, and 'malformed' if it starts like one but
     goes on, as a deep link or two URLs run together do.
     """
-    parts = F.col("_parts")
+    parts = F.col("_pieces.parts")
     owner, repo = F.get(parts, 0), F.get(parts, 1)
-    is_on_host = F.regexp_extract("url", _URL, 1).isin(host, f"www.{host}")
+    is_on_host = F.col("_pieces.authority").isin(host, f"www.{host}")
+    pieces = F.struct(
+        F.regexp_extract("url", _URL, 1).alias("authority"),
+        F.array_remove(F.split(F.regexp_extract("url", _URL, 2), "/"), "").alias("parts"),
+    )
     reason = F.when(~is_on_host | (F.size(parts) < 2), "invalid").when(
         (F.size(parts) > 2) | repo.contains(host), "malformed"
     )
     is_accepted = F.col("reject_reason").isNull()
     return (
         clean_lines(lines)
-        .withColumn("_parts", F.array_remove(F.split(F.regexp_extract("url", _URL, 2), "/"), ""))
+        .select("*", once(pieces).alias("_pieces"))
         .withColumn("reject_reason", reason)
         .select(
             *lines.columns,
@@ -53,6 +56,26 @@ def parse_urls(lines: DataFrame, host: str) -> DataFrame:
     )
 
 
+def duplicate_entries(lines: DataFrame, host: str) -> DataFrame:
+    """Each `repository` that several lines stand for, with its `line_count`, `name_count` and `first_line_no`.
+
+    Hosts ignore case and a '.git' ending, but the history does not: every further name is fetched and counted
+    as a repository of its own. Repeats of one name are harmless.
+    """
+    name = F.concat_ws("/", "owner", "repo")
+    return (
+        parse_urls(lines, host)
+        .where(F.isnull("reject_reason"))
+        .groupBy(F.regexp_replace(F.lower(name), r"\.git\z", "").alias("repository"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(name).alias("name_count"),
+            F.min("line_no").alias("first_line_no"),
+        )
+        .where(F.col("line_count") > 1)
+    )
+
+
 class Catalog:
     """A stored catalog: CSV files with a `url` header, to which each append adds a folder."""
 
@@ -70,19 +93,29 @@ class Catalog:
 
     def lines(self) -> DataFrame:
         """`line_no`, from 1 without gaps, and `url`."""
-        folders = [self.log.root / folder for folder in self.log.head().folders]
-        if not folders:
-            return literal_rows(self.spark, [], SCHEMAS["catalog_urls"])
-        return read_catalog_csv(self.spark, folders)
+        return _lines_of(with_records_before(self._files()))
+
+    def urls(self) -> DataFrame:
+        """Every line's `url`, without the extra pass that numbers them."""
+        return _lines_of(self._files()).select("url")
 
     def create(self, hand_kept: DataFrame) -> None:
         """Start the catalog from a hand-kept list, unless it exists. Repeats and bad URLs are kept."""
         if not self.exists():
             self.append(clean_lines(hand_kept), ["line_no"])
 
-    def append(self, urls: DataFrame, order: Sequence[ColumnOrName]) -> None:
+    def append(self, urls: DataFrame, order: Sequence[str]) -> None:
         """Add lines at the end, all or none."""
         head = self.log.head()
         folder = f"lines={head.next_label()}"
         added = write_ordered_csv(urls, self.log.root / folder, header="url", record=quote(F.col("url")), order=order)
         self.log.commit(head, [*head.folders, folder], lines=head.notes.get("lines", 0) + added)
+
+    def _files(self) -> DataFrame:
+        if folders := [self.log.root / folder for folder in self.log.head().folders]:
+            return read_whole_files(self.spark, folders)
+        return literal_rows(self.spark, [], "file_path string, content string")
+
+
+def _lines_of(files: DataFrame) -> DataFrame:
+    return explode_fields(files, {"url": F.lit("url")}).select(F.col("record_no").alias("line_no"), "url")

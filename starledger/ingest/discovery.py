@@ -50,9 +50,11 @@ def search(
 
 def parse_pages(logged: DataFrame) -> DataFrame:
     """Reduce logged pages to `is_failed` and `urls`, which has one entry per item, null where it has no URL."""
-    pages = with_json_object(logged, "body", "struct<items array<string>>", "page")
-    is_answered = is_true(F.col("status_code") < 400) & F.col("page").isNotNull()
-    urls = F.transform("page.items", lambda item: F.from_json(item, "html_url string").html_url)
+    pages = with_json_object(logged, "body", "struct<items array<struct<html_url string>>>", "page")
+    # A single item that is no object spoils the typed list, so a page without one is read again item by item.
+    pages = with_json_object(pages, F.when(F.isnull("page.items"), F.col("body")), "struct<items array<string>>", "odd")
+    urls = F.coalesce("page.items.html_url", F.transform("odd.items", lambda item: F.get_json_object(item, "$.html_url")))
+    is_answered = is_true(F.col("status_code") < 400) & (F.isnotnull("page") | F.isnotnull("odd"))
     return pages.select(
         "search_id",
         "page_no",
@@ -120,7 +122,7 @@ def discovery_counters(marked: DataFrame) -> DataFrame:
 
 def extend_catalog(catalog: Catalog, results: DataFrame) -> dict[str, int]:
     """Append the URLs that the catalog lacks, in the order they first came up, and return the counters."""
-    marked = cut_lineage(mark_new(first_sightings(results), catalog.lines()))
+    marked = cut_lineage(mark_new(first_sightings(results), catalog.urls()))
     counters = discovery_counters(marked).first().asDict()
     if counters["added"] or not catalog.exists():
         catalog.append(marked.where("is_new"), SIGHTING)
@@ -139,5 +141,7 @@ def discover(logged_pages: DataFrame, catalog: Catalog, page_size: int = PAGE_SI
     """Extend the catalog from logged search pages. Running it again adds nothing."""
     pages = cut_lineage(parse_pages(logged_pages))
     counters = extend_catalog(catalog, result_urls(pages, page_size))
+    failed = pages.where("is_failed").select("search_id", "page_no", "status_code")
+    counters["failed_pages"] = failed.count()
     log.info("discovery: %s", counters)
-    return DiscoveryRun(counters, pages.where("is_failed").select("search_id", "page_no", "status_code"))
+    return DiscoveryRun(counters, failed)

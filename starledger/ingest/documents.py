@@ -57,6 +57,9 @@ _PARSED_AS = {
     "fragment": "variant",
 }
 
+# The JSON type that each kind should have, where that is not a string.
+_JSON_TYPES = {"count": "number", "flag": "boolean", "list": "array", "fragment": "object"}
+
 
 class _Field(NamedTuple):
     path: tuple[str, ...]
@@ -142,6 +145,29 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return flat.select("file_id", "file_path", reason.alias("reason")).dropna(subset="reason")
 
 
+def payload_drift(files: DataFrame) -> DataFrame:
+    """Top-level payload fields whose values the load cannot use, with the files that have them.
+
+    `problem` is 'unknown' for an undeclared field and 'mistyped' for a declared one with another `json_type`.
+    Flattening hides both, so this is where a change in the host's API first shows.
+    """
+    declared = {field.path[1]: field.kind for field in _FIELDS.values() if field.path[:-1] == ("data",)}
+    expected = F.map_from_arrays(F.lit(list(declared)), F.lit([_JSON_TYPES.get(k, "string") for k in declared.values()]))
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
+    json_type = F.when(F.col("type").isin("BIGINT", "DECIMAL", "DOUBLE"), "number").otherwise(F.lower("type"))
+    wanted = expected[F.col("field_name")]
+    return (
+        with_json_object(on_snapshot_path(files), "content", "struct<data map<string, variant>>", "document")
+        .select("file_id", F.explode("document.data").alias("field_name", "value"))
+        .groupBy("field_name", spark_type.alias("type"))
+        .agg(F.count("*").alias("file_count"), F.min("file_id").alias("first_file_id"))
+        .withColumn("problem", F.when(wanted.isNull(), "unknown").when(wanted != json_type, "mistyped"))
+        .groupBy("field_name", json_type.alias("json_type"), "problem")
+        .agg(F.sum("file_count").alias("file_count"), F.min("first_file_id").alias("first_file_id"))
+        .where(F.isnotnull("problem") & (F.col("json_type") != "void"))
+    )
+
+
 def _struct_type(fields: Sequence[_Field]) -> str:
     members: dict[str, list[_Field]] = defaultdict(list)
     for field in fields:

@@ -11,6 +11,7 @@ from starledger.functions import is_true, total
 from starledger.ingest.catalog import parse_urls
 from starledger.ingest.documents import SNAPSHOT_PATH, on_snapshot_path
 from starledger.ingest.landing import FETCH_ORDER, Landing
+from starledger.operators.aggregates import one_row
 from starledger.operators.json_objects import with_json_object
 from starledger.operators.ranking import first_per_key
 from starledger.sources.inputs import literal_rows
@@ -127,10 +128,10 @@ def fetch(
     if landed_files is not None:
         landed = landed.unionByName(repositories_with_files(landed_files, run_date))
     outcomes = set_aside(decide_outcomes(listed_repositories(lines, host, only), landed, responses, run_date, force))
-    counters = fetch_counters(outcomes).first().asDict()
+    rejected = parse_urls(lines, host).dropna(subset="reject_reason").select("line_no", "url", "reject_reason")
+    counters = one_row(fetch_counters(outcomes), rejected.agg(F.count("*").alias("rejected_lines"))).first().asDict()
     if counters["saved"]:
         land = landing.land_missing if force else landing.land
         land(outcomes.where(F.col("outcome") == "saved"))
     log.info("fetch: %s", counters)
-    rejected = parse_urls(lines, host).dropna(subset="reject_reason").select("line_no", "url", "reject_reason")
     return FetchRun(counters, outcomes.drop("run_date", "body"), rejected)

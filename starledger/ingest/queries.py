@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starledger.defaults import AS_OF, HOST, RUN_DATE
 from starledger.functions.times import whole_seconds
 from starledger.ingest import discovery, documents, fetch
-from starledger.ingest.catalog import Catalog, clean_lines, parse_urls
-from starledger.ingest.history import CurrentState, History, fetched_after, late_snapshots, newest_fetch
+from starledger.ingest.catalog import Catalog, clean_lines, duplicate_entries, parse_urls, read_catalog_csv
+from starledger.models.history import CurrentState, History, fetched_after, late_snapshots, newest_fetch
 from starledger.ingest.landing import META_KEYS, Landing
 from starledger.models.queries import current_state, staged_rows
 from starledger.models.staging import HISTORY_KEY, without_arrival
@@ -26,9 +26,15 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_input(spark, data_dir, "catalog_urls"))
 
 
-def repo_url_parse(spark: SparkSession, data_dir: str, host: str = HOST) -> DataFrame:
-    """Each catalog URL split into owner and repository, or the reason why it is rejected."""
-    return parse_urls(read_input(spark, data_dir, "catalog_urls"), host)
+def repo_url_parse(spark: SparkSession, data_dir: str, host: str = HOST, csv_file: str | None = None) -> DataFrame:
+    """Each URL of the catalog table, or of a CSV file, split into owner and repository or rejected with a reason."""
+    lines = read_catalog_csv(spark, csv_file) if csv_file else read_input(spark, data_dir, "catalog_urls")
+    return parse_urls(lines, host)
+
+
+def catalog_duplicates(spark: SparkSession, data_dir: str, host: str = HOST) -> DataFrame:
+    """The repositories that the catalog lists more than once, and whether that gets them counted twice."""
+    return duplicate_entries(read_input(spark, data_dir, "catalog_urls"), host)
 
 
 def discovery_filter(
@@ -135,10 +141,18 @@ def rejected_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.rejected_files(read_input(spark, data_dir, "snapshot_files"))
 
 
-def load_snapshot_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the landed files into a history table, and return it as readers see it."""
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload fields that the load ignores or defaults, because they are unknown or of another type."""
+    return documents.payload_drift(read_input(spark, data_dir, "snapshot_files"))
+
+
+def load_snapshot_history(
+    spark: SparkSession, data_dir: str, target: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Load the table of landed files, or a `folder` of them, into a history, and return it as readers see it."""
+    files = documents.read_snapshot_folder(spark, folder) if folder else read_input(spark, data_dir, "snapshot_files")
     history = History(spark, target or scratch_path(spark, "history"))
-    history.load(staged_files(spark, data_dir))
+    history.load(documents.stage_files(files))
     return without_arrival(history.resolved())
 
 

@@ -1,10 +1,14 @@
 """The stored snapshot history and the stored current state."""
 
+from collections import Counter
+from posixpath import dirname
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.times import utc_date
 from starledger.models import staging
+from starledger.sources.commits import Commit
 from starledger.sources.inputs import SNAPSHOT_SCHEMA
 from starledger.sources.scratch import set_aside
 from starledger.sources.tables import Table
@@ -21,7 +25,7 @@ def fetched_after(staged: DataFrame, cursor: int) -> DataFrame:
 
 
 class History(Table):
-    """Staged snapshots by fetch month. Loads only append; versions are resolved when it is read."""
+    """Staged snapshots by fetch month. Loads only append, and readers resolve the versions that still compete."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(
@@ -30,7 +34,10 @@ class History(Table):
 
     def resolved(self) -> DataFrame:
         """The history as readers see it: the newest fetch per month and repository."""
-        return staging.resolve_versions(self.read())
+        head = self.log.head()
+        settled, contested = self._settled_and_contested(head)
+        rows = self._read(head, settled)
+        return rows.unionByName(staging.resolve_versions(self._read(head, contested))) if contested else rows
 
     def load(self, staged: DataFrame, **notes: int) -> None:
         """Append all snapshots the first time, and from then on those fetched after the newest stored one.
@@ -40,11 +47,30 @@ class History(Table):
         """
         if self.exists():
             staged = fetched_after(staged, newest_fetch(self.read_last_partition()))
-        self.append(staged, **notes)
-
-    def compact(self) -> None:
-        """Rewrite the history without its superseded versions and small files. Readers see no difference."""
-        self.replace(self.resolved())
+        self.append(staging.resolve_versions(staged), resolved_in=self._resolved_with_next(), **notes)
+
+    def compact(self) -> Commit:
+        """Rewrite the months whose versions still compete, and return a commit that needs no resolving."""
+        head = self.log.head()
+        settled, contested = self._settled_and_contested(head)
+        if not contested:
+            return head
+        winners = staging.resolve_versions(self._read(head, contested))
+        return self.replace(winners, keep=settled, resolved_in=self._resolved_with_next())
+
+    def _resolved_with_next(self) -> list[int]:
+        head = self.log.head()
+        return [*head.notes.get("resolved_in", ()), head.number + 1]
+
+    def _settled_and_contested(self, commit: Commit) -> tuple[list[str], list[str]]:
+        """A month is settled if one resolving write made all of it. It is then read without a shuffle."""
+        writes = Counter(dirname(folder) for folder in commit.folders)
+        settled = [
+            folder
+            for folder in commit.folders
+            if writes[dirname(folder)] == 1 and self.written_in(folder) in commit.notes.get("resolved_in", ())
+        ]
+        return settled, sorted(set(commit.folders).difference(settled))
 
 
 class CurrentState(Table):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.defaults import AS_OF
 from starledger.models import repositories, staging, summaries
+from starledger.models.history import History
 from starledger.models.warehouse import Models, Warehouse, describe, register_views
 from starledger.sources.inputs import read_input
 from starledger.sources.scratch import scratch_path
@@ -109,3 +110,12 @@ def build_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, target
     models = stored_models(spark, data_dir, as_of, target)
     register_views(models)
     return describe(models, "model")
+
+
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every fetched version, compact the history, and show per month how many rows that saved."""
+    history = History(spark, scratch_path(spark, "history"))
+    before = history.read(history.append(staged_rows(spark, data_dir)))
+    after = history.read(history.compact())
+    versions, survivors = (rows.groupBy(staging.MONTH).count() for rows in (before, after))
+    return versions.join(survivors, staging.MONTH).toDF(staging.MONTH, "rows_before", "rows_after")

@@ -4,7 +4,9 @@ A repository is identified by the exact `OWNER/REPO` text under which the catalo
 snapshots the newest fetch wins, and of equally new ones the last to arrive.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.times import utc_month
@@ -38,24 +40,29 @@ def stage(flat: DataFrame, arrival_no: str = "snapshot_id", source_rank: int = 0
     )
 
 
-def newest_first() -> list[Column]:
-    """The order of staged versions in which the winner comes first."""
-    return [F.desc(name) for name in ("meta_fetched_at", *ARRIVAL_COLUMNS)]
+def newest_per(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winning version for each key.
+
+    Spark sorts by the first eight bytes of a key before it compares whole rows. Names share long prefixes and
+    months repeat, so a hash of the key goes in front.
+    """
+    order = [F.desc(name) for name in ("meta_fetched_at", *ARRIVAL_COLUMNS)]
+    return first_per_key(staged.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys], order).drop("_hash")
 
 
 def resolve_versions(staged: DataFrame) -> DataFrame:
     """The history as readers see it: one version per month, owner and repository."""
-    return first_per_key(staged, HISTORY_KEY, newest_first())
+    return newest_per(staged, HISTORY_KEY)
 
 
 def latest_per_repository(staged: DataFrame) -> DataFrame:
     """The current state: the newest snapshot of every repository ever fetched."""
-    return first_per_key(staged, ["meta_full_name"], newest_first())
+    return newest_per(staged, ["meta_full_name"])
 
 
 def latest_per_month(staged: DataFrame) -> DataFrame:
     """Each repository's last snapshot of every month in which it was fetched."""
-    return first_per_key(staged, ["meta_full_name", MONTH], newest_first())
+    return newest_per(staged, ["meta_full_name", MONTH])
 
 
 def without_arrival(staged: DataFrame) -> DataFrame:

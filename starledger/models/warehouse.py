@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions import total
 from starledger.models import repositories, staging, summaries
+from starledger.models.history import History
 from starledger.operators.aggregates import stack
 from starledger.session import side_by_side
 from starledger.sources.inputs import literal_rows
-from starledger.sources.tables import TableSet
+from starledger.sources.tables import Draft, TableSet
 
 Models = Mapping[str, DataFrame]
 
@@ -20,47 +21,64 @@ class Warehouse(TableSet):
     """The 14 models. Readers see one whole build: a failed or stopped one leaves the previous in place."""
 
     def build(self, staged: DataFrame, as_of: date) -> Models:
-        """Derive and store every model from staged snapshots, and return them by name.
+        """Derive and store every model from staged snapshots, and return them by name."""
+        history = staging.without_arrival(staging.resolve_versions(staged))
+        by_month = history.hint("rebalance", staging.MONTH).sortWithinPartitions(*staging.HISTORY_KEY)
+        with self.replacing() as draft:
+            self._run(
+                lambda: self._store_current_and_marts(draft, staged, as_of),
+                lambda: self._store_trend(draft, staged),
+                lambda: draft.store("staged_history", by_month, [staging.MONTH]),
+            )
+        return self.tables()
 
-        The history is reduced to the current state once, and all marts read that stored state.
-        """
+    def update(self, history: History, as_of: date) -> Models:
+        """Like `build`, but from a stored history, which is neither copied nor shuffled in full again.
 
-        def run(*steps: Callable[[], object]) -> None:
-            side_by_side(self.spark, lambda step: step(), steps)
+        The new current state comes from the previous one and the months that were written since.
+        """
+        commit, built_from = history.compact(), self.linked_commit(history)
+        candidates = history.read_added(commit, since=built_from)
+        if built_from:
+            # These rows have no arrival columns, so they lose every tie.
+            candidates = stack([candidates, self.tables()["current_state"]])
+        with self.replacing() as draft:
+            draft.link("staged_history", history, commit, staging.STAGED_COLUMNS)
+            self._run(
+                lambda: self._store_current_and_marts(draft, candidates, as_of),
+                lambda: self._store_trend(draft, history.read(commit)),
+            )
+        return self.tables()
 
-        def history() -> None:
-            resolved = staging.without_arrival(staging.resolve_versions(staged))
-            by_month = resolved.hint("rebalance", staging.MONTH).sortWithinPartitions(*staging.HISTORY_KEY)
-            store("staged_history", by_month, [staging.MONTH])
+    def _store_trend(self, draft: Draft, staged: DataFrame) -> None:
+        draft.store("repo_trend_monthly", repositories.repo_trend_monthly(staging.latest_per_month(staged)))
 
-        def trend() -> None:
-            store("repo_trend_monthly", repositories.repo_trend_monthly(staging.latest_per_month(staged)))
+    def _store_current_and_marts(self, draft: Draft, staged: DataFrame, as_of: date) -> None:
+        """The snapshots are reduced to the current state once, and all marts read that stored state."""
+        current = draft.store("current_state", staging.without_arrival(staging.latest_per_repository(staged)))
 
         def summary(name: str, rows: DataFrame) -> None:
-            store(f"publish_{name}", summaries.as_published(store(name, rows)))
+            draft.store(f"publish_{name}", summaries.as_published(draft.store(name, rows)))
 
-        def rankings(current: DataFrame) -> None:
+        def rankings() -> None:
             ranking = repositories.popularity_ranking(current, as_of, details=True)
-            run(
-                lambda: store("popularity_ranking", repositories.without_details(ranking)),
-                lambda: store("repo_top", repositories.repo_top(ranking)),
+            self._run(
+                lambda: draft.store("popularity_ranking", repositories.without_details(ranking)),
+                lambda: draft.store("repo_top", repositories.repo_top(ranking)),
             )
 
-        def current_state_and_marts() -> None:
-            current = store("current_state", staging.without_arrival(staging.latest_per_repository(staged)))
-            run(
-                lambda: rankings(current),
-                lambda: summary("language_summary", summaries.language_summary(current, as_of)),
-                lambda: summary("owner_summary", summaries.owner_summary(current, as_of)),
-                lambda: summary("topic_summary", summaries.topic_summary(current)),
-                lambda: store("site_kpis", summaries.site_kpis(current, as_of)),
-                lambda: store("repo_health", repositories.repo_health(current, as_of)),
-                lambda: store("repo_latest", repositories.repo_latest(current)),
-            )
+        self._run(
+            rankings,
+            lambda: summary("language_summary", summaries.language_summary(current, as_of)),
+            lambda: summary("owner_summary", summaries.owner_summary(current, as_of)),
+            lambda: summary("topic_summary", summaries.topic_summary(current)),
+            lambda: draft.store("site_kpis", summaries.site_kpis(current, as_of)),
+            lambda: draft.store("repo_health", repositories.repo_health(current, as_of)),
+            lambda: draft.store("repo_latest", repositories.repo_latest(current)),
+        )
 
-        with self.replacing() as store:
-            run(current_state_and_marts, history, trend)
-        return self.tables()
+    def _run(self, *steps: Callable[[], object]) -> None:
+        side_by_side(self.spark, lambda step: step(), steps)
 
 
 def register_views(models: Models, prefix: str = "") -> None:

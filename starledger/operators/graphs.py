@@ -4,12 +4,10 @@
 directions. State is written to the shared folder between passes, so a lost executor costs little.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions import total
 from starledger.operators.joins import look_up
 from starledger.sources.scratch import cut_lineage, set_aside
 
@@ -57,19 +55,18 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    looped = edges.unionByName(loops)
-    sizes = cut_lineage(looped.groupBy("source").agg((F.count("*") - 1).alias("degree"), F.sum("weight").alias("strength")))
+    looped = set_aside(edges.unionByName(loops).withColumnRenamed("source", "node"))
+    sizes = set_aside(looped.groupBy("node").agg((F.count("*") - 1).alias("degree"), F.sum("weight").alias("strength")))
+    connected, strength, widest = sizes.agg(F.count_if(F.col("degree") > 0), total("strength"), F.max("degree")).first()
+    has_hubs = (widest or 0) >= edges_per_piece
+    keys = ["node", "piece"] if has_hubs else ["node"]
     last_piece = F.floor(F.col("degree") / edges_per_piece)
     # The edges are partitioned once and stay where they are; only the nodes' values move in each step.
     links = (
-        looped.join(sizes, "source")
-        .select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), last_piece + 1).alias("piece"),
-            "target",
-            F.coalesce(F.try_divide("weight", "strength"), F.lit(0.0)).alias("share"),
-        )
-        .repartition("node", "piece")
+        looped.join(sizes, "node")
+        .withColumn("piece", F.pmod(F.xxhash64("target"), last_piece + 1))
+        .select(*keys, "target", F.coalesce(F.try_divide("weight", "strength"), F.lit(0.0)).alias("share"))
+        .repartition(*keys)
         .persist()
     )
 
@@ -77,27 +74,29 @@ def page_rank(
         """A node's loop has no weight; it only brings the node's own state into its sum."""
         return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))
 
-    def step(state: DataFrame, momentum: float) -> DataFrame:
-        implied = 1 + damping * F.sum(F.col("value") * F.col("share"))
-        return (
-            state.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            .join(links, ["node", "piece"])
-            .groupBy("target")
-            .agg(
-                own("degree").alias("degree"),
-                (momentum * implied + (1 - momentum) * own("earlier")).alias("value"),
-                own("value").alias("earlier"),
-                implied.alias("implied"),
-            )
-            .withColumnRenamed("target", "node")
-        )
-
-    state = sizes.select(F.col("source").alias("node"), "degree", F.lit(1.0).alias("value"), F.lit(1.0).alias("earlier"))
-    momenta = _chebyshev_momenta(damping)
+    # Chebyshev momentum makes the iteration converge about three times as fast on an undirected graph.
+    implied, momentum = 1 + damping * F.sum(F.col("value") * F.col("share")), own("momentum")
+    next_state = [
+        own("degree").alias("degree"),
+        F.coalesce(momentum * implied + (1 - momentum) * own("earlier"), implied).alias("value"),
+        own("value").alias("earlier"),
+        implied.alias("implied"),
+        (1 / (1 - damping**2 * momentum / 4)).alias("momentum"),
+    ]
+    state = sizes.withColumns(
+        {
+            "value": 1 + F.col("strength") * (damping / (1 - damping) * connected / max(strength, 1)),
+            "earlier": F.lit(None).cast("double"),
+            "momentum": F.lit(2.0),
+        }
+    )
     try:
         while True:
-            for momentum in islice(momenta, _STEPS_PER_CHECKPOINT):
-                state = step(state, momentum)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                if has_hubs:
+                    state = state.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+                spread = links.join(state.hint("shuffle_hash"), keys)
+                state = spread.groupBy("target").agg(*next_state).withColumnRenamed("target", "node")
             state = set_aside(state)
             worst, mass = state.agg(F.max(F.abs(F.col("implied") - F.col("earlier"))), F.sum("implied")).first()
             if worst is None or worst <= tolerance / (2 + tolerance):
@@ -179,12 +178,3 @@ def _is_forest_of_stars(downward: DataFrame) -> bool:
     ends = downward.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
     tangled = ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("is_tangled"))
     return tangled.where("is_tangled").isEmpty()
-
-
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    """Weights that make the iteration converge about three times as fast on an undirected graph."""
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import ColumnOrName
+from starledger.functions import ColumnOrName, once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,9 +27,8 @@ def with_json_object(rows: DataFrame, text: ColumnOrName, schema: str, name: str
     frame = F.col("_frame")
     well_formed = frame.suspect.isNull() | F.from_json(frame.suspect, "ended boolean", _STRICT).ended
     is_one_document = frame.ended & (F.size(frame.documents) == 1) & well_formed
-    # A generator is evaluated once per row. A plain projection would be copied into every later filter.
     return (
-        rows.withColumn("_frame", F.explode(F.array(parsed)))
+        rows.withColumn("_frame", once(parsed))
         .withColumn(name, F.when(is_one_document, F.get(frame.documents, 0)))
         .drop("_frame")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.defaults import AS_OF, HOST, RUN_DATE
-from starledger.ingest.history import History
+from starledger.models.history import History
 from starledger.ingest.queries import staged_files
 from starledger.models.queries import staged_rows
 from starledger.models.warehouse import Warehouse, describe
@@ -76,8 +76,9 @@ def gated_publish(
     history.load(staged_files(spark, data_dir))
 
     attempts, attempt_of_build = [], {}
-    for number, staged in enumerate([history.resolved(), staged_rows(spark, data_dir)], start=1):
-        result = release(staged, warehouse, site, rules, run_date=run_date, as_of=as_of)
+    sources = [(warehouse.update, history), (warehouse.build, staged_rows(spark, data_dir))]
+    for number, (build, source) in enumerate(sources, start=1):
+        result = release(build(source, as_of), site, rules, run_date=run_date, as_of=as_of)
         attempt = {"attempt": number, "failed_rules": len(result.failures), "published": result.export is not None}
         if result.export:
             attempt_of_build[result.export.build.record["build_id"]] = number

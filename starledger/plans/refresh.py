@@ -10,7 +10,7 @@ from starledger.ingest.catalog import Catalog
 from starledger.ingest.discovery import DiscoveryRun, discover
 from starledger.ingest.documents import FROM_LANDING, stage_documents, stage_files
 from starledger.ingest.fetch import FetchRun, fetch
-from starledger.ingest.history import History
+from starledger.models.history import History
 from starledger.ingest.landing import Landing
 from starledger.models.warehouse import Warehouse
 from starledger.plans.release import Release, release
@@ -97,6 +97,6 @@ class Portfolio:
             host=host,
         )
         self.load(inputs.snapshot_files)
-        site = None if skip_export else self.site
-        released = release(self.history.resolved(), self.warehouse, site, self.rules, run_date=run_date, as_of=as_of)
+        models = self.warehouse.update(self.history, as_of)
+        released = release(models, None if skip_export else self.site, self.rules, run_date=run_date, as_of=as_of)
         return Refresh(discovered, fetched, released)

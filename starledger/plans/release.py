@@ -1,13 +1,11 @@
-"""Build, test, and publish only what passes."""
+"""The gate in front of publication: only models that pass every rule get through."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from starledger.models.warehouse import Models, Warehouse
+from starledger.models.warehouse import Models
 from starledger.publish.site import Export, Site
 from starledger.quality.rules import Rule, failed_rules, run_rules
 
@@ -23,14 +21,8 @@ class Release:
     export: Export | None
 
 
-def release(
-    staged: DataFrame, warehouse: Warehouse, site: Site | None, rules: Sequence[Rule], *, run_date: date, as_of: date
-) -> Release:
-    """Rebuild the models and run the rules. If none fails and a site is given, publish to it.
-
-    The models are stored either way, so that failures can be looked into. The site changes only on success.
-    """
-    models = warehouse.build(staged, as_of)
+def release(models: Models, site: Site | None, rules: Sequence[Rule], *, run_date: date, as_of: date) -> Release:
+    """Run the rules on stored models. If none fails and a site is given, publish to it."""
     failures = failed_rules(run_rules(models, rules, as_of))
     tests_passed = not failures
     if not tests_passed:

@@ -132,11 +132,11 @@ class Dashboard(TableSet):
         def answer_panels(name: str) -> None:
             rows = published.read(datasets[name])
             panels = [panel for panel in PANELS if PANELS[panel].dataset == name]
-            side_by_side(self.spark, lambda panel: store(panel, PANELS[panel].numbered(rows)), panels)
+            side_by_side(self.spark, lambda panel: draft.store(panel, PANELS[panel].numbered(rows)), panels)
 
-        with self.replacing() as store:
+        with self.replacing() as draft:
             side_by_side(self.spark, answer_panels, datasets)
-            store("site_freshness", freshness(published.documents(), now).drop("build_no"))
+            draft.store("site_freshness", freshness(published.documents(), now).drop("build_no"))
         return self.tables()
 
 

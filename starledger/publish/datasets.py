@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import all_of, sort_columns
+from starledger.functions import all_of
 from starledger.functions.csv_text import format_field, join_fields, parse_field
 from starledger.sources.csv_files import PART_BYTES, NullRecordError, explode_fields, write_ordered_csv
 from starledger.sources.inputs import collect_settings
@@ -100,7 +100,7 @@ def write_dataset(rows: DataFrame, dataset: Dataset, path: str, part_bytes: int
             path,
             header=",".join(dataset.columns),
             record=F.when(is_complete, line),
-            order=sort_columns(RECORD_ORDER[dataset.name]),
+            order=RECORD_ORDER[dataset.name],
             part_bytes=part_bytes,
         )
     except NullRecordError as error:

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import is_true, let
+from starledger.functions import is_true, let, once
 from starledger.functions.csv_text import INTEGER_TEXT, plain_decimal, quote
 from starledger.functions.times import format_time, parse_time
 from starledger.operators.json_objects import with_json_object
@@ -43,7 +43,7 @@ def _with_cells(rows: DataFrame, datasets: Datasets) -> DataFrame:
     fields = F.from_json(F.lit(json.dumps(declared)), _FIELDS_BY_DATASET)[F.col("dataset")]
     values = F.transform(
         F.map_values("_row"),
-        lambda value: F.struct(value.cast("string").alias("text"), F.to_json(value).alias("json")),
+        lambda value: F.struct(value.cast("string").alias("text"), F.schema_of_variant(value).alias("kind")),
     )
 
     def cell(field: Column, value: Column) -> Column:
@@ -53,23 +53,25 @@ def _with_cells(rows: DataFrame, datasets: Datasets) -> DataFrame:
 
     has_shape = is_true(F.map_keys("_row") == fields["name"])
     cells = F.when(has_shape, F.zip_with(fields, values, cell))
-    return with_json_object(rows, "row_json", "map<string, variant>", "_row").withColumn("_cells", F.explode(F.array(cells)))
+    return with_json_object(rows, "row_json", "map<string, variant>", "_row").withColumn("_cells", once(cells))
 
 
 def _write(value: Column, type_name: Column) -> Column:
     """A JSON value as a CSV field of the declared type, or null if it does not fit that type."""
-    text, literal = value.text, value.json
-    is_text, is_number = literal.startswith('"'), literal.rlike("^[-0-9]")
-    number = plain_decimal(text.try_cast("double"))
+    text, kind = value.text, value.kind
+    is_text, is_number = kind == "STRING", kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    number = F.when(~text.endswith("Infinity"), plain_decimal(text.try_cast("double")))
     # Warehouses quote 64-bit integers, and tidying the digits as text keeps them exact.
-    integer = F.when(text.rlike(INTEGER_TEXT), F.regexp_replace(text, r"^(?:\+|-(?=0+\z))?(-?)0*(?=[0-9])", "$1")).when(
-        is_number & text.rlike(r"\.0\z|E") & ~number.contains("."), number
+    integer = (
+        F.when(kind == "BIGINT", text)
+        .when(text.rlike(INTEGER_TEXT), F.regexp_replace(text, r"^(?:\+|-(?=0+\z))?(-?)0*(?=[0-9])", "$1"))
+        .when((kind == "DOUBLE") & ~number.contains("."), number)
     )
-    flag = F.when(literal.isin("true", "1", "1.0"), "true").when(literal.isin("false", "0", "0.0"), "false")
+    flag = F.when(text.isin("true", "1", "1.0"), "true").when(text.isin("false", "0", "0.0"), "false")
     return (
         F.when(type_name == "integer", integer)
         .when(type_name == "number", F.when(is_number, number))
-        .when(type_name == "boolean", flag)
+        .when(type_name == "boolean", F.when(~is_text, flag))
         .when(type_name == "timestamp", let(parse_time(text), format_time))
         .when(is_text, quote(text))
     )

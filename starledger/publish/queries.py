@@ -19,11 +19,16 @@ from starledger.publish.dashboard import PANELS, Dashboard
 from starledger.publish.datasets import RECORD_ORDER, Datasets, load_datasets, read_marking_errors, write_dataset
 from starledger.publish.promotion import replay_promotions
 from starledger.publish.site import UNCAPPED, Export, Limits, Site
-from starledger.session import side_by_side
 from starledger.sources.commits import CommitLog
 from starledger.sources.csv_files import read_whole_files, with_records_before
 from starledger.sources.inputs import literal_rows, read_input
-from starledger.sources.scratch import cut_lineage, scratch_path, set_aside
+from starledger.sources.scratch import scratch_path, set_aside
+
+# The columns of the current state that the summaries read, and those that all published datasets read.
+_SUMMARIZED = """
+    meta_fetched_at owner_login organization_login language topics archived pushed_at
+    stargazers_count forks_count watchers_count open_issues_count""".split()
+_PUBLISHED_FROM = [*_SUMMARIZED, "meta_full_name", "meta_owner", "meta_repo", "html_url", "description", "fork"]
 
 
 def declared_datasets(spark: SparkSession, data_dir: str) -> Datasets:
@@ -181,9 +186,10 @@ def export_dry_run(
     """Stage and audit the owner summary without publishing it, and return the staged records with types."""
     site = Site(spark, target or scratch_path(spark, "site"), declared_datasets(spark, data_dir), UNCAPPED)
     dataset = site.datasets["owner_summary"]
+    current = set_aside(models.current_state(spark, data_dir).select(*_SUMMARIZED))
     needed = {
-        dataset.model: cut_lineage(models.publish_owner_summary(spark, data_dir, as_of)),
-        "site_kpis": models.site_kpis(spark, data_dir, as_of),
+        dataset.model: summaries.as_published(summaries.owner_summary(current, as_of)),
+        "site_kpis": summaries.site_kpis(current, as_of),
     }
     export = site.export(needed, run_date=run_date, tests_passed=True, dry_run=True, only=dataset.name)
     return export.build.read(dataset, numbered=True).withColumn("promoted", F.lit(site.current() is not None))
@@ -205,17 +211,16 @@ def _best_ranked(spark: SparkSession, data_dir: str, panel: dashboard.Panel) ->
 
 
 def _published_models(spark: SparkSession, data_dir: str, as_of: date) -> Models:
-    """Only the six models that get exported, each computed once from a current state that is computed once."""
-    current = set_aside(models.current_state(spark, data_dir))
-    recipes = {
-        "repo_top": lambda: repositories.repo_top(repositories.popularity_ranking(current, as_of, details=True)),
-        "repo_trend_monthly": lambda: cut_lineage(models.repo_trend_monthly(spark, data_dir)),
-        "site_kpis": lambda: cut_lineage(summaries.site_kpis(current, as_of)),
-        "publish_language_summary": lambda: cut_lineage(summaries.language_summary(current, as_of)),
-        "publish_owner_summary": lambda: cut_lineage(summaries.owner_summary(current, as_of)),
-        "publish_topic_summary": lambda: cut_lineage(summaries.topic_summary(current)),
+    """Only the six models that get exported, five of them from a current state that is computed once."""
+    current = set_aside(models.current_state(spark, data_dir).select(*_PUBLISHED_FROM))
+    return {
+        "site_kpis": summaries.site_kpis(current, as_of),
+        "repo_top": repositories.repo_top(repositories.popularity_ranking(current, as_of, details=True)),
+        "repo_trend_monthly": models.repo_trend_monthly(spark, data_dir),
+        "publish_owner_summary": summaries.as_published(summaries.owner_summary(current, as_of)),
+        "publish_language_summary": summaries.as_published(summaries.language_summary(current, as_of)),
+        "publish_topic_summary": summaries.as_published(summaries.topic_summary(current)),
     }
-    return dict(zip(recipes, side_by_side(spark, lambda make: summaries.as_published(make()), recipes.values())))
 
 
 def _describe_files(export: Export, datasets: Datasets) -> DataFrame:

@@ -20,7 +20,7 @@ from starledger.publish.datasets import Dataset, Datasets, ExportError, read_mar
 from starledger.publish.manifests import MANIFEST_FILE, RECORD_FILE
 from starledger.session import side_by_side
 from starledger.sources.commits import Commit, CommitLog
-from starledger.sources.csv_files import PART_BYTES, read_whole_files, with_records_before
+from starledger.sources.csv_files import PART_BYTES, part_name, read_whole_files, with_records_before
 from starledger.sources.files import Folder
 from starledger.sources.inputs import SCHEMAS, literal_rows
 from starledger.sources.scratch import cut_lineage
@@ -68,16 +68,18 @@ class Build:
 
     def parts(self, dataset: Dataset) -> DataFrame:
         """The part files of a dataset."""
-        if not self.folder.glob(f"{dataset.file_name}/part-00000*"):
+        if not self.folder.exists(f"{dataset.file_name}/{part_name(0)}"):
             raise ExportError(f"{self.folder.path} has no dataset {dataset.name}")
         return read_whole_files(self.spark, self.folder / dataset.file_name)
 
     def read(self, dataset: Dataset, numbered: bool = False) -> DataFrame:
-        """A dataset with its declared types, optionally with `record_no`. Any unreadable record is an error."""
+        """A dataset with its declared types, optionally with `record_no`. A lost or unreadable record raises."""
         parts = with_records_before(self.parts(dataset)) if numbered else self.parts(dataset)
         records = cut_lineage(read_marking_errors(parts.drop("file_path", "modified_at"), dataset))
-        if unreadable := records.where(~F.col("is_readable")).count():
-            raise ExportError(f"{dataset.name}: {unreadable} records in {self.folder.path} cannot be read")
+        listed = self.entries[dataset.file_name]["row_count"]
+        found, readable = records.agg(F.count("*"), F.count_if("is_readable")).first()
+        if not listed == found == readable:
+            raise ExportError(f"{dataset.name}: {listed} records listed, {found} found, {readable} readable")
         return records.select(*(["record_no"] if numbered else []), *dataset.columns)
 
 

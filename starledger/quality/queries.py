@@ -8,7 +8,7 @@ from starledger.defaults import AS_OF
 from starledger.models.queries import stored_models
 from starledger.publish.queries import declared_datasets
 from starledger.quality import public_safety, snapshots, staged_builds
-from starledger.quality.rules import Rule, load_rules, run_rules
+from starledger.quality.rules import Rule, load_rules, offending_values, run_rules
 from starledger.sources.inputs import read_input
 
 
@@ -22,6 +22,11 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return run_rules(stored_models(spark, data_dir, as_of), declared_rules(spark, data_dir), as_of)
 
 
+def quality_failures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Build the models and list the values that break a declared rule, to show why a release is blocked."""
+    return offending_values(stored_models(spark, data_dir, as_of), declared_rules(spark, data_dir), as_of)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and empty defaults in every column of the flat snapshots."""
     return snapshots.null_profile(read_input(spark, data_dir, "repo_snapshots"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import all_of
-from starledger.functions.times import utc_date
+from starledger.functions.times import format_time, utc_date
 from starledger.operators.aggregates import stack
 from starledger.sources.inputs import collect_settings, literal_rows
 
@@ -97,15 +97,48 @@ def failed_rules(report: DataFrame) -> dict[int, int]:
     return dict(report.where(~F.col("passed")).select("rule_id", "failures").collect())
 
 
+def offending_values(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: date) -> DataFrame:
+    """What to look for when a rule fails: each `value` that breaks it, with the `row_count` that holds it.
+
+    The value is the rule's columns as text, separated by commas.
+    """
+
+    def offences(name: str) -> DataFrame:
+        rows, types = models[name], dict(models[name].dtypes)
+        found = (
+            F.when(
+                _note(rule, types, as_of).isNotNull(),
+                F.struct(
+                    F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+                    F.array_join(_as_texts(rule, types), ", ", "null").alias("value"),
+                ),
+            )
+            for rule in rules
+            if rule.model == name
+        )
+        return rows.select(F.inline(F.array(*found))).dropna(subset="rule_id")
+
+    counted = stack(map(offences, sorted({rule.model for rule in rules}))).groupBy("rule_id", "value").count()
+    return (
+        counted.join(F.broadcast(rule_labels(counted, rules)), "rule_id")
+        .where((F.col("rule_kind") != "unique") | (F.col("count") > 1))
+        .select("rule_id", "model", "rule_kind", "value", F.col("count").alias("row_count"))
+    )
+
+
+def _as_texts(rule: Rule, types: Mapping[str, str]) -> Column:
+    return F.array(
+        *(format_time(name) if types[name] == "timestamp" else F.col(name).cast("string") for name in rule.column_names)
+    )
+
+
 def _note(rule: Rule, types: Mapping[str, str], as_of: date) -> Column:
     """Null if a row gives the rule nothing to count; else its key as JSON, or '' for a broken row rule."""
     name = rule.column_names[0]
     value = F.col(name)
     match rule.rule_kind:
         case "unique":
-            is_complete = all_of(map(F.isnotnull, rule.column_names))
-            parts = (F.unix_micros(part) if types[part] == "timestamp" else F.col(part) for part in rule.column_names)
-            return F.when(is_complete, F.to_json(F.array(*(part.cast("string") for part in parts))))
+            return F.when(all_of(map(F.isnotnull, rule.column_names)), F.to_json(_as_texts(rule, types)))
         case "not_null":
             is_broken = value.isNull()
         case "accepted_values":

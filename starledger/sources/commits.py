@@ -1,8 +1,8 @@
 """All-or-nothing visibility for data that Spark writes as many files.
 
 A job writes into a folder that nobody reads yet and then adds one small, numbered JSON file that names the
-folders to read from now on. A job that stops before that has changed nothing. No data is renamed, rewritten
-or deleted, so readers that are under way are never disturbed. Each root has one writer at a time.
+folders to read from now on. A job that stops before that has changed nothing. Committed data is never
+moved or deleted, so readers that are under way are never disturbed. Each root has one writer at a time.
 """
 
 import json

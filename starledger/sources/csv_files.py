@@ -6,9 +6,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions import ColumnOrName, total
+from starledger.functions import once, sort_columns, total
 from starledger.functions.csv_text import field_names, header_record, split_fields, split_records, unquote
 from starledger.operators.ordering import with_position
+from starledger.sources.files import Folder
+from starledger.sources.scratch import cut_lineage
 
 # A CSV file with quoted line breaks cannot be split, and it is hashed whole, so no part may grow large.
 PART_BYTES = 32 * 1024 * 1024
@@ -24,40 +26,48 @@ def write_ordered_csv(
     *,
     header: str,
     record: Column,
-    order: Sequence[ColumnOrName],
+    order: Sequence[str],
     part_bytes: int = PART_BYTES,
 ) -> int:
     """Write `record` of every row as UTF-8 with CRLF line ends to a new folder, and return their number.
 
-    Read in name order, the parts give the records in `order`. Where one part ends depends on the content
-    alone, so equal rows always give equal files, whatever the cluster or the partitioning of the input.
-    The rows are measured before anything is written, so they should be stored or cheap to compute.
+    Read in name order, the parts give the records in `order`, in which a minus means descending. Where a part
+    ends depends on the content alone, so equal rows give equal files on any cluster.
     """
-    records = rows.withColumn("_line", record)
+    records = cut_lineage(rows.select(*(name.removeprefix("-") for name in order), record.alias("_line")))
     count, with_text, size = records.agg(F.count("*"), F.count("_line"), total(F.octet_length("_line"))).first()
     if with_text < count:
         raise NullRecordError(f"{count - with_text} of {count} rows have a null record")
     per_part = max(1, count * part_bytes // max(size, 1))
     parts = max(1, ceil(count / per_part))
     if parts == 1:
-        records = records.withColumn("_part", F.lit(0))
+        records, within_part = records.withColumn("_part", F.lit(0)), order
     else:
-        records, order = with_position(records, order, "_position"), ["_position"]
-        records = records.withColumn("_part", F.floor((F.col("_position") - 1) / per_part).cast("int"))
+        part = F.floor((F.col("_position") - 1) / per_part).cast("int")
+        numbered = with_position(records, sort_columns(order), "_position")
+        records, within_part = numbered.select("_line", "_position", part.alias("_part")), ["_position"]
     headers = rows.sparkSession.range(parts, numPartitions=1).select(
         F.col("id").cast("int").alias("_part"), F.lit(header).alias("_line"), F.lit(True).alias("_is_header")
     )
     (
         records.unionByName(headers, allowMissingColumns=True)
         .repartitionById(parts, "_part")
-        .sortWithinPartitions(F.asc_nulls_last("_is_header"), *order)
+        .sortWithinPartitions(F.asc_nulls_last("_is_header"), *sort_columns(within_part))
         .select("_line")
         .write.option("maxRecordsPerFile", 0)
         .text(path, compression="none", lineSep="\r\n")
     )
+    folder = Folder(rows.sparkSession, path)
+    for name in folder.glob("part-*"):
+        folder.rename(name, part_name(int(name.split("-")[1])))
     return count
 
 
+def part_name(number: int) -> str:
+    """The file name of a part, counted from 0. Names sort in the order of the parts."""
+    return f"part-{number:07d}.csv"
+
+
 def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per non-empty file at or below the paths: `file_path`, `modified_at` and its text, `content`."""
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -116,7 +126,7 @@ def explode_fields(files: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
     place = {column: F.col("_places")[column] for column in wanted}
     return (
         explode_records(located)
-        .withColumn("_fields", F.explode(F.array(split_fields("csv_line"))))
+        .withColumn("_fields", once(split_fields("csv_line")))
         .select(
             "*",
             (F.size("_fields") == F.col("_width")).alias("is_aligned"),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Data files are Spark's business, not this class's."""
+    """A folder on HDFS, an object store or a local disk. Only small files are read or written here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,13 +37,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its content at once. An existing file is never replaced."""
-        self._system.mkdirs(self._new_path(self.path))
-        draft = self._new_path(self / f".draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid4().hex}"
+        stream = self._system.create(self._new_path(self / draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._new_path(self / name)):
-            self._system.delete(draft, False)
-            raise FileExistsError(self / name)
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file a name that is not taken yet."""
+        if self.exists(new) or not self._system.rename(self._new_path(self / old), self._new_path(self / new)):
+            raise FileExistsError(self / new)

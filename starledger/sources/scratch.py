@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing = Lock()
@@ -17,13 +19,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Where nothing is set, a local session gets a temporary folder. A cluster has to name a shared one.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+        in_use = context.getCheckpointDir() or ""
+        if configured:
+            if not in_use.startswith(Folder(spark, configured) / ""):
+                context.setCheckpointDir(configured)
+        elif not in_use:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or _temporary_folder().name)
+            context.setCheckpointDir(_temporary_folder().name)
         return context.getCheckpointDir()
 
 

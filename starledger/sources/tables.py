@@ -1,6 +1,6 @@
 """Tables whose appends and replacements become visible all at once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.sources.commits import Commit, CommitLog
+from starledger.sources.files import Folder
 from starledger.sources.inputs import literal_rows
 
 _LOAD = "load"
@@ -77,12 +78,17 @@ class Table:
         folders = head.folders + self._write(rows, head.next_label())
         return self.log.commit(head, folders, schema=schema.jsonValue(), streams=streams, **notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> Commit:
-        """Make `rows` the whole table. They may be derived from the table itself."""
+    def replace(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> Commit:
+        """Make `rows` the whole table, apart from the folders to `keep`. They may be derived from the table."""
         head = self.log.head()
-        folders = self._write(rows, head.next_label())
+        folders = [*keep, *self._write(rows, head.next_label())]
         return self.log.commit(head, folders, schema=rows.schema.jsonValue(), **notes)
 
+    @staticmethod
+    def written_in(folder: str) -> int:
+        """The number of the commit that added one of the table's folders."""
+        return int(folder.rpartition("=")[2].partition("_")[0])
+
     def _write(self, rows: DataFrame, label: str) -> list[str]:
         root, load = self.log.root, f"{_LOAD}={label}"
         if not self._partition_by:
@@ -111,6 +117,26 @@ class Table:
         return reader.load([root / folder for folder in folders]).to(schema)
 
 
+class Draft:
+    """The next build of a table set, which no reader sees yet."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.entries: dict[str, dict[str, Any]] = {}
+
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write a table and return it as stored."""
+        rows.write.parquet(self.folder / name, partitionBy=list(partition_by))
+        self.entries[name] = {"schema": rows.schema.jsonValue()}
+        return _open(self.folder, name, self.entries[name])
+
+    def link(self, name: str, table: Table, commit: Commit, columns: Sequence[str]) -> None:
+        """Include some columns of another table, as it is at one commit, without copying it."""
+        stored = StructType.fromJson(commit.notes["schema"])
+        schema = StructType([stored[column] for column in columns])
+        self.entries[name] = {"schema": schema.jsonValue(), "root": table.log.root.path, "commit": commit.number}
+
+
 class TableSet:
     """Named Parquet tables under `root/build=LABEL/NAME/` that are replaced together or not at all."""
 
@@ -119,35 +145,34 @@ class TableSet:
         self.log = CommitLog(spark, root)
 
     @contextmanager
-    def replacing(self) -> Iterator[Callable[..., DataFrame]]:
-        """Yield `store(name, rows, partition_by=())`, which writes a table and returns it as stored.
-
-        The stored tables replace the visible ones when the block ends without an error.
-        """
+    def replacing(self) -> Iterator[Draft]:
+        """Yield a draft whose tables replace the visible ones when the block ends without an error."""
         head = self.log.head()
         folder = f"build={head.next_label()}"
-        schemas: dict[str, dict] = {}
-
-        def store(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-            rows.write.parquet(self.log.root / f"{folder}/{name}", partitionBy=list(partition_by))
-            schemas[name] = rows.schema.jsonValue()
-            return self._read(folder, name, rows.schema)
-
-        yield store
-        self.log.commit(head, [folder], schemas=dict(sorted(schemas.items())))
+        draft = Draft(Folder(self.spark, self.log.root / folder))
+        yield draft
+        self.log.commit(head, [folder], tables=dict(sorted(draft.entries.items())))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables of the newest complete build, by name."""
         head = self.log.head()
         if not head.number:
             raise FileNotFoundError(f"nothing is stored at {self.log.root.path}")
-        return {
-            name: self._read(head.folders[0], name, StructType.fromJson(schema))
-            for name, schema in head.notes["schemas"].items()
-        }
+        folder = Folder(self.spark, self.log.root / head.folders[0])
+        return {name: _open(folder, name, entry) for name, entry in head.notes["tables"].items()}
+
+    def linked_commit(self, table: Table) -> int:
+        """The number of the table's commit that the newest build links to, or 0 if there is none."""
+        entries = self.log.head().notes.get("tables", {}).values()
+        return next((entry["commit"] for entry in entries if entry.get("root") == table.log.root.path), 0)
+
 
-    def _read(self, folder: str, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.log.root / f"{folder}/{name}").to(schema.toNullable())
+def _open(folder: Folder, name: str, entry: dict[str, Any]) -> DataFrame:
+    schema = StructType.fromJson(entry["schema"]).toNullable()
+    if "root" in entry:
+        table = Table(folder.spark, entry["root"])
+        return table.read(table.log.at(entry["commit"])).to(schema)
+    return folder.spark.read.schema(schema).parquet(folder / name).to(schema)
 
 
 def _widen(stored: StructType, offered: StructType) -> StructType:

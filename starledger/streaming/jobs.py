@@ -11,7 +11,7 @@ from starledger.functions.times import hour_number, run_month, utc_month
 from starledger.ingest import discovery, fetch
 from starledger.ingest.catalog import Catalog, clean_lines
 from starledger.ingest.documents import stage_files
-from starledger.ingest.history import History
+from starledger.models.history import History
 from starledger.ingest.landing import FETCH_ORDER, SNAPSHOT_KEY, Landing
 from starledger.models.staging import MONTH, usable
 from starledger.models.summaries import summarize_star_histogram

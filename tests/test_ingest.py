@@ -7,9 +7,9 @@ import pytest
 
 from starledger.defaults import AS_OF, HOST
 from starledger.ingest import discovery, documents, queries
-from starledger.ingest.catalog import Catalog, parse_urls, read_catalog_csv
+from starledger.ingest.catalog import Catalog, parse_urls
 from starledger.ingest.fetch import fetch
-from starledger.ingest.history import CurrentState, History
+from starledger.models.history import CurrentState, History
 from starledger.ingest.landing import Landing
 from starledger.models.staging import STAGED_COLUMNS, stage
 from starledger.plain_sql import plain_sql
@@ -37,7 +37,7 @@ def test_urls_are_split_or_rejected(spark):
 def test_a_catalog_file_may_mix_line_ends_and_hosts(spark, tmp_path):
     path = tmp_path / "urls.csv"
     path.write_bytes(b'note,url\r\nx,https://code.test/a/b\n\r\n"y,\nz"," https://code.test/c/d\r\n"\r\n,junk')
-    parsed = parse_urls(read_catalog_csv(spark, str(path)), "code.test")
+    parsed = queries.repo_url_parse(spark, str(tmp_path), host="code.test", csv_file=str(path))
     assert rows_of(parsed, "line_no", "repo", "reject_reason") == [(1, "b", None), (3, "d", None), (4, None, "invalid")]
 
 
@@ -53,7 +53,7 @@ def test_discovery_appends_in_order_reports_failures_and_is_repeatable(spark, tm
         page(1, 2, "lost/c"),
     ]
     run = discovery.discover(frame(spark, "search_pages", pages), stored)
-    assert run.counters == {"found": 4, "added": 3, "existed": 1}
+    assert run.counters == {"found": 4, "added": 3, "existed": 1, "failed_pages": 1}
     assert rows_of(run.failed_pages) == [(2, 2, 403)]
     assert discovery.discover(frame(spark, "search_pages", pages), stored).counters["added"] == 0
     expected = [url("old/a"), 'no, "url"', url("old/a"), url("new/z"), url("old/A "), url("new/a")]
@@ -72,6 +72,12 @@ def test_a_long_search_is_read_up_to_its_first_gap(spark):
     assert sorted(values(results.select("page_no"))) == list(range(1, 2_345))
 
 
+def test_items_that_are_no_objects_count_but_have_no_url(spark):
+    body = json.dumps({"items": [1, "x", None, {"html_url": "found"}, {"html_url": None}, []], "total_count": 6})
+    pages = discovery.parse_pages(frame(spark, "search_pages", [page(1, 1, body=body)]))
+    assert rows_of(pages, "is_failed", "urls") == [(False, [None, None, None, "found", None, None])]
+
+
 def test_a_search_can_ask_for_a_topic_and_stars(spark):
     live = {"archived": False, "fork": False, "stargazers_count": 50, "topics": ["etl"], "pushed_at": at("2026-04-05")}
     changes = [{}, {"stargazers_count": 9}, {"topics": None}, {"pushed_at": at("2026-04-04T23:59")}, {"fork": True}]
@@ -97,7 +103,7 @@ def test_a_fetch_lands_only_what_is_missing_unless_forced(spark, tmp_path):
         return sorted(json.loads(text)["stargazers_count"] for text in values(landing.documents().select("data_json")))
 
     first = run()
-    assert first.counters == {"total": 4, "saved": 1, "skipped": 3, "failed": 2}
+    assert first.counters == {"total": 4, "saved": 1, "skipped": 3, "failed": 2, "rejected_lines": 1}
     assert rows_of(first.rejected_lines) == [(50, "junk", "invalid")]
     assert (run().counters["saved"], landed_stars()) == (0, [1])
     assert (run(force=True).counters["saved"], landed_stars()) == (1, [1, 2])
@@ -165,6 +171,21 @@ def test_absent_and_mistyped_fields_get_defaults(spark):
     ]
 
 
+def test_unknown_and_mistyped_payload_fields_are_reported(spark, tables):
+    files = [
+        snapshot_file("a/a", stars="many", license=None, topics=[], score=1, nothing=None),
+        snapshot_file("a/b", stars=5, has_wiki="n/a", score=1.5, parent={"id": 1}),
+        snapshot_file("a/cut") | {"content": '{"data": {"other": 1'},
+    ]
+    first, second = files[0]["file_id"], files[1]["file_id"]
+    assert rows_of(queries.payload_drift(spark, tables(snapshot_files=files))) == [
+        ("has_wiki", "string", "mistyped", 1, second),
+        ("parent", "object", "unknown", 1, second),
+        ("score", "number", "unknown", 2, first),
+        ("stargazers_count", "string", "mistyped", 1, first),
+    ]
+
+
 def test_the_first_load_keeps_the_newest_document_of_each_month(spark, data_dir, tmp_path):
     queries.load_snapshot_history(spark, data_dir, target=str(tmp_path))
     history = queries.load_snapshot_history(spark, data_dir, target=str(tmp_path))
@@ -190,8 +211,8 @@ def test_a_folder_of_whole_files_can_be_loaded(spark, tmp_path):
     for file in [snapshot_file("a/b%20c", stars=1), snapshot_file("a/d", stars=2), stray | {"file_path": stray["file_path"] + ".tmp"}]:
         (root / file["file_path"]).parent.mkdir(parents=True)
         (root / file["file_path"]).write_text(file["content"])
-    staged = documents.stage_files(documents.read_snapshot_folder(spark, str(root)))
-    assert rows_of(staged, "meta_full_name", "stargazers_count") == [("a/b%20c", 1), ("a/d", 2)]
+    history = queries.load_snapshot_history(spark, str(tmp_path), folder=str(root))
+    assert rows_of(history, "meta_full_name", "stargazers_count") == [("a/b%20c", 1), ("a/d", 2)]
 
 
 def staged(spark, *rows):

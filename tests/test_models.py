@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
+from starledger.models.history import History
 from starledger.models.staging import stage
 from starledger.models.warehouse import Warehouse, describe, register_views
 from tests.builders import at, frame, snapshot
-from tests.support import rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 AS_OF = date(2026, 4, 20)
 
@@ -100,3 +101,17 @@ def test_a_stopped_build_changes_nothing_and_a_second_replaces_the_first(warehou
         warehouse.build(staged.limit(1), AS_OF)
     assert rows_of(describe(warehouse.tables(), "model")) == first
     assert rows_of(describe(warehouse.build(staged, AS_OF), "model")) == first
+
+
+def test_updating_from_a_growing_history_equals_one_full_build(spark, staged, models, tmp_path):
+    history, warehouse = History(spark, f"{tmp_path}/history"), Warehouse(spark, f"{tmp_path}/warehouse")
+    history.load(staged.where(staged.meta_fetched_at < at("2026-04-19")))
+    earlier = warehouse.update(history, AS_OF)
+    history.load(staged)
+    updated = warehouse.update(history, AS_OF)
+    assert updated.keys() == models.keys()
+    for name, rows in models.items():
+        assert_same_rows(updated[name], rows)
+    assert earlier["staged_history"].count() == 4
+    assert "Exchange" not in final_plan(history.resolved())
+    assert not list(tmp_path.glob("warehouse/*/staged_history"))

@@ -46,7 +46,7 @@ PUBLISHED = [
 def test_a_refresh_publishes_and_a_second_changes_nothing(spark, month_dir, tmp_path):
     for _ in range(2):
         assert rows_of(queries.monthly_refresh(spark, month_dir, target=str(tmp_path))) == PUBLISHED
-    assert Portfolio(spark, str(tmp_path)).history.read().count() == 5
+    assert Portfolio(spark, str(tmp_path)).history.read().count() == 4
 
 
 def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month_dir, tmp_path, stopped_at):
@@ -56,7 +56,7 @@ def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month
             queries.monthly_refresh(spark, month_dir, target=str(tmp_path))
         assert portfolio.site.current() is None
     assert rows_of(queries.monthly_refresh(spark, month_dir, target=str(tmp_path))) == PUBLISHED
-    assert (portfolio.catalog.size(), portfolio.landing.documents().count(), portfolio.history.read().count()) == (5, 2, 5)
+    assert (portfolio.catalog.size(), portfolio.landing.documents().count(), portfolio.history.read().count()) == (5, 2, 4)
 
 
 def test_discovery_and_export_can_be_skipped(spark, month_dir, tmp_path):

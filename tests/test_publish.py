@@ -205,8 +205,8 @@ def test_a_missing_dataset_or_an_unreadable_value_stops_a_reader(spark, tmp_path
     build = export(Site(spark, str(tmp_path), NARROW), 1, dry_run=True, only=TREND.name).build
     with pytest.raises(ExportError, match="has no dataset"):
         build.read(NARROW["site_kpis"])
-    (local(build) / TREND.file_name / "part-00001.txt").write_text("snapshot_month,repo_full_name\r\nApril,a\r\n")
-    with pytest.raises(ExportError, match="cannot be read"):
+    (local(build) / TREND.file_name / "part-0000001.csv").write_text("snapshot_month,repo_full_name\r\nApril,a\r\n")
+    with pytest.raises(ExportError, match="1 records listed, 2 found, 1 readable"):
         build.read(TREND)
 
 

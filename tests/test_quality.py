@@ -9,7 +9,7 @@ from starledger.plain_sql import plain_sql
 from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
 from starledger.publish.queries import declared_datasets
 from starledger.quality import queries
-from starledger.quality.rules import Rule, failed_rules, run_rules
+from starledger.quality.rules import Rule, failed_rules, offending_values, run_rules
 from tests import brute_force
 from tests.builders import frame, read_rows
 from tests.support import rows_of, sql_connection
@@ -63,6 +63,18 @@ def test_each_kind_of_rule_catches_its_fault_and_lets_nulls_pass(spark):
     report = run_rules(models, rules, AS_OF)
     assert failed_rules(report) == {1: 2, 2: 2, 3: 1, 4: 2, 5: 1, 6: 1, 7: 1, 8: 2}
     assert rows_of(report.where("passed"), "rule_id", "failures") == [(9, 0)]
+    assert rows_of(offending_values(models, rules, AS_OF), "rule_id", "value", "row_count") == [
+        (1, "null", 2),
+        (2, "", 2),
+        (2, "a", 3),
+        (3, "a, 1", 2),
+        (4, "", 2),
+        (5, "-1", 1),
+        (6, "2, 1", 1),
+        (7, "2026-05-06", 1),
+        (8, "2026-05-05", 1),
+        (8, "2026-05-06", 1),
+    ]
     with pytest.raises(ValueError, match="unknown kind"):
         run_rules(models, [Rule(1, "m", "prime", ["low"])], AS_OF)
 
@@ -73,6 +85,8 @@ def test_the_report_counts_every_declared_rule(spark, data_dir):
     counts = [(rule, brute_force.rule_failures(models[rule.model], rule)) for rule in rules]
     expected = sorted((rule.rule_id, rule.model, rule.rule_kind, count, count == 0) for rule, count in counts)
     assert rows_of(queries.quality_report(spark, data_dir)) == expected
+    listed = queries.quality_failures(spark, data_dir).groupBy("rule_id").sum("row_count")
+    assert rows_of(listed) == sorted((rule.rule_id, count) for rule, count in counts if count)
 
 
 def test_rules_are_applied_within_each_published_file(spark, staged_dir):

@@ -13,7 +13,7 @@ from tests.support import final_plan
 
 def test_versions_are_reduced_before_the_shuffle(spark, small_dir):
     plan = final_plan(models.current_state(spark, small_dir))
-    assert re.search(r"Exchange hashpartitioning\(meta_full_name.*\n.*WindowGroupLimit .* Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(.*meta_full_name.*\n.*WindowGroupLimit .* Partial", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir, settings):

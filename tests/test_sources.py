@@ -9,7 +9,7 @@ from starledger.functions.csv_text import quote
 from starledger.sources import csv_files
 from starledger.sources.commits import CommitLog
 from starledger.sources.inputs import MAX_SETTINGS_ROWS, collect_settings
-from starledger.sources.scratch import shared_folder
+from starledger.sources.scratch import cut_lineage, set_aside, shared_folder
 from starledger.sources.tables import BatchId, Table, TableSet
 from tests.support import files_in, rows_of, values
 
@@ -70,12 +70,12 @@ def test_a_table_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         tables.tables()
-    with tables.replacing() as store:
-        store("first", spark.range(1))
-        store("second", spark.range(2))
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), tables.replacing() as store:
-        store("first", spark.range(5))
-        store("second", spark.range(5).select((1 / F.col("id")).alias("id")))
+    with tables.replacing() as draft:
+        draft.store("first", spark.range(1))
+        draft.store("second", spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), tables.replacing() as draft:
+        draft.store("first", spark.range(5))
+        draft.store("second", spark.range(5).select((1 / F.col("id")).alias("id")))
     assert {name: rows.count() for name, rows in tables.tables().items()} == {"first": 1, "second": 2}
 
 
@@ -83,7 +83,7 @@ def test_csv_parts_keep_the_order_and_depend_on_content_alone(spark, tmp_path, m
     record = quote(F.concat(F.lit("line\n"), F.col("id").cast("string")))
     for name, partitions in {"one": 1, "other": 7}.items():
         rows = spark.range(200).repartition(partitions)
-        csv_files.write_ordered_csv(rows, f"{tmp_path}/{name}", header="text", record=record, order=[F.desc("id")], part_bytes=400)
+        csv_files.write_ordered_csv(rows, f"{tmp_path}/{name}", header="text", record=record, order=["-id"], part_bytes=400)
     one, other = (list(files_in(tmp_path / name).values()) for name in ("one", "other"))
     assert one == other and len(one) > 3
     assert all(part.startswith(b'text\r\n"line\n') and part.endswith(b'"\r\n') for part in one)
@@ -103,6 +103,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
-    session.conf.get.return_value = "hdfs:///shared"
-    shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_working_data_goes_to_the_configured_folder(spark, tmp_path):
+    earlier, session = shared_folder(spark), spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        assert cut_lineage(set_aside(session.range(3))).count() == 3
+    finally:
+        spark.sparkContext.setCheckpointDir(earlier)
+    assert sorted(path.name.partition("-")[0] for path in tmp_path.glob("*/*")) == ["rdd", "rows"]
+    assert len(list(tmp_path.iterdir())) == 1
