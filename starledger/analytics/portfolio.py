@@ -34,7 +34,14 @@ def catalog_coverage(listed: DataFrame, staged: DataFrame) -> DataFrame:
     return (
         names.join(fetched, "repo_full_name", "full")
         .withColumn("newest_month", staged.agg(F.max(MONTH)).scalar())
-        .select("repo_full_name", coverage.alias("coverage"), "first_month", "last_month", "months_seen", missed.alias("months_missed"))
+        .select(
+            "repo_full_name",
+            coverage.alias("coverage"),
+            "first_month",
+            "last_month",
+            "months_seen",
+            missed.alias("months_missed"),
+        )
         .fillna({"months_seen": 0, "months_missed": 0})
     )
 

@@ -74,7 +74,9 @@ def catalog_coverage(spark: SparkSession, data_dir: str, host: str = HOST) -> Da
     return portfolio.catalog_coverage(listed, staged_rows(spark, data_dir))
 
 
-def top_active_repos_per_language(spark: SparkSession, data_dir: str, as_of: date = AS_OF, count: int = 10) -> DataFrame:
+def top_active_repos_per_language(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, count: int = 10
+) -> DataFrame:
     """The most visible repositories that are still active, for every language."""
     return portfolio.top_active_per_language(current_state(spark, data_dir), as_of, count)
 

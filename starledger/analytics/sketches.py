@@ -18,10 +18,18 @@ QUANTILES = {"p50_stars": 0.5, "p90_stars": 0.9, "p99_stars": 0.99}
 def monthly_sketches(staged: DataFrame) -> DataFrame:
     """One row per month with HyperLogLog sketches of its repositories, owner groups and topics."""
     is_first = F.col("index") == 0
-    values = {"repo": F.when(is_first, F.col("meta_full_name")), "owner": F.when(is_first, owner_group()), "topic": F.col("topic")}
+    values = {
+        "repo": F.when(is_first, F.col("meta_full_name")),
+        "owner": F.when(is_first, owner_group()),
+        "topic": F.col("topic"),
+    }
     # A sketch ignores empty text, which is a value here, so every value gets a prefix.
-    sketches = (F.hll_sketch_agg(F.concat(F.lit("="), values[name]), _REGISTER_BITS).alias(f"{name}_sketch") for name in _COUNTED)
-    return staged.select("*", F.posexplode(topics_or_placeholder()).alias("index", "topic")).groupBy(MONTH).agg(*sketches)
+    sketches = (
+        F.hll_sketch_agg(F.concat(F.lit("="), values[name]), _REGISTER_BITS).alias(f"{name}_sketch")
+        for name in _COUNTED
+    )
+    listings = staged.select("*", F.posexplode(topics_or_placeholder()).alias("index", "topic"))
+    return listings.groupBy(MONTH).agg(*sketches)
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:

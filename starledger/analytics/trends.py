@@ -90,7 +90,9 @@ def language_shares(monthly: DataFrame) -> DataFrame:
         )
     )
     previous = F.when(F.col("months_between") == 1, F.col("earlier.star_share"))
-    return _beside_earlier(shares, "star_share", of="language").select(*shares.columns, previous.alias("previous_star_share"))
+    return _beside_earlier(shares, "star_share", of="language").select(
+        *shares.columns, previous.alias("previous_star_share")
+    )
 
 
 def topic_momentum(monthly: DataFrame) -> DataFrame:
@@ -225,14 +227,19 @@ def _accumulate_months(changes: DataFrame) -> DataFrame:
     month, fetched = F.col("snapshot_month"), F.col("fetched")
     calendar = Window.orderBy(month)
     always = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    holds_until = F.least(F.add_months(F.lead(month).over(calendar), -1), F.max(F.when(fetched > 0, month)).over(always))
+    holds_until = F.least(
+        F.add_months(F.lead(month).over(calendar), -1), F.max(F.when(fetched > 0, month)).over(always)
+    )
     sums = {name: F.sum(name).over(calendar) for name in changes.columns if name not in ("snapshot_month", "fetched")}
     return (
         changes.withColumns(sums | {"_further": month_number(holds_until) - month_number(month)})
         .where(F.col("_further") >= 0)
         .withColumn("_ahead", F.explode(F.sequence(F.lit(0), "_further")))
         .withColumns(
-            {"snapshot_month": F.add_months(month, "_ahead"), "fetched": F.when(F.col("_ahead") == 0, fetched).otherwise(0)}
+            {
+                "snapshot_month": F.add_months(month, "_ahead"),
+                "fetched": F.when(F.col("_ahead") == 0, fetched).otherwise(0),
+            }
         )
     )
 

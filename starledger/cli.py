@@ -226,4 +226,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _describe_export(export: Export) -> Report:
     build = export.build
-    return {"folder": build.folder.path, "promoted": export.is_promoted, "no_op": export.no_op, "files": list(build.entries.values())}
+    return {
+        "folder": build.folder.path,
+        "promoted": export.is_promoted,
+        "no_op": export.no_op,
+        "files": list(build.entries.values()),
+    }

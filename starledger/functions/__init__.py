@@ -1,5 +1,6 @@
 """Column expressions. All are built from Spark's own functions, so no row ever passes through Python."""
 
+import json
 import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -15,6 +16,13 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: object, spark_type: str) -> Column:
+    """Nested lists and dicts as a literal of an array, map or struct type. None gives null."""
+    if value is None:
+        return F.lit(None).cast(spark_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), spark_type)
+
+
 def total(value: ColumnOrName) -> Column:
     """The sum of a column, which is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from starledger.functions import once
 from starledger.functions.csv_text import quote
 from starledger.functions.text import strip
+from starledger.operators.ordering import with_position
 from starledger.sources.commits import CommitLog
-from starledger.sources.csv_files import explode_fields, read_whole_files, with_records_before, write_ordered_csv
-from starledger.sources.inputs import literal_rows
+from starledger.sources.csv_files import explode_fields, read_parts, read_whole_files, write_ordered_csv
+from starledger.sources.inputs import SCHEMAS, literal_rows
 
 # The authority and the path of a URL. Spark's `parse_url` gives up on a URL with a space in it.
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 
-def read_catalog_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`line_no` and `url` from CSV files with a `url` header and any mix of line ends, in file name order."""
-    return _lines_of(with_records_before(read_whole_files(spark, paths)))
+def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """`line_no` and `url` from a CSV file, or a folder of them, with a `url` header and any mix of line ends."""
+    lines = explode_fields(read_whole_files(spark, path), {"url": F.lit("url")}).select("file_path", "record_no", "url")
+    return with_position(lines, ["file_path", "record_no"], "line_no").select("line_no", "url")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -93,11 +95,11 @@ class Catalog:
 
     def lines(self) -> DataFrame:
         """`line_no`, from 1 without gaps, and `url`."""
-        return _lines_of(with_records_before(self._files()))
-
-    def urls(self) -> DataFrame:
-        """Every line's `url`, without the extra pass that numbers them."""
-        return _lines_of(self._files()).select("url")
+        folders = [self.log.root / folder for folder in self.log.head().folders]
+        if not folders:
+            return literal_rows(self.spark, [], SCHEMAS["catalog_urls"])
+        records = explode_fields(read_parts(self.spark, folders), {"url": F.lit("url")})
+        return records.select(F.col("record_no").alias("line_no"), "url")
 
     def create(self, hand_kept: DataFrame) -> None:
         """Start the catalog from a hand-kept list, unless it exists. Repeats and bad URLs are kept."""
@@ -107,15 +109,8 @@ class Catalog:
     def append(self, urls: DataFrame, order: Sequence[str]) -> None:
         """Add lines at the end, all or none."""
         head = self.log.head()
-        folder = f"lines={head.next_label()}"
-        added = write_ordered_csv(urls, self.log.root / folder, header="url", record=quote(F.col("url")), order=order)
-        self.log.commit(head, [*head.folders, folder], lines=head.notes.get("lines", 0) + added)
-
-    def _files(self) -> DataFrame:
-        if folders := [self.log.root / folder for folder in self.log.head().folders]:
-            return read_whole_files(self.spark, folders)
-        return literal_rows(self.spark, [], "file_path string, content string")
-
-
-def _lines_of(files: DataFrame) -> DataFrame:
-    return explode_fields(files, {"url": F.lit("url")}).select(F.col("record_no").alias("line_no"), "url")
+        folder, size = f"lines={head.next_label()}", head.notes.get("lines", 0)
+        added = write_ordered_csv(
+            urls, self.log.root / folder, header="url", record=quote(F.col("url")), order=order, records_before=size
+        )
+        self.log.commit(head, [*head.folders, folder], lines=size + added)

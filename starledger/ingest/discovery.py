@@ -53,7 +53,9 @@ def parse_pages(logged: DataFrame) -> DataFrame:
     pages = with_json_object(logged, "body", "struct<items array<struct<html_url string>>>", "page")
     # A single item that is no object spoils the typed list, so a page without one is read again item by item.
     pages = with_json_object(pages, F.when(F.isnull("page.items"), F.col("body")), "struct<items array<string>>", "odd")
-    urls = F.coalesce("page.items.html_url", F.transform("odd.items", lambda item: F.get_json_object(item, "$.html_url")))
+    urls = F.coalesce(
+        "page.items.html_url", F.transform("odd.items", lambda item: F.get_json_object(item, "$.html_url"))
+    )
     is_answered = is_true(F.col("status_code") < 400) & (F.isnotnull("page") | F.isnotnull("odd"))
     return pages.select(
         "search_id",
@@ -122,7 +124,7 @@ def discovery_counters(marked: DataFrame) -> DataFrame:
 
 def extend_catalog(catalog: Catalog, results: DataFrame) -> dict[str, int]:
     """Append the URLs that the catalog lacks, in the order they first came up, and return the counters."""
-    marked = cut_lineage(mark_new(first_sightings(results), catalog.urls()))
+    marked = cut_lineage(mark_new(first_sightings(results), catalog.lines()))
     counters = discovery_counters(marked).first().asDict()
     if counters["added"] or not catalog.exists():
         catalog.append(marked.where("is_new"), SIGHTING)

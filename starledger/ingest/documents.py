@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import constant
 from starledger.functions.times import parse_time
 from starledger.models.staging import ENTITY, stage
 from starledger.operators.json_objects import with_json_object
@@ -105,8 +106,9 @@ def on_snapshot_path(files: DataFrame) -> DataFrame:
 def flatten(documents: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Replace `content` by flat columns and `is_json_object`. Only the requested columns are decoded.
 
-    An absent or mistyped value becomes '', 0, false or an empty list. Times become null, and so do the few
-    nullable texts where the payload says null. A broken document has the default in every column.
+    An absent or unusable value becomes '', 0, false or an empty list; in a text field any JSON is usable as its
+    text. Times become null, and so do the few nullable texts where the payload says null. A broken document has
+    the default in every column.
     """
     fields = {name: _FIELDS[name] for name in columns}
     # An object cannot be parsed into its fields and kept whole at once, so fragments take a pass of their own.
@@ -151,11 +153,11 @@ def payload_drift(files: DataFrame) -> DataFrame:
     `problem` is 'unknown' for an undeclared field and 'mistyped' for a declared one with another `json_type`.
     Flattening hides both, so this is where a change in the host's API first shows.
     """
-    declared = {field.path[1]: field.kind for field in _FIELDS.values() if field.path[:-1] == ("data",)}
-    expected = F.map_from_arrays(F.lit(list(declared)), F.lit([_JSON_TYPES.get(k, "string") for k in declared.values()]))
+    payload = [field for field in _FIELDS.values() if field.path[:-1] == ("data",)]
+    declared = {field.path[-1]: _JSON_TYPES.get(field.kind, "string") for field in payload}
     spark_type = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
     json_type = F.when(F.col("type").isin("BIGINT", "DECIMAL", "DOUBLE"), "number").otherwise(F.lower("type"))
-    wanted = expected[F.col("field_name")]
+    wanted = constant(declared, "map<string, string>")[F.col("field_name")]
     return (
         with_json_object(on_snapshot_path(files), "content", "struct<data map<string, variant>>", "document")
         .select("file_id", F.explode("document.data").alias("field_name", "value"))

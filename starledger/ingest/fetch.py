@@ -82,7 +82,10 @@ def decide_outcomes(
     answers = first_per_key(successes(in_month), REPOSITORY, order)
     skips = landed.distinct().withColumn("is_skipped", F.lit(not force))
     outcome = F.when(is_true("is_skipped"), "skipped").when(F.col("response_id").isNull(), "failed").otherwise("saved")
-    saved = (F.when(outcome == "saved", F.col(name)).alias(name) for name in ("response_id", "fetched_at", "run_date", "body"))
+    saved = (
+        F.when(outcome == "saved", F.col(name)).alias(name)
+        for name in ("response_id", "fetched_at", "run_date", "body")
+    )
     return (
         listed.join(skips, REPOSITORY, "left")
         .join(answers, REPOSITORY, "left")

@@ -70,7 +70,9 @@ class Landing:
 
     def land(self, successes: DataFrame, batch: BatchId | None = None) -> None:
         """Add a document for each of the given successful responses, all or none."""
-        self.table.append(successes.select(envelope().alias("value"), run_month("run_date").alias("extract_date")), batch)
+        self.table.append(
+            successes.select(envelope().alias("value"), run_month("run_date").alias("extract_date")), batch
+        )
 
     def land_missing(self, successes: DataFrame) -> None:
         """Land each distinct response that has not landed before."""

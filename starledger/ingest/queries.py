@@ -12,8 +12,8 @@ from starledger.defaults import AS_OF, HOST, RUN_DATE
 from starledger.functions.times import whole_seconds
 from starledger.ingest import discovery, documents, fetch
 from starledger.ingest.catalog import Catalog, clean_lines, duplicate_entries, parse_urls, read_catalog_csv
-from starledger.models.history import CurrentState, History, fetched_after, late_snapshots, newest_fetch
 from starledger.ingest.landing import META_KEYS, Landing
+from starledger.models.history import CurrentState, History, fetched_after, late_snapshots, newest_fetch
 from starledger.models.queries import current_state, staged_rows
 from starledger.models.staging import HISTORY_KEY, without_arrival
 from starledger.operators.aggregates import one_row
@@ -67,7 +67,9 @@ def discover_repositories(spark: SparkSession, data_dir: str, target: str | None
     catalog.create(read_input(spark, data_dir, "catalog_urls"))
     discovery.discover(read_input(spark, data_dir, "search_pages"), catalog)
     hand_kept = catalog.log.at(1).notes["lines"]
-    return catalog.lines().select(F.col("line_no").alias("entry_no"), "url", (F.col("line_no") > hand_kept).alias("is_new"))
+    return catalog.lines().select(
+        F.col("line_no").alias("entry_no"), "url", (F.col("line_no") > hand_kept).alias("is_new")
+    )
 
 
 def pending_fetches(

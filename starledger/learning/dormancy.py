@@ -25,7 +25,9 @@ def predict_dormancy(monthly: DataFrame, last_month: date, months_ahead: int = 3
     examples = set_aside(_examples(monthly.where(month <= F.add_months(cutoff, months_ahead)), months_ahead))
     settled = examples.where(F.add_months(month, months_ahead) <= cutoff).dropna(subset="was_dormant")
     return examples.where(month == cutoff).select(
-        F.col("meta_full_name").alias("repo_full_name"), F.round(_fit(settled), 6).alias("dormant_probability"), "was_dormant"
+        F.col("meta_full_name").alias("repo_full_name"),
+        F.round(_fit(settled), 6).alias("dormant_probability"),
+        "was_dormant",
     )
 
 

@@ -27,10 +27,16 @@ def infer_languages(staged: DataFrame, known_before: date) -> DataFrame:
     repositories = set_aside(
         latest_per_repository(staged)
         .join(first_fetches, "meta_full_name")
-        .select("meta_full_name", "language", F.sort_array(F.array_distinct("topics")).alias("topics"), is_training.alias("is_training"))
+        .select(
+            "meta_full_name",
+            "language",
+            F.sort_array(F.array_distinct("topics")).alias("topics"),
+            is_training.alias("is_training"),
+        )
     )
     training = repositories.where("is_training")
-    targets = repositories.where(~F.col("is_training") & (F.size("topics") > 0)).withColumn("set_id", F.md5(F.to_json("topics")))
+    targets = repositories.where(~F.col("is_training") & (F.size("topics") > 0))
+    targets = targets.withColumn("set_id", F.md5(F.to_json("topics")))
 
     listed = targets.select("set_id", F.explode("topics").alias("topic")).distinct()
     elected = (

@@ -85,10 +85,11 @@ class CurrentState(Table):
         Returns `meta_full_name` and `change_kind`, 'inserted' or 'updated', of the rows taken over.
         """
         stored = self.read()
+        stored_times = stored.select("meta_full_name", F.col("meta_fetched_at").alias("stored_at"))
         stored_at = F.col("stored_at")
         changes = set_aside(
             staging.latest_per_repository(staged)
-            .join(stored.select("meta_full_name", F.col("meta_fetched_at").alias("stored_at")), "meta_full_name", "left")
+            .join(stored_times, "meta_full_name", "left")
             .where(stored_at.isNull() | (F.col("meta_fetched_at") >= stored_at))
             .withColumn("change_kind", F.when(stored_at.isNull(), "inserted").otherwise("updated"))
         )
@@ -106,7 +107,8 @@ def late_snapshots(flat: DataFrame) -> DataFrame:
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     cursor = F.coalesce(F.max("newest").over(earlier_days), F.timestamp_seconds(F.lit(0)))
     # One row per calendar day, however many snapshots there are.
-    cursors = landed.groupBy("day").agg(F.max("meta_fetched_at").alias("newest")).select("day", cursor.alias("cursor_at"))
+    days = landed.groupBy("day").agg(F.max("meta_fetched_at").alias("newest"))
+    cursors = days.select("day", cursor.alias("cursor_at"))
     survivors = staging.latest_per_month(staging.stage(flat)).select(
         F.col("arrival_no").alias("snapshot_id"), F.lit(True).alias("changes_history")
     )

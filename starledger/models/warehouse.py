@@ -27,32 +27,33 @@ class Warehouse(TableSet):
         with self.replacing() as draft:
             self._run(
                 lambda: self._store_current_and_marts(draft, staged, as_of),
-                lambda: self._store_trend(draft, staged),
+                lambda: draft.store("repo_trend_monthly", _trend(staged)),
                 lambda: draft.store("staged_history", by_month, [staging.MONTH]),
             )
         return self.tables()
 
     def update(self, history: History, as_of: date) -> Models:
-        """Like `build`, but from a stored history, which is neither copied nor shuffled in full again.
+        """Like `build`, but from a stored history, of which only the months written since the last build are read.
 
-        The new current state comes from the previous one and the months that were written since.
+        The history is linked, not copied. The current state and the trend start from their previous versions.
         """
         commit, built_from = history.compact(), self.linked_commit(history)
-        candidates = history.read_added(commit, since=built_from)
+        candidates = changed = history.read_added(commit, since=built_from)
+        trend = _trend(changed)
         if built_from:
-            # These rows have no arrival columns, so they lose every tie.
-            candidates = stack([candidates, self.tables()["current_state"]])
+            previous = self.tables()
+            # The previous rows have no arrival columns, so they lose every tie.
+            candidates = stack([changed, previous["current_state"]])
+            months = changed.agg(F.collect_set(staging.MONTH)).first()[0]
+            trend = stack([trend, previous["repo_trend_monthly"].where(~F.col("snapshot_month").isin(months))])
         with self.replacing() as draft:
             draft.link("staged_history", history, commit, staging.STAGED_COLUMNS)
             self._run(
                 lambda: self._store_current_and_marts(draft, candidates, as_of),
-                lambda: self._store_trend(draft, history.read(commit)),
+                lambda: draft.store("repo_trend_monthly", trend),
             )
         return self.tables()
 
-    def _store_trend(self, draft: Draft, staged: DataFrame) -> None:
-        draft.store("repo_trend_monthly", repositories.repo_trend_monthly(staging.latest_per_month(staged)))
-
     def _store_current_and_marts(self, draft: Draft, staged: DataFrame, as_of: date) -> None:
         """The snapshots are reduced to the current state once, and all marts read that stored state."""
         current = draft.store("current_state", staging.without_arrival(staging.latest_per_repository(staged)))
@@ -81,6 +82,10 @@ class Warehouse(TableSet):
         side_by_side(self.spark, lambda step: step(), steps)
 
 
+def _trend(staged: DataFrame) -> DataFrame:
+    return repositories.repo_trend_monthly(staging.latest_per_month(staged))
+
+
 def register_views(models: Models, prefix: str = "") -> None:
     """Make every model readable by name in Spark SQL."""
     for name, rows in models.items():

@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     source, target, smallest = F.col("source"), F.col("target"), F.col("smallest")
 
     def beside_smallest(links: DataFrame, neighbours: DataFrame) -> DataFrame:
-        return look_up(links, neighbours.groupBy("source").agg(F.least(source, F.min(target)).alias("smallest")), "source")
+        return look_up(
+            links, neighbours.groupBy("source").agg(F.least(source, F.min(target)).alias("smallest")), "source"
+        )
 
     downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
     downward = set_aside(downward.where(source != target).distinct())
@@ -34,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         upward = downward.select(target.alias("source"), source.alias("target"))
         large = beside_smallest(upward, upward.union(downward)).select(target.alias("source"), smallest.alias("target"))
         large = cut_lineage(large.distinct())
-        small = beside_smallest(large, large).select(F.explode(F.array(source, target)).alias("source"), smallest.alias("target"))
+        small = beside_smallest(large, large).select(
+            F.explode(F.array(source, target)).alias("source"), smallest.alias("target")
+        )
         downward = set_aside(small.where(source != target).distinct())
     return downward.toDF("node", "component")
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions import ColumnOrName
+from starledger.functions import ColumnOrName, constant
 from starledger.sources.scratch import cut_lineage
 
 SLICE = "_slice"
@@ -38,7 +38,7 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     sliced = sort_into_slices(rows, order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start_of_slice = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col(SLICE)]
+    start_of_slice = constant(list(starts), "array<bigint>")[F.col(SLICE)]
     return sliced.withColumn(name, start_of_slice + F.col(PLACE)).drop(SLICE, PLACE)
 
 

@@ -5,12 +5,11 @@ The same expressions guard a single export and audit the stored records of any n
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starledger.functions import is_true, let
+from starledger.functions import constant, is_true, let
 from starledger.publish.datasets import DATASET_FILES
 from starledger.publish.manifests import CSV_TYPE, MANIFEST_FILE, RECORD_FILE
 
@@ -81,9 +80,12 @@ def total_size(files: Column) -> Column:
 
 def volume_problems(files: Column, caps: Caps, fail_on_empty: bool) -> Column:
     """An array of (`path`, `problem`, `actual`, `cap`) for every broken cap and, optionally, empty dataset."""
+    row_caps, size_caps = (constant(dict(limits), "map<string, bigint>") for limits in (caps.rows, caps.sizes))
 
     def finding(path: Column, problem: str, actual: Column, cap: Column) -> Column:
-        return F.struct(path.alias("path"), F.lit(problem).alias("problem"), actual.alias("actual"), cap.cast("bigint").alias("cap"))
+        return F.struct(
+            path.alias("path"), F.lit(problem).alias("problem"), actual.alias("actual"), cap.cast("bigint").alias("cap")
+        )
 
     def above(path: Column, problem: str, actual: Column, cap: Column) -> Column:
         return F.when(actual > cap, finding(path, problem, actual, cap))
@@ -91,8 +93,8 @@ def volume_problems(files: Column, caps: Caps, fail_on_empty: bool) -> Column:
     def of_entry(entry: Column) -> Column:
         is_empty = F.lit(fail_on_empty) & entry.path.isin(*DATASET_FILES) & (entry.row_count == 0)
         return F.array(
-            above(entry.path, "rows", entry.row_count, _lookup(caps.rows)[entry.path]),
-            above(entry.path, "bytes", entry.size_bytes, _lookup(caps.sizes)[entry.path]),
+            above(entry.path, "rows", entry.row_count, row_caps[entry.path]),
+            above(entry.path, "bytes", entry.size_bytes, size_caps[entry.path]),
             F.when(is_empty, finding(entry.path, "empty", entry.row_count, F.lit(None))),
         )
 
@@ -113,7 +115,12 @@ def growth_problems(old: Column, new: Column, limits: GrowthLimits) -> Column:
         is_sharp = (before > 0) & (after > F.try_multiply(before, F.lit(limits.ratio))) & (after - before > allowance)
         return F.when(
             is_sharp,
-            F.struct(pair.new.path.alias("path"), F.lit(measure).alias("measure"), before.alias("old_value"), after.alias("new_value")),
+            F.struct(
+                pair.new.path.alias("path"),
+                F.lit(measure).alias("measure"),
+                before.alias("old_value"),
+                after.alias("new_value"),
+            ),
         )
 
     def of_pair(pair: Column) -> Column:
@@ -139,7 +146,9 @@ def _paired_by_path(old: Column, new: Column) -> Column:
     """(`old`, `new`) for each path in both lists. A list names a path once, so sorting puts partners side by side."""
 
     def tagged(entries: Column, side: int) -> Column:
-        return F.transform(entries, lambda entry: F.struct(entry.path.alias("path"), F.lit(side).alias("side"), entry.alias("entry")))
+        return F.transform(
+            entries, lambda entry: F.struct(entry.path.alias("path"), F.lit(side).alias("side"), entry.alias("entry"))
+        )
 
     def pair(left: Column, right: Column) -> Column:
         return F.when(left.path == right.path, F.struct(left.entry.alias("old"), right.entry.alias("new")))
@@ -148,7 +157,3 @@ def _paired_by_path(old: Column, new: Column) -> Column:
         return F.array_compact(F.zip_with(merged, F.slice(merged, 2, F.array_size(merged)), pair))
 
     return let(F.sort_array(F.concat(tagged(old, 0), tagged(new, 1))), neighbours)
-
-
-def _lookup(limits: Mapping[str, int]) -> Column:
-    return F.create_map(*map(F.lit, chain.from_iterable(limits.items()))).cast("map<string, bigint>")

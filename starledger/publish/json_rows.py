@@ -1,12 +1,11 @@
 """Checking and rendering rows that reach the exporter as JSON text from another warehouse."""
 
-import json
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import is_true, let, once
+from starledger.functions import constant, is_true, let, once
 from starledger.functions.csv_text import INTEGER_TEXT, plain_decimal, quote
 from starledger.functions.times import format_time, parse_time
 from starledger.operators.json_objects import with_json_object
@@ -40,7 +39,7 @@ def _with_cells(rows: DataFrame, datasets: Datasets) -> DataFrame:
     The declared columns are looked up per row, so all datasets are handled in one pass without a shuffle.
     """
     declared = {name: [asdict(field) for field in dataset.fields] for name, dataset in datasets.items()}
-    fields = F.from_json(F.lit(json.dumps(declared)), _FIELDS_BY_DATASET)[F.col("dataset")]
+    fields = constant(declared, _FIELDS_BY_DATASET)[F.col("dataset")]
     values = F.transform(
         F.map_values("_row"),
         lambda value: F.struct(value.cast("string").alias("text"), F.schema_of_variant(value).alias("kind")),

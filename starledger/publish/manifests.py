@@ -17,7 +17,8 @@ CSV_TYPE = "text/csv"
 JSON_TYPE = "application/json"
 
 ENTRY_COLUMNS = ("path", "sha256", "size_bytes", "content_type", "row_count")
-ENTRIES_TYPE = "array<struct<path string, sha256 string, size_bytes bigint, content_type string, row_count bigint>>"
+ENTRY_TYPE = "struct<path string, sha256 string, size_bytes bigint, content_type string, row_count bigint>"
+ENTRIES_TYPE = f"array<{ENTRY_TYPE}>"
 _RECORD_TYPE = """struct<
     build_id string, generated_at string, snapshot_date string, source_run_date string,
     dbt_test_passed boolean, datasets_dir string, dataset_version int>"""

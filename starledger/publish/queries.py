@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.defaults import AS_OF, NOW, RUN_DATE
-from starledger.functions.csv_text import field_names, split_fields, split_records, unquote
+from starledger.functions.csv_text import split_records
 from starledger.models import queries as models
 from starledger.models import repositories, summaries
 from starledger.models.warehouse import Models
-from starledger.operators.aggregates import stack
 from starledger.publish import audit, build_log, dashboard, json_rows, manifests
 from starledger.publish.dashboard import PANELS, Dashboard
-from starledger.publish.datasets import RECORD_ORDER, Datasets, load_datasets, read_marking_errors, write_dataset
+from starledger.publish.datasets import Datasets, load_datasets, read_marking_errors, write_dataset
 from starledger.publish.promotion import replay_promotions
-from starledger.publish.site import UNCAPPED, Export, Limits, Site
+from starledger.publish.site import UNCAPPED, Limits, Site
 from starledger.sources.commits import CommitLog
-from starledger.sources.csv_files import read_whole_files, with_records_before
-from starledger.sources.inputs import literal_rows, read_input
+from starledger.sources.csv_files import read_parts
+from starledger.sources.inputs import read_input
 from starledger.sources.scratch import scratch_path, set_aside
 
 # The columns of the current state that the summaries read, and those that all published datasets read.
@@ -110,7 +109,7 @@ def csv_export(spark: SparkSession, data_dir: str, as_of: date = AS_OF, target:
     folder = f"{head.next_label()}/{dataset.file_name}"
     write_dataset(models.repo_top(spark, data_dir, as_of), dataset, output.root / folder)
     output.commit(head, [folder])
-    parts = with_records_before(read_whole_files(spark, output.root / folder))
+    parts = read_parts(spark, output.root / folder)
     place, earlier = F.col("place"), F.col("records_before")
     return (
         parts.select(earlier, F.posexplode(split_records("content")).alias("place", "csv_line"))
@@ -176,8 +175,10 @@ def export_site_data(
 ) -> DataFrame:
     """Export, audit and promote the six datasets without running data tests, and describe the promoted files."""
     site = Site(spark, target or scratch_path(spark, "site"), declared_datasets(spark, data_dir), limits)
-    export = site.export(_published_models(spark, data_dir, as_of), run_date=run_date, tests_passed=True, build_id=build_id)
-    return _describe_files(export, site.datasets)
+    export = site.export(
+        _published_models(spark, data_dir, as_of), run_date=run_date, tests_passed=True, build_id=build_id
+    )
+    return export.describe(site.datasets)
 
 
 def export_dry_run(
@@ -207,7 +208,9 @@ def dashboard_build(
 
 def _best_ranked(spark: SparkSession, data_dir: str, panel: dashboard.Panel) -> DataFrame:
     current = models.current_state(spark, data_dir)
-    return panel.rows(repositories.repo_top(repositories.popularity_ranking(current, AS_OF, details=True, best=panel.limit)))
+    return panel.rows(
+        repositories.repo_top(repositories.popularity_ranking(current, AS_OF, details=True, best=panel.limit))
+    )
 
 
 def _published_models(spark: SparkSession, data_dir: str, as_of: date) -> Models:
@@ -221,35 +224,3 @@ def _published_models(spark: SparkSession, data_dir: str, as_of: date) -> Models
         "publish_language_summary": summaries.as_published(summaries.language_summary(current, as_of)),
         "publish_topic_summary": summaries.as_published(summaries.topic_summary(current)),
     }
-
-
-def _describe_files(export: Export, datasets: Datasets) -> DataFrame:
-    """Per dataset: the header and the outer records' names from the files, beside the manifest's figures."""
-    build = export.build
-    parts = stack(
-        build.parts(dataset).withColumns({"dataset": F.lit(name), "label": F.lit(RECORD_ORDER[name][-1])})
-        for name, dataset in datasets.items()
-    ).withColumn("records", split_records("content"))
-    header = F.get("records", 0)
-    place = F.array_position(field_names(header), F.col("label")).cast("int") - 1
-
-    def label(record: int):
-        return F.when(F.size("records") > 1, unquote(F.get(split_fields(F.element_at("records", record)), place)))
-
-    outer = parts.select("dataset", "file_path", header.alias("header"), label(2).alias("first"), label(-1).alias("last"))
-    figures = literal_rows(
-        build.spark,
-        ({"dataset": name, **build.entries[dataset.file_name]} for name, dataset in datasets.items()),
-        "dataset string, row_count bigint, size_bytes bigint, sha256 string",
-    )
-    return (
-        outer.groupBy("dataset")
-        .agg(
-            F.min_by("header", "file_path").alias("header"),
-            F.min_by("first", "file_path").alias("first_label"),
-            F.max_by("last", "file_path").alias("last_label"),
-        )
-        .join(figures, "dataset")
-        .withColumns({"snapshot_date": F.lit(build.record["snapshot_date"]).cast("date"), "no_op": F.lit(export.no_op)})
-        .select("dataset", "header", "row_count", "first_label", "last_label", "snapshot_date", "no_op", "size_bytes", "sha256")
-    )

@@ -9,18 +9,20 @@ from datetime import UTC, date, datetime
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import __version__
-from starledger.functions import is_true
+from starledger.functions import constant, is_true, once
+from starledger.functions.csv_text import field_names, split_fields, split_records, unquote
 from starledger.models.warehouse import Models
+from starledger.operators.aggregates import stack
 from starledger.publish import audit, manifests
-from starledger.publish.datasets import Dataset, Datasets, ExportError, read_marking_errors, write_dataset
-from starledger.publish.manifests import MANIFEST_FILE, RECORD_FILE
+from starledger.publish.datasets import RECORD_ORDER, Dataset, Datasets, ExportError, read_marking_errors, write_dataset
+from starledger.publish.manifests import ENTRIES_TYPE, ENTRY_TYPE, MANIFEST_FILE, RECORD_FILE
 from starledger.session import side_by_side
 from starledger.sources.commits import Commit, CommitLog
-from starledger.sources.csv_files import PART_BYTES, part_name, read_whole_files, with_records_before
+from starledger.sources.csv_files import PART_BYTES, part_name, read_parts, read_whole_files
 from starledger.sources.files import Folder
 from starledger.sources.inputs import SCHEMAS, literal_rows
 from starledger.sources.scratch import cut_lineage
@@ -70,12 +72,11 @@ class Build:
         """The part files of a dataset."""
         if not self.folder.exists(f"{dataset.file_name}/{part_name(0)}"):
             raise ExportError(f"{self.folder.path} has no dataset {dataset.name}")
-        return read_whole_files(self.spark, self.folder / dataset.file_name)
+        return read_parts(self.spark, self.folder / dataset.file_name)
 
     def read(self, dataset: Dataset, numbered: bool = False) -> DataFrame:
         """A dataset with its declared types, optionally with `record_no`. A lost or unreadable record raises."""
-        parts = with_records_before(self.parts(dataset)) if numbered else self.parts(dataset)
-        records = cut_lineage(read_marking_errors(parts.drop("file_path", "modified_at"), dataset))
+        records = cut_lineage(read_marking_errors(self.parts(dataset), dataset))
         listed = self.entries[dataset.file_name]["row_count"]
         found, readable = records.agg(F.count("*"), F.count_if("is_readable")).first()
         if not listed == found == readable:
@@ -91,6 +92,37 @@ class Export:
     is_promoted: bool
     no_op: bool
 
+    def describe(self, datasets: Datasets) -> DataFrame:
+        """Per dataset: the header and the names in its first and last record, beside the manifest's figures."""
+        build, header = self.build, F.get("records", 0)
+        label_place = F.array_position(field_names(header), F.col("label")).cast("int") - 1
+
+        def label(record: int) -> Column:
+            fields = split_fields(F.element_at("records", record))
+            return F.when(F.size("records") > 1, unquote(F.get(fields, label_place)))
+
+        parts = stack(
+            build.parts(dataset).withColumns({"dataset": F.lit(name), "label": F.lit(RECORD_ORDER[name][-1])})
+            for name, dataset in datasets.items()
+        )
+        entries = {name: build.entries[dataset.file_name] for name, dataset in datasets.items()}
+        entry = constant(entries, f"map<string, {ENTRY_TYPE}>")[F.col("dataset")]
+        return (
+            parts.withColumn("records", once(split_records("content")))
+            .withColumns({"header": header, "first_label": label(2), "last_label": label(-1)})
+            .groupBy("dataset")
+            .agg(
+                F.min_by("header", "records_before").alias("header"),
+                entry.row_count.alias("row_count"),
+                F.min_by("first_label", "records_before").alias("first_label"),
+                F.max_by("last_label", "records_before").alias("last_label"),
+                F.lit(build.record["snapshot_date"]).cast("date").alias("snapshot_date"),
+                F.lit(self.no_op).alias("no_op"),
+                entry.size_bytes.alias("size_bytes"),
+                entry.sha256.alias("sha256"),
+            )
+        )
+
 
 class Site:
     """An output root with builds under `builds/BUILD_ID/`, of which the last committed one is current."""
@@ -182,15 +214,11 @@ class Site:
 
     def _audit(self, build: Build, manifest_entry: dict[str, Any], current: Build | None) -> bool:
         """Raise unless the build's documents allow promotion, and tell whether it equals the current build."""
-
-        def entries(listed: list[dict[str, Any]] | None):
-            return F.from_json(F.lit(None if listed is None else json.dumps(listed)).cast("string"), manifests.ENTRIES_TYPE)
-
         files, limits = F.col("files"), self.limits
-        old = audit.dataset_entries(entries(current and list(current.entries.values())))
+        old = audit.dataset_entries(constant(current and list(current.entries.values()), ENTRIES_TYPE))
         new = audit.dataset_entries(files)
         # A manifest cannot hold its own fingerprint, but its size counts towards the caps.
-        everything = F.concat(files, entries([manifest_entry]))
+        everything = F.concat(files, constant([manifest_entry], ENTRIES_TYPE))
         result = (
             manifests.with_files(manifests.with_record(build.documents()))
             .select(

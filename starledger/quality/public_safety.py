@@ -87,7 +87,9 @@ def private_fields_in_builds(builds: DataFrame) -> DataFrame:
 
 def forbidden_text(files: DataFrame, texts: Sequence[str] = FORBIDDEN_TEXTS) -> DataFrame:
     """How often each forbidden text occurs in each file, ignoring case. What surrounds it is never shown."""
-    counts = (F.struct(F.lit(text).alias("pattern"), occurrences("lowered", text.lower()).alias("hits")) for text in texts)
+    counts = (
+        F.struct(F.lit(text).alias("pattern"), occurrences("lowered", text.lower()).alias("hits")) for text in texts
+    )
     return (
         files.withColumn("lowered", F.lower("content"))
         .select("folder_id", "file_name", F.inline(F.array(*counts)))

@@ -4,10 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import all_of
+from starledger.functions import all_of, constant
 from starledger.functions.times import format_time, utc_date
 from starledger.operators.aggregates import stack
 from starledger.sources.inputs import collect_settings, literal_rows
@@ -15,7 +15,7 @@ from starledger.sources.inputs import collect_settings, literal_rows
 
 @dataclass(frozen=True)
 class Rule:
-    """One test of one model. A null passes every kind but `not_null`.
+    """One test of one model. A null passes every kind but `not_null`, and a null limit forbids nothing.
 
     - `not_null`: the column has a value; '' is one.
     - `unique`: no value, or combination of values, is in two rows. Each repeated value is one failure.
@@ -54,7 +54,7 @@ def evidence(
     notes = [_note(rule, types, as_of) for rule in rules]
     if present is not None:
         notes = [F.when(all_of(present[name] for name in rule.column_names), note) for rule, note in zip(rules, notes)]
-    rule_ids = F.expr(f"array({', '.join(f'{rule.rule_id:d}L' for rule in rules)})")
+    rule_ids = constant([rule.rule_id for rule in rules], "array<bigint>")
     return (
         rows.select(*by, F.posexplode(F.array(*notes)).alias("_index", "key"))
         .dropna(subset="key")
@@ -75,9 +75,9 @@ def count_failures(gathered: Iterable[DataFrame], by: Sequence[str] = ()) -> Dat
     )
 
 
-def rule_labels(like: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """`rule_id`, `model` and `rule_kind` of the rules, in the session of `like`."""
-    return literal_rows(like.sparkSession, map(vars, rules), "rule_id bigint, model string, rule_kind string")
+def rule_labels(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """`rule_id`, `model` and `rule_kind` of the rules. They are settings, so this is safe to broadcast."""
+    return literal_rows(spark, map(vars, rules), "rule_id bigint, model string, rule_kind string")
 
 
 def run_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: date) -> DataFrame:
@@ -88,7 +88,7 @@ def run_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: dat
     failures = count_failures(
         evidence(models[name], [rule for rule in rules if rule.model == name], as_of) for name in tested
     )
-    report = rule_labels(failures, rules).join(failures, "rule_id", "left").fillna({"failures": 0})
+    report = rule_labels(failures.sparkSession, rules).join(failures, "rule_id", "left").fillna({"failures": 0})
     return report.withColumn("passed", F.col("failures") == 0)
 
 
@@ -120,7 +120,7 @@ def offending_values(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_
 
     counted = stack(map(offences, sorted({rule.model for rule in rules}))).groupBy("rule_id", "value").count()
     return (
-        counted.join(F.broadcast(rule_labels(counted, rules)), "rule_id")
+        counted.join(F.broadcast(rule_labels(counted.sparkSession, rules)), "rule_id")
         .where((F.col("rule_kind") != "unique") | (F.col("count") > 1))
         .select("rule_id", "model", "rule_kind", "value", F.col("count").alias("row_count"))
     )
@@ -142,7 +142,7 @@ def _note(rule: Rule, types: Mapping[str, str], as_of: date) -> Column:
         case "not_null":
             is_broken = value.isNull()
         case "accepted_values":
-            is_broken = value.isNotNull() & ~value.cast("string").isin(*rule.accepted)
+            is_broken = ~F.array_contains(constant(rule.accepted, "array<string>"), value.cast("string"))
         case "at_least":
             is_broken = value < rule.bound
         case "not_above":

@@ -29,7 +29,13 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return (
         rows.agg(F.count("*").alias("row_count"), profiles.alias("profiles"))
         .select("row_count", F.inline("profiles"))
-        .select("column_name", "row_count", nulls.alias("null_count"), F.col("empty_count").cast("bigint"), (nulls == 0).alias("passed"))
+        .select(
+            "column_name",
+            "row_count",
+            nulls.alias("null_count"),
+            F.col("empty_count").cast("bigint"),
+            (nulls == 0).alias("passed"),
+        )
     )
 
 
@@ -50,7 +56,10 @@ def repeated_keys(flat: DataFrame) -> DataFrame:
     )
     month = F.regexp_replace(F.date_from_unix_date(number.cast("int")).cast("string"), r"-01\z", "")
     text = (
-        F.when(F.col("key_name") == "fetch", F.concat_ws("@", name, format_time(F.timestamp_micros(number), always_fraction=True)))
+        F.when(
+            F.col("key_name") == "fetch",
+            F.concat_ws("@", name, format_time(F.timestamp_micros(number), always_fraction=True)),
+        )
         .when(F.col("key_name") == "month", F.concat_ws("@", name, month))
         .otherwise(number.cast("string"))
     )

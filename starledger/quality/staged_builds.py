@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import is_true
 from starledger.functions.csv_text import parse_field
-from starledger.publish.datasets import Dataset, Datasets, read_leniently
+from starledger.publish.datasets import Dataset, Datasets, Field, read_leniently
 from starledger.quality.rules import Rule, count_failures, evidence, rule_labels
 from starledger.sources.csv_files import explode_fields
 
@@ -26,12 +26,15 @@ def broken_rules(files: DataFrame, datasets: Datasets, rules: Sequence[Rule], as
     """
 
     def gather(dataset: Dataset, own_rules: Sequence[Rule]) -> DataFrame:
-        records = read_leniently(files.where(F.col("file_name") == dataset.file_name), dataset).where("is_aligned")
+        undeclared = {name for rule in own_rules for name in rule.column_names}.difference(dataset.columns)
+        as_text = tuple(Field(name, "string", is_required=False) for name in sorted(undeclared))
+        own_files = files.where(F.col("file_name") == dataset.file_name)
+        records = read_leniently(own_files, Dataset(dataset.name, dataset.fields + as_text)).where("is_aligned")
         return evidence(records, own_rules, as_of, _FILE, present=F.col("in_header"))
 
     by_dataset = {dataset: _rules_of(dataset, rules) for dataset in datasets.values()}
     failures = count_failures((gather(dataset, own) for dataset, own in by_dataset.items() if own), _FILE)
-    return failures.join(F.broadcast(rule_labels(files, rules)), "rule_id").select(
+    return failures.join(F.broadcast(rule_labels(files.sparkSession, rules)), "rule_id").select(
         "folder_id", "rule_id", "file_name", "rule_kind", "failures"
     )
 
@@ -68,9 +71,10 @@ def reconcile(files: DataFrame) -> DataFrame:
 
 
 def _rules_of(dataset: Dataset, rules: Sequence[Rule]) -> list[Rule]:
-    """The rules of a dataset's model and of the mart behind it, as far as their columns are published."""
+    """The rules of a dataset's model and of its mart. A column without a declared type can only be missing."""
     return [
         rule
         for rule in rules
-        if rule.model in (dataset.name, dataset.model) and set(rule.column_names) <= set(dataset.columns)
+        if rule.model in (dataset.name, dataset.model)
+        and (rule.rule_kind == "not_null" or set(rule.column_names) <= set(dataset.columns))
     ]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import once, sort_columns, total
@@ -28,11 +28,13 @@ def write_ordered_csv(
     record: Column,
     order: Sequence[str],
     part_bytes: int = PART_BYTES,
+    records_before: int = 0,
 ) -> int:
     """Write `record` of every row as UTF-8 with CRLF line ends to a new folder, and return their number.
 
     Read in name order, the parts give the records in `order`, in which a minus means descending. Where a part
-    ends depends on the content alone, so equal rows give equal files on any cluster.
+    ends depends on the content alone, so equal rows give equal files on any cluster. `records_before`
+    continues the numbering of an earlier folder.
     """
     records = cut_lineage(rows.select(*(name.removeprefix("-") for name in order), record.alias("_line")))
     count, with_text, size = records.agg(F.count("*"), F.count("_line"), total(F.octet_length("_line"))).first()
@@ -59,13 +61,13 @@ def write_ordered_csv(
     )
     folder = Folder(rows.sparkSession, path)
     for name in folder.glob("part-*"):
-        folder.rename(name, part_name(int(name.split("-")[1])))
+        folder.rename(name, part_name(records_before + per_part * int(name.split("-")[1])))
     return count
 
 
-def part_name(number: int) -> str:
-    """The file name of a part, counted from 0. Names sort in the order of the parts."""
-    return f"part-{number:07d}.csv"
+def part_name(records_before: int) -> str:
+    """A part is named after the number of records before it, so each can be numbered without the others."""
+    return f"part-{records_before:015d}.csv"
 
 
 def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -83,23 +85,16 @@ def as_text_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def with_records_before(files: DataFrame) -> DataFrame:
-    """Add `records_before`: how many records, headers aside, lie in the files that sort before this one.
-
-    The window and the broadcast hold one short row per file, as Spark's own listing of the folder does.
-    """
-    sizes = files.select("file_path", (F.size(split_records("content")) - 1).alias("records"))
-    earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "file_path", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before")
-    )
-    return files.join(F.broadcast(offsets), "file_path")
+def read_parts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The `content` of each part that `write_ordered_csv` wrote, with the number of `records_before` it."""
+    records_before = F.regexp_extract("file_path", r"/part-(\d+)\.csv\z", 1).try_cast("bigint")
+    return read_whole_files(spark, paths).select(records_before.alias("records_before"), "content")
 
 
 def explode_records(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by one row per record after the header: `record_no` and `csv_line`.
 
-    Records are counted from 1 within the file, or across the files if `with_records_before` was applied.
+    Records are counted from 1 within the file, or across the files if they come from `read_parts`.
     """
     offset = F.col("records_before") if "records_before" in files.columns else F.lit(0).cast("bigint")
     return (

@@ -1,11 +1,12 @@
 """The input tables and their declared schemas."""
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import constant
+
 # The fields of one flat repository snapshot, in the order in which the history stores them.
 SNAPSHOT_SCHEMA = """
     meta_fetched_at timestamp, meta_entity string, meta_owner string, meta_repo string,
@@ -73,5 +74,4 @@ def collect_settings(settings: DataFrame) -> list[Row]:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows of settings or metadata as a DataFrame, without starting Python workers."""
-    text = F.lit(json.dumps(list(rows), default=str))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

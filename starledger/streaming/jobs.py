@@ -11,8 +11,8 @@ from starledger.functions.times import hour_number, run_month, utc_month
 from starledger.ingest import discovery, fetch
 from starledger.ingest.catalog import Catalog, clean_lines
 from starledger.ingest.documents import stage_files
-from starledger.models.history import History
 from starledger.ingest.landing import FETCH_ORDER, SNAPSHOT_KEY, Landing
+from starledger.models.history import History
 from starledger.models.staging import MONTH, usable
 from starledger.models.summaries import summarize_star_histogram
 from starledger.publish.dashboard import TOTALS
@@ -188,7 +188,9 @@ class GrowCatalog(StreamJob):
         self.hand_kept = hand_kept
         self.catalog = Catalog(spark, f"{root}/catalog")
         self.pages = Table(spark, f"{root}/pages")
-        self.sightings = Table(spark, f"{root}/sightings", schema="search_id bigint, page_no bigint, item_no int, url string")
+        self.sightings = Table(
+            spark, f"{root}/sightings", schema="search_id bigint, page_no bigint, item_no int, url string"
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("search_id", "page_no", "status_code", "body")
@@ -196,9 +198,9 @@ class GrowCatalog(StreamJob):
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
         self.catalog.create(self.hand_kept)
         arrived = self.pages.read_added(self.pages.append(discovery.parse_pages(rows), batch))
-        affected = self.pages.read().join(arrived.select("search_id").distinct().hint("rebalance"), "search_id", "left_semi")
-        results = discovery.result_urls(cut_lineage(affected.distinct()))
-        unseen = results.join(self.sightings.read(), list(discovery.SIGHTING), "left_anti")
+        searches = cut_lineage(arrived.select("search_id").distinct())
+        pages, seen = (table.read().join(searches, "search_id", "left_semi") for table in (self.pages, self.sightings))
+        unseen = discovery.result_urls(cut_lineage(pages.distinct())).join(seen, list(discovery.SIGHTING), "left_anti")
         discovery.extend_catalog(self.catalog, self.sightings.read_added(self.sightings.append(unseen, batch)))
 
     def result(self) -> DataFrame:
@@ -238,7 +240,10 @@ class WatchFetches(StreamJob):
             .otherwise("other_failure")
         )
         return fetch.mark_successes(stream).select(
-            "response_id", utc_month("fetched_at").alias("month"), hour_number("fetched_at").alias("hour"), outcome.alias("outcome")
+            "response_id",
+            utc_month("fetched_at").alias("month"),
+            hour_number("fetched_at").alias("hour"),
+            outcome.alias("outcome"),
         )
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:

@@ -133,6 +133,8 @@ def rule_failures(rows: list[dict], rule: Rule) -> int:
         return len(values) - len(filled)
     if rule.rule_kind == "unique":
         return sum(times > 1 for times in Counter(filled).values())
+    if rule.rule_kind in ("at_least", "accepted_values") and rule.bound is None and rule.accepted is None:
+        return 0
     is_broken = {
         "accepted_values": lambda value: (str(value).lower() if type(value) is bool else value) not in rule.accepted,
         "at_least": lambda value: value < rule.bound,
@@ -155,7 +157,9 @@ def promotions(builds: list[dict], objections: dict[int, str]) -> list[tuple]:
         number, site = build["build_no"], build["output_root"]
         files = (json_object(build["manifest"]) or {}).get("files") or []
         new = {entry["path"]: entry for entry in files if entry["content_type"] == "text/csv"}
-        new = {path: {key: entry.get(key) for key in ("sha256", "size_bytes", "row_count")} for path, entry in new.items()}
+        new = {
+            path: {key: entry.get(key) for key in ("sha256", "size_bytes", "row_count")} for path, entry in new.items()
+        }
         current_no, old = current.get(site, (None, None))
         has_grown = any(
             doubled(old[path], new[path], "size_bytes", 262_144) or doubled(old[path], new[path], "row_count", 1_000)

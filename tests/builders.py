@@ -69,7 +69,11 @@ def snapshot_file(repository: str, fetched: str = "2026-04-20T10:00:00Z", stars:
 def response(repository: str, fetched: str = "2026-05-02T08:00", stars: int = 0, **values) -> dict:
     owner, _, repo = repository.partition("/")
     row = {"response_id": next(_ids), "owner": owner, "repo": repo, "run_date": date(2026, 5, 2)}
-    return row | {"fetched_at": at(fetched), "status_code": 200, "body": json.dumps(payload(repository, stars))} | values
+    return row | {
+        "fetched_at": at(fetched),
+        "status_code": 200,
+        "body": json.dumps(payload(repository, stars)),
+    } | values
 
 
 def catalog(*urls: str | None) -> list[dict]:

@@ -46,7 +46,9 @@ def values(result: DataFrame) -> list:
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], inputs: list, kind: str = "string") -> list:
     """A column function applied to each input."""
-    return values(frame(spark, f"input {kind}", [{"input": value} for value in inputs]).select(function(F.col("input"))))
+    return values(
+        frame(spark, f"input {kind}", [{"input": value} for value in inputs]).select(function(F.col("input")))
+    )
 
 
 def files_in(folder: Path) -> dict[Path, bytes]:

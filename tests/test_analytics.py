@@ -62,7 +62,9 @@ def test_themes_are_dense_inside_and_count_each_repository_once(spark, data_dir,
 def test_a_very_long_topic_list_is_paired_in_full(spark, tables):
     topics = [f"t{number}" for number in range(LONG_LIST + 20)]
     folder = tables(repo_snapshots=[snapshot("a/a", topics=topics), snapshot("a/b", topics=topics[:3])])
-    assert_matches_sql(queries.topic_cooccurrence(spark, folder), sql_connection(folder), plain_sql("topic_cooccurrence"))
+    assert_matches_sql(
+        queries.topic_cooccurrence(spark, folder), sql_connection(folder), plain_sql("topic_cooccurrence")
+    )
 
 
 def test_topics_without_neighbours_stand_alone(spark, tables):
@@ -75,7 +77,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = defaultdict(lambda: (set(), set(), set()))
     for row in sql_rows(data_dir, "measured_snapshots"):
         for period in (f"{row['meta_fetched_at']:%Y-%m}", f"{row['meta_fetched_at']:%Y}", "all"):
-            for seen, found in zip(exact[period], ([row["meta_full_name"]], [row["owner_group"]], row["listed_topics"])):
+            for seen, found in zip(
+                exact[period], ([row["meta_full_name"]], [row["owner_group"]], row["listed_topics"])
+            ):
                 seen.update(found)
     estimates = {period: counts for period, *counts in rows_of(queries.approx_monthly_distincts(spark, data_dir))}
     assert estimates == {period: pytest.approx(list(map(len, sets)), rel=0.05, abs=2) for period, sets in exact.items()}
@@ -83,7 +87,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 def test_empty_text_is_a_distinct_value(spark, tables):
     folder = tables(repo_snapshots=[snapshot("", "2026-04-01", topics=[""])])
-    assert rows_of(queries.approx_monthly_distincts(spark, folder)) == [(period, 1, 1, 1) for period in ("2026", "2026-04", "all")]
+    assert rows_of(queries.approx_monthly_distincts(spark, folder)) == [
+        (period, 1, 1, 1) for period in ("2026", "2026-04", "all")
+    ]
 
 
 def test_quantiles_stand_near_their_place(spark, data_dir):
@@ -95,7 +101,9 @@ def test_quantiles_stand_near_their_place(spark, data_dir):
     for month, language, size, *estimates in estimated:
         assert estimates == sorted(estimates)
         for share, estimate in zip(sketches.QUANTILES.values(), estimates):
-            places = [place for place, stars in enumerate(sorted(groups[month, language]), start=1) if stars == estimate]
+            places = [
+                place for place, stars in enumerate(sorted(groups[month, language]), start=1) if stars == estimate
+            ]
             assert min(abs(place - share * size) for place in places) <= 0.005 * size + 1
 
 
@@ -121,7 +129,13 @@ def test_frequent_topics_survive_a_tail_far_longer_than_the_sketch(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["topic_centrality", "topic_communities", "approx_monthly_distincts", "approx_star_quantiles", "approx_frequent_topics"]
+    "name", [
+        "topic_centrality",
+        "topic_communities",
+        "approx_monthly_distincts",
+        "approx_star_quantiles",
+        "approx_frequent_topics",
+    ]
 )
 def test_no_snapshots_give_no_rows(spark, tables, name):
     assert rows_of(getattr(queries, name)(spark, tables())) == []

@@ -9,8 +9,8 @@ from starledger.defaults import AS_OF, HOST
 from starledger.ingest import discovery, documents, queries
 from starledger.ingest.catalog import Catalog, parse_urls
 from starledger.ingest.fetch import fetch
-from starledger.models.history import CurrentState, History
 from starledger.ingest.landing import Landing
+from starledger.models.history import CurrentState, History
 from starledger.models.staging import STAGED_COLUMNS, stage
 from starledger.plain_sql import plain_sql
 from tests import brute_force
@@ -97,7 +97,9 @@ def test_a_fetch_lands_only_what_is_missing_unless_forced(spark, tmp_path):
     ]
 
     def run(**options):
-        return fetch(lines, frame(spark, "fetch_responses", answers), landing, run_date=date(2026, 5, 31), host=HOST, **options)
+        return fetch(
+            lines, frame(spark, "fetch_responses", answers), landing, run_date=date(2026, 5, 31), host=HOST, **options
+        )
 
     def landed_stars():
         return sorted(json.loads(text)["stargazers_count"] for text in values(landing.documents().select("data_json")))
@@ -112,7 +114,9 @@ def test_a_fetch_lands_only_what_is_missing_unless_forced(spark, tmp_path):
 
 
 def test_the_work_list_can_be_forced_or_replaced(spark, tables):
-    folder = tables(catalog_urls=catalog(url("a/done"), url("a/due")), snapshot_files=[snapshot_file("a/done", "2026-05-02")])
+    folder = tables(
+        catalog_urls=catalog(url("a/done"), url("a/due")), snapshot_files=[snapshot_file("a/done", "2026-05-02")]
+    )
     assert rows_of(queries.pending_fetches(spark, folder, force=True), "repo") == [("done",), ("due",)]
     assert rows_of(queries.pending_fetches(spark, folder, only="b/c"), "owner", "repo") == [("b", "c")]
     with pytest.raises(ValueError, match="OWNER/REPO"):
@@ -120,8 +124,11 @@ def test_the_work_list_can_be_forced_or_replaced(spark, tables):
 
 
 def test_landed_documents_hold_each_successful_body_once(spark, data_dir, tables, tmp_path):
-    odd_body = '{\r\n "n": 1.10, "big": 123456789012345678901234567890, "text": "},\\"data\\":\\n\N{LINE SEPARATOR}", "none": null\n}'
-    responses = [*read_rows(data_dir, "fetch_responses"), response('o},"data":/r\n', "2026-05-04T07:08:09.9", body=odd_body)]
+    odd_body = '{\r\n "n": 1.10, "big": 123456789012345678901234567890, "text": "},\\"data\\":\\n\N{LINE SEPARATOR}"\n}'
+    responses = [
+        *read_rows(data_dir, "fetch_responses"),
+        response('o},"data":/r\n', "2026-05-04T07:08:09.9", body=odd_body),
+    ]
     folder = tables(fetch_responses=responses)
     queries.snapshot_envelope(spark, folder, target=str(tmp_path))
     landed = dicts(queries.snapshot_envelope(spark, folder, target=str(tmp_path)))
@@ -194,7 +201,9 @@ def test_the_first_load_keeps_the_newest_document_of_each_month(spark, data_dir,
     versions = []
     for file in read_rows(data_dir, "snapshot_files"):
         if file["file_id"] not in rejected:
-            row = {name: brute_force.flat_value(json.loads(file["content"]), name, kind) for name, kind in history.dtypes}
+            row = {
+                name: brute_force.flat_value(json.loads(file["content"]), name, kind) for name, kind in history.dtypes
+            }
             row["meta_snapshot_month"] = row["meta_fetched_at"].date().replace(day=1)
             versions.append((row["meta_fetched_at"], file["file_id"], row))
 
@@ -208,7 +217,11 @@ def test_the_first_load_keeps_the_newest_document_of_each_month(spark, data_dir,
 def test_a_folder_of_whole_files_can_be_loaded(spark, tmp_path):
     root = tmp_path / "raw data"
     stray = snapshot_file("a/stray")
-    for file in [snapshot_file("a/b%20c", stars=1), snapshot_file("a/d", stars=2), stray | {"file_path": stray["file_path"] + ".tmp"}]:
+    for file in [
+        snapshot_file("a/b%20c", stars=1),
+        snapshot_file("a/d", stars=2),
+        stray | {"file_path": stray["file_path"] + ".tmp"},
+    ]:
         (root / file["file_path"]).parent.mkdir(parents=True)
         (root / file["file_path"]).write_text(file["content"])
     history = queries.load_snapshot_history(spark, str(tmp_path), folder=str(root))
@@ -223,7 +236,9 @@ def test_a_later_load_takes_only_what_is_past_the_cursor(spark, tmp_path, stoppe
     history = History(spark, f"{tmp_path}/history")
     history.load(staged(spark, snapshot("a/a", "2026-03-10", 1), snapshot("a/a", "2026-04-10", 2)))
     march = files_in(tmp_path / "history" / "meta_snapshot_month=2026-03-01")
-    batch = staged(spark, snapshot("a/late", "2026-04-10", 9), snapshot("a/a", "2026-04-11", 3), snapshot("a/a", "2026-05-01", 4))
+    batch = staged(
+        spark, snapshot("a/late", "2026-04-10", 9), snapshot("a/a", "2026-04-11", 3), snapshot("a/a", "2026-05-01", 4)
+    )
     with stopped_at("history"):
         history.load(batch)
     history.load(batch)
@@ -237,7 +252,12 @@ def test_a_later_load_takes_only_what_is_past_the_cursor(spark, tmp_path, stoppe
 def test_a_merge_is_all_or_nothing_and_never_goes_back_in_time(spark, tmp_path, stopped_at):
     state = CurrentState(spark, f"{tmp_path}/state")
     state.merge(staged(spark, snapshot("a/tie", "2026-04-10", 1), snapshot("a/newer", "2026-04-10", 2)))
-    batch = staged(spark, snapshot("a/tie", "2026-04-10", 3), snapshot("a/newer", "2026-04-09", 4), snapshot("a/new", "2020-01-01", 5))
+    batch = staged(
+        spark,
+        snapshot("a/tie", "2026-04-10", 3),
+        snapshot("a/newer", "2026-04-09", 4),
+        snapshot("a/new", "2020-01-01", 5),
+    )
     with stopped_at("state"):
         state.merge(batch)
     assert sorted(values(state.read().select("stargazers_count"))) == [1, 2]

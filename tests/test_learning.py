@@ -60,7 +60,9 @@ def test_dormancy_is_ranked_and_calibrated(spark, data_dir, months):
     ],
 )
 def test_later_rows_change_no_prediction(spark, data_dir, tables, query, cutoff, guess):
-    earlier = [row for row in read_rows(data_dir, "repo_snapshots") if (row["meta_fetched_at"] or at(cutoff)) < at(cutoff)]
+    earlier = [
+        row for row in read_rows(data_dir, "repo_snapshots") if (row["meta_fetched_at"] or at(cutoff)) < at(cutoff)
+    ]
     with_future, without = query(spark, data_dir), query(spark, tables(repo_snapshots=earlier[::-1]))
     assert rows_of(with_future, "repo_full_name", guess) == rows_of(without, "repo_full_name", guess)
 

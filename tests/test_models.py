@@ -15,7 +15,17 @@ AS_OF = date(2026, 4, 20)
 
 def ruby(name, fetched, stars, forks, topics, pushed, **values):
     counts = {"forks_count": forks, "watchers_count": stars}
-    return snapshot(name, fetched, stars, language="Ruby", topics=topics, organization_login="acme", pushed_at=at(pushed), **counts, **values)
+    return snapshot(
+        name,
+        fetched,
+        stars,
+        language="Ruby",
+        topics=topics,
+        organization_login="acme",
+        pushed_at=at(pushed),
+        **counts,
+        **values,
+    )
 
 
 @pytest.fixture(scope="module")

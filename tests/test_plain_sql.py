@@ -12,7 +12,9 @@ every_query = pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 @pytest.fixture(scope="module")
 def odd_dir(tables) -> str:
     """Made-up rows at the edges: ties, copies, blank and disagreeing names, gaps, and text outside ASCII."""
-    polled = [snapshot("a/polled", f"2026-01-{day:02}T00:00:00.25", day, language="AB"[day % 2], id=7) for day in range(1, 29)]
+    polled = [
+        snapshot("a/polled", f"2026-01-{day:02}T00:00:00.25", day, language="AB"[day % 2], id=7) for day in range(1, 29)
+    ]
     snapshots = [
         *polled,
         *polled[:9],
@@ -23,7 +25,9 @@ def odd_dir(tables) -> str:
         snapshot("b/\N{GRINNING FACE}", "2026-04-01", pushed_at=at("2026-04-05"), organization_login=" org "),
         snapshot("b/\N{FULLWIDTH TILDE}", "2026-04-01", pushed_at=at("1969-12-31T23:59:59.5"), archived=True),
         snapshot("c/other-name", "2026-04-02", 2**40, meta_owner="b", meta_repo="\N{FULLWIDTH TILDE}"),
-        snapshot("d/late", "2026-01-05", 3, landed_at=at("2026-04-03"), visibility="Public", pushed_at=at("2026-01-01")),
+        snapshot(
+            "d/late", "2026-01-05", 3, landed_at=at("2026-04-03"), visibility="Public", pushed_at=at("2026-01-01")
+        ),
         snapshot("e/untimed", None),
         snapshot("f/user", meta_entity="Repository"),
     ]
@@ -39,8 +43,22 @@ def odd_dir(tables) -> str:
     return tables(
         repo_snapshots=snapshots,
         snapshot_files=files,
-        catalog_urls=catalog(None, " ", url("g/new"), url("j/stray/"), f"\t{url('j/stray')}\r\n", "//forge.example/k/ l", url("d/late#top")),
-        search_pages=[page(1, 2, "m/two"), page(1, 1, "g/new", "m/one", full=True), page(1, 3, "m/three"), page(2, 2, "m/gap"), page(3, 1, "m/two")] * 2,
+        catalog_urls=catalog(
+            None,
+            " ",
+            url("g/new"),
+            url("j/stray/"),
+            f"\t{url('j/stray')}\r\n",
+            "//forge.example/k/ l",
+            url("d/late#top"),
+        ),
+        search_pages=[
+            page(1, 2, "m/two"),
+            page(1, 1, "g/new", "m/one", full=True),
+            page(1, 3, "m/three"),
+            page(2, 2, "m/gap"),
+            page(3, 1, "m/two"),
+        ] * 2,
         fetch_responses=[answer, answer, response("j/stray", body="[]"), response("d/late", status_code=None)],
         site_builds=[
             *(site_build(number, rows) for number, rows in enumerate([1_000, 2_000, 4_001, 4_001, None, 0, 5_000])),

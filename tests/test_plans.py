@@ -20,7 +20,9 @@ def month_dir(tables):
     return tables(
         catalog_urls=catalog(url("a/landed"), url("a/due"), url("a/gone"), "junk"),
         search_pages=[page(1, 1, "b/found", "a/due")],
-        snapshot_files=[snapshot_file("a/landed", "2026-05-01T00:00:00Z", 1), snapshot_file("a/due", stars=5), backdated],
+        snapshot_files=[
+            snapshot_file("a/landed", "2026-05-01T00:00:00Z", 1), snapshot_file("a/due", stars=5), backdated
+        ],
         fetch_responses=[
             response("a/landed", stars=9),
             response("a/due", "2026-05-02T08:00:00.7", 20, response_id=0),
@@ -56,7 +58,9 @@ def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month
             queries.monthly_refresh(spark, month_dir, target=str(tmp_path))
         assert portfolio.site.current() is None
     assert rows_of(queries.monthly_refresh(spark, month_dir, target=str(tmp_path))) == PUBLISHED
-    assert (portfolio.catalog.size(), portfolio.landing.documents().count(), portfolio.history.read().count()) == (5, 2, 4)
+    assert (
+        portfolio.catalog.size(), portfolio.landing.documents().count(), portfolio.history.read().count()
+    ) == (5, 2, 4)
 
 
 def test_discovery_and_export_can_be_skipped(spark, month_dir, tmp_path):

@@ -26,7 +26,9 @@ from tests.support import dicts, files_in, rows_of, sql_connection
 # Two narrow datasets keep the tests of the exporter itself short.
 NARROW = {
     "site_kpis": Dataset("site_kpis", (Field("snapshot_date", "date"),)),
-    "repo_trend_monthly": Dataset("repo_trend_monthly", (Field("snapshot_month", "date"), Field("repo_full_name", "string"))),
+    "repo_trend_monthly": Dataset(
+        "repo_trend_monthly", (Field("snapshot_month", "date"), Field("repo_full_name", "string"))
+    ),
 }
 TREND = NARROW["repo_trend_monthly"]
 
@@ -77,7 +79,9 @@ def test_json_rows_are_checked_and_rendered(spark, data_dir, tables):
             continue
         typed = {field: brute_force.json_value(parsed[field.name], field) for field in dataset.fields}
         found = [(*key, field.name, "type") for field, value in typed.items() if value is brute_force.UNFIT]
-        found += [(*key, field.name, "required") for field, value in typed.items() if value is None and field.is_required]
+        found += [
+            (*key, field.name, "required") for field, value in typed.items() if value is None and field.is_required
+        ]
         problems += found
         if not found:
             lines.append((*key, brute_force.csv_line(list(typed.values()))))
@@ -88,7 +92,10 @@ def test_json_rows_are_checked_and_rendered(spark, data_dir, tables):
 
 def test_the_ranking_is_written_byte_for_byte_and_a_rerun_replaces_it(spark, data_dir, small_dir, tmp_path):
     dataset = STANDARD_DATASETS["repo_top"]
-    lines = [",".join(dataset.columns), *(brute_force.csv_line(list(row.values())) for row in in_record_order(data_dir, dataset))]
+    lines = [
+        ",".join(dataset.columns),
+        *(brute_force.csv_line(list(row.values())) for row in in_record_order(data_dir, dataset)),
+    ]
     queries.csv_export(spark, small_dir, target=str(tmp_path))
     assert rows_of(queries.csv_export(spark, data_dir, target=str(tmp_path))) == list(enumerate(lines))
     assert list(files_in(tmp_path).values())[-1] == "".join(f"{line}\r\n" for line in lines).encode()
@@ -107,7 +114,9 @@ def test_published_files_are_read_with_their_types(spark, data_dir, name):
 
 
 def test_an_export_describes_the_promoted_files(spark, data_dir, tmp_path):
-    described = {row.pop("dataset"): row for row in dicts(queries.export_site_data(spark, data_dir, target=str(tmp_path)))}
+    described = {
+        row.pop("dataset"): row for row in dicts(queries.export_site_data(spark, data_dir, target=str(tmp_path)))
+    }
     snapshot_date = in_record_order(data_dir, STANDARD_DATASETS["site_kpis"])[0]["snapshot_date"]
     assert described.keys() == STANDARD_DATASETS.keys()
     for name, dataset in STANDARD_DATASETS.items():
@@ -215,14 +224,18 @@ def test_each_folder_gets_a_manifest_sorted_by_path(spark, tmp_path, many_slices
     files += [{"folder_id": 2, "file_name": name, "content": ""} for name in "zyxw"]
     manifests.write_folder_manifests(frame(spark, "export_files", files), str(tmp_path), page_size=3)
     written = [json.loads(line) for content in files_in(tmp_path).values() for line in content.splitlines()]
-    listed = sorted((doc["folder_id"], doc["page"], "".join(entry["path"] for entry in doc["files"])) for doc in written)
+    listed = sorted(
+        (doc["folder_id"], doc["page"], "".join(entry["path"] for entry in doc["files"])) for doc in written
+    )
     assert listed == [(1, 1, "abc"), (2, 1, "wxy"), (2, 2, "z")]
 
 
 def test_promotions_of_the_sample_builds(spark, data_dir):
     connection = sql_connection(data_dir)
     too_large = connection.sql(plain_sql("check_volume")).select("build_no, 'volume'").fetchall()
-    invalid = connection.sql(plain_sql("check_build")).filter("verdict <> 'ok'").select("build_no, 'invalid'").fetchall()
+    invalid = connection.sql(
+        plain_sql("check_build")
+    ).filter("verdict <> 'ok'").select("build_no, 'invalid'").fetchall()
     expected = brute_force.promotions(read_rows(data_dir, "site_builds"), dict(too_large + invalid))
     assert rows_of(queries.promotion_replay(spark, data_dir)) == expected
 

@@ -58,11 +58,13 @@ def test_each_kind_of_rule_catches_its_fault_and_lets_nulls_pass(spark):
         Rule(7, "m", "not_future", ["day"]),
         Rule(8, "m", "month_start", ["day"]),
         Rule(9, "m", "unique", ["low"]),
+        Rule(10, "m", "at_least", ["low"]),
+        Rule(11, "m", "accepted_values", ["name"]),
     ]
     models = {"m": frame(spark, "name string, low int, high int, day date", rows)}
     report = run_rules(models, rules, AS_OF)
     assert failed_rules(report) == {1: 2, 2: 2, 3: 1, 4: 2, 5: 1, 6: 1, 7: 1, 8: 2}
-    assert rows_of(report.where("passed"), "rule_id", "failures") == [(9, 0)]
+    assert rows_of(report.where("passed"), "rule_id", "failures") == [(9, 0), (10, 0), (11, 0)]
     assert rows_of(offending_values(models, rules, AS_OF), "rule_id", "value", "row_count") == [
         (1, "null", 2),
         (2, "", 2),
@@ -102,6 +104,12 @@ def test_rules_are_applied_within_each_published_file(spark, staged_dir):
     assert rows_of(queries.check_published_rules(spark, staged_dir)) == sorted(expected)
 
 
+def test_a_leaked_mart_column_is_still_tested(spark, tables):
+    files = [{"folder_id": 1, "file_name": "topic_summary.csv", "content": "topic,snapshot_at\na,\nb,noon\n"}]
+    broken = queries.check_published_rules(spark, tables(export_files=files))
+    assert rows_of(broken, "rule_kind", "failures") == [("not_null", 1)]
+
+
 def test_summaries_are_compared_with_the_first_headline_record(spark, staged_dir):
     files = {(row["folder_id"], row["file_name"]): row["content"] for row in read_rows(staged_dir, "export_files")}
 
@@ -111,7 +119,11 @@ def test_summaries_are_compared_with_the_first_headline_record(spark, staged_dir
 
     expected = []
     for folder in {folder for folder, _ in files if column(folder, "site_kpis", "")}:
-        for measure, counter in {"repo_count": "", "total_stars": "stargazers_count", "total_forks": "forks_count"}.items():
+        for measure, counter in {
+            "repo_count": "",
+            "total_stars": "stargazers_count",
+            "total_forks": "forks_count",
+        }.items():
             wanted = column(folder, "site_kpis", measure)[0]
             amounts = {dataset: column(folder, dataset, measure) for dataset in ("owner_summary", "language_summary")}
             amounts["repo_top"] = [amount if counter else 1 for amount in column(folder, "repo_top", counter)]

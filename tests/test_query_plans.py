@@ -24,7 +24,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, settings):
     assert read == {"snapshot_id", "meta_fetched_at", "meta_entity", "meta_full_name", "stargazers_count"}
 
 
-@pytest.mark.parametrize("query", [models.popularity_ranking, models.repo_top, models.language_summary, models.topic_summary])
+@pytest.mark.parametrize(
+    "query", [models.popularity_ranking, models.repo_top, models.language_summary, models.topic_summary]
+)
 def test_ranks_and_medians_need_no_single_task(spark, small_dir, query):
     assert "SinglePartition" not in final_plan(query(spark, small_dir))
 
@@ -41,7 +43,13 @@ def test_each_document_is_decoded_once(spark, small_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [models.site_kpis, quality.check_not_null, quality.check_unique_keys, quality.summary_reconciliation, publish.export_format],
+    [
+        models.site_kpis,
+        quality.check_not_null,
+        quality.check_unique_keys,
+        quality.summary_reconciliation,
+        publish.export_format,
+    ],
 )
 def test_one_scan_is_enough(spark, small_dir, query):
     assert final_plan(query(spark, small_dir)).count("FileScan") == 1

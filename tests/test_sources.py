@@ -83,11 +83,13 @@ def test_csv_parts_keep_the_order_and_depend_on_content_alone(spark, tmp_path, m
     record = quote(F.concat(F.lit("line\n"), F.col("id").cast("string")))
     for name, partitions in {"one": 1, "other": 7}.items():
         rows = spark.range(200).repartition(partitions)
-        csv_files.write_ordered_csv(rows, f"{tmp_path}/{name}", header="text", record=record, order=["-id"], part_bytes=400)
+        csv_files.write_ordered_csv(
+            rows, f"{tmp_path}/{name}", header="text", record=record, order=["-id"], part_bytes=400
+        )
     one, other = (list(files_in(tmp_path / name).values()) for name in ("one", "other"))
     assert one == other and len(one) > 3
     assert all(part.startswith(b'text\r\n"line\n') and part.endswith(b'"\r\n') for part in one)
-    parts = csv_files.with_records_before(csv_files.read_whole_files(spark, f"{tmp_path}/one"))
+    parts = csv_files.read_parts(spark, f"{tmp_path}/one")
     read_back = rows_of(csv_files.explode_fields(parts, {"text": F.lit("text")}), "record_no", "text")
     assert read_back == [(number, f"line\n{200 - number}") for number in range(1, 201)]
 

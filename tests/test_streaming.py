@@ -54,7 +54,9 @@ def lose_the_checkpoint_of_the_next_batch(job, stream, monkeypatch):
         ("stream_fetch_failures", jobs.WatchFetches, "fetch_responses", "hours"),
     ],
 )
-def test_shuffled_arrival_with_restarts(spark, data_dir, tmp_path, monkeypatch, stopped_at, name, kind, table, last_written):
+def test_shuffled_arrival_with_restarts(
+    spark, data_dir, tmp_path, monkeypatch, stopped_at, name, kind, table, last_written
+):
     def restarted():
         hand_kept = [read_input(spark, data_dir, "catalog_urls")] if kind is jobs.GrowCatalog else []
         return kind(spark, f"{tmp_path}/job", *hand_kept)
