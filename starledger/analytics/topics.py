@@ -62,7 +62,7 @@ def centrality(current: DataFrame) -> DataFrame:
     """Each topic's number of neighbours and its PageRank, with shared repositories as edge weights."""
     sets = topic_sets(current)
     nodes = topic_totals(sets).select(F.col("topic").alias("node"))
-    return graphs.page_rank(nodes, set_aside(_edges(sets))).toDF("topic", "neighbor_count", "centrality")
+    return graphs.page_rank(nodes, _edges(sets)).toDF("topic", "neighbor_count", "centrality")
 
 
 def themes(current: DataFrame) -> DataFrame:

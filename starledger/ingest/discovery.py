@@ -75,13 +75,12 @@ def result_urls(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """
     page = F.col("page_no")
     numbered = pages.where(page >= 1)
-    is_full = F.size("urls") >= page_size
+    full_page = F.when(F.size("urls") >= page_size, page)
+    candidates = F.array(full_page, F.try_add(full_page, F.lit(1)), F.lit(1))
     last_pages = (
-        numbered.select(
-            "search_id", F.posexplode(F.array(F.when(is_full, page), F.when(is_full, page + 1), F.lit(1)))
-        )
-        .groupBy("search_id", F.col("col").alias("page_no"))
-        .agg(F.bool_or(F.col("pos") == 0).alias("is_full"))
+        numbered.select("search_id", F.posexplode(candidates).alias("index", "page_no"))
+        .groupBy("search_id", "page_no")
+        .agg(F.bool_or(F.col("index") == 0).alias("is_full"))
         .where(~F.col("is_full"))
         .groupBy("search_id")
         .agg(F.min(page).alias("last_page"))

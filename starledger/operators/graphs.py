@@ -11,9 +11,12 @@ from starledger.functions import total
 from starledger.operators.joins import look_up
 from starledger.sources.scratch import cut_lineage, set_aside
 
-# A hub's edges are divided into pieces of about this many, which go to different tasks.
+# PageRank broadcasts the nodes' values if they measure no more than this. Otherwise it sends them to their
+# edges by a shuffle, and divides a hub's edges into pieces for different tasks.
+BROADCAST_BYTES = 32 * 1024 * 1024
 EDGES_PER_PIECE = 100_000
 
+_STATE_BYTES_PER_NODE = 80
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -48,6 +51,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.001,
+    broadcast_bytes: int = BROADCAST_BYTES,
     edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """`node`, `degree` and weighted PageRank as `rank`, each within a relative `tolerance` of its limit.
@@ -61,18 +65,27 @@ def page_rank(
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
     looped = set_aside(edges.unionByName(loops).withColumnRenamed("source", "node"))
     sizes = set_aside(looped.groupBy("node").agg((F.count("*") - 1).alias("degree"), F.sum("weight").alias("strength")))
-    connected, strength, widest = sizes.agg(F.count_if(F.col("degree") > 0), total("strength"), F.max("degree")).first()
-    has_hubs = (widest or 0) >= edges_per_piece
-    keys = ["node", "piece"] if has_hubs else ["node"]
+    connected, strength, state_bytes = sizes.agg(
+        F.count_if(F.col("degree") > 0),
+        total("strength"),
+        total(F.octet_length(F.col("node").cast("string")) + _STATE_BYTES_PER_NODE),
+    ).first()
     last_piece = F.floor(F.col("degree") / edges_per_piece)
-    # The edges are partitioned once and stay where they are; only the nodes' values move in each step.
-    links = (
-        looped.join(sizes, "node")
-        .withColumn("piece", F.pmod(F.xxhash64("target"), last_piece + 1))
-        .select(*keys, "target", F.coalesce(F.try_divide("weight", "strength"), F.lit(0.0)).alias("share"))
-        .repartition(*keys)
-        .persist()
+    links = looped.join(sizes, "node").select(
+        "node",
+        F.pmod(F.xxhash64("target"), last_piece + 1).alias("piece"),
+        "target",
+        F.coalesce(F.try_divide("weight", "strength"), F.lit(0.0)).alias("share"),
     )
+    is_small = state_bytes <= broadcast_bytes
+    links = (links if is_small else links.repartition("node", "piece")).persist()
+
+    def send_to_edges(state: DataFrame) -> DataFrame:
+        """The edges stay where they are; only the nodes' values move in each step."""
+        if is_small:
+            return links.join(F.broadcast(state), "node")
+        pieces = state.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+        return links.join(pieces.hint("shuffle_hash"), ["node", "piece"])
 
     def own(column: str) -> Column:
         """A node's loop has no weight; it only brings the node's own state into its sum."""
@@ -97,10 +110,7 @@ def page_rank(
     try:
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
-                if has_hubs:
-                    state = state.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-                spread = links.join(state.hint("shuffle_hash"), keys)
-                state = spread.groupBy("target").agg(*next_state).withColumnRenamed("target", "node")
+                state = send_to_edges(state).groupBy("target").agg(*next_state).withColumnRenamed("target", "node")
             state = set_aside(state)
             worst, mass = state.agg(F.max(F.abs(F.col("implied") - F.col("earlier"))), F.sum("implied")).first()
             if worst is None or worst <= tolerance / (2 + tolerance):

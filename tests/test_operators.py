@@ -102,7 +102,7 @@ def weighted_graph(spark, weights: dict[tuple[int, int], int]):
     return frame(spark, "source bigint, target bigint, weight bigint", rows)
 
 
-def test_page_rank_reaches_the_exact_limit(spark):
+def test_page_rank_reaches_the_exact_limit_without_a_broadcast(spark):
     size = 120
     weights = {(0, leaf): 1 + leaf % 3 for leaf in range(1, 80)} | {(node, node + 1): node for node in range(79, 110)}
     matrix = np.zeros((size, size))
@@ -112,7 +112,8 @@ def test_page_rank_reaches_the_exact_limit(spark):
     walk = np.where(strength > 0, matrix / np.maximum(strength, 1), 1 / size)
     exact = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
 
-    ranks = graphs.page_rank(spark.range(size).toDF("node"), weighted_graph(spark, weights), edges_per_piece=10)
+    nodes, edges = spark.range(size).toDF("node"), weighted_graph(spark, weights)
+    ranks = graphs.page_rank(nodes, edges, broadcast_bytes=0, edges_per_piece=10)
     _, degrees, found = zip(*rows_of(ranks))
     assert list(degrees) == (matrix > 0).sum(axis=0).tolist()
     assert found == pytest.approx(exact, rel=0.001)

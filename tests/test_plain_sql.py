@@ -4,6 +4,7 @@ import pytest
 
 from starledger.plain_sql import plain_sql
 from tests.builders import at, catalog, page, response, site_build, snapshot, snapshot_file, url
+from tests.random_tables import random_tables
 from tests.support import QUERIES_WITH_SQL, assert_matches_sql, sql_connection
 
 every_query = pytest.mark.parametrize("name", QUERIES_WITH_SQL)
@@ -84,6 +85,27 @@ def test_on_odd_rows_spread_over_many_partitions(spark, odd_dir, many_slices, na
     assert_matches_sql(QUERIES_WITH_SQL[name](spark, odd_dir), sql_connection(odd_dir), plain_sql(name))
 
 
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "search_results_flatten",
+        "fetch_snapshots",
+        "late_snapshot_audit",
+        "topic_summary",
+        "kpi_backfill_monthly",
+        "repo_attribute_history",
+        "repo_lineage_groups",
+        "check_volume",
+        "growth_guard",
+        "noop_detect",
+    ],
+)
+def test_on_random_tables(spark, tables, name, seed):
+    folder = tables(**random_tables(seed))
+    assert_matches_sql(QUERIES_WITH_SQL[name](spark, folder), sql_connection(folder), plain_sql(name))
+
+
 @every_query
 def test_on_empty_tables(spark, tables, name):
     empty = tables()
