@@ -43,6 +43,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "the day that ages are measured to (default: today)"},
     "--repo": {"help": "fetch only this OWNER/REPO"},
     "--force": _SWITCH | {"help": "fetch again what has landed already"},
+    "--rebuild": _SWITCH | {"help": "derive the models from the whole history, not only from what is new"},
     "--skip-discovery": _SWITCH | {"help": "leave the catalog as it is"},
     "--skip-export": _SWITCH | {"help": "stop after the data tests"},
     "--fail-on-empty": _SWITCH | {"help": "refuse a build with an empty dataset"},
@@ -112,7 +113,7 @@ class Commands:
         """Load new snapshots into the history and rebuild the models."""
         portfolio = self._portfolio
         portfolio.load(self._snapshot_files())
-        return {"models": list(portfolio.warehouse.update(portfolio.history, self.as_of))}
+        return {"models": list(portfolio.warehouse.update(portfolio.history, self.as_of, self.options.rebuild))}
 
     def test(self) -> Report:
         """Run the data tests on the stored models."""
@@ -193,7 +194,7 @@ _COMMANDS: dict[Callable[[Commands], Report], str] = {
         --as-of --skip-discovery --skip-export --fail-on-empty --no-caps --allow-growth""",
     Commands.discover: "--root --catalog --search-pages",
     Commands.fetch: "--root --host --responses --catalog --snapshot-folder --run-date --repo --force",
-    Commands.build: "--root --snapshot-folder --as-of",
+    Commands.build: "--root --snapshot-folder --as-of --rebuild",
     Commands.test: "--root --settings --as-of",
     Commands.export: """--root --settings --run-date --as-of --build-id --dry-run --only --fail-on-empty --no-caps
         --allow-growth""",

@@ -46,7 +46,8 @@ def sort_columns(names: Iterable[str]) -> list[Column]:
 def once(value: Column) -> Column:
     """Select a costly value so that it is computed once per row.
 
-    Spark copies an ordinary projection into every later filter that mentions it, but not a generator.
+    Spark copies an ordinary projection into later filters and into the loop of a later explode. It does neither
+    with a generator.
     """
     return F.explode(F.array(value))
 

@@ -63,8 +63,10 @@ def _fit(settled: DataFrame) -> Column:
     """The learned probability as an expression over `features`.
 
     The features take few distinct values, so the optimizer iterates over weighted cells instead of the history.
+    They are sorted, so that its sums do not depend on the order of the input.
     """
-    cells = cut_lineage(settled.groupBy("features", F.col("was_dormant").cast("double").alias("label")).count())
+    cells = settled.groupBy("features", F.col("was_dormant").cast("double").alias("label")).count()
+    cells = cut_lineage(cells.orderBy("features", "label"))
     outcomes = dict(cells.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.defaults import AS_OF
 from starledger.models import repositories, staging, summaries
 from starledger.models.history import History
-from starledger.models.warehouse import Models, Warehouse, describe, register_views
+from starledger.models.warehouse import Warehouse, describe, register_views
 from starledger.sources.inputs import read_input
 from starledger.sources.scratch import scratch_path
 
@@ -22,12 +22,6 @@ def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.without_arrival(staging.latest_per_month(staged_rows(spark, data_dir)))
 
 
-def stored_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, target: str | None = None) -> Models:
-    """Build the warehouse from the flat snapshots, at `target` or in scratch space."""
-    warehouse = Warehouse(spark, target or scratch_path(spark, "warehouse"))
-    return warehouse.build(staged_rows(spark, data_dir), as_of)
-
-
 def staged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot history with one surviving version per repository and month."""
     return staging.without_arrival(staging.resolve_versions(staged_rows(spark, data_dir)))
@@ -107,7 +101,7 @@ def site_kpis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFr
 
 def build_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, target: str | None = None) -> DataFrame:
     """Build and store all 14 models, register them as SQL views, and describe what was stored."""
-    models = stored_models(spark, data_dir, as_of, target)
+    models = Warehouse(spark, target or scratch_path(spark, "warehouse")).build(staged_rows(spark, data_dir), as_of)
     register_views(models)
     return describe(models, "model")
 

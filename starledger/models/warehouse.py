@@ -1,91 +1,75 @@
 """All models of one run, stored side by side and replaced together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import total
-from starledger.models import repositories, staging, summaries
+from starledger.models import lineup
 from starledger.models.history import History
+from starledger.models.lineup import Models
+from starledger.models.staging import HISTORY_KEY, MONTH, STAGED_COLUMNS, latest_per_repository, without_arrival
 from starledger.operators.aggregates import stack
 from starledger.session import side_by_side
 from starledger.sources.inputs import literal_rows
 from starledger.sources.tables import Draft, TableSet
 
-Models = Mapping[str, DataFrame]
-
 
 class Warehouse(TableSet):
     """The 14 models. Readers see one whole build: a failed or stopped one leaves the previous in place."""
 
     def build(self, staged: DataFrame, as_of: date) -> Models:
         """Derive and store every model from staged snapshots, and return them by name."""
-        history = staging.without_arrival(staging.resolve_versions(staged))
-        by_month = history.hint("rebalance", staging.MONTH).sortWithinPartitions(*staging.HISTORY_KEY)
+        models = lineup.history_models(staged)
+        by_month = models["staged_history"].hint("rebalance", MONTH).sortWithinPartitions(*HISTORY_KEY)
         with self.replacing() as draft:
             self._run(
-                lambda: self._store_current_and_marts(draft, staged, as_of),
-                lambda: draft.store("repo_trend_monthly", _trend(staged)),
-                lambda: draft.store("staged_history", by_month, [staging.MONTH]),
+                lambda: self._store_state_and_marts(draft, models["current_state"], as_of),
+                lambda: draft.store("repo_trend_monthly", models["repo_trend_monthly"]),
+                lambda: draft.store("staged_history", by_month, [MONTH]),
             )
-        return self.tables()
+        return draft.tables
 
-    def update(self, history: History, as_of: date) -> Models:
+    def update(self, history: History, as_of: date, rebuild: bool = False) -> Models:
         """Like `build`, but from a stored history, of which only the months written since the last build are read.
 
-        The history is linked, not copied. The current state and the trend start from their previous versions.
+        The history is linked, not copied. The current state and the trend start from their previous versions,
+        unless `rebuild` asks to derive them afresh, as after a change to their definitions.
         """
-        commit, built_from = history.compact(), self.linked_commit(history)
-        candidates = changed = history.read_added(commit, since=built_from)
-        trend = _trend(changed)
+        commit, built_from = history.compact(), 0 if rebuild else self.linked_commit(history)
+        changed = history.read_added(commit, since=built_from)
+        models = lineup.history_models(changed)
+        current, trend = models["current_state"], models["repo_trend_monthly"]
         if built_from:
             previous = self.tables()
             # The previous rows have no arrival columns, so they lose every tie.
-            candidates = stack([changed, previous["current_state"]])
-            months = changed.agg(F.collect_set(staging.MONTH)).first()[0]
+            current = without_arrival(latest_per_repository(stack([changed, previous["current_state"]])))
+            months = changed.agg(F.collect_set(MONTH)).first()[0]
             trend = stack([trend, previous["repo_trend_monthly"].where(~F.col("snapshot_month").isin(months))])
         with self.replacing() as draft:
-            draft.link("staged_history", history, commit, staging.STAGED_COLUMNS)
+            draft.link("staged_history", history, commit, STAGED_COLUMNS)
             self._run(
-                lambda: self._store_current_and_marts(draft, candidates, as_of),
+                lambda: self._store_state_and_marts(draft, current, as_of),
                 lambda: draft.store("repo_trend_monthly", trend),
             )
-        return self.tables()
-
-    def _store_current_and_marts(self, draft: Draft, staged: DataFrame, as_of: date) -> None:
-        """The snapshots are reduced to the current state once, and all marts read that stored state."""
-        current = draft.store("current_state", staging.without_arrival(staging.latest_per_repository(staged)))
-
-        def summary(name: str, rows: DataFrame) -> None:
-            draft.store(f"publish_{name}", summaries.as_published(draft.store(name, rows)))
-
-        def rankings() -> None:
-            ranking = repositories.popularity_ranking(current, as_of, details=True)
-            self._run(
-                lambda: draft.store("popularity_ranking", repositories.without_details(ranking)),
-                lambda: draft.store("repo_top", repositories.repo_top(ranking)),
-            )
-
-        self._run(
-            rankings,
-            lambda: summary("language_summary", summaries.language_summary(current, as_of)),
-            lambda: summary("owner_summary", summaries.owner_summary(current, as_of)),
-            lambda: summary("topic_summary", summaries.topic_summary(current)),
-            lambda: draft.store("site_kpis", summaries.site_kpis(current, as_of)),
-            lambda: draft.store("repo_health", repositories.repo_health(current, as_of)),
-            lambda: draft.store("repo_latest", repositories.repo_latest(current)),
+        return draft.tables
+
+    def _store_state_and_marts(self, draft: Draft, current: DataFrame, as_of: date) -> None:
+        """The current state is computed once, and all marts read it as stored."""
+        draft.store("current_state", current)
+        side_by_side(
+            self.spark,
+            lambda derive: draft.store_all(derive(draft.tables["current_state"], as_of)),
+            (lineup.ranking_models, lineup.summary_models, lineup.detail_models),
         )
+        draft.store_all(lineup.published_summaries(draft.tables))
 
     def _run(self, *steps: Callable[[], object]) -> None:
         side_by_side(self.spark, lambda step: step(), steps)
 
 
-def _trend(staged: DataFrame) -> DataFrame:
-    return repositories.repo_trend_monthly(staging.latest_per_month(staged))
-
-
 def register_views(models: Models, prefix: str = "") -> None:
     """Make every model readable by name in Spark SQL."""
     for name, rows in models.items():

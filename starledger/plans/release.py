@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from starledger.models.warehouse import Models
+from starledger.models.lineup import Models
 from starledger.publish.site import Export, Site
 from starledger.quality.rules import Rule, failed_rules, run_rules
 

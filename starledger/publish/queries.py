@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from starledger.defaults import AS_OF, NOW, RUN_DATE
 from starledger.functions.csv_text import split_records
 from starledger.models import queries as models
-from starledger.models import repositories, summaries
-from starledger.models.warehouse import Models
+from starledger.models import lineup, repositories
 from starledger.publish import audit, build_log, dashboard, json_rows, manifests
 from starledger.publish.dashboard import PANELS, Dashboard
 from starledger.publish.datasets import Datasets, load_datasets, read_marking_errors, write_dataset
@@ -23,12 +22,6 @@ from starledger.sources.csv_files import read_parts
 from starledger.sources.inputs import read_input
 from starledger.sources.scratch import scratch_path, set_aside
 
-# The columns of the current state that the summaries read, and those that all published datasets read.
-_SUMMARIZED = """
-    meta_fetched_at owner_login organization_login language topics archived pushed_at
-    stargazers_count forks_count watchers_count open_issues_count""".split()
-_PUBLISHED_FROM = [*_SUMMARIZED, "meta_full_name", "meta_owner", "meta_repo", "html_url", "description", "fork"]
-
 
 def declared_datasets(spark: SparkSession, data_dir: str) -> Datasets:
     """The datasets as the settings table declares them."""
@@ -187,11 +180,9 @@ def export_dry_run(
     """Stage and audit the owner summary without publishing it, and return the staged records with types."""
     site = Site(spark, target or scratch_path(spark, "site"), declared_datasets(spark, data_dir), UNCAPPED)
     dataset = site.datasets["owner_summary"]
-    current = set_aside(models.current_state(spark, data_dir).select(*_SUMMARIZED))
-    needed = {
-        dataset.model: summaries.as_published(summaries.owner_summary(current, as_of)),
-        "site_kpis": summaries.site_kpis(current, as_of),
-    }
+    current = set_aside(models.current_state(spark, data_dir).select(*lineup.SUMMARIZED_COLUMNS))
+    needed = lineup.summary_models(current, as_of)
+    needed |= lineup.published_summaries(needed)
     export = site.export(needed, run_date=run_date, tests_passed=True, dry_run=True, only=dataset.name)
     return export.build.read(dataset, numbered=True).withColumn("promoted", F.lit(site.current() is not None))
 
@@ -213,14 +204,5 @@ def _best_ranked(spark: SparkSession, data_dir: str, panel: dashboard.Panel) ->
     )
 
 
-def _published_models(spark: SparkSession, data_dir: str, as_of: date) -> Models:
-    """Only the six models that get exported, five of them from a current state that is computed once."""
-    current = set_aside(models.current_state(spark, data_dir).select(*_PUBLISHED_FROM))
-    return {
-        "site_kpis": summaries.site_kpis(current, as_of),
-        "repo_top": repositories.repo_top(repositories.popularity_ranking(current, as_of, details=True)),
-        "repo_trend_monthly": models.repo_trend_monthly(spark, data_dir),
-        "publish_owner_summary": summaries.as_published(summaries.owner_summary(current, as_of)),
-        "publish_language_summary": summaries.as_published(summaries.language_summary(current, as_of)),
-        "publish_topic_summary": summaries.as_published(summaries.topic_summary(current)),
-    }
+def _published_models(spark: SparkSession, data_dir: str, as_of: date) -> lineup.Models:
+    return lineup.unstored_models(models.staged_rows(spark, data_dir), as_of, for_export=True)

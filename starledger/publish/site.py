@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starledger import __version__
 from starledger.functions import constant, is_true, once
 from starledger.functions.csv_text import field_names, split_fields, split_records, unquote
-from starledger.models.warehouse import Models
+from starledger.models.lineup import Models
 from starledger.operators.aggregates import stack
 from starledger.publish import audit, manifests
 from starledger.publish.datasets import RECORD_ORDER, Dataset, Datasets, ExportError, read_marking_errors, write_dataset

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.defaults import AS_OF
-from starledger.models.queries import stored_models
+from starledger.models.lineup import unstored_models
+from starledger.models.queries import staged_rows
 from starledger.publish.queries import declared_datasets
 from starledger.quality import public_safety, snapshots, staged_builds
 from starledger.quality.rules import Rule, load_rules, offending_values, run_rules
@@ -19,12 +20,14 @@ def declared_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the models, run every declared rule on them, and report each rule's failures."""
-    return run_rules(stored_models(spark, data_dir, as_of), declared_rules(spark, data_dir), as_of)
+    models = unstored_models(staged_rows(spark, data_dir), as_of)
+    return run_rules(models, declared_rules(spark, data_dir), as_of)
 
 
 def quality_failures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the models and list the values that break a declared rule, to show why a release is blocked."""
-    return offending_values(stored_models(spark, data_dir, as_of), declared_rules(spark, data_dir), as_of)
+    models = unstored_models(staged_rows(spark, data_dir), as_of)
+    return offending_values(models, declared_rules(spark, data_dir), as_of)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def load_rules(quality_rules: DataFrame) -> list[Rule]:
     return [Rule(**row.asDict()) for row in collect_settings(quality_rules)]
 
 
-def evidence(
+def findings(
     rows: DataFrame, rules: Sequence[Rule], as_of: date, by: Sequence[str] = (), present: Column | None = None
 ) -> DataFrame:
     """One row per broken row rule, and one per key that a `unique` rule has to compare: `rule_id` and `key`.
@@ -63,7 +63,7 @@ def evidence(
 
 
 def count_failures(gathered: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Turn `evidence` into `failures` per rule, for the rules that have any."""
+    """Turn `findings` into `failures` per rule, for the rules that have any."""
     is_key = F.col("key") != ""
     return (
         stack(gathered)
@@ -86,7 +86,7 @@ def run_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: dat
         raise ValueError("there are no rules to run")
     tested = sorted({rule.model for rule in rules})
     failures = count_failures(
-        evidence(models[name], [rule for rule in rules if rule.model == name], as_of) for name in tested
+        findings(models[name], [rule for rule in rules if rule.model == name], as_of) for name in tested
     )
     report = rule_labels(failures.sparkSession, rules).join(failures, "rule_id", "left").fillna({"failures": 0})
     return report.withColumn("passed", F.col("failures") == 0)

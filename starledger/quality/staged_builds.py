@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starledger.functions import is_true
 from starledger.functions.csv_text import parse_field
 from starledger.publish.datasets import Dataset, Datasets, Field, read_leniently
-from starledger.quality.rules import Rule, count_failures, evidence, rule_labels
+from starledger.quality.rules import Rule, count_failures, findings, rule_labels
 from starledger.sources.csv_files import explode_fields
 
 _FILE = ["folder_id", "file_name"]
@@ -30,7 +30,7 @@ def broken_rules(files: DataFrame, datasets: Datasets, rules: Sequence[Rule], as
         as_text = tuple(Field(name, "string", is_required=False) for name in sorted(undeclared))
         own_files = files.where(F.col("file_name") == dataset.file_name)
         records = read_leniently(own_files, Dataset(dataset.name, dataset.fields + as_text)).where("is_aligned")
-        return evidence(records, own_rules, as_of, _FILE, present=F.col("in_header"))
+        return findings(records, own_rules, as_of, _FILE, present=F.col("in_header"))
 
     by_dataset = {dataset: _rules_of(dataset, rules) for dataset in datasets.values()}
     failures = count_failures((gather(dataset, own) for dataset, own in by_dataset.items() if own), _FILE)

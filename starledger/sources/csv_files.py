@@ -88,7 +88,7 @@ def as_text_files(binary_files: DataFrame) -> DataFrame:
 def read_parts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The `content` of each part that `write_ordered_csv` wrote, with the number of `records_before` it."""
     records_before = F.regexp_extract("file_path", r"/part-(\d+)\.csv\z", 1).try_cast("bigint")
-    return read_whole_files(spark, paths).select(records_before.alias("records_before"), "content")
+    return read_whole_files(spark, paths).select(once(records_before).alias("records_before"), "content")
 
 
 def explode_records(files: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def explode_fields(files: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
     places = [F.array_position("_names", name).cast("int").alias(column) for column, name in wanted.items()]
     located = (
         files.withColumn("_names", field_names(header_record("content")))
-        .withColumns({"_width": F.size("_names"), "_places": F.struct(*places)})
+        .select("*", F.size("_names").alias("_width"), once(F.struct(*places)).alias("_places"))
         .drop("_names")
     )
     place = {column: F.col("_places")[column] for column in wanted}

@@ -1,6 +1,6 @@
 """Tables whose appends and replacements become visible all at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starledger.session import side_by_side
 from starledger.sources.commits import Commit, CommitLog
 from starledger.sources.files import Folder
 from starledger.sources.inputs import literal_rows
@@ -123,18 +124,26 @@ class Draft:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.entries: dict[str, dict[str, Any]] = {}
+        self.tables: dict[str, DataFrame] = {}
 
-    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as stored."""
+    def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a table. It can be read back from `tables` right away."""
         rows.write.parquet(self.folder / name, partitionBy=list(partition_by))
-        self.entries[name] = {"schema": rows.schema.jsonValue()}
-        return _open(self.folder, name, self.entries[name])
+        self._add(name, schema=rows.schema.jsonValue())
+
+    def store_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables concurrently."""
+        side_by_side(self.folder.spark, lambda name: self.store(name, tables[name]), tables)
 
     def link(self, name: str, table: Table, commit: Commit, columns: Sequence[str]) -> None:
         """Include some columns of another table, as it is at one commit, without copying it."""
         stored = StructType.fromJson(commit.notes["schema"])
         schema = StructType([stored[column] for column in columns])
-        self.entries[name] = {"schema": schema.jsonValue(), "root": table.log.root.path, "commit": commit.number}
+        self._add(name, schema=schema.jsonValue(), root=table.log.root.path, commit=commit.number)
+
+    def _add(self, name: str, **entry: Any) -> None:
+        self.entries[name] = entry
+        self.tables[name] = _open(self.folder, name, entry)
 
 
 class TableSet:

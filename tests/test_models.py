@@ -122,6 +122,7 @@ def test_updating_from_a_growing_history_equals_one_full_build(spark, staged, mo
     assert updated.keys() == models.keys()
     for name, rows in models.items():
         assert_same_rows(updated[name], rows)
+    assert_same_rows(describe(warehouse.update(history, AS_OF, rebuild=True), "model"), describe(models, "model"))
     assert earlier["staged_history"].count() == 4
     assert "Exchange" not in final_plan(history.resolved())
     assert not list(tmp_path.glob("warehouse/*/staged_history"))
