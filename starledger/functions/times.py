@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions import ColumnOrName, as_column
 
-_ISO_DATE = r"^\d{4}-\d\d-\d\d"
-_ISO_TIME = _ISO_DATE + r"([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+_DATE = r"^\d{4}-\d\d-\d\d\z"
+_FULL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
-# Rewrites that complete a short form: midnight for a bare date, then zero seconds, then the UTC zone.
-_COMPLETIONS = (
-    (r"^(.{10})\z", "$1T00:00"),
-    (r"^(.{16})(?!:)", "$1:00"),
-    (r"^(.{19}[.\d]*)\z", "$1Z"),
-)
+# Year, month and day; optionally hour, minute, second and fraction; optionally a zone. Separators may be left out.
+_ANY_TIME = r"^(\d{4})-?(\d\d)-?(\d\d)(?:[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -56,15 +52,16 @@ def age_days(instant: ColumnOrName, as_of: date | Column) -> Column:
 def parse_date(text: ColumnOrName) -> Column:
     """Read YYYY-MM-DD; anything else is null."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE + r"\z"), text.try_cast("date"))
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """Read an ISO 8601 time, taking one without a zone as UTC; anything else is null."""
-    text = completed = as_column(text)
-    for pattern, replacement in _COMPLETIONS:
-        completed = F.regexp_replace(completed, pattern, replacement)
-    return F.when(text.rlike(_ISO_TIME), completed.try_cast("timestamp"))
+    text = as_column(text)
+    spelled_out = F.regexp_replace(text, _ANY_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    zero_filled = F.regexp_replace(spelled_out, r"(?<=[T:])(?=[:.])", "00")
+    zoned = F.regexp_replace(zero_filled, r"\.\d+\z", "$0Z")
+    return F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), zoned).try_cast("timestamp")
 
 
 def format_time(instant: ColumnOrName, *, always_fraction: bool = False) -> Column:

@@ -41,18 +41,13 @@ def stage(flat: DataFrame, arrival_no: str = "snapshot_id", source_rank: int = 0
 
 
 def newest_per(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The winning version for each key.
-
-    Spark sorts by the first eight bytes of a key before it compares whole rows. Names share long prefixes and
-    months repeat, so a hash of the key goes in front.
-    """
-    order = [F.desc(name) for name in ("meta_fetched_at", *ARRIVAL_COLUMNS)]
-    return first_per_key(staged.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys], order).drop("_hash")
+    """The winning version for each key. Spark sorts by the keys, so the most selective should come first."""
+    return first_per_key(staged, keys, [F.desc(name) for name in ("meta_fetched_at", *ARRIVAL_COLUMNS)])
 
 
 def resolve_versions(staged: DataFrame) -> DataFrame:
     """The history as readers see it: one version per month, owner and repository."""
-    return newest_per(staged, HISTORY_KEY)
+    return newest_per(staged, ["meta_repo", "meta_owner", MONTH])
 
 
 def latest_per_repository(staged: DataFrame) -> DataFrame:

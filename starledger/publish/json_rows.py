@@ -67,10 +67,11 @@ def _write(value: Column, type_name: Column) -> Column:
         .when((kind == "DOUBLE") & ~number.contains("."), number)
     )
     flag = F.when(text.isin("true", "1", "1.0"), "true").when(text.isin("false", "0", "0.0"), "false")
+    instant = F.when(text.contains("T") | text.contains(" "), parse_time(text))
     return (
         F.when(type_name == "integer", integer)
         .when(type_name == "number", F.when(is_number, number))
         .when(type_name == "boolean", F.when(~is_text, flag))
-        .when(type_name == "timestamp", let(parse_time(text), format_time))
+        .when(type_name == "timestamp", let(instant, format_time))
         .when(is_text, quote(text))
     )

@@ -112,7 +112,7 @@ def json_value(value: object, field: Field) -> object:
             return int(value)
         case "number", int() | float():
             return float(value)
-        case "timestamp", str() if instant(value):
+        case "timestamp", str() if instant(value) and re.search("[T ]", value):
             return instant(value)
         case "string" | "date", str():
             return value

@@ -22,6 +22,8 @@ def test_times_are_read_as_iso_8601_and_default_to_utc(spark):
         "2026-03-04T05:06+02",
         "2026-03-04T05:06",
         "2026-03-04",
+        "20260304T050607Z",
+        "2026-03-04T05:06:07,25+01:00",
     ]
     junk = [None, "", "soon", "now", "1772600767", "2026", "05:06:07", "2026-02-30T00:00:00Z", "2026-03-04T05:06:07Z\n"]
     expected = [*map(brute_force.instant, readable), *[None] * len(junk)]

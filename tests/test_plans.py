@@ -46,9 +46,10 @@ PUBLISHED = [
 
 
 def test_a_refresh_publishes_and_a_second_changes_nothing(spark, month_dir, tmp_path):
+    root = f"{tmp_path}/team=data/100% open/"
     for _ in range(2):
-        assert rows_of(queries.monthly_refresh(spark, month_dir, target=str(tmp_path))) == PUBLISHED
-    assert Portfolio(spark, str(tmp_path)).history.read().count() == 4
+        assert rows_of(queries.monthly_refresh(spark, month_dir, target=root)) == PUBLISHED
+    assert Portfolio(spark, root).history.read().count() == 4
 
 
 def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month_dir, tmp_path, stopped_at):

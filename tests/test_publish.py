@@ -64,7 +64,7 @@ def test_json_rows_are_checked_and_rendered(spark, data_dir, tables):
         "repo_popularity_score": [1e-7, 1e22, 12345678.0, -0.5, 2**53 + 1, "1.5"],
         "is_fork": [1.0, 2, "1", "true", None],
         "description": ['a, "b"\r\n', " \\ ", None, 5, {}],
-        "generated_at": ["2026-03-04 05:06:07.000", "2026-03-04T05:06:07.25-08:00", 5],
+        "generated_at": ["2026-03-04 05:06:07.000", "2026-03-04T05:06:07.25-08:00", "2026-03-04", 20260304],
     }
     texts = [json.dumps(sound | {key: value}, default=str) for key, listed in variations.items() for value in listed]
     texts += ["{}", "[]", "", texts[0] + "}"]

@@ -25,7 +25,9 @@ class Inbox:
         self.stream = watch_table(spark, str(self.folder), table)
 
     def deliver(self, rows):
-        pq.write_table(as_arrow(rows, self.table), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        hidden = self.folder / ".arriving"
+        pq.write_table(as_arrow(rows, self.table), hidden)
+        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return self.stream
 
 
@@ -90,6 +92,20 @@ def test_a_change_of_language_empties_the_old_group(spark, tmp_path):
     assert rows_of(job.run(inbox.deliver(second)), *shown) == [("Unknown", 2, 8)]
 
 
+def test_a_running_job_picks_up_later_files(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackMonthlyTotals(spark, f"{tmp_path}/job")
+    query = job.start(inbox.stream, every="200 milliseconds")
+    try:
+        for day, stars in enumerate([5, 3], start=1):
+            inbox.deliver([snapshot("a/a", f"2026-04-0{day}", stars)])
+            # The first wait can end with a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.result(), "repo_count", "total_stars") == [(1, stars)]
+    finally:
+        query.stop()
+
+
 def test_a_page_waits_for_the_pages_before_it(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "search_pages")
     job = jobs.GrowCatalog(spark, f"{tmp_path}/job", frame(spark, "catalog_urls", catalog(url("a/known"))))
