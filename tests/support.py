@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import starledger
+from starledger.plain_sql import plain_sql
 from starledger.sources.inputs import SCHEMAS, input_path
 from tests.builders import frame
 
@@ -73,6 +74,11 @@ def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the library's plain SQL statements."""
+    return sql_connection(data_dir).sql(plain_sql(name)).to_arrow_table().to_pylist()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The result has the statement's columns, types and rows, in any order."""
     assert_same_rows(result, connection.sql(statement).to_arrow_table())

@@ -11,11 +11,7 @@ from starledger.analytics import queries, sketches
 from starledger.analytics.topics import LONG_LIST
 from starledger.plain_sql import plain_sql
 from tests.builders import snapshot
-from tests.support import assert_matches_sql, dicts, rows_of, sql_connection
-
-
-def sql_rows(data_dir, name):
-    return sql_connection(data_dir).sql(plain_sql(name)).to_arrow_table().to_pylist()
+from tests.support import assert_matches_sql, dicts, rows_of, sql_connection, sql_rows
 
 
 @pytest.fixture(scope="module")

@@ -7,16 +7,15 @@ import numpy as np
 import pytest
 
 from starledger.learning import queries
-from starledger.plain_sql import plain_sql
 from tests.builders import at, read_rows, snapshot
-from tests.support import rows_of, sql_connection
+from tests.support import rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
 def months(data_dir):
     """The sample's monthly rows by month and name."""
     by_month = {}
-    for row in sql_connection(data_dir).sql(plain_sql("monthly_rows")).to_arrow_table().to_pylist():
+    for row in sql_rows(data_dir, "monthly_rows"):
         by_month.setdefault(row["snapshot_month"], {})[row["meta_full_name"]] = row
     return by_month
 

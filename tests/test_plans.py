@@ -6,10 +6,14 @@ from datetime import date
 import pytest
 
 from starledger.cli import main
+from starledger.plain_sql import plain_sql
 from starledger.plans import queries
 from starledger.plans.refresh import Portfolio
-from tests.builders import at, catalog, page, response, snapshot, snapshot_file, url
-from tests.support import rows_of
+from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
+from starledger.sources.inputs import SNAPSHOT_SCHEMA
+from tests import brute_force
+from tests.builders import at, catalog, page, read_rows, response, snapshot, snapshot_file, url
+from tests.support import rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +49,55 @@ PUBLISHED = [
 ]
 
 
+def sample_documents(data_dir):
+    """The usable documents among the sample's landed files, in order of arrival."""
+    usable = {row["file_id"] for row in sql_rows(data_dir, "staged_files")}
+    files = sorted(read_rows(data_dir, "snapshot_files"), key=lambda file: file["file_id"])
+    return [json.loads(file["content"]) for file in files if file["file_id"] in usable]
+
+
+def as_flat_snapshots(documents):
+    columns = [field.split() for field in SNAPSHOT_SCHEMA.split(",")]
+    return [
+        snapshot("any/name") | {name: brute_force.flat_value(document, name, kind) for name, kind in columns}
+        for document in documents
+    ]
+
+
+def count_failing_rules(folder):
+    models = {name: sql_rows(folder, name) for name in {rule.model for rule in STANDARD_RULES}}
+    return sum(brute_force.rule_failures(models[rule.model], rule) > 0 for rule in STANDARD_RULES)
+
+
+def test_a_refresh_of_the_sample_equals_its_stages_in_plain_sql(spark, data_dir, tables):
+    extended = tables(
+        catalog_urls=catalog(*(row["url"] for row in sql_rows(data_dir, "discover_repositories"))),
+        **{table: read_rows(data_dir, table) for table in ("snapshot_files", "fetch_responses")},
+    )
+    bodies = {row["response_id"]: row["body"] for row in read_rows(data_dir, "fetch_responses")}
+    documents = sample_documents(data_dir)
+    for row in sql_rows(extended, "fetch_snapshots"):
+        if row["outcome"] == "saved":
+            file = snapshot_file(f"{row['owner']}/{row['repo']}", row["fetched_at"].isoformat())
+            documents.append(json.loads(file["content"]) | {"data": json.loads(bodies[row["response_id"]])})
+    loaded = tables(repo_snapshots=as_flat_snapshots(documents))
+
+    figures = {row.pop("model"): row.values() for row in sql_rows(loaded, "build_models")}
+    failing, day = count_failing_rules(loaded), sql_rows(loaded, "site_kpis")[0]["snapshot_date"]
+    expected = [(d.name, *figures[d.model], day, failing, failing == 0) for d in STANDARD_DATASETS.values()]
+    assert rows_of(queries.monthly_refresh(spark, data_dir)) == sorted(expected)
+
+
+def test_the_samples_files_pass_the_gate_and_its_flat_snapshots_do_not(spark, data_dir, tables):
+    from_files = tables(repo_snapshots=as_flat_snapshots(sample_documents(data_dir)))
+    totals = sql_rows(from_files, "site_kpis")[0]
+    seen = (1, totals["repo_count"], totals["total_stars"])
+    assert rows_of(queries.gated_publish(spark, data_dir)) == [
+        (1, count_failing_rules(from_files), True, *seen),
+        (2, count_failing_rules(data_dir), False, *seen),
+    ]
+
+
 def test_a_refresh_publishes_and_a_second_changes_nothing(spark, month_dir, tmp_path):
     root = f"{tmp_path}/team=data/100% open/"
     for _ in range(2):

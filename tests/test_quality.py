@@ -5,14 +5,13 @@ from datetime import date
 import pytest
 
 from starledger.defaults import AS_OF
-from starledger.plain_sql import plain_sql
 from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
 from starledger.publish.queries import declared_datasets
 from starledger.quality import queries
 from starledger.quality.rules import Rule, failed_rules, offending_values, run_rules
 from tests import brute_force
 from tests.builders import frame, read_rows
-from tests.support import rows_of, sql_connection
+from tests.support import rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +81,8 @@ def test_each_kind_of_rule_catches_its_fault_and_lets_nulls_pass(spark):
 
 
 def test_the_report_counts_every_declared_rule(spark, data_dir):
-    rules, connection = queries.declared_rules(spark, data_dir), sql_connection(data_dir)
-    models = {name: connection.sql(plain_sql(name)).to_arrow_table().to_pylist() for name in {r.model for r in rules}}
+    rules = queries.declared_rules(spark, data_dir)
+    models = {name: sql_rows(data_dir, name) for name in {rule.model for rule in rules}}
     counts = [(rule, brute_force.rule_failures(models[rule.model], rule)) for rule in rules]
     expected = sorted((rule.rule_id, rule.model, rule.rule_kind, count, count == 0) for rule, count in counts)
     assert rows_of(queries.quality_report(spark, data_dir)) == expected
