@@ -1,4 +1,4 @@
-"""Run the monthly refresh, one of its stages, or a ready-made query.
+"""Run the monthly refresh, one of its stages, a streaming job or a ready-made query.
 
 Each command prints one line of JSON. It exits with 1 if a data test or an audit fails.
 """
@@ -23,13 +23,26 @@ from starledger.publish import audit
 from starledger.publish.datasets import ExportError
 from starledger.publish.queries import declared_datasets
 from starledger.publish.site import Export, Limits
+from starledger.quality.public_safety import forbidden_text
 from starledger.quality.queries import declared_rules
 from starledger.quality.rules import failed_rules, run_rules
 from starledger.session import build_session
 from starledger.sources.inputs import SCHEMAS
+from starledger.streaming import jobs
+from starledger.streaming.sources import watch_table
 
 Report = dict[str, Any]
 
+# The streaming jobs that need nothing but a root, each with the input table whose rows it takes.
+_STREAM_JOBS = {
+    "land-responses": (jobs.LandResponses, "fetch_responses"),
+    "watch-fetches": (jobs.WatchFetches, "fetch_responses"),
+    "load-history": (jobs.LoadHistory, "snapshot_files"),
+    "current-state": (jobs.TrackCurrentState, "repo_snapshots"),
+    "monthly-totals": (jobs.TrackMonthlyTotals, "repo_snapshots"),
+    "language-summary": (jobs.TrackLanguageSummary, "repo_snapshots"),
+}
+
 _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds everything stored about the portfolio"},
@@ -52,6 +65,10 @@ _OPTIONS = {
     "--build-id": {"help": "name of the build folder (default: the current time)"},
     "--dry-run": _SWITCH | {"help": "write and audit the build without making it current"},
     "--only": {"help": "the one dataset to export in a dry run"},
+    "build": {"help": "the build's id"},
+    "job": {"choices": _STREAM_JOBS},
+    "--inbox": {"required": True, "help": "folder in which the job's input arrives"},
+    "--every": {"help": "keep running with this interval, such as '5 minutes' (default: catch up and stop)"},
     "name": {"help": "package and query, such as models.language_summary"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
@@ -136,6 +153,17 @@ class Commands:
         )
         return _describe_export(export)
 
+    def scan(self) -> Report:
+        """Search a build for private field names and credential prefixes."""
+        build = self._portfolio.site.build(self.options.build)
+        if not build.folder.exists():
+            raise FileNotFoundError(f"nothing is stored at {build.folder.path}")
+        return {"failures": dict(forbidden_text(build.files()).groupBy("pattern").sum("hits").collect())}
+
+    def promote(self) -> Report:
+        """Make a dry run's build, or an earlier one, current."""
+        return _describe_export(self._portfolio.site.promote(self.options.build))
+
     def dashboard(self) -> Report:
         """Answer and store the dashboard's panels from the current build."""
         portfolio = self._portfolio
@@ -143,6 +171,13 @@ class Commands:
             raise ExportError("nothing is published yet")
         return {"panels": list(portfolio.dashboard.build(current, portfolio.site.datasets, datetime.now(UTC)))}
 
+    def stream(self) -> Report:
+        """Run a streaming job over the Parquet files that arrive in a folder."""
+        kind, table = _STREAM_JOBS[self.options.job]
+        job = kind(self.spark, f"{self.options.root}/streams/{self.options.job}")
+        job.start(watch_table(self.spark, self.options.inbox, table), self.options.every).awaitTermination()
+        return {"folder": job.root}
+
     def query(self) -> Report:
         """Run a ready-made query over a folder of input tables."""
         package, _, name = self.options.name.partition(".")
@@ -198,7 +233,10 @@ _COMMANDS: dict[Callable[[Commands], Report], str] = {
     Commands.test: "--root --settings --as-of",
     Commands.export: """--root --settings --run-date --as-of --build-id --dry-run --only --fail-on-empty --no-caps
         --allow-growth""",
+    Commands.scan: "build --root",
+    Commands.promote: "build --root --settings --fail-on-empty --no-caps --allow-growth",
     Commands.dashboard: "--root --settings",
+    Commands.stream: "job --root --inbox --every",
     Commands.query: "name --data --output",
 }
 

@@ -75,9 +75,13 @@ class Landing:
         )
 
     def land_missing(self, successes: DataFrame) -> None:
-        """Land each distinct response that has not landed before."""
+        """Land each distinct response that has not landed before. Only their own run months are searched."""
         distinct = first_per_key(successes, ["response_id"], ["fetched_at"])
-        self.land(distinct.join(self.documents(), "response_id", "left_anti"))
+        if self.table.exists():
+            months = successes.agg(F.collect_set(run_month("run_date"))).first()[0]
+            landed = self.documents().where(F.col("run_month").isin(months))
+            distinct = distinct.join(landed, "response_id", "left_anti")
+        self.land(distinct)
 
 
 def _as_documents(lines: DataFrame) -> DataFrame:

@@ -87,19 +87,7 @@ def page_rank(
         pieces = state.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         return links.join(pieces.hint("shuffle_hash"), ["node", "piece"])
 
-    def own(column: str) -> Column:
-        """A node's loop has no weight; it only brings the node's own state into its sum."""
-        return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))
-
-    # Chebyshev momentum makes the iteration converge about three times as fast on an undirected graph.
-    implied, momentum = 1 + damping * F.sum(F.col("value") * F.col("share")), own("momentum")
-    next_state = [
-        own("degree").alias("degree"),
-        F.coalesce(momentum * implied + (1 - momentum) * own("earlier"), implied).alias("value"),
-        own("value").alias("earlier"),
-        implied.alias("implied"),
-        (1 / (1 - damping**2 * momentum / 4)).alias("momentum"),
-    ]
+    next_state = _next_ranks(damping)
     state = sizes.withColumns(
         {
             "value": 1 + F.col("strength") * (damping / (1 - damping) * connected / max(strength, 1)),
@@ -119,6 +107,26 @@ def page_rank(
         links.unpersist()
 
 
+def _next_ranks(damping: float) -> list[Column]:
+    """A node's next state, aggregated from what its edges bring.
+
+    Chebyshev momentum makes the iteration converge about three times as fast on an undirected graph.
+    """
+
+    def own(column: str) -> Column:
+        """A node's loop has no weight; it only brings the node's own state into its sum."""
+        return F.max(F.when(F.col("node") == F.col("target"), F.col(column)))
+
+    implied, momentum = 1 + damping * F.sum(F.col("value") * F.col("share")), own("momentum")
+    return [
+        own("degree").alias("degree"),
+        F.coalesce(momentum * implied + (1 - momentum) * own("earlier"), implied).alias("value"),
+        own("value").alias("earlier"),
+        implied.alias("implied"),
+        (1 / (1 - damping**2 * momentum / 4)).alias("momentum"),
+    ]
+
+
 def communities(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.005) -> DataFrame:
     """`node` and `community` for every node with an edge, chosen to raise modularity.
 

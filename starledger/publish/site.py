@@ -4,9 +4,11 @@ import hashlib
 import json
 import logging
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
+from posixpath import basename
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +70,10 @@ class Build:
         texts = {key: self.folder.read_text(name) for key, name in names.items() if self.folder.exists(name)}
         return literal_rows(self.spark, [texts], SCHEMAS["site_builds"])
 
+    def files(self) -> DataFrame:
+        """Every file of the build, with its `file_path` and `content`."""
+        return read_whole_files(self.spark, self.folder.path).select("file_path", "content")
+
     def parts(self, dataset: Dataset) -> DataFrame:
         """The part files of a dataset."""
         if not self.folder.exists(f"{dataset.file_name}/{part_name(0)}"):
@@ -145,6 +151,12 @@ class Site:
         """The build that readers see, if any has been promoted."""
         return self._build_at(self.log.head())
 
+    def build(self, build_id: str) -> Build:
+        """The build with the given id, whether it is current, only staged or not there at all."""
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", build_id):
+            raise ExportError(f"{build_id!r} cannot be the name of a build folder")
+        return Build(self.spark, self.log.root / _folder_of(build_id))
+
     def export(
         self,
         models: Models,
@@ -165,10 +177,7 @@ class Site:
             raise ExportError(f"there is no dataset {only!r}")
         started = datetime.now(UTC)
         build_id = build_id or started.strftime("%Y%m%dT%H%M%S%fZ")
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", build_id):
-            raise ExportError(f"{build_id!r} cannot be the name of a build folder")
-        head, folder = self.log.head(), f"builds/{build_id}"
-        build = Build(self.spark, self.log.root / folder)
+        build = self.build(build_id)
         if build.folder.exists():
             raise ExportError(f"the build {build_id} exists already")
 
@@ -181,20 +190,32 @@ class Site:
             "build_id": build_id,
             "source_run_date": run_date.isoformat(),
             "dbt_test_passed": tests_passed,
-            "datasets_dir": folder,
+            "datasets_dir": _folder_of(build_id),
             "exporter_version": __version__,
         }
         chosen = list(self.datasets.values()) if only is None else [self.datasets[only]]
         entries = [*self._write_datasets(build, models, chosen), _write_document(build, RECORD_FILE, record)]
-        manifest = shared | {"files": sorted(entries, key=lambda entry: entry["path"])}
-        own_entry = _write_document(build, MANIFEST_FILE, manifest)
-
-        _check_file_set(build, {dataset.file_name for dataset in chosen} | {RECORD_FILE, MANIFEST_FILE})
-        no_op = self._audit(build, own_entry, self._build_at(head))
-        if not dry_run:
-            self.log.commit(head, [folder])
-        log.info("export: build %s, dry run %s, no-op %s", build_id, dry_run, no_op)
-        return Export(build, is_promoted=not dry_run, no_op=no_op)
+        _write_document(build, MANIFEST_FILE, shared | {"files": sorted(entries, key=lambda entry: entry["path"])})
+        return self._conclude(build, chosen, promote=not dry_run)
+
+    def promote(self, build_id: str) -> Export:
+        """Make a staged or an earlier build current, if it is whole, unchanged and passes the audit now."""
+        build = self.build(build_id)
+        _check_file_set(build, self.datasets.values())
+        found = _fingerprints(build)
+        for dataset in self.datasets.values():
+            if found.get(dataset.file_name) != build.entries.get(dataset.file_name):
+                raise ExportError(f"{dataset.file_name} no longer matches the manifest")
+        return self._conclude(build, self.datasets.values(), promote=True)
+
+    def _conclude(self, build: Build, datasets: Iterable[Dataset], promote: bool) -> Export:
+        head, build_id = self.log.head(), basename(build.folder.path)
+        _check_file_set(build, datasets)
+        no_op = self._audit(build, self._build_at(head))
+        if promote:
+            self.log.commit(head, [_folder_of(build_id)])
+        log.info("export: build %s, promoted %s, no-op %s", build_id, promote, no_op)
+        return Export(build, is_promoted=promote, no_op=no_op)
 
     def _build_at(self, commit: Commit) -> Build | None:
         return Build(self.spark, self.log.root / commit.folders[0]) if commit.folders else None
@@ -207,18 +228,19 @@ class Site:
             return dataset.file_name, write_dataset(models[dataset.model], dataset, path, self._part_bytes)
 
         written = dict(side_by_side(self.spark, write, chosen))
-        entries = manifests.fingerprint_datasets(read_whole_files(self.spark, build.folder.path)).collect()
-        if (found := {entry.path: entry.row_count for entry in entries}) != written:
+        entries = _fingerprints(build)
+        if (found := {path: entry["row_count"] for path, entry in entries.items()}) != written:
             raise ExportError(f"the build holds the records {found} instead of {written}")
-        return [entry.asDict() for entry in entries]
+        return list(entries.values())
 
-    def _audit(self, build: Build, manifest_entry: dict[str, Any], current: Build | None) -> bool:
+    def _audit(self, build: Build, current: Build | None) -> bool:
         """Raise unless the build's documents allow promotion, and tell whether it equals the current build."""
         files, limits = F.col("files"), self.limits
         old = audit.dataset_entries(constant(current and list(current.entries.values()), ENTRIES_TYPE))
         new = audit.dataset_entries(files)
         # A manifest cannot hold its own fingerprint, but its size counts towards the caps.
-        everything = F.concat(files, constant([manifest_entry], ENTRIES_TYPE))
+        own_entry = _document_entry(MANIFEST_FILE, build.folder.read_text(MANIFEST_FILE))
+        everything = F.concat(files, constant([own_entry], ENTRIES_TYPE))
         result = (
             manifests.with_files(manifests.with_record(build.documents()))
             .select(
@@ -237,6 +259,10 @@ class Site:
         return result.no_op
 
 
+def _folder_of(build_id: str) -> str:
+    return f"builds/{build_id}"
+
+
 def _snapshot_date(models: Models) -> date:
     totals = models["site_kpis"].select("snapshot_date").first()
     if totals is None or totals.snapshot_date is None:
@@ -247,10 +273,22 @@ def _snapshot_date(models: Models) -> date:
 def _write_document(build: Build, name: str, document: dict[str, Any]) -> dict[str, Any]:
     text = json.dumps(document, indent=2, sort_keys=True) + "\n"
     build.folder.create_text(name, text)
-    digest = hashlib.sha256(text.encode()).hexdigest()
-    return {"path": name, "sha256": digest, "size_bytes": len(text), "content_type": manifests.JSON_TYPE}
+    return _document_entry(name, text)
+
+
+def _document_entry(name: str, text: str) -> dict[str, Any]:
+    content = text.encode()
+    digest = hashlib.sha256(content).hexdigest()
+    return {"path": name, "sha256": digest, "size_bytes": len(content), "content_type": manifests.JSON_TYPE}
+
+
+def _fingerprints(build: Build) -> dict[str, dict[str, Any]]:
+    """One manifest entry per dataset, from the files on disk."""
+    parts = build.files().where(F.col("file_path").rlike(r"\.csv/[^/]+\z"))
+    return {entry.path: entry.asDict() for entry in manifests.fingerprint_datasets(parts).collect()}
 
 
-def _check_file_set(build: Build, expected: set[str]) -> None:
+def _check_file_set(build: Build, datasets: Iterable[Dataset]) -> None:
+    expected = {RECORD_FILE, MANIFEST_FILE, *(dataset.file_name for dataset in datasets)}
     if odd_ones := expected.symmetric_difference(build.folder.glob("*")):
         raise ExportError(f"missing or unexpected in the build folder: {sorted(odd_ones)}")

@@ -92,7 +92,8 @@ def forbidden_text(files: DataFrame, texts: Sequence[str] = FORBIDDEN_TEXTS) ->
     )
     return (
         files.withColumn("lowered", F.lower("content"))
-        .select("folder_id", "file_name", F.inline(F.array(*counts)))
+        .select("*", F.inline(F.array(*counts)))
+        .drop("content", "lowered")
         .where(F.col("hits") > 0)
     )
 

@@ -178,6 +178,18 @@ def test_absent_and_mistyped_fields_get_defaults(spark):
     ]
 
 
+def test_no_value_in_any_field_costs_a_document_its_other_fields(spark):
+    # Made-up values of every JSON type, deliberately put where they do not belong.
+    odd_values = ['""', '"x"', "1.5", "1e999", "-1", "9" * 30, "true", "null", "[]", "[1, [{}]]", '{"a": 1, "a": [2]}']
+    places = [f'"{key}": %s' for key in ("id", "fork", "language", "pushed_at", "topics", "owner", "license")]
+    places += ['"topics": ["a", %s]', '"owner": {"id": %s}', '"license": {"url": %s, "key": "k"}']
+    meta = '"_meta": {"entity": "repository", "fetched_at": "2026-04-20T10:00:00Z"}'
+    contents = [f'{{"data": {{{place % value}, "size": 7}}, {meta}}}' for place in places for value in odd_values]
+    files = [snapshot_file("a/a") | {"file_id": number, "content": text} for number, text in enumerate(contents)]
+    sizes = dict(rows_of(documents.stage_files(frame(spark, "snapshot_files", files)), "arrival_no", "size"))
+    assert [text for number, text in enumerate(contents) if sizes.get(number) != 7] == []
+
+
 def test_unknown_and_mistyped_payload_fields_are_reported(spark, tables):
     files = [
         snapshot_file("a/a", stars="many", license=None, topics=[], score=1, nothing=None),

@@ -6,14 +6,15 @@ from datetime import date
 import pytest
 
 from starledger.cli import main
-from starledger.plain_sql import plain_sql
+from starledger.models.queries import current_state
 from starledger.plans import queries
 from starledger.plans.refresh import Portfolio
 from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
-from starledger.sources.inputs import SNAPSHOT_SCHEMA
+from starledger.sources.inputs import SNAPSHOT_SCHEMA, read_input
+from starledger.streaming.jobs import TrackCurrentState
 from tests import brute_force
 from tests.builders import at, catalog, page, read_rows, response, snapshot, snapshot_file, url
-from tests.support import rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +158,9 @@ def test_the_stages_can_be_run_one_by_one_from_the_command_line(spark, month_dir
     assert fetched == {"total": 2, "saved": 2, "skipped": 0, "failed": 0, "rejected_lines": 1}
     assert len(run("build --as-of 2026-05-05")["models"]) == 14
     assert "repo_top: not_future(snapshot_date)" in run("export --as-of 2026-05-02", expected_code=1)["failures"]
+    assert not run("export --as-of 2026-05-05 --build-id draft --dry-run")["promoted"]
+    assert run("scan draft") == {"failures": {}}
+    assert run("promote draft")["promoted"]
     assert run("export --as-of 2026-05-05 --build-id may")["promoted"]
     assert "top_languages" in run("dashboard")["panels"]
 
@@ -164,3 +168,11 @@ def test_the_stages_can_be_run_one_by_one_from_the_command_line(spark, month_dir
 def test_a_query_can_be_run_from_the_command_line(spark, small_dir, tmp_path):
     assert main(["query", "models.site_kpis", "--data", small_dir, "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
+def test_a_stream_can_be_run_from_the_command_line(spark, small_dir, tmp_path):
+    snapshots = read_input(spark, small_dir, "repo_snapshots")
+    snapshots.write.parquet(f"{tmp_path}/inbox")
+    assert main(["stream", "current-state", "--root", str(tmp_path), "--inbox", f"{tmp_path}/inbox"], spark) == 0
+    tracked = TrackCurrentState(spark, f"{tmp_path}/streams/current-state").result()
+    assert_same_rows(tracked.drop("snapshot_id", "landed_at"), current_state(spark, small_dir))

@@ -210,6 +210,20 @@ def test_a_dry_run_stages_one_dataset_and_publishes_nothing(spark, tmp_path):
     assert site.current() is None
 
 
+def test_a_staged_build_can_be_promoted_later_if_it_is_whole_and_unchanged(spark, tmp_path):
+    site = Site(spark, str(tmp_path), NARROW)
+    export(site, 2, build_id="whole", dry_run=True)
+    export(site, 2, build_id="partial", dry_run=True, only=TREND.name)
+    changed = export(site, 2, build_id="changed", dry_run=True).build
+    (local(changed) / TREND.file_name / "added.csv").write_text("snapshot_month,repo_full_name\r\n")
+    for build_id, message in {"absent": "missing", "partial": "site_kpis.csv", "changed": "no longer matches"}.items():
+        with pytest.raises(ExportError, match=message):
+            site.promote(build_id)
+    assert site.current() is None
+    site.promote("whole")
+    assert site.current().read(TREND).count() == 2
+
+
 def test_a_missing_dataset_or_an_unreadable_value_stops_a_reader(spark, tmp_path):
     build = export(Site(spark, str(tmp_path), NARROW), 1, dry_run=True, only=TREND.name).build
     with pytest.raises(ExportError, match="has no dataset"):
