@@ -31,14 +31,16 @@ def topic_pairs(sets: DataFrame) -> DataFrame:
 
     Pairs come from within one list, never from joining repositories, and copies of a list are expanded once.
     """
-    size = F.size("topics")
-
-    def first_topics(lists: DataFrame) -> DataFrame:
-        return lists.select("*", F.posexplode("topics").alias("index", "topic_a"))
-
-    short, long = first_topics(sets.where(size <= LONG_LIST)), first_topics(sets.where(size > LONG_LIST))
-    later = F.slice("topics", F.col("index") + 2, size)
-    return _sum_by(short.union(long.hint("rebalance")).withColumn("topic_b", F.explode(later)), "topic_a", "topic_b")
+    size, start = F.size("topics"), F.col("start")
+    short = sets.where(size <= LONG_LIST).withColumn("start", F.lit(1))
+    # The blocks of a long list are dealt out to all tasks, and each is paired with the rest of its list there.
+    blocks = sets.where(size > LONG_LIST).withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(LONG_LIST))))
+    pairs = (
+        short.union(blocks.repartition(sets.sparkSession.sparkContext.defaultParallelism))
+        .select("*", F.posexplode(F.slice("topics", start, LONG_LIST)).alias("index", "topic_a"))
+        .withColumn("topic_b", F.explode(F.slice("topics", start + F.col("index") + 1, size)))
+    )
+    return _sum_by(pairs, "topic_a", "topic_b")
 
 
 def cooccurrence(current: DataFrame) -> DataFrame:
