@@ -59,3 +59,23 @@ def lineage_groups(staged: DataFrame) -> DataFrame:
     )
     members = grouped.select(_NAME, "group_name").distinct()
     return look_up(members, sizes, "group_name").select(_NAME, "group_name", "name_count", "id_count")
+
+
+def double_counts(current: DataFrame) -> DataFrame:
+    """Each host id that is current under several names, with the stars that the totals overcount because of it.
+
+    The name that was fetched last stands for the repository; the others' stars are the surplus.
+    """
+    stars = F.col("stargazers_count")
+    newest = F.max(F.struct("meta_fetched_at", _NAME, stars))
+    return (
+        current.where(F.col("id") != 0)
+        .groupBy("id")
+        .agg(
+            newest[_NAME].alias("repo_full_name"),
+            F.count("*").alias("name_count"),
+            newest.stargazers_count.alias("stargazers_count"),
+            (F.sum(stars) - newest.stargazers_count).alias("surplus_stars"),
+        )
+        .where(F.col("name_count") > 1)
+    )

@@ -68,6 +68,11 @@ def repo_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.lineage_groups(staged_rows(spark, data_dir))
 
 
+def double_counted_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories that the totals count under several names, and how many stars that adds."""
+    return identity.double_counts(current_state(spark, data_dir))
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str, host: str = HOST) -> DataFrame:
     """Which repositories are tracked, lapsed, never fetched or no longer listed."""
     listed = listed_repositories(read_input(spark, data_dir, "catalog_urls"), host)

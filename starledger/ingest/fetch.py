@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 REPOSITORY = ["owner", "repo"]
 
+# Not found, gone, and unavailable for legal reasons.
+GONE_STATUSES = (404, 410, 451)
+
 
 def mark_successes(responses: DataFrame) -> DataFrame:
     """Add `is_ok`: the status is below 400 and the body is one whole JSON object."""
@@ -102,6 +105,24 @@ def fetch_counters(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def gone_repositories(listed: DataFrame, responses: DataFrame) -> DataFrame:
+    """The listed repositories that the host last reported as gone, which every run asks for in vain.
+
+    Refusals, server errors and missing answers say nothing about a repository and are passed over.
+    """
+    status, fetched_at = F.col("status_code"), F.col("fetched_at")
+    verdicts = (
+        responses.where((status < 400) | status.isin(*GONE_STATUSES))
+        .groupBy(*REPOSITORY)
+        .agg(
+            F.max_by(status, F.struct(*FETCH_ORDER)).alias("status_code"),
+            F.max(fetched_at).alias("reported_at"),
+            F.max(F.when(status < 400, fetched_at)).alias("last_seen_at"),
+        )
+    )
+    return listed.join(verdicts.where(status.isin(*GONE_STATUSES)), REPOSITORY)
+
+
 @dataclass(frozen=True)
 class FetchRun:
     """What a fetch run did. Neither a bad catalog line nor a failed request stops it."""

@@ -132,6 +132,12 @@ def ingest_counters(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return one_row(discovery.discovery_counters(new_urls(spark, data_dir)), fetch.fetch_counters(outcomes))
 
 
+def gone_repositories(spark: SparkSession, data_dir: str, host: str = HOST) -> DataFrame:
+    """The catalog's repositories that the host last reported as deleted or blocked: the lines to prune."""
+    listed = fetch.listed_repositories(read_input(spark, data_dir, "catalog_urls"), host)
+    return fetch.gone_repositories(listed, read_input(spark, data_dir, "fetch_responses"))
+
+
 def json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed snapshot file flattened to all 135 fields, with defaults for what is absent."""
     files = documents.on_snapshot_path(read_input(spark, data_dir, "snapshot_files"))

@@ -11,9 +11,9 @@ from starledger.plain_sql import plain_sql
 from starledger.sources.inputs import read_input
 from starledger.streaming import jobs
 from starledger.streaming.changelog import Totals, Winners
-from starledger.streaming.sources import watch_snapshot_folder, watch_table
+from starledger.streaming.sources import replay, watch_snapshot_folder, watch_table
 from tests.builders import as_arrow, catalog, frame, page, read_rows, snapshot, snapshot_file, url
-from tests.support import assert_same_rows, rows_of, sql_connection, values
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_connection, values
 
 
 class Inbox:
@@ -83,6 +83,15 @@ def test_shuffled_arrival_with_restarts(
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("batches", [1, 5])
+def test_a_table_of_many_files_is_replayed_in_place(spark, small_dir, tmp_path, batches):
+    read_input(spark, small_dir, "repo_snapshots").repartition(10).write.parquet(f"{tmp_path}/repo_snapshots.parquet")
+    job = jobs.TrackMonthlyTotals(spark, f"{tmp_path}/job")
+    result = job.run(replay(spark, str(tmp_path), "repo_snapshots", batches, job.columns))
+    assert_matches_sql(result, sql_connection(small_dir), plain_sql("stream_monthly_totals"))
+    assert job.totals.log.head().number == batches
+
+
 def test_a_change_of_language_empties_the_old_group(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackLanguageSummary(spark, f"{tmp_path}/job")
     first = [snapshot("a/a", "2026-03-01", 5, language="Go"), snapshot("a/b", "2026-03-01", 1)]
