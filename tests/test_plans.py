@@ -2,18 +2,20 @@
 
 import json
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from starledger.cli import main
+from starledger.defaults import HOST
 from starledger.models.queries import current_state
 from starledger.plans import queries
-from starledger.plans.refresh import Portfolio
+from starledger.plans.refresh import Inputs, Portfolio
 from starledger.plans.standard import STANDARD_DATASETS, STANDARD_RULES
 from starledger.sources.inputs import SNAPSHOT_SCHEMA, read_input
 from starledger.streaming.jobs import TrackCurrentState
 from tests import brute_force
-from tests.builders import at, catalog, page, read_rows, response, snapshot, snapshot_file, url
+from tests.builders import at, catalog, frame, page, read_rows, response, snapshot, snapshot_file, url
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 
@@ -118,6 +120,21 @@ def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month
     ) == (5, 2, 4)
 
 
+def test_the_next_month_parses_only_its_own_landing(spark, tmp_path, monkeypatch):
+    portfolio = Portfolio(spark, str(tmp_path))
+    load = Mock(wraps=portfolio.history.load)
+    monkeypatch.setattr(portfolio.history, "load", load)
+    answers = [response("a/kept", stars=1), response("a/vanished", stars=20)]
+    answers.append(response("a/kept", "2026-06-02T08:00", 300, run_date=date(2026, 6, 2)))
+    lines = catalog(url("a/kept"), url("a/vanished"))
+    inputs = Inputs(frame(spark, "fetch_responses", answers), frame(spark, "catalog_urls", lines))
+    for day in (date(2026, 5, 5), date(2026, 6, 5)):
+        models = portfolio.refresh(inputs, host=HOST, run_date=day, as_of=day, skip_export=True).release.models
+    assert {path.split("/")[-3] for path in load.call_args.args[0].inputFiles()} == {"extract_date=2026-06-01"}
+    assert rows_of(models["site_kpis"], "repo_count", "total_stars") == [(2, 320)]
+    assert rows_of(models["repo_trend_monthly"], "stargazers_count") == [(1,), (20,), (300,)]
+
+
 def test_discovery_and_export_can_be_skipped(spark, month_dir, tmp_path):
     result = queries.monthly_refresh(spark, month_dir, skip_discovery=True, skip_export=True, target=str(tmp_path))
     assert rows_of(result.where("dataset = 'repo_top'"), "total_stars", "failed_rules", "published") == [(21, 0, False)]

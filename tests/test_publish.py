@@ -5,6 +5,7 @@ import json
 import random
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starledger.defaults import NOW, RUN_DATE
 from starledger.plain_sql import plain_sql
 from starledger.plans.standard import STANDARD_DATASETS
-from starledger.publish import manifests, queries
+from starledger.publish import manifests, promotion, queries
 from starledger.publish.audit import Caps
 from starledger.publish.dashboard import PANELS, Dashboard
 from starledger.publish.datasets import RECORD_ORDER, Dataset, ExportError, Field, write_dataset
@@ -244,6 +245,18 @@ def test_each_folder_gets_a_manifest_sorted_by_path(spark, tmp_path, many_slices
     assert listed == [(1, 1, "abc"), (2, 1, "wxy"), (2, 2, "z")]
 
 
+def test_check_volume_passes_a_figure_that_equals_its_cap(spark, tables):
+    folder = tables(site_builds=[site_build(extra, 100_000 + extra, size=15 * 2**20 + extra) for extra in (0, 1)])
+    assert rows_of(queries.check_volume(spark, folder), "build_no", "problem") == [(1, "bytes"), (1, "rows")]
+
+
+def test_growth_must_exceed_the_allowance_as_well_as_the_ratio(spark, tables):
+    builds = [site_build(1, 1, "/within", size=1), site_build(2, 1 + 1_000, "/within", size=1 + 262_144)]
+    builds += [site_build(3, 1, "/beyond", size=1), site_build(4, 2 + 1_000, "/beyond", size=2 + 262_144)]
+    flagged = queries.growth_guard(spark, tables(site_builds=builds))
+    assert rows_of(flagged, "output_root", "measure") == [("/beyond", "bytes"), ("/beyond", "rows")]
+
+
 def test_promotions_of_the_sample_builds(spark, data_dir):
     connection = sql_connection(data_dir)
     too_large = connection.sql(plain_sql("check_volume")).select("build_no, 'volume'").fetchall()
@@ -267,3 +280,12 @@ def test_promotions_of_busy_sites_are_exact_across_stretches(spark, many_slices,
     builds = [site_build(number, rows, site, passed=number not in invalid) for number, (site, rows) in numbered]
     replayed = replay_promotions(frame(spark, "site_builds", builds), stretch_length=stretch_length)
     assert rows_of(replayed) == brute_force.promotions(builds, invalid)
+
+
+def test_a_stuck_site_is_settled_in_a_few_passes_however_long_it_is(spark, monkeypatch):
+    passes = Mock(wraps=promotion.set_aside)
+    monkeypatch.setattr(promotion, "set_aside", passes)
+    builds = [site_build(number, 5_000 if number else 1) for number in range(100)]
+    replayed = replay_promotions(frame(spark, "site_builds", builds), stretch_length=5)
+    assert set(rows_of(replayed, "current_build_no")) == {(0,)}
+    assert passes.call_count <= 3

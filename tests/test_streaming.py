@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result for any arrival order, also when they are stopped in mid-batch."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from starledger.sources.inputs import read_input
 from starledger.streaming import jobs
 from starledger.streaming.changelog import Totals, Winners
 from starledger.streaming.sources import replay, watch_snapshot_folder, watch_table
-from tests.builders import as_arrow, catalog, frame, page, read_rows, snapshot, snapshot_file, url
+from tests.builders import as_arrow, at, catalog, frame, page, read_rows, snapshot, snapshot_file, url
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_connection, values
 
 
@@ -124,9 +125,11 @@ def test_a_page_waits_for_the_pages_before_it(spark, tmp_path):
 
 def test_whole_files_are_loaded_as_they_appear_however_old(spark, tmp_path):
     job = jobs.LoadHistory(spark, f"{tmp_path}/job")
-    for file in (snapshot_file("a/new", "2026-04-20T10:00:00Z"), snapshot_file("a/late", "2026-01-05T10:00:00Z")):
+    for name, fetched in {"a/new": "2026-04-20T10:00:00", "a/late": "2026-01-05T10:00:00"}.items():
+        file = snapshot_file(name, fetched)
         (tmp_path / "raw" / file["file_path"]).parent.mkdir(parents=True)
         (tmp_path / "raw" / file["file_path"]).write_text(file["content"])
+        os.utime(tmp_path / "raw" / file["file_path"], (at(fetched).timestamp(),) * 2)
         job.run(watch_snapshot_folder(spark, f"{tmp_path}/raw"))
     assert rows_of(job.history.resolved(), "meta_full_name") == [("a/late",), ("a/new",)]
 
