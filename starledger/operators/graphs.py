@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import total
 from starledger.operators.joins import look_up
-from starledger.sources.scratch import cut_lineage, set_aside
+from starledger.sources.scratch import Workspace, cut_lineage, set_aside
 
 # PageRank broadcasts the nodes' values if they measure no more than this. Otherwise it sends them to their
 # edges by a shuffle, and divides a hub's edges into pieces for different tasks.
@@ -34,16 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
     downward = edges.select(F.greatest(source, target).alias("source"), F.least(source, target).alias("target"))
-    downward = set_aside(downward.where(source != target).distinct())
-    while not _is_forest_of_stars(downward):
-        upward = downward.select(target.alias("source"), source.alias("target"))
-        large = beside_smallest(upward, upward.union(downward)).select(target.alias("source"), smallest.alias("target"))
-        large = cut_lineage(large.distinct())
-        small = beside_smallest(large, large).select(
-            F.explode(F.array(source, target)).alias("source"), smallest.alias("target")
-        )
-        downward = set_aside(small.where(source != target).distinct())
-    return downward.toDF("node", "component")
+    with Workspace(edges.sparkSession) as work:
+        downward = work.keep(downward.where(source != target).distinct())
+        while not _is_forest_of_stars(downward):
+            upward = downward.select(target.alias("source"), source.alias("target"))
+            large = beside_smallest(upward, upward.union(downward))
+            large = work.supersede(downward, large.select(target.alias("source"), smallest.alias("target")).distinct())
+            small = beside_smallest(large, large).select(
+                F.explode(F.array(source, target)).alias("source"), smallest.alias("target")
+            )
+            downward = work.supersede(large, small.where(source != target).distinct())
+        return set_aside(downward.toDF("node", "component"))
 
 
 def page_rank(

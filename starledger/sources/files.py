@@ -29,23 +29,45 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The whole content of a small file."""
         stream = self._system.open(self._new_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like `create_bytes`, in UTF-8."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with all its content at once. An existing file is never replaced."""
-        draft = f".draft-{uuid4().hex}"
-        stream = self._system.create(self._new_path(self / draft), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        self.rename(draft, name)
+        self.rename(self._draft(content), name)
 
     def rename(self, old: str, new: str) -> None:
         """Give a file a name that is not taken yet."""
         if self.exists(new) or not self._system.rename(self._new_path(self / old), self._new_path(self / new)):
             raise FileExistsError(self / new)
+
+    def _draft(self, content: bytes) -> str:
+        name = f".draft-{uuid4().hex}"
+        stream = self._system.create(self._new_path(self / name), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+        return name
+
+
+class OwnFolder(Folder):
+    """A new folder with a name of its own. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/work-{uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._system.delete(self._new_path(self.path), True)

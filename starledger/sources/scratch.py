@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.sources.files import Folder
+from starledger.sources.files import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +50,61 @@ def set_aside(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of one job of many steps. Use it as a context manager.
+
+    A table is removed when it is released, at the latest on leaving the block, so the job's result has to be stored
+    elsewhere, as `set_aside` does. Inside the block Spark splits every skewed join, and drops a step's shuffle files
+    as soon as the step is stored.
+    """
+
+    SETTINGS = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: list[OwnFolder] = []
+        self._folder_of: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        self._settings_before = {key: self.spark.conf.get(key) for key in self.SETTINGS}
+        self._apply(self.SETTINGS)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._apply(self._settings_before)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Compute the rows once and store them as Parquet in the shared folder."""
+        folder = OwnFolder(self.spark, shared_folder(self.spark))
+        self._folders.append(folder)
+        rows.write.parquet(folder.path, compression=compression)
+        stored = self.spark.read.schema(rows.schema).parquet(folder.path)
+        self._folder_of[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those that `keep` did not return are left alone."""
+        for table in tables:
+            if folder := self._folder_of.pop(table, None):
+                self._folders.remove(folder)
+                folder.remove()
+
+    def supersede(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and then release the one before."""
+        stored = self.keep(rows)
+        self.release(old)
+        return stored
+
+    def _apply(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self.spark.conf.set(key, value)
+
+
 @cache
 def _temporary_folder() -> TemporaryDirectory:
     """Made on first use and removed when Python exits."""
