@@ -8,6 +8,7 @@ import math
 import struct
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 from starledger.functions import ColumnOrName, as_column, once
 from starledger.llm.columns import text_or_empty
 from starledger.llm.double_array import DoubleArrayTrie
-from starledger.llm.token_ids import WORD_END
-from starledger.llm.workers import WordMemo, borders_of, pack, prepare_workers, read_file, unpack
+from starledger.llm.segments import SegmentMemo
+from starledger.llm.workers import borders_of, pack, prepare_workers, read_file, unpack
 
 WHITESPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -43,8 +44,12 @@ class UnigramModel:
         self._scores = {number: score for number, (_, score) in pieces.items()}
         self._fallback_score = min(self._scores.values(), default=0) - FALLBACK_PENALTY
         self._byte_ids = list(byte_ids)
-        self._words_stand_alone = not any(WORD_END.search(piece) for piece in spelt.values())
         surfaces = {number: piece.encode() for number, piece in spelt.items()}
+        # Every segmentation has a border between two characters whose touching bytes are neighbours in no piece.
+        self._is_border = np.ones((256, 256), bool)
+        self._is_border[:, 0x80:0xC0] = False
+        for pair in {pair for piece in surfaces.values() for pair in pairwise(piece)}:
+            self._is_border[pair] = False
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(max(surfaces) + 2)], pa.large_binary())
 
@@ -68,10 +73,10 @@ class UnigramModel:
 
         @F.arrow_udf("array<int>")
         def piece_ids(texts: pa.Array) -> pa.Array:
-            ids, borders = unpack(pa.array(map(shared.value._encode, texts.to_pylist()), pa.large_binary()), "<i4")
+            ids, borders = unpack(shared.value._memo.encode(texts), "<i4")
             return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
 
-        return piece_ids(text_or_empty(text))
+        return piece_ids(F.when(as_column(text) != "", F.concat(F.lit(" "), text)).otherwise(""))
 
     def decode(self, spark: SparkSession, ids: ColumnOrName) -> Column:
         """The text of an array of ids. Null, control and unknown ids give nothing, and broken bytes give U+FFFD."""
@@ -87,14 +92,12 @@ class UnigramModel:
 
         return piece_text(as_column(ids).cast("array<int>"))
 
-    def _encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        return self._memo.joined(WORD_END.split(text) if self._words_stand_alone else [text])
-
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(lambda word: self._viterbi(f" {word}".encode()))
+    def _memo(self) -> SegmentMemo:
+        return SegmentMemo(
+            find_cuts=lambda data: np.flatnonzero(self._is_border[data[:-1], data[1:]]) + 1,
+            encode=lambda segments: map(self._viterbi, segments),
+        )
 
     def _viterbi(self, data: bytes) -> bytes:
         scores, prefixes, unreached = self._scores, self._trie.prefixes, -math.inf
