@@ -8,28 +8,27 @@ is not allowed to go there.
 The classifier is linear in hashed words and word beginnings, and sees nothing but the text.
 """
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from starledger.functions import ColumnOrName
 from starledger.llm.columns import text_or_empty
-from starledger.llm.workers import WordMemo, borders_of, prepare_workers
+from starledger.llm.workers import borders_of, prepare_workers
 from starledger.sources.scratch import Workspace
 
 THRESHOLD = 0.5
 
 _FEATURE_BITS = 22
 _STEM_LENGTHS = range(3, 9)
-_LETTERS = re.compile(r"\w+")
+_LONGEST_WORD = 24
+_NEXT_LETTER = np.uint64(0x9E3779B97F4A7C15)
 _TYPICAL_WORDS = 200
 
 
@@ -49,33 +48,6 @@ class Training:
     learning_rate: float = 0.3
 
 
-class _Features:
-    """Counts the hashed words and word beginnings of texts."""
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        def hashed(chunk: str) -> bytes:
-            words = _LETTERS.findall(chunk)
-            stems = [word[:length] for word in words for length in _STEM_LENGTHS if length <= len(word)]
-            hashes = (xxh3_64_intdigest(name.encode()) for name in (*stems, *(f"{word} " for word in words)))
-            return b"".join((value >> 64 - _FEATURE_BITS).to_bytes(4, "little") for value in hashes)
-
-        return WordMemo(hashed)
-
-    def of(self, texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, feature and value of each entry of a sparse matrix. Values shrink with the length of the text."""
-        words = (text.lower().split() for text in texts.to_pylist())
-        hashed, n_words = zip(*((self._memo.joined(each), len(each)) for each in words))
-        features = np.frombuffer(b"".join(hashed), "<u4")
-        rows = np.repeat(np.arange(len(texts)), [len(each) // 4 for each in hashed])
-        if only is not None:
-            wanted = np.isin(features, only, kind="table")
-            rows, features = rows[wanted], features[wanted]
-        cells, counts = np.unique(rows << _FEATURE_BITS | features, return_counts=True)
-        rows, features = np.divmod(cells, 1 << _FEATURE_BITS)
-        return rows, features, np.log2(1 + counts) / np.sqrt(1 + np.array(n_words)[rows] / _TYPICAL_WORDS)
-
-
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
     """A weight for each of the sorted `features`, and a bias."""
@@ -87,11 +59,10 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: ColumnOrName) -> Column:
         """From 0 to 1, over the whole text however long. Null and empty texts get the lowest score."""
         prepare_workers(spark)
-        counter = spark.sparkContext.broadcast(_Features())
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows, features, values = counter.value.of(texts, self.features)
+            rows, features, values = _count_features(texts, self.features)
             evidence = values * self.weights[np.searchsorted(self.features, features)]
             return pa.array(_sigmoid(self.bias + np.bincount(rows, evidence, len(texts))))
 
@@ -133,11 +104,11 @@ def train_toxicity(
 
     marks = F.broadcast(spark.createDataFrame(sampled).withColumn("is_confirmed", F.lit(True)))
     marked = docs.join(marks, "doc_id", "left").fillna({"is_confirmed": False})
-    n_docs, counter = docs.count(), spark.sparkContext.broadcast(_Features())
-    features = _telling_features(marked, counter, len(sampled) / n_docs, prior, training.max_features)
+    n_docs = docs.count()
+    features = _telling_features(marked, len(sampled) / n_docs, prior, training.max_features)
 
     is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_docs)) < training.max_unlabelled
-    vectors = _vectors(marked.withColumn("is_drawn", is_drawn).where("is_confirmed or is_drawn"), counter, features)
+    vectors = _vectors(marked.withColumn("is_drawn", is_drawn).where("is_confirmed or is_drawn"), features)
     with Workspace(spark) as work:
         vectors = work.keep(vectors).orderBy(F.xxhash64("doc_id"), "columns", "values")
         positive = vectors.where("is_confirmed").limit(training.max_confirmed).toArrow()
@@ -173,13 +144,13 @@ def fit_weights(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_features(marked: DataFrame, counter: Broadcast, confirmed_share: float, prior: float, most: int) -> np.ndarray:
+def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, most: int) -> np.ndarray:
     """The features whose documents are confirmed as often as toxic ones are, rather than as often as any document."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
         for batch in batches:
-            rows, features, _ = counter.value.of(batch["text"])
+            rows, features, _ = _count_features(batch["text"])
             is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[rows]
             np.add.at(counts[0], features[~is_confirmed], np.int32(1))
             np.add.at(counts[1], features[is_confirmed], np.int32(1))
@@ -201,12 +172,12 @@ def _telling_features(marked: DataFrame, counter: Broadcast, confirmed_share: fl
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 
 
-def _vectors(docs: DataFrame, counter: Broadcast, features: np.ndarray) -> DataFrame:
+def _vectors(docs: DataFrame, features: np.ndarray) -> DataFrame:
     """Replace `text` by the `columns` and `values` of its sparse vector over the chosen features."""
 
     @F.arrow_udf("columns array<int>, values array<float>")
     def vector(texts: pa.Array) -> pa.Array:
-        rows, found, values = counter.value.of(texts, features)
+        rows, found, values = _count_features(texts, features)
         borders = borders_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
         cells = np.searchsorted(features, found).astype(np.int32), values.astype(np.float32)
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(borders, each) for each in cells], ["columns", "values"])
@@ -214,5 +185,41 @@ def _vectors(docs: DataFrame, counter: Broadcast, features: np.ndarray) -> DataF
     return docs.withColumn("vector", vector("text")).select("*", "vector.*").drop("text", "vector")
 
 
+def _count_features(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and value of each entry of a sparse matrix. Values shrink with the length of the text."""
+    lowered = [f"{text.lower()} " for text in texts.to_pylist()]
+    letters = _letter_codes()[np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")]
+    is_letter = letters != 0
+    at = np.flatnonzero(is_letter & ~np.roll(is_letter, 1))
+    n_words = np.diff(np.searchsorted(at, borders_of([len(text) for text in lowered])))
+    row_bits = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, n_words)
+    is_wanted = np.full(1 << _FEATURE_BITS, only is None)
+    is_wanted[[] if only is None else only] = True
+
+    def cells_of(hashes: np.ndarray, row_bits: np.ndarray) -> np.ndarray:
+        features = (hashes >> 64 - _FEATURE_BITS).view(np.int64)
+        return (row_bits | features)[is_wanted[features]]
+
+    # All words are hashed side by side, one letter at a time. A word leaves when it ends.
+    cells, hashes = [], np.zeros(len(at), np.uint64)
+    for length in range(1, _LONGEST_WORD + 1):
+        hashes = (hashes + letters[at]) * _NEXT_LETTER
+        if length in _STEM_LENGTHS:
+            cells.append(cells_of(hashes, row_bits))
+        goes_on = is_letter[at + 1]
+        ended, going = np.flatnonzero(~goes_on), np.flatnonzero(goes_on)
+        cells.append(cells_of(hashes[ended] * _NEXT_LETTER, row_bits[ended]))
+        at, hashes, row_bits = at[going] + 1, hashes[going], row_bits[going]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows, features = cells >> _FEATURE_BITS, cells & (1 << _FEATURE_BITS) - 1
+    return rows, features, np.log2(1 + counts) / np.sqrt(1 + n_words / _TYPICAL_WORDS)[rows]
+
+
+@cache
+def _letter_codes() -> np.ndarray:
+    """Each code point if it is a letter or a digit, and otherwise 0."""
+    return np.fromiter((code * chr(code).isalnum() for code in range(sys.maxunicode + 1)), np.uint32)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
