@@ -1,8 +1,9 @@
 """Token ids from a vocabulary of the `tokenizers` library, as compact binary cells."""
 
-import re
-import struct
-from functools import cached_property
+import unicodedata
+from collections.abc import Iterator
+from functools import cache, cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,23 @@ from tokenizers import Tokenizer
 
 from starledger.functions import ColumnOrName
 from starledger.llm.columns import text_or_empty
-from starledger.llm.workers import WordMemo, pack, prepare_workers, read_file, unpack
+from starledger.llm.segments import SegmentMemo
+from starledger.llm.workers import pack, prepare_workers, read_file, unpack
 
 # The type in which operators hand out ids: little-endian, unsigned, 32 bits.
 ID_TYPE = np.dtype("<u4")
 
-# A space right after a word. The usual vocabularies have no token that reaches across the point before it.
-WORD_END = re.compile(r" (?<=\S )")
+# The usual vocabularies never join a visible character to the white space after it, nor a letter to these marks.
+_VISIBLE, _LETTER = 1, 2
+_CUT_AFTER = np.zeros(256, np.uint8)
+_CUT_AFTER[list(b" \n")] = _VISIBLE
+_CUT_AFTER[list(b".,;:!?#$%&*)")] = _LETTER
 
-_PROBE = "It's  a test of the 12 345 ways,\n to cut \n\n text . . . Ünï 'll 中 文 "
+_PROBE = "It's  a test, of 12 345 ways;\n to cut \n\n text . . . Ünï 'll 中 文 (e.g. C#, AT&T)!\nend.\n\nx* 5% a$b? "
+
+# Segments are encoded many to a call, kept apart by a character that is registered as a token of its own.
+_SEPARATOR = "\U0010fffe"
+_SEGMENTS_PER_CALL = 200
 
 
 class TextEncoder:
@@ -32,29 +41,32 @@ class TextEncoder:
 
     def __init__(self, definition: str, end_id: int = 1):
         self._definition, self.end_id = definition, end_id
-        self.id_limit = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+        self.id_limit = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2") if self.id_limit <= 1 << 16 else ID_TYPE
+        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        self._words_stand_alone = self._memo.encode(pa.array([probe]))[0].as_py() == self._at_once(probe)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int = 1) -> "TextEncoder":
         """Load a tokenizer's JSON file. The executors need no access to it."""
         return cls(read_file(spark, path).decode(), end_id)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of one text, in `dtype`."""
-        ids = self._word_by_word(text) if self._words_stand_alone else self._at_once(text)
-        return ids + self.end_id.to_bytes(self.dtype.itemsize, "little")
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text in `dtype`, without the end id."""
+        if self._words_stand_alone:
+            return self._memo.encode(texts)
+        return pa.array(map(self._at_once, texts.to_pylist()), pa.binary())
 
     def ids(self, spark: SparkSession, text: ColumnOrName) -> Column:
-        """`encode` for a column. A null text is empty, so it has the end id alone."""
+        """The ids of a text in `dtype`. A null text is empty, so it has the end id alone."""
         prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
-            return pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary())
+            return shared.value.encode(texts)
 
-        return token_ids(text_or_empty(text))
+        return F.concat(token_ids(text_or_empty(text)), F.lit(np.array(self.end_id, self.dtype).tobytes()))
 
     def widened(self, ids: ColumnOrName) -> Column:
         """Cells of ids in `dtype`, in `ID_TYPE`."""
@@ -68,27 +80,55 @@ class TextEncoder:
         return wide_ids(ids)
 
     def __getstate__(self) -> dict:
-        return {name: vars(self)[name] for name in ("_definition", "end_id", "id_limit", "dtype")}
+        return {name: vars(self)[name] for name in ("_definition", "end_id", "id_limit", "dtype", "_words_stand_alone")}
 
     def _at_once(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
-
-    def _word_by_word(self, text: str) -> bytes:
-        first, *others = WORD_END.split(text)
-        return self._at_once(first) + self._memo.joined(others)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _each(self, segments: list[bytes]) -> Iterator[bytes]:
+        separator_id, width = self._separating.token_to_id(_SEPARATOR), self.dtype.itemsize
+        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
+            some = segments[first : first + _SEGMENTS_PER_CALL]
+            joined = _SEPARATOR.encode().join(some).decode()
+            ids = np.array(self._separating.encode(joined, add_special_tokens=False).ids, np.int64)
+            between, data = np.flatnonzero(ids == separator_id).tolist(), ids.astype(self.dtype).tobytes()
+            if len(between) == len(some) - 1:
+                yield from (data[(start + 1) * width : end * width] for start, end in pairwise([-1, *between, len(ids)]))
+            else:
+                yield from (self._at_once(segment.decode()) for segment in some)
+
+    def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(lambda word: self._at_once(f" {word}"))
+    def _tokenizer(self) -> Tokenizer:
+        return self._load()
 
     @cached_property
-    def _words_stand_alone(self) -> bool:
-        return self._word_by_word(_PROBE) == self._at_once(_PROBE)
+    def _separating(self) -> Tokenizer:
+        tokenizer = self._load()
+        tokenizer.add_special_tokens([_SEPARATOR])
+        return tokenizer
+
+    @cached_property
+    def _memo(self) -> SegmentMemo:
+        return SegmentMemo(_word_ends, self._each)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(_CUT_AFTER.take(data[2:]) != 0) + 2
+    return places[_character_kinds()[data[places - 2], data[places - 1]] >= _CUT_AFTER[data[places]]]
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """What a character is, by the last two bytes up to its end. Those of three and four bytes are not told apart."""
+    kinds = np.zeros((256, 256), np.uint8)
+    for character in map(chr, range(0x800)):
+        *lead, last = character.encode()
+        is_letter = (character + unicodedata.normalize("NFKC", character).lower()).isalpha()
+        kinds[lead or slice(None), last] = _LETTER if is_letter else _VISIBLE * (not character.isspace())
+    return kinds
