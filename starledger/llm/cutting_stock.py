@@ -3,6 +3,7 @@
 import numpy as np
 
 _TINY = 1e-9
+_PIVOTS_PER_KNAPSACK = 12
 
 
 def solve_relaxation(
@@ -10,8 +11,8 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and how often to use each, so that the demands are met with nearly the fewest bins.
 
-    The revised simplex method starts from patterns of one size each. A knapsack over its dual prices finds the pattern
-    that enters next. That pattern's worth also bounds the optimum, which says when the relative `gap` is reached.
+    The revised simplex method starts from patterns of one size each. A knapsack over its dual prices offers the patterns
+    that enter next. The best one's worth also bounds the optimum, which says when the relative `gap` is reached.
     """
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
@@ -19,33 +20,37 @@ def solve_relaxation(
     uses = inverse @ (demands + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)))
     fewest = sizes @ demands / capacity
     while True:
-        worth, pattern = best_pattern(sizes, inverse.sum(axis=0), capacity)
-        fewest = max(fewest, uses.sum() / worth)
+        prices = inverse.sum(axis=0)
+        offers = best_patterns(sizes, prices, capacity)
+        fewest = max(fewest, uses.sum() / (offers @ prices).max())
         if uses.sum() <= fewest * (1 + gap):
             return patterns, uses
-        direction = inverse @ pattern
-        ratios = np.divide(uses, direction, out=np.full(len(sizes), np.inf), where=direction > _TINY)
-        leaving = ratios.argmin()
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        uses = np.maximum(uses - ratios[leaving] * direction, 0)
-        patterns[leaving], inverse[leaving], uses[leaving] = pattern, pivot_row, ratios[leaving]
+        for _ in range(_PIVOTS_PER_KNAPSACK):
+            worths = offers @ inverse.sum(axis=0)
+            if worths.max() <= 1 + gap / 2:
+                break
+            pattern = offers[worths.argmax()]
+            direction = inverse @ pattern
+            ratios = np.divide(uses, direction, out=np.full(len(sizes), np.inf), where=direction > _TINY)
+            leaving = ratios.argmin()
+            pivot_row = inverse[leaving] / direction[leaving]
+            inverse -= np.outer(direction, pivot_row)
+            uses = np.maximum(uses - ratios[leaving] * direction, 0)
+            patterns[leaving], inverse[leaving], uses[leaving] = pattern, pivot_row, ratios[leaving]
 
 
-def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The unbounded knapsack by dynamic programming: the greatest worth that fits, and its count of each size."""
+def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The unbounded knapsack by dynamic programming: for each size, the pattern of greatest worth that holds it."""
     price_of = np.zeros(capacity + 1)
     price_of[sizes] = np.maximum(prices, 0)
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
+    item_of = np.zeros((capacity + 1, len(sizes)))
+    item_of[sizes] = np.diag(prices > 0)
+    best, held = np.zeros(capacity), np.zeros((capacity, len(sizes)))
+    for room in range(1, capacity):
         options = best[:room] + price_of[room:0:-1]
         rest = options.argmax()
-        best[room], last[room] = options[rest], room - rest
-    counts, room = np.zeros(capacity + 1, np.int64), capacity
-    while room:
-        counts[last[room]] += price_of[last[room]] > 0
-        room -= last[room]
-    return best[capacity], counts[sizes]
+        best[room], held[room] = options[rest], held[rest] + item_of[room - rest]
+    return held[capacity - sizes] + np.eye(len(sizes))
 
 
 def round_uses(patterns: np.ndarray, uses: np.ndarray, demands: np.ndarray) -> np.ndarray:

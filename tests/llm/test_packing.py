@@ -5,15 +5,16 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, normalizers
 
 from starledger.llm import queries
-from starledger.llm.cutting_stock import best_pattern, round_uses, solve_relaxation
+from starledger.llm.cutting_stock import best_patterns, round_uses, solve_relaxation
 from starledger.llm.packing import Packing, assemble_sequences, pack_documents
 from starledger.llm.token_ids import TextEncoder
 from tests.llm.corpus import ODD_DOCUMENTS, corpus, ids_in, plain_ids, prose, vocabulary_file
-from tests.support import dicts
+from tests.support import dicts, evaluate
 
 
 def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
@@ -29,18 +30,21 @@ def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
 
 def test_remembered_words_give_the_ids_of_whole_texts(byte_encoder, word_encoder):
     chance = random.Random(1)
-    parts = [*"    \n\t\r\x1c\x85\u00a0\u3000\u0301", "a", "Σ", "'s", "'", "7", ".", "the", "中", "<|endoftext|>"]
+    parts = [*"    \n\t\r\x1c\x85\u00a0\u3000\u0301", *"aΣİé×,\U0010fffe", "'s", "'", "7", ".", "the", "中", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(3_000)]
+    texts += [f"a{character}. {character}\n\n{character}  b" for character in map(chr, range(0x900))]
     for encoder, vocabulary in ((byte_encoder, queries.BYTE_VOCABULARY), (word_encoder, queries.WORD_VOCABULARY)):
-        for text in texts:
-            assert tuple(np.frombuffer(encoder.encode(text), encoder.dtype)) == plain_ids(vocabulary, text)
+        assert encoder._words_stand_alone
+        for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
+            assert (*np.frombuffer(ids, encoder.dtype), 1) == plain_ids(vocabulary, text)
 
 
-def test_a_vocabulary_that_marks_the_start_gets_whole_texts():
+def test_a_vocabulary_that_marks_the_start_gets_whole_texts(spark):
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.BYTE_VOCABULARY))
     tokenizer.normalizer = normalizers.Prepend("^")
     encoder = TextEncoder(tokenizer.to_str(), end_id=70_000)
-    assert np.frombuffer(encoder.encode("a b c"), encoder.dtype).tolist() == [*tokenizer.encode("a b c").ids, 70_000]
+    (ids,) = evaluate(spark, lambda text: encoder.ids(spark, text), ["a b c"])
+    assert np.frombuffer(ids, encoder.dtype).tolist() == [*tokenizer.encode("a b c").ids, 70_000]
 
 
 def test_the_knapsack_matches_brute_force():
@@ -48,9 +52,9 @@ def test_the_knapsack_matches_brute_force():
     patterns = [np.array(counts) for counts in product(range(8), repeat=4) if counts @ sizes <= 23]
     for _ in range(20):
         prices = chance.uniform(-0.2, 1, 4)
-        worth, pattern = best_pattern(sizes, prices, 23)
-        assert pattern @ sizes <= 23
-        assert worth == pytest.approx(pattern @ prices) == max(each @ prices for each in patterns)
+        for place, pattern in enumerate(best_patterns(sizes, prices, 23)):
+            assert pattern @ sizes <= 23 and pattern[place]
+            assert pattern @ prices == pytest.approx(max(each @ prices for each in patterns if each[place]))
 
 
 def test_the_relaxation_reaches_a_textbook_optimum():
