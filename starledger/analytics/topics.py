@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators import graphs
 from starledger.operators.joins import look_up
-from starledger.sources.scratch import set_aside
+from starledger.sources.scratch import Workspace, set_aside
 
 # Code hosts allow about 20 topics. A far longer list is still paired in full, but by many tasks.
 LONG_LIST = 100
@@ -77,13 +77,11 @@ def themes(current: DataFrame) -> DataFrame:
     members = set_aside(
         topic_totals(sets).join(found, "topic", "left").withColumn("community", F.coalesce("community", "topic"))
     )
-    touched = (
-        sets.select(F.md5(F.to_json("topics")).alias("set_id"), *_MEASURES, F.explode("topics").alias("topic"))
-        .join(members.select("topic", "community"), "topic")
-        .drop("topic")
-        .distinct()
-    )
-    weights = _sum_by(touched, "community").toDF("community", "theme_repo_count", "theme_total_stars")
+    listings = sets.select(F.md5(F.to_json("topics")).alias("set_id"), *_MEASURES, F.explode("topics").alias("topic"))
+    with Workspace(current.sparkSession):
+        touched = listings.join(members.select("topic", "community"), "topic").drop("topic").distinct()
+        sums = set_aside(_sum_by(touched, "community"))
+    weights = sums.toDF("community", "theme_repo_count", "theme_total_stars")
     names = members.groupBy("community").agg(
         F.min(F.struct(-F.col("repo_count"), "topic")).topic.alias("theme"), F.count("*").alias("theme_topic_count")
     )

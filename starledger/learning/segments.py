@@ -1,5 +1,6 @@
 """Segments of repositories that are alike in visibility and activity, by k-means."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 from starledger.functions.times import age_days
 from starledger.sources.scratch import cut_lineage
 
+log = logging.getLogger(__name__)
 
-def segment_repositories(current: DataFrame, as_of: date, segments: int = 6, seed: int = 7) -> DataFrame:
+
+def segment_repositories(
+    current: DataFrame, as_of: date, segments: int = 6, seed: int = 7, max_iterations: int = 100
+) -> DataFrame:
     """The `segment` of every repository with a push, numbered from 1 by falling stars.
 
     Likeness is the distance between the standardized logarithms of stars, forks, open issues and idle days.
@@ -28,7 +33,9 @@ def segment_repositories(current: DataFrame, as_of: date, segments: int = 6, see
         return points.select("repo_full_name", F.lit(1).alias("segment"))
     scaled = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
     # The default block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, solver="row").fit(scaled)
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=0.005, solver="row").fit(scaled)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the segments were still moving after %d iterations", max_iterations)
     centres = model.clusterCenters()
     by_stars = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])
     segment = F.array_position(F.lit(by_stars), F.col("prediction")).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import total
 from starledger.operators.joins import look_up
-from starledger.sources.scratch import Workspace, cut_lineage, set_aside
+from starledger.sources.scratch import Workspace, set_aside
 
 # PageRank broadcasts the nodes' values if they measure no more than this. Otherwise it sends them to their
 # edges by a shuffle, and divides a hub's edges into pieces for different tasks.
@@ -63,9 +63,22 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
+    with Workspace(edges.sparkSession) as work:
+        return set_aside(_page_rank(work, nodes, edges, damping, tolerance, broadcast_bytes, edges_per_piece))
+
+
+def _page_rank(
+    work: Workspace,
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float,
+    tolerance: float,
+    broadcast_bytes: int,
+    edges_per_piece: int,
+) -> DataFrame:
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    looped = set_aside(edges.unionByName(loops).withColumnRenamed("source", "node"))
-    sizes = set_aside(looped.groupBy("node").agg((F.count("*") - 1).alias("degree"), F.sum("weight").alias("strength")))
+    looped = work.keep(edges.unionByName(loops).withColumnRenamed("source", "node"))
+    sizes = work.keep(looped.groupBy("node").agg((F.count("*") - 1).alias("degree"), F.sum("weight").alias("strength")))
     connected, strength, state_bytes = sizes.agg(
         F.count_if(F.col("degree") > 0),
         total("strength"),
@@ -98,9 +111,10 @@ def page_rank(
     )
     try:
         while True:
+            stored = state
             for _ in range(_STEPS_PER_CHECKPOINT):
                 state = send_to_edges(state).groupBy("target").agg(*next_state).withColumnRenamed("target", "node")
-            state = set_aside(state)
+            state = work.supersede(stored, state)
             worst, mass = state.agg(F.max(F.abs(F.col("implied") - F.col("earlier"))), F.sum("implied")).first()
             if worst is None or worst <= tolerance / (2 + tolerance):
                 return state.select("node", "degree", (F.col("implied") / mass).alias("rank"))
@@ -128,65 +142,81 @@ def _next_ranks(damping: float) -> list[Column]:
     ]
 
 
-def communities(edges: DataFrame, passes_per_level: int = 4, min_gain: float = 0.005) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """`node` and `community` for every node with an edge, chosen to raise modularity.
 
     The Louvain method of Blondel et al. (2008) with simultaneous moves: nodes join the neighbouring community
-    that gains most, then communities become the nodes of a smaller graph, until a level gains too little.
+    that gains most for as long as that raises modularity by `min_gain`. Then communities become the nodes of a
+    smaller graph, until a whole level gains less than that.
+    """
+    with Workspace(edges.sparkSession) as work:
+        edges = work.keep(edges)
+        total_weight = edges.agg(F.sum("weight")).first()[0]
+        members = work.keep(edges.select(F.col("source").alias("member"), F.col("source").alias("node")).distinct())
+        modularity = _modularity(edges, total_weight) if total_weight else None
+        while total_weight:
+            before = modularity
+            labels, merged, modularity = _move_nodes(work, edges, total_weight, modularity, min_gain)
+            moved = members.join(labels, "node").select("member", F.col("community").alias("node"))
+            members = work.supersede(members, moved)
+            if modularity - before < min_gain:
+                break
+            work.release(edges, labels)
+            edges = merged
+        return set_aside(members.toDF("node", "community"))
+
+
+def _move_nodes(
+    work: Workspace, edges: DataFrame, total_weight: float, modularity: float, min_gain: float
+) -> tuple[DataFrame, DataFrame, float]:
+    """Each node's `community` once moves gain too little, the graph of those communities, and its modularity.
+
+    Moves go towards heavier communities in one pass and towards lighter ones in the next, so that two nodes
+    never swap places at the same time.
     """
-    edges = set_aside(edges)
-    total_weight = edges.agg(F.sum("weight")).first()[0]
-    members = edges.select(F.col("source").alias("member"), F.col("source").alias("node")).distinct()
-    modularity = _modularity(edges, total_weight) if total_weight else None
-    while total_weight:
-        labels = _move_nodes(edges, total_weight, passes_per_level)
-        edges = set_aside(
+    state = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
+    state, merged = work.keep(state.withColumn("community", F.col("node"))), edges.alias("unmoved")
+    while True:
+        trial = work.keep(_moved(edges, state, total_weight, to_heavier=True))
+        trial = work.supersede(trial, _moved(edges, trial, total_weight, to_heavier=False))
+        labels = trial.select("node", "community")
+        trial_merged = work.keep(
             edges.join(labels.toDF("source", "from"), "source")
             .join(labels.toDF("target", "to"), "target")
             .groupBy(F.col("from").alias("source"), F.col("to").alias("target"))
             .agg(F.sum("weight").alias("weight"))
         )
-        gain = _modularity(edges, total_weight) - modularity
+        gain = _modularity(trial_merged, total_weight) - modularity
         if gain > 0:
-            members = members.join(labels, "node").select("member", F.col("community").alias("node"))
+            work.release(state, merged)
+            state, merged, modularity = trial, trial_merged, modularity + gain
         if gain < min_gain:
-            break
-        modularity += gain
-    return members.toDF("node", "community")
-
+            return state, merged, modularity
 
-def _move_nodes(edges: DataFrame, total_weight: float, passes: int) -> DataFrame:
-    """`node` and `community` after some passes of local moves.
 
-    Moves go towards heavier communities in one pass and towards lighter ones in the next, so that two nodes
-    never swap places at the same time.
-    """
+def _moved(edges: DataFrame, state: DataFrame, total_weight: float, to_heavier: bool) -> DataFrame:
     node, community, option = F.col("node"), F.col("community"), F.col("option")
-    state = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").cast("double").alias("strength"))
-    state = cut_lineage(state.withColumn("community", node))
-    for number in range(passes):
-        pulls = (
-            edges.where(F.col("source") != F.col("target"))
-            .join(state.select(node.alias("target"), community.alias("option")), "target")
-            .select(F.col("source").alias("node"), "option", "weight")
-            .union(state.select("node", "community", F.lit(0)))
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("pull"))
-        )
-        volumes = state.groupBy(community.alias("option")).agg(F.sum("strength").alias("volume"))
-        is_home = option == community
-        others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
-        gain = F.col("pull") - F.col("strength") * others / total_weight
-        place = F.struct("volume", "option")
-        best, home = F.max_by(place, F.struct(gain, is_home, option)), F.max(F.when(is_home, place))
-        may_move = best < home if number % 2 else best > home
-        state = set_aside(
-            look_up(pulls, volumes, "option")
-            .join(state, "node")
-            .groupBy("node", "strength")
-            .agg(F.when(may_move, best).otherwise(home)["option"].alias("community"))
-        )
-    return state.select("node", "community")
+    pulls = (
+        edges.where(F.col("source") != F.col("target"))
+        .join(state.select(node.alias("target"), community.alias("option")), "target")
+        .select(F.col("source").alias("node"), "option", "weight")
+        .union(state.select("node", "community", F.lit(0)))
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    volumes = state.groupBy(community.alias("option")).agg(F.sum("strength").alias("volume"))
+    is_home = option == community
+    others = F.col("volume") - F.when(is_home, F.col("strength")).otherwise(0)
+    gain = F.col("pull") - F.col("strength") * others / total_weight
+    place = F.struct("volume", "option")
+    best, home = F.max_by(place, F.struct(gain, is_home, option)), F.max(F.when(is_home, place))
+    may_move = best > home if to_heavier else best < home
+    return (
+        look_up(pulls, volumes, "option")
+        .join(state, "node")
+        .groupBy("node", "strength")
+        .agg(F.when(may_move, best).otherwise(home)["option"].alias("community"))
+    )
 
 
 def _modularity(edges: DataFrame, total_weight: float) -> float:

@@ -13,7 +13,7 @@ from starledger.functions import is_true, let
 from starledger.operators.ordering import PLACE, SLICE, sort_into_slices
 from starledger.publish import audit
 from starledger.publish.manifests import ENTRIES_TYPE, with_files, with_record
-from starledger.sources.scratch import cut_lineage, set_aside
+from starledger.sources.scratch import Workspace, cut_lineage, set_aside
 
 STRETCH_LENGTH = 500
 
@@ -38,11 +38,13 @@ def replay_promotions(
     def ends(started: DataFrame) -> DataFrame:
         return started.select(*_STRETCH, "start", replay.current.alias("end"))
 
-    borders = set_aside(_with_better_start(ends(stretches.withColumn("start", F.lit(None).cast(_CURRENT_TYPE)))))
-    while not (wrong := borders.dropna(subset="better_start")).isEmpty():
-        replayed = ends(stretches.join(wrong.select(*_STRETCH, F.col("better_start").alias("start")), _STRETCH))
-        unchanged = borders.where(F.col("better_start").isNull()).drop("better_start")
-        borders = set_aside(_with_better_start(unchanged.unionByName(replayed)))
+    with Workspace(builds.sparkSession) as work:
+        borders = work.keep(_with_better_start(ends(stretches.withColumn("start", F.lit(None).cast(_CURRENT_TYPE)))))
+        while not (wrong := borders.dropna(subset="better_start")).isEmpty():
+            replayed = ends(stretches.join(wrong.select(*_STRETCH, F.col("better_start").alias("start")), _STRETCH))
+            unchanged = borders.where(F.col("better_start").isNull()).drop("better_start")
+            borders = work.supersede(borders, _with_better_start(unchanged.unionByName(replayed)))
+        borders = set_aside(borders)
     decided = stretches.join(borders, _STRETCH).select("output_root", F.inline(replay.decisions))
     return decided.select("build_no", "output_root", "decision", "current_build_no", "no_op")
 
