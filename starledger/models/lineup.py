@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starledger.models import repositories, staging, summaries
+from starledger.session import side_by_side
 from starledger.sources.scratch import set_aside
 
 Models = Mapping[str, DataFrame]
@@ -55,7 +57,7 @@ def published_summaries(models: Models) -> dict[str, DataFrame]:
 
 
 def unstored_models(staged: DataFrame, as_of: date, for_export: bool = False) -> Models:
-    """The models for a one-off use. Only the current state is computed now, so readers pay for what they read.
+    """The models for a one-off use. The current state and the summaries are computed now, and only once.
 
     `for_export` leaves out the two unpublished marts, and with them two thirds of the current state's columns.
     """
@@ -65,5 +67,8 @@ def unstored_models(staged: DataFrame, as_of: date, for_export: bool = False) ->
     else:
         current = models["current_state"] = set_aside(models["current_state"])
         models |= detail_models(current, as_of)
-    models |= ranking_models(current, as_of) | summary_models(current, as_of)
+    totals = summary_models(current, as_of)
+    steps = [partial(ranking_models, current, as_of), *(partial(set_aside, rows) for rows in totals.values())]
+    rankings, *stored = side_by_side(current.sparkSession, lambda step: step(), steps)
+    models |= rankings | dict(zip(totals, stored))
     return models | published_summaries(models)

@@ -1,13 +1,15 @@
-"""Declared data tests, evaluated with one scan per table however many rules it has."""
+"""Declared data tests, evaluated with one aggregate per table and one more per unique key."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import all_of, constant
+from starledger.functions import all_of, constant, total
 from starledger.functions.times import format_time, utc_date
 from starledger.operators.aggregates import stack
 from starledger.sources.inputs import collect_settings, literal_rows
@@ -84,11 +86,15 @@ def run_rules(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_of: dat
     """One row per rule with its `failures` and whether it `passed`. A failing rule does not stop the others."""
     if not rules:
         raise ValueError("there are no rules to run")
-    tested = sorted({rule.model for rule in rules})
-    failures = count_failures(
-        findings(models[name], [rule for rule in rules if rule.model == name], as_of) for name in tested
+    keyed = [rule for rule in rules if rule.rule_kind == "unique"]
+    row_wise = groupby(sorted((rule for rule in rules if rule not in keyed), key=_model_of), _model_of)
+    counts = [_broken_rows(models[name], list(own), as_of) for name, own in row_wise]
+    counts += [_repeated_keys(models[rule.model], rule) for rule in keyed]
+    report = (
+        stack([rule_labels(counts[0].sparkSession, rules), reduce(lambda upper, lower: upper.union(lower), counts)])
+        .groupBy("rule_id")
+        .agg(F.max("model").alias("model"), F.max("rule_kind").alias("rule_kind"), total("failures").alias("failures"))
     )
-    report = rule_labels(failures.sparkSession, rules).join(failures, "rule_id", "left").fillna({"failures": 0})
     return report.withColumn("passed", F.col("failures") == 0)
 
 
@@ -126,6 +132,22 @@ def offending_values(models: Mapping[str, DataFrame], rules: Sequence[Rule], as_
     )
 
 
+def _model_of(rule: Rule) -> str:
+    return rule.model
+
+
+def _broken_rows(rows: DataFrame, rules: Sequence[Rule], as_of: date) -> DataFrame:
+    types = dict(rows.dtypes)
+    counted = rows.agg(F.array(*(F.count_if(_is_broken(rule, types, as_of)) for rule in rules)).alias("failures"))
+    rule_ids = constant([rule.rule_id for rule in rules], "array<bigint>")
+    return counted.select(F.inline(F.arrays_zip(rule_ids, "failures"))).toDF("rule_id", "failures")
+
+
+def _repeated_keys(rows: DataFrame, rule: Rule) -> DataFrame:
+    keys = rows.where(all_of(map(F.isnotnull, rule.column_names))).groupBy(*rule.column_names).count()
+    return keys.where("count > 1").selectExpr(f"{rule.rule_id:d}L AS rule_id", "1L AS failures")
+
+
 def _as_texts(rule: Rule, types: Mapping[str, str]) -> Column:
     return F.array(
         *(format_time(name) if types[name] == "timestamp" else F.col(name).cast("string") for name in rule.column_names)
@@ -134,26 +156,28 @@ def _as_texts(rule: Rule, types: Mapping[str, str]) -> Column:
 
 def _note(rule: Rule, types: Mapping[str, str], as_of: date) -> Column:
     """Null if a row gives the rule nothing to count; else its key as JSON, or '' for a broken row rule."""
+    if rule.rule_kind == "unique":
+        return F.when(all_of(map(F.isnotnull, rule.column_names)), F.to_json(_as_texts(rule, types)))
+    return F.when(_is_broken(rule, types, as_of), "")
+
+
+def _is_broken(rule: Rule, types: Mapping[str, str], as_of: date) -> Column:
     name = rule.column_names[0]
     value = F.col(name)
     match rule.rule_kind:
-        case "unique":
-            return F.when(all_of(map(F.isnotnull, rule.column_names)), F.to_json(_as_texts(rule, types)))
         case "not_null":
-            is_broken = value.isNull()
+            return value.isNull()
         case "accepted_values":
-            is_broken = ~F.array_contains(constant(rule.accepted, "array<string>"), value.cast("string"))
+            return ~F.array_contains(constant(rule.accepted, "array<string>"), value.cast("string"))
         case "at_least":
-            is_broken = value < rule.bound
+            return value < rule.bound
         case "not_above":
-            is_broken = value > F.col(rule.column_names[1])
+            return value > F.col(rule.column_names[1])
         case "not_future":
-            is_broken = _day(value, types[name]) > as_of
+            return _day(value, types[name]) > as_of
         case "month_start":
-            is_broken = F.dayofmonth(_day(value, types[name])) != 1
-        case _:
-            raise ValueError(f"rule {rule.rule_id} has the unknown kind {rule.rule_kind!r}")
-    return F.when(is_broken, "")
+            return F.dayofmonth(_day(value, types[name])) != 1
+    raise ValueError(f"rule {rule.rule_id} has the unknown kind {rule.rule_kind!r}")
 
 
 def _day(value: Column, spark_type: str) -> Column:

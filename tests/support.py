@@ -4,6 +4,7 @@ import importlib
 import math
 from collections.abc import Callable
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def all_plans(query: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> str:
+    """The physical plans of everything that a query checkpoints or writes, and then that of its result."""
+    frames, plans = type(spark.range(0)), []
+
+    def noting(method: Callable) -> Callable:
+        def noted(rows: DataFrame, *arguments: object) -> object:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return method(rows, *arguments)
+
+        return noted
+
+    with patch.multiple(frames, checkpoint=noting(frames.checkpoint), write=property(noting(frames.write.fget))):
+        result = query(spark, data_dir)
+    return "\n".join([*plans, final_plan(result)])
+
+
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()

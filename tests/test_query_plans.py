@@ -3,12 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from starledger.defaults import AS_OF
 from starledger.ingest import queries as ingest
 from starledger.models import queries as models
+from starledger.models.staging import MONTH
+from starledger.plans.standard import STANDARD_RULES
 from starledger.publish import queries as publish
 from starledger.quality import queries as quality
-from tests.support import final_plan
+from starledger.quality.rules import run_rules
+from starledger.sources.inputs import read_input
+from tests.support import all_plans, final_plan
 
 
 def test_versions_are_reduced_before_the_shuffle(spark, small_dir):
@@ -28,7 +34,17 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, settings):
     "query", [models.popularity_ranking, models.repo_top, models.language_summary, models.topic_summary]
 )
 def test_ranks_and_medians_need_no_single_task(spark, small_dir, query):
-    assert "SinglePartition" not in final_plan(query(spark, small_dir))
+    assert "SinglePartition" not in all_plans(query, spark, small_dir)
+
+
+def test_the_plans_before_a_checkpoint_are_seen(spark, small_dir):
+    assert all_plans(models.popularity_ranking, spark, small_dir).count("Exchange rangepartitioning") == 1
+
+
+def test_row_rules_are_counted_without_a_row_per_rule(spark, small_dir):
+    tested = {"current_state": read_input(spark, small_dir, "repo_snapshots").withColumn(MONTH, F.current_date())}
+    plan = final_plan(run_rules(tested, [rule for rule in STANDARD_RULES if rule.model in tested], AS_OF))
+    assert plan.count("Generate inline(arrays_zip") == 1 and not re.search("explode|to_json|StructsToJson", plan)
 
 
 def test_leaders_are_found_without_sorting_everything(spark, small_dir):
