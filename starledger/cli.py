@@ -13,11 +13,12 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.ingest.catalog import read_catalog_csv
 from starledger.ingest.discovery import discover
 from starledger.ingest.documents import read_snapshot_folder
-from starledger.ingest.fetch import fetch
+from starledger.ingest.fetch import FetchRun, fetch
 from starledger.plans.refresh import Inputs, Portfolio
 from starledger.publish import audit
 from starledger.publish.datasets import ExportError
@@ -46,7 +47,7 @@ _STREAM_JOBS = {
 _SWITCH = {"action": "store_true"}
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds everything stored about the portfolio"},
-    "--catalog": {"help": "CSV file with a url header, to start the catalog from if there is none yet"},
+    "--catalog": {"help": "hand-kept CSV file with a url header; its edits take effect in every run"},
     "--search-pages": {"help": "Parquet log of search result pages"},
     "--responses": {"required": True, "help": "Parquet log of the code host's answers"},
     "--snapshot-folder": {"help": "folder of extract_date=*/owner=*/repo=*/*.json files"},
@@ -60,7 +61,7 @@ _OPTIONS = {
     "--skip-discovery": _SWITCH | {"help": "leave the catalog as it is"},
     "--skip-export": _SWITCH | {"help": "stop after the data tests"},
     "--fail-on-empty": _SWITCH | {"help": "refuse a build with an empty dataset"},
-    "--no-caps": _SWITCH | {"help": "lift the row and size caps meant for a static site"},
+    "--site-caps": _SWITCH | {"help": "refuse a build beyond the row and size caps meant for a static site"},
     "--allow-growth": _SWITCH | {"help": "accept datasets that more than doubled"},
     "--build-id": {"help": "name of the build folder (default: the current time)"},
     "--dry-run": _SWITCH | {"help": "write and audit the build without making it current"},
@@ -98,7 +99,7 @@ class Commands:
         )
         return {
             "discovery": result.discovery and result.discovery.counters,
-            "fetch": result.fetch.counters,
+            "fetch": _describe_fetch(result.fetch),
             "failures": self._name_failures(result.release.failures),
             "export": result.release.export and _describe_export(result.release.export),
         }
@@ -124,7 +125,7 @@ class Commands:
             force=self.options.force,
             only=self.options.repo,
         )
-        return run.counters
+        return _describe_fetch(run)
 
     def build(self) -> Report:
         """Load new snapshots into the history and rebuild the models."""
@@ -191,7 +192,7 @@ class Commands:
     def _portfolio(self) -> Portfolio:
         options = self.options
         limits = Limits(
-            caps=audit.NO_CAPS if options.no_caps else audit.SITE_CAPS,
+            caps=audit.SITE_CAPS if options.site_caps else audit.NO_CAPS,
             growth=None if options.allow_growth else audit.SITE_GROWTH,
             fail_on_empty=bool(options.fail_on_empty),
         )
@@ -203,7 +204,7 @@ class Commands:
     def _started_portfolio(self) -> Portfolio:
         portfolio = self._portfolio
         if (hand_kept := self._hand_kept()) is not None:
-            portfolio.catalog.create(hand_kept)
+            portfolio.catalog.follow(hand_kept)
         return portfolio
 
     def _hand_kept(self) -> DataFrame | None:
@@ -226,15 +227,15 @@ class Commands:
 
 _COMMANDS: dict[Callable[[Commands], Report], str] = {
     Commands.refresh: """--root --host --responses --catalog --search-pages --snapshot-folder --settings --run-date
-        --as-of --skip-discovery --skip-export --fail-on-empty --no-caps --allow-growth""",
+        --as-of --skip-discovery --skip-export --fail-on-empty --site-caps --allow-growth""",
     Commands.discover: "--root --catalog --search-pages",
     Commands.fetch: "--root --host --responses --catalog --snapshot-folder --run-date --repo --force",
     Commands.build: "--root --snapshot-folder --as-of --rebuild",
     Commands.test: "--root --settings --as-of",
-    Commands.export: """--root --settings --run-date --as-of --build-id --dry-run --only --fail-on-empty --no-caps
+    Commands.export: """--root --settings --run-date --as-of --build-id --dry-run --only --fail-on-empty --site-caps
         --allow-growth""",
     Commands.scan: "build --root",
-    Commands.promote: "build --root --settings --fail-on-empty --no-caps --allow-growth",
+    Commands.promote: "build --root --settings --fail-on-empty --site-caps --allow-growth",
     Commands.dashboard: "--root --settings",
     Commands.stream: "job --root --inbox --every",
     Commands.query: "name --data --output",
@@ -263,6 +264,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 1 if report.get("error") or report.get("failures") else 0
 
 
+def _describe_fetch(run: FetchRun) -> Report:
+    reasons = run.failures.groupBy(F.concat_ws(" ", "reason", "status_code")).count()
+    return run.counters | {"reasons": dict(sorted(reasons.collect()))}
+
+
 def _describe_export(export: Export) -> Report:
     build = export.build
     return {

@@ -9,8 +9,8 @@ from starledger.functions import once
 from starledger.functions.csv_text import quote
 from starledger.functions.text import strip
 from starledger.operators.ordering import with_position
-from starledger.sources.commits import CommitLog
-from starledger.sources.csv_files import explode_fields, read_parts, read_whole_files, write_ordered_csv
+from starledger.sources.commits import BatchId, Commit, CommitLog
+from starledger.sources.csv_files import csv_reader, read_ordered_csv, write_ordered_csv
 from starledger.sources.inputs import SCHEMAS, literal_rows
 
 # The authority and the path of a URL. Spark's `parse_url` gives up on a URL with a space in it.
@@ -19,8 +19,9 @@ _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """`line_no` and `url` from a CSV file, or a folder of them, with a `url` header and any mix of line ends."""
-    lines = explode_fields(read_whole_files(spark, path), {"url": F.lit("url")}).select("file_path", "record_no", "url")
-    return with_position(lines, ["file_path", "record_no"], "line_no").select("line_no", "url")
+    records = csv_reader(spark, lineSep="\n", ignoreTrailingWhiteSpace=True).load(path)
+    lines = records.select("url", "_metadata.file_path", F.monotonically_increasing_id().alias("arrival"))
+    return with_position(lines, ["file_path", "arrival"], "line_no").select("line_no", "url")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def duplicate_entries(lines: DataFrame, host: str) -> DataFrame:
 
 
 class Catalog:
-    """A stored catalog: CSV files with a `url` header, to which each append adds a folder."""
+    """A stored catalog: CSV files with a `url` header. The hand-kept lines come first, and then what was appended."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -98,19 +99,39 @@ class Catalog:
         folders = [self.log.root / folder for folder in self.log.head().folders]
         if not folders:
             return literal_rows(self.spark, [], SCHEMAS["catalog_urls"])
-        records = explode_fields(read_parts(self.spark, folders), {"url": F.lit("url")})
-        return records.select(F.col("record_no").alias("line_no"), "url")
-
-    def create(self, hand_kept: DataFrame) -> None:
-        """Start the catalog from a hand-kept list, unless it exists. Repeats and bad URLs are kept."""
-        if not self.exists():
-            self.append(clean_lines(hand_kept), ["line_no"])
-
-    def append(self, urls: DataFrame, order: Sequence[str]) -> None:
-        """Add lines at the end, all or none."""
+        return read_ordered_csv(self.spark, folders, "url string", numbered=True).toDF("line_no", "url")
+
+    def hand_kept_size(self) -> int:
+        """How many of the lines come from the hand-kept list."""
+        return self.log.head().notes.get("hand_kept_lines", 0)
+
+    def follow(self, hand_kept: DataFrame) -> None:
+        """Take over a hand-kept list as it is now, with its repeats and bad URLs. An unchanged list writes nothing.
+
+        Lines that were removed from it leave the catalog. Appended lines stay, unless the list now has them itself.
+        """
+        listed, head = clean_lines(hand_kept).select("line_no", "url"), self.log.head()
+        count, digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("line_no", "url"))).first()
+        version = {"hand_kept_lines": count, "hand_kept_digest": digest}
+        if version.items() <= head.notes.items():
+            return
+        lines = listed.withColumn("is_appended", F.lit(False))
+        if self.size() > self.hand_kept_size():
+            appended = self.lines().where(F.col("line_no") > self.hand_kept_size()).join(listed, "url", "left_anti")
+            lines = lines.unionByName(appended.withColumn("is_appended", F.lit(True)))
+        folder, size = self._write(head, lines, ["is_appended", "line_no"], 0)
+        self.log.commit(head, [folder], lines=size, **version)
+
+    def append(self, urls: DataFrame, order: Sequence[str], batch: BatchId | None = None) -> None:
+        """Add lines at the end, all or none. A micro-batch that is offered again is ignored."""
         head = self.log.head()
-        folder, size = f"lines={head.next_label()}", head.notes.get("lines", 0)
+        if not head.holds(batch):
+            folder, size = self._write(head, urls, order, head.notes.get("lines", 0))
+            self.log.commit(head, [*head.folders, folder], batch, lines=size)
+
+    def _write(self, head: Commit, urls: DataFrame, order: Sequence[str], before: int) -> tuple[str, int]:
+        folder = f"lines={head.next_label()}"
         added = write_ordered_csv(
-            urls, self.log.root / folder, header="url", record=quote(F.col("url")), order=order, records_before=size
+            urls, self.log.root / folder, header="url", record=quote(F.col("url")), order=order, records_before=before
         )
-        self.log.commit(head, [*head.folders, folder], lines=size + added)
+        return folder, before + added

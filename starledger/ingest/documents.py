@@ -11,13 +11,15 @@ from starledger.functions import constant
 from starledger.functions.times import parse_time
 from starledger.models.staging import ENTITY, stage
 from starledger.operators.json_objects import with_json_object
-from starledger.sources.csv_files import read_whole_files
-from starledger.sources.files import Folder
+from starledger.sources.file_tree import read_file_tree
 from starledger.sources.inputs import SNAPSHOT_COLUMNS
+from starledger.sources.scratch import set_aside
 
 # Where a snapshot file must lie below its landing folder. The groups are run date, owner and repository.
 SNAPSHOT_PATH = r"^extract_date=([^/]*)/owner=([^/]*)/repo=([^/]*)/[^/]*\.json\z"
 
+FILE_KEY = ["file_id", "file_path"]
+
 # Source ranks: of equally new fetches a file beats a flat snapshot, and a freshly landed document beats both.
 FROM_FILES = 1
 FROM_LANDING = 2
@@ -47,13 +49,13 @@ _ACCOUNT_KEYS = """
 """
 _LICENSE_KEYS = "key name spdx_id url:nullable node_id"
 
-# The type that each kind is parsed as. Only a variant tells an explicit null from a missing key.
+# The type that each kind is parsed as. Only a variant tells a string from other JSON, and null from a missing key.
 _PARSED_AS = {
-    "text": "string",
+    "text": "variant",
     "time": "string",
     "count": "bigint",
     "flag": "boolean",
-    "list": "array<string>",
+    "list": "variant",
     "nullable": "variant",
     "fragment": "variant",
 }
@@ -86,16 +88,22 @@ FLAT_COLUMNS = tuple(_FIELDS)
 
 
 def read_snapshot_folder(spark: SparkSession, root: str) -> DataFrame:
-    """A folder with one JSON document per file, as `file_id`, `file_path` below the root, and `content`."""
-    return as_snapshot_files(read_whole_files(spark, root), root)
+    """A folder with one JSON document per file, as `file_id`, `file_path` below the root, and `content`.
+
+    Ids rise with the modification time; a hash of the path orders files of the same millisecond.
+    """
+    file_id = F.shiftleft("modified_millis", 20) + F.pmod(F.xxhash64("file_path"), F.lit(1 << 20))
+    return read_file_tree(spark, root, levels=3).select(file_id.alias("file_id"), "file_path", "content")
 
 
-def as_snapshot_files(text_files: DataFrame, root: str) -> DataFrame:
-    """Ids rise with the modification time; a hash of the path orders files of the same millisecond."""
-    prefix = Folder(text_files.sparkSession, root) / ""
-    path = F.substr("file_path", F.lit(len(prefix) + 1))
-    file_id = F.shiftleft(F.unix_millis("modified_at"), 20) + F.pmod(F.xxhash64(path), F.lit(1 << 20))
-    return text_files.select(file_id.alias("file_id"), path.alias("file_path"), "content")
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files whose id and path are not among the `seen`, however old they are.
+
+    They are found by those two columns alone. No content is read from before the first of them.
+    """
+    unseen = set_aside(files.select(*FILE_KEY).join(seen, FILE_KEY, "left_anti"))
+    first_id = unseen.agg(F.min("file_id")).first()[0]
+    return files.where(F.col("file_id") >= F.lit(first_id)).join(unseen, FILE_KEY, "left_semi")
 
 
 def on_snapshot_path(files: DataFrame) -> DataFrame:
@@ -106,8 +114,8 @@ def on_snapshot_path(files: DataFrame) -> DataFrame:
 def flatten(documents: DataFrame, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Replace `content` by flat columns and `is_json_object`. Only the requested columns are decoded.
 
-    An absent or unusable value becomes '', 0, false or an empty list; in a text field any JSON is usable as its
-    text. Times become null, and so do the few nullable texts where the payload says null. A broken document has
+    An absent or unusable value becomes '', 0, false or an empty list. Only a JSON string is usable as text, also in a
+    list. Times become null, and so do the few nullable texts where the payload says null. A broken document has
     the default in every column.
     """
     fields = {name: _FIELDS[name] for name in columns}
@@ -189,9 +197,13 @@ def _with_default(value: Column, kind: str) -> Column:
         case "flag":
             return F.coalesce(value, F.lit(False))
         case "list":
-            return F.coalesce(F.transform(value, lambda item: F.coalesce(item, F.lit(""))), F.array())
+            return F.coalesce(F.transform(value.try_cast("array<variant>"), _text), F.array())
         case "nullable":
-            return F.when(value.isNull(), "").otherwise(value.cast("string"))
+            return F.when(~F.is_variant_null(value), _text(value))
         case "fragment":
             return F.coalesce(F.to_json(value), F.lit(""))
-    return F.coalesce(value, F.lit(""))
+    return _text(value)
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise("")

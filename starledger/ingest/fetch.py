@@ -1,6 +1,7 @@
 """A month's fetch run: what to ask the code host for, and what to do with its logged answers."""
 
 import logging
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,11 +12,11 @@ from starledger.functions import is_true, total
 from starledger.ingest.catalog import parse_urls
 from starledger.ingest.documents import SNAPSHOT_PATH, on_snapshot_path
 from starledger.ingest.landing import FETCH_ORDER, Landing
-from starledger.operators.aggregates import one_row
 from starledger.operators.json_objects import with_json_object
-from starledger.operators.ranking import first_per_key
+from starledger.session import side_by_side
 from starledger.sources.inputs import literal_rows
 from starledger.sources.scratch import set_aside
+from starledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -73,29 +74,74 @@ def work_list(listed: DataFrame, landed: DataFrame, run_date: date, force: bool
 def decide_outcomes(
     listed: DataFrame, landed: DataFrame, responses: DataFrame, run_date: date, force: bool = False
 ) -> DataFrame:
-    """Give each listed repository its `outcome`, 'skipped', 'saved' or 'failed', and the response to save.
+    """Give each listed repository its `outcome`, 'skipped', 'saved' or 'failed', and the id of the response to save.
 
-    An ordinary run takes the earliest success of the run month. A forced run skips nothing and takes the
-    latest, since its purpose is to replace what has landed.
+    An ordinary run takes the earliest success of the run month. A forced run skips nothing and takes the latest, since
+    its purpose is to replace what has landed. `attempt_count` and `last_attempt` tell why a repository failed. Bodies
+    are judged where they are read, and none is shuffled.
     """
-    month = run_date.replace(day=1)
-    next_month = (month + timedelta(days=31)).replace(day=1)
-    in_month = responses.where((F.col("run_date") >= month) & (F.col("run_date") < next_month))
-    order = [F.desc(name) if force else F.asc(name) for name in FETCH_ORDER]
-    answers = first_per_key(successes(in_month), REPOSITORY, order)
-    skips = landed.distinct().withColumn("is_skipped", F.lit(not force))
-    outcome = F.when(is_true("is_skipped"), "skipped").when(F.col("response_id").isNull(), "failed").otherwise("saved")
-    saved = (
-        F.when(outcome == "saved", F.col(name)).alias(name)
-        for name in ("response_id", "fetched_at", "run_date", "body")
+    success = F.when(F.col("is_ok"), F.struct(*FETCH_ORDER))
+    attempts = (
+        mark_successes(_of_run_month(responses, run_date))
+        .groupBy(*REPOSITORY)
+        .agg(
+            (F.max(success) if force else F.min(success)).alias("answer"),
+            F.count_distinct("response_id").alias("attempt_count"),
+            F.max(F.struct(*FETCH_ORDER, "status_code")).alias("last_attempt"),
+        )
     )
+    skips = landed.distinct().withColumn("is_skipped", F.lit(not force))
+    outcome = F.when(is_true("is_skipped"), "skipped").when(F.col("answer").isNull(), "failed").otherwise("saved")
+    saved = (F.when(outcome == "saved", F.col("answer")[name]).alias(name) for name in ("response_id", "fetched_at"))
     return (
         listed.join(skips, REPOSITORY, "left")
-        .join(answers, REPOSITORY, "left")
-        .select(*REPOSITORY, "catalog_lines", outcome.alias("outcome"), *saved)
+        .join(attempts, REPOSITORY, "left")
+        .select(*REPOSITORY, "catalog_lines", outcome.alias("outcome"), *saved, "attempt_count", "last_attempt")
     )
 
 
+def explain_failures(parsed_lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every rejected catalog line, and every line of a failed repository, with a `reason` and the last answer."""
+    status = F.col("last_attempt.status_code")
+    failure = (
+        F.when(F.col("last_attempt").isNull(), "not_logged")
+        .when(status.isNull(), "no_answer")
+        .when(status >= 400, "http_error")
+        .otherwise("bad_body")
+    )
+    return (
+        parsed_lines.join(outcomes.where(F.col("outcome") == "failed"), REPOSITORY, "left")
+        .where(F.isnotnull("reject_reason") | F.isnotnull("outcome"))
+        .select(
+            "line_no",
+            "url",
+            *REPOSITORY,
+            F.coalesce("reject_reason", failure).alias("reason"),
+            status,
+            F.coalesce("attempt_count", F.lit(0)).alias("attempt_count"),
+            F.col("last_attempt.fetched_at").alias("last_attempt_at"),
+        )
+    )
+
+
+class FailureReports(Table):
+    """The result of `explain_failures` for the latest fetch run of each month, stored beside the landed documents."""
+
+    def __init__(self, landing: Landing):
+        schema = """line_no bigint, url string, owner string, repo string, reason string, status_code int,
+            attempt_count bigint, last_attempt_at timestamp, run_month date"""
+        root = landing.table.log.root
+        super().__init__(root.spark, root / "_failures", schema=schema, partition_by="run_month")
+
+    def of_month(self, month: date) -> DataFrame:
+        """The report of the run month that starts on the given day."""
+        return self.read().where(F.col("run_month") == month).drop("run_month")
+
+    def store(self, report: DataFrame, month: date) -> None:
+        """Replace one month's report."""
+        self.replace_partitions(report.withColumn("run_month", F.lit(month)), [month.isoformat()])
+
+
 def fetch_counters(outcomes: DataFrame) -> DataFrame:
     """One row that counts catalog lines. Every line that saved nothing is `skipped`, the `failed` ones too."""
     lines, saved = total("catalog_lines"), F.count_if(F.col("outcome") == "saved")
@@ -129,7 +175,7 @@ class FetchRun:
 
     counters: dict[str, int]
     outcomes: DataFrame
-    rejected_lines: DataFrame
+    failures: DataFrame
 
 
 def fetch(
@@ -148,14 +194,33 @@ def fetch(
     A repository has landed if `landing` or the optional table of `landed_files` holds a snapshot of it, so a
     restart lands only what is still missing.
     """
-    landed = landing.documents().where(F.col("run_month") == run_date.replace(day=1)).select(*REPOSITORY)
+    month, reports = run_date.replace(day=1), FailureReports(landing)
+    landed = landing.receipts().where(F.col("run_month") == month).select(*REPOSITORY)
     if landed_files is not None:
         landed = landed.unionByName(repositories_with_files(landed_files, run_date))
     outcomes = set_aside(decide_outcomes(listed_repositories(lines, host, only), landed, responses, run_date, force))
-    rejected = parse_urls(lines, host).dropna(subset="reject_reason").select("line_no", "url", "reject_reason")
-    counters = one_row(fetch_counters(outcomes), rejected.agg(F.count("*").alias("rejected_lines"))).first().asDict()
-    if counters["saved"]:
-        land = landing.land_missing if force else landing.land
-        land(outcomes.where(F.col("outcome") == "saved"))
+
+    def land() -> dict[str, int]:
+        counters = fetch_counters(outcomes).first().asDict()
+        if counters["saved"]:
+            answered = _of_run_month(responses, run_date).where(F.col("status_code") < 400)
+            landing.land_missing(answered.join(outcomes, "response_id", "left_semi"))
+        return counters
+
+    def report() -> dict[str, int]:
+        failures = explain_failures(parse_urls(lines, host), outcomes)
+        if only is not None:
+            others = reports.of_month(month).dropna(subset="owner").join(outcomes, REPOSITORY, "left_anti")
+            failures = failures.unionByName(others)
+        reports.store(failures, month)
+        return {"rejected_lines": reports.of_month(month).where(F.isnull("owner")).count()}
+
+    counters = dict(ChainMap(*side_by_side(lines.sparkSession, lambda step: step(), [report, land])))
     log.info("fetch: %s", counters)
-    return FetchRun(counters, outcomes.drop("run_date", "body"), rejected)
+    return FetchRun(counters, outcomes.drop("attempt_count", "last_attempt"), reports.of_month(month))
+
+
+def _of_run_month(responses: DataFrame, run_date: date) -> DataFrame:
+    month = run_date.replace(day=1)
+    next_month = (month + timedelta(days=31)).replace(day=1)
+    return responses.where((F.col("run_date") >= month) & (F.col("run_date") < next_month))

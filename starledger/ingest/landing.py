@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from starledger.functions.times import format_time, run_month, whole_seconds
 from starledger.models.staging import ENTITY
 from starledger.operators.ranking import first_per_key
-from starledger.sources.tables import BatchId, Table
+from starledger.sources.commits import BatchId
+from starledger.sources.scratch import Workspace
+from starledger.sources.tables import SideTable, Table
 
 SNAPSHOT_KEY = ("run_month", "owner", "repo")
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -14,17 +16,12 @@ META_KEYS = ("entity", "owner", "repo", "full_name", "run_date", "fetched_at")
 
 # Quotes inside JSON strings are escaped, so the first occurrence of this text is where the payload begins.
 _BEFORE_PAYLOAD = '},"data":'
-_NOTES_SCHEMA = f"""
-    _response struct<id bigint, fetched_micros bigint>,
-    _meta struct<{", ".join(f"{key} string" for key in META_KEYS)}>"""
+_NOTES_SCHEMA = f"_meta struct<{', '.join(f'{key} string' for key in META_KEYS)}>"
+_RECEIPT_SCHEMA = "run_month date, owner string, repo string, fetched_at timestamp, response_id bigint, digest string"
 
 
 def envelope() -> Column:
-    """A successful response as one line of JSON: `_meta`, and its body, untouched, as `data`.
-
-    A small `_response` receipt in front ties the document to the response log.
-    """
-    receipt = F.struct(F.col("response_id").alias("id"), F.unix_micros("fetched_at").alias("fetched_micros"))
+    """A successful response as one line of JSON: `_meta`, and its body, untouched, as `data`."""
     meta = F.struct(
         F.lit(ENTITY).alias("entity"),
         "owner",
@@ -35,68 +32,64 @@ def envelope() -> Column:
     )
     # In valid JSON a raw line break can only be spacing between tokens.
     one_line = F.replace(F.replace("body", F.lit("\n")), F.lit("\r"))
-    return F.concat(
-        F.lit('{"_response":'), F.to_json(receipt),
-        F.lit(',"_meta":'), F.to_json(meta),
-        F.lit(',"data":'), one_line,
-        F.lit("}"),
-    )
+    return F.concat(F.lit('{"_meta":'), F.to_json(meta), F.lit(',"data":'), one_line, F.lit("}"))
 
 
 class Landing:
     """Snapshot documents as JSON Lines under `root/extract_date=RUN_MONTH/`, many to a file.
 
     A file per fetch would mean billions of tiny files. Folders laid out that way can still be loaded, with
-    `documents.read_snapshot_folder`.
+    `documents.read_snapshot_folder`. Receipts under `root/_receipts/` tie each document, by its SHA-256, to the
+    response that it came from.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = Table(
             spark, root, schema="value string, extract_date date", partition_by="extract_date", file_format="text"
         )
+        self._receipts = SideTable(self.table, "receipts", _RECEIPT_SCHEMA)
 
-    def documents(self) -> DataFrame:
-        """Everything landed: the whole `content`, its `meta` and `data_json`, and the response it came from."""
-        return _as_documents(self.table.read())
+    def receipts(self) -> DataFrame:
+        """Run month, repository, exact fetch time and id of every landed response. No document is read."""
+        return self._receipts.read()
 
-    def documents_since(self, bookmark: int) -> tuple[DataFrame, int]:
-        """What has landed since an earlier call, and the bookmark for the next. The first bookmark is 0."""
-        head = self.table.log.head()
-        return _as_documents(self.table.read_added(head, since=bookmark)), head.number
+    def documents(self) -> DataFrame:
+        """Everything landed: the whole `content`, its `meta` and `data_json`, and its receipt."""
+        return self._with_documents(self.receipts())
 
     def first_fetches(self) -> DataFrame:
         """One document per run month and repository: the earliest fetch, whenever it was landed."""
-        return first_per_key(self.documents(), SNAPSHOT_KEY, FETCH_ORDER)
+        return self._with_documents(first_per_key(self.receipts(), SNAPSHOT_KEY, FETCH_ORDER))
+
+    def documents_since(self, bookmark: int) -> tuple[DataFrame, int]:
+        """`content` and `load_no` of what has landed since an earlier call, and the next bookmark. The first is 0."""
+        head = self.table.log.head()
+        load_no = F.regexp_extract(F.input_file_name(), r"=(\d+)_\w+/[^/]+\z", 1).try_cast("bigint")
+        lines = self.table.read_added(head, since=bookmark)
+        return lines.select(F.col("value").alias("content"), load_no.alias("load_no")), head.number
 
     def land(self, successes: DataFrame, batch: BatchId | None = None) -> None:
-        """Add a document for each of the given successful responses, all or none."""
-        self.table.append(
-            successes.select(envelope().alias("value"), run_month("run_date").alias("extract_date")), batch
-        )
+        """Add a document and a receipt for each of the given successful responses, all or none."""
+        month = run_month("run_date").alias("run_month")
+        with Workspace(self.table.spark) as work:
+            rows = work.keep(successes.select(month, "owner", "repo", *FETCH_ORDER, envelope().alias("value")))
+            receipts = self._receipts.stage(rows.withColumn("digest", F.sha2("value", 256)).drop("value"))
+            self.table.append(rows.select("value", F.col("run_month").alias("extract_date")), batch, **receipts)
 
     def land_missing(self, successes: DataFrame) -> None:
-        """Land each distinct response that has not landed before. Only their own run months are searched."""
+        """Land each distinct response that has not landed before."""
         distinct = first_per_key(successes, ["response_id"], ["fetched_at"])
-        if self.table.exists():
-            months = successes.agg(F.collect_set(run_month("run_date"))).first()[0]
-            landed = self.documents().where(F.col("run_month").isin(months))
-            distinct = distinct.join(landed, "response_id", "left_anti")
-        self.land(distinct)
-
-
-def _as_documents(lines: DataFrame) -> DataFrame:
-    """Only the notes in front of each payload are parsed."""
-    line = F.col("value")
-    opening = F.substring_index(line, _BEFORE_PAYLOAD, 1)
-    notes = F.from_json(F.concat(opening, F.lit("}}")), _NOTES_SCHEMA)
-    payload_start = F.length(opening) + len(_BEFORE_PAYLOAD) + 1
-    return lines.select("*", F.inline(F.array(notes))).select(
-        F.col("extract_date").alias("run_month"),
-        "_meta.owner",
-        "_meta.repo",
-        F.col("_response.id").alias("response_id"),
-        F.timestamp_micros("_response.fetched_micros").alias("fetched_at"),
-        F.col("_meta").alias("meta"),
-        F.substring(line, payload_start, F.length(line) - payload_start).alias("data_json"),
-        line.alias("content"),
-    )
+        self.land(distinct.join(self.receipts(), "response_id", "left_anti"))
+
+    def _with_documents(self, receipts: DataFrame) -> DataFrame:
+        """Only the notes in front of each payload are parsed. Two responses may have made equal documents."""
+        line = F.col("value")
+        opening = F.substring_index(line, _BEFORE_PAYLOAD, 1)
+        payload_start = F.length(opening) + len(_BEFORE_PAYLOAD) + 1
+        documents = self.table.read().select(
+            F.sha2(line, 256).alias("digest"),
+            F.from_json(F.concat(opening, F.lit("}}")), _NOTES_SCHEMA)["_meta"].alias("meta"),
+            F.substring(line, payload_start, F.length(line) - payload_start).alias("data_json"),
+            line.alias("content"),
+        )
+        return receipts.join(documents.dropDuplicates(["digest"]), "digest").drop("digest")

@@ -64,9 +64,9 @@ def new_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_repositories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the unknown URLs in the logged searches to the catalog, and return the stored catalog."""
     catalog = Catalog(spark, target or scratch_path(spark, "catalog"))
-    catalog.create(read_input(spark, data_dir, "catalog_urls"))
+    catalog.follow(read_input(spark, data_dir, "catalog_urls"))
     discovery.discover(read_input(spark, data_dir, "search_pages"), catalog)
-    hand_kept = catalog.log.at(1).notes["lines"]
+    hand_kept = catalog.hand_kept_size()
     return catalog.lines().select(
         F.col("line_no").alias("entry_no"), "url", (F.col("line_no") > hand_kept).alias("is_new")
     )
@@ -96,19 +96,17 @@ def fetch_snapshots(
     target: str | None = None,
 ) -> DataFrame:
     """Land the run month's missing snapshots, and tell for each catalog repository what happened."""
-    run = fetch.fetch(
-        read_input(spark, data_dir, "catalog_urls"),
-        read_input(spark, data_dir, "fetch_responses"),
-        Landing(spark, target or scratch_path(spark, "landing")),
-        landed_files=read_input(spark, data_dir, "snapshot_files"),
-        run_date=run_date,
-        host=host,
-        force=force,
-        only=only,
-    )
+    run = _fetch_run(spark, data_dir, target, run_date=run_date, host=host, force=force, only=only)
     return run.outcomes.withColumn("fetched_at", whole_seconds("fetched_at"))
 
 
+def fetch_failure_report(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, host: str = HOST, target: str | None = None
+) -> DataFrame:
+    """Run the month's fetch, and return its stored report of bad catalog lines and failed repositories."""
+    return _fetch_run(spark, data_dir, target, run_date=run_date, host=host).failures
+
+
 def snapshot_envelope(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land every successful response as a snapshot document, and describe the documents as read back."""
     landing = Landing(spark, target or scratch_path(spark, "landing"))
@@ -223,3 +221,13 @@ def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.result_urls(cut_lineage(discovery.parse_pages(read_input(spark, data_dir, "search_pages"))))
+
+
+def _fetch_run(spark: SparkSession, data_dir: str, target: str | None, **options: object) -> fetch.FetchRun:
+    return fetch.fetch(
+        read_input(spark, data_dir, "catalog_urls"),
+        read_input(spark, data_dir, "fetch_responses"),
+        Landing(spark, target or scratch_path(spark, "landing")),
+        landed_files=read_input(spark, data_dir, "snapshot_files"),
+        **options,
+    )

@@ -6,8 +6,8 @@ SELECT
     coalesce(document ->> '$._meta.repo', '') AS meta_repo,
     coalesce(document ->> '$._meta.full_name', '') AS meta_full_name,
     greatest(try_cast(document ->> '$.data.id' AS BIGINT), 0) AS id,
-    coalesce(document ->> '$.data.language', '') AS language,
-    document ->> '$.data.topics[*]' AS topics,
+    if(json_type(document, '$.data.language') = 'VARCHAR', document ->> '$.data.language', '') AS language,
+    [if(json_type(item) = 'VARCHAR', item ->> '$', '') FOR item IN json_extract(document, '$.data.topics[*]')] AS topics,
     greatest(try_cast(document ->> '$.data.stargazers_count' AS BIGINT), 0) AS stargazers_count,
     greatest(try_cast(document ->> '$.data.forks_count' AS BIGINT), 0) AS forks_count,
     greatest(try_cast(document ->> '$.data.watchers_count' AS BIGINT), 0) AS watchers_count,

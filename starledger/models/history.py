@@ -39,14 +39,19 @@ class History(Table):
         rows = self._read(head, settled)
         return rows.unionByName(staging.resolve_versions(self._read(head, contested))) if contested else rows
 
-    def load(self, staged: DataFrame, **notes: int) -> None:
+    def load(self, staged: DataFrame) -> None:
         """Append all snapshots the first time, and from then on those fetched after the newest stored one.
 
         The cursor is global, so offering the same files again adds nothing, but a snapshot that lands after a
-        newer one was loaded is lost. `late_snapshots` measures that loss; the streaming load avoids it.
+        newer one was loaded is lost. `late_snapshots` measures that loss. The monthly refresh and the streaming
+        load avoid it, by remembering which files they have read.
         """
         if self.exists():
             staged = fetched_after(staged, newest_fetch(self.read_last_partition()))
+        self.add(staged)
+
+    def add(self, staged: DataFrame, **notes: object) -> None:
+        """Append snapshots that have not been offered before, however old their fetches are."""
         self.append(staging.resolve_versions(staged), resolved_in=self._resolved_with_next(), **notes)
 
     def compact(self) -> Commit:

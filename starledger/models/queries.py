@@ -106,10 +106,15 @@ def build_models(spark: SparkSession, data_dir: str, as_of: date = AS_OF, target
     return describe(models, "model")
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every fetched version, compact the history, and show per month how many rows that saved."""
-    history = History(spark, scratch_path(spark, "history"))
-    before = history.read(history.append(staged_rows(spark, data_dir)))
+def history_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Compact the history at `target`, and show per month how many rows that saved.
+
+    Where there is none yet, one is first made of every fetched version.
+    """
+    history = History(spark, target or scratch_path(spark, "history"))
+    if not history.exists():
+        history.append(staged_rows(spark, data_dir))
+    before = history.read()
     after = history.read(history.compact())
     versions, survivors = (rows.groupBy(staging.MONTH).count() for rows in (before, after))
     return versions.join(survivors, staging.MONTH).toDF(staging.MONTH, "rows_before", "rows_after")

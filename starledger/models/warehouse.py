@@ -14,7 +14,7 @@ from starledger.models.staging import HISTORY_KEY, MONTH, STAGED_COLUMNS, latest
 from starledger.operators.aggregates import stack
 from starledger.session import side_by_side
 from starledger.sources.inputs import literal_rows
-from starledger.sources.tables import Draft, TableSet
+from starledger.sources.tables import Draft, Table, TableSet
 
 
 class Warehouse(TableSet):
@@ -35,25 +35,28 @@ class Warehouse(TableSet):
     def update(self, history: History, as_of: date, rebuild: bool = False) -> Models:
         """Like `build`, but from a stored history, of which only the months written since the last build are read.
 
-        The history is linked, not copied. The current state and the trend start from their previous versions,
-        unless `rebuild` asks to derive them afresh, as after a change to their definitions.
+        The history is linked, not copied. The current state starts from its previous version and the trend keeps the
+        files of untouched months, unless `rebuild` asks to derive both afresh, as after a change to their definitions.
         """
-        commit, built_from = history.compact(), 0 if rebuild else self.linked_commit(history)
+        trend = Table(self.spark, self.log.root / "trend", partition_by="snapshot_month", sort_by=["repo_full_name"])
+        previous_trend = trend.log.at(0 if rebuild else self.linked_commit(trend))
+        commit, built_from = history.compact(), self.linked_commit(history) if previous_trend.number else 0
         changed = history.read_added(commit, since=built_from)
+        months = set(map(history.partition_of, set(commit.folders) - set(history.log.at(built_from).folders)))
         models = lineup.history_models(changed)
-        current, trend = models["current_state"], models["repo_trend_monthly"]
+        current = models["current_state"]
         if built_from:
-            previous = self.tables()
             # The previous rows have no arrival columns, so they lose every tie.
-            current = without_arrival(latest_per_repository(stack([changed, previous["current_state"]])))
-            months = changed.agg(F.collect_set(MONTH)).first()[0]
-            trend = stack([trend, previous["repo_trend_monthly"].where(~F.col("snapshot_month").isin(months))])
+            current = without_arrival(latest_per_repository(stack([changed, self.tables()["current_state"]])))
+
+        def store_trend() -> None:
+            rows = models["repo_trend_monthly"]
+            stored = trend.replace_partitions(rows, months, previous_trend) if months or not built_from else previous_trend
+            draft.link("repo_trend_monthly", trend, stored, rows.columns)
+
         with self.replacing() as draft:
             draft.link("staged_history", history, commit, STAGED_COLUMNS)
-            self._run(
-                lambda: self._store_state_and_marts(draft, current, as_of),
-                lambda: draft.store("repo_trend_monthly", trend),
-            )
+            self._run(lambda: self._store_state_and_marts(draft, current, as_of), store_trend)
         return draft.tables
 
     def _store_state_and_marts(self, draft: Draft, current: DataFrame, as_of: date) -> None:

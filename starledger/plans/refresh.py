@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.ingest.catalog import Catalog
 from starledger.ingest.discovery import DiscoveryRun, discover
-from starledger.ingest.documents import FROM_LANDING, stage_documents, stage_files
+from starledger.ingest.documents import FILE_KEY, FROM_LANDING, stage_documents, stage_files, unseen_files
 from starledger.ingest.fetch import FetchRun, fetch
 from starledger.ingest.landing import Landing
 from starledger.models.history import History
@@ -19,11 +19,12 @@ from starledger.publish.dashboard import Dashboard
 from starledger.publish.datasets import Datasets
 from starledger.publish.site import Limits, Site
 from starledger.quality.rules import Rule
+from starledger.sources.tables import SideTable
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a run reads. `catalog_urls` only starts the catalog; from then on the stored one counts."""
+    """What a run reads. `catalog_urls` is the hand-kept list as it is now; without it the stored catalog counts."""
 
     fetch_responses: DataFrame
     catalog_urls: DataFrame | None = None
@@ -59,14 +60,18 @@ class Portfolio:
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
         self.site = Site(spark, f"{root}/site", datasets, limits)
         self.dashboard = Dashboard(spark, f"{root}/dashboard")
+        self._loaded_files = SideTable(self.history, "loaded_files", "file_id bigint, file_path string")
 
     def load(self, snapshot_files: DataFrame | None = None) -> None:
-        """Load what has landed since the last load into the history, together with any further files."""
-        documents, bookmark = self.landing.documents_since(self.history.log.head().notes.get("landing_bookmark", 0))
-        staged = stage_documents(documents, "response_id", FROM_LANDING)
+        """Load the landed documents and the further files that no load has read yet, however old their fetches are."""
+        head = self.history.log.head()
+        documents, bookmark = self.landing.documents_since(head.notes.get("landing_bookmark", 0))
+        staged, notes = stage_documents(documents, "load_no", FROM_LANDING), {}
         if snapshot_files is not None:
-            staged = staged.unionByName(stage_files(snapshot_files))
-        self.history.load(staged, landing_bookmark=bookmark)
+            files = unseen_files(snapshot_files, self._loaded_files.read()) if head.number else snapshot_files
+            staged = staged.unionByName(stage_files(files))
+            notes = self._loaded_files.stage(files.select(*FILE_KEY))
+        self.history.add(staged, landing_bookmark=bookmark, **notes)
 
     def refresh(
         self,
@@ -84,7 +89,7 @@ class Portfolio:
         started again, and ends in the same state as one that never stopped.
         """
         if inputs.catalog_urls is not None:
-            self.catalog.create(inputs.catalog_urls)
+            self.catalog.follow(inputs.catalog_urls)
         discovered = None
         if inputs.search_pages is not None and not skip_discovery:
             discovered = discover(inputs.search_pages, self.catalog)

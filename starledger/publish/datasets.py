@@ -62,6 +62,12 @@ class Dataset:
         """The column names."""
         return [field.name for field in self.fields]
 
+    @property
+    def schema(self) -> str:
+        """The Spark types that its readers get."""
+        types = (DASHBOARD_TYPES.get(field.name, _SPARK_TYPES[field.type_name][0]) for field in self.fields)
+        return ", ".join(f"{name} {spark_type}" for name, spark_type in zip(self.columns, types))
+
     @property
     def file_name(self) -> str:
         """Its name in a build folder."""
@@ -136,7 +142,7 @@ def read_leniently(files: DataFrame, dataset: Dataset, types: Mapping[str, str]
 
 def read_marking_errors(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Typed rows with their `record_no`, beside the files' other columns. An unreadable one holds only nulls."""
-    kept = [name for name in files.columns if name not in ("content", "records_before")]
+    kept = [name for name in files.columns if name != "content"]
     values = (F.when(F.col("is_readable"), F.col(name)).alias(name) for name in dataset.columns)
     return read_leniently(files, dataset, DASHBOARD_TYPES).select(*kept, "record_no", "is_readable", *values)
 

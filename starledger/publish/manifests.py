@@ -23,8 +23,8 @@ _RECORD_TYPE = """struct<
     build_id string, generated_at string, snapshot_date string, source_run_date string,
     dbt_test_passed boolean, datasets_dir string, dataset_version int>"""
 
-# Far more than any publishable build has. A folder beyond it gets several pages instead of one huge value.
-ENTRIES_PER_PAGE = 10_000
+# A manifest with more entries goes on over further lines, so that no task has to hold it whole.
+ENTRIES_PER_LINE = 10_000
 
 
 def with_record(builds: DataFrame) -> DataFrame:
@@ -55,31 +55,39 @@ def fingerprint(path: ColumnOrName) -> list[Column]:
 
 
 def fingerprint_datasets(parts: DataFrame) -> DataFrame:
-    """One manifest entry per folder of part files, from the bytes as they were written.
+    """One manifest entry per `path` of part files, from the bytes as they were written.
 
-    A dataset of one part has that file's SHA-256. For several parts it is the SHA-256 of the parts' hex digests
-    in order, so that no task has to read a whole dataset.
+    A dataset's hash is always the SHA-256 of its parts' hex digests in order, so no task has to read a whole dataset.
     """
-    folder_name = F.element_at(F.split("file_path", "/"), -2)
     digests = F.sort_array(F.collect_list(F.struct("file_path", "sha256")))["sha256"]
-    combined = F.when(F.size(digests) == 1, digests[0]).otherwise(F.sha2(F.array_join(digests, ""), 256))
+    combined = F.sha2(F.array_join(digests, ""), 256)
     return (
-        parts.select("file_path", *fingerprint(folder_name))
+        parts.select("file_path", *fingerprint("path"))
         .groupBy("path", "content_type")
         .agg(combined.alias("sha256"), F.sum("size_bytes").alias("size_bytes"), F.sum("row_count").alias("row_count"))
         .select(*ENTRY_COLUMNS)
     )
 
 
-def write_folder_manifests(files: DataFrame, root: str, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
-    """Fingerprint the files of many build folders, store a JSON manifest for each, and return the entries."""
+def write_folder_manifests(files: DataFrame, root: str) -> DataFrame:
+    """Fingerprint the files of many build folders, store one JSON manifest for each, and return the entries.
+
+    Read in name order, the stored parts are the documents one after another. Each starts on a new line.
+    """
     entries = sort_into_slices(files.select("folder_id", *fingerprint("file_name")), ["folder_id", "path"])
-    documents = (
+    line_no = F.col("line_no")
+    last_lines = entries.groupBy("folder_id").agg(F.ceil(F.count("*") / ENTRIES_PER_LINE).alias("line_no"))
+    listed = F.transform(F.sort_array(F.collect_list(F.struct(*ENTRY_COLUMNS))), lambda entry: F.to_json(entry))
+    opening = F.when(line_no == 1, F.format_string('{"folder_id":%s,"files":[', "folder_id")).otherwise(",")
+    lines = (
         with_running_sums(entries, ["folder_id"], {"entry_no": F.lit(1)})
-        .groupBy("folder_id", F.ceil(F.col("entry_no") / page_size).alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ENTRY_COLUMNS))).alias("files"))
+        .groupBy("folder_id", F.ceil(F.col("entry_no") / ENTRIES_PER_LINE).alias("line_no"))
+        .agg(F.array_join(listed, ",").alias("entries"))
+        .join(last_lines.withColumn("closing", F.lit("]}")), ["folder_id", "line_no"], "left")
+        .orderBy("folder_id", line_no)
+        .select(F.concat_ws("", opening, "entries", "closing").alias("value"))
     )
-    Table(files.sparkSession, root, file_format="json").replace(documents)
+    Table(files.sparkSession, root, file_format="text").replace(lines)
     return entries.select("folder_id", *ENTRY_COLUMNS)
 
 

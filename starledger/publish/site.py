@@ -11,40 +11,41 @@ from functools import cached_property
 from posixpath import basename
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger import __version__
-from starledger.functions import constant, is_true, once
-from starledger.functions.csv_text import field_names, split_fields, split_records, unquote
+from starledger.functions import constant, is_true
 from starledger.models.lineup import Models
 from starledger.operators.aggregates import stack
 from starledger.publish import audit, manifests
-from starledger.publish.datasets import RECORD_ORDER, Dataset, Datasets, ExportError, read_marking_errors, write_dataset
+from starledger.publish.datasets import RECORD_ORDER, Dataset, Datasets, ExportError, write_dataset
 from starledger.publish.manifests import ENTRIES_TYPE, ENTRY_TYPE, MANIFEST_FILE, RECORD_FILE
 from starledger.session import side_by_side
-from starledger.sources.commits import Commit, CommitLog
-from starledger.sources.csv_files import PART_BYTES, part_name, read_parts, read_whole_files
+from starledger.sources.commits import CommitLog
+from starledger.sources.csv_files import PART_BYTES, part_name, part_names, read_ordered_csv, read_whole_files
 from starledger.sources.files import Folder
 from starledger.sources.inputs import SCHEMAS, literal_rows
-from starledger.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
 
 DATASET_VERSION = 1
+POINTER_FILE = "current.json"
 
 
 @dataclass(frozen=True)
 class Limits:
-    """The optional guards of an export. `growth` of None turns the growth guard off."""
+    """The guards of an export. There are no caps unless some are given, and `growth` of None turns the growth guard off."""
 
-    caps: audit.Caps = audit.SITE_CAPS
+    caps: audit.Caps = audit.NO_CAPS
     growth: audit.GrowthLimits | None = audit.SITE_GROWTH
     fail_on_empty: bool = False
 
 
-UNCAPPED = Limits(caps=audit.NO_CAPS)
-UNGUARDED = Limits(caps=audit.NO_CAPS, growth=None)
+UNCAPPED = Limits()
+UNGUARDED = Limits(growth=None)
 
 
 class Build:
@@ -74,20 +75,39 @@ class Build:
         """Every file of the build, with its `file_path` and `content`."""
         return read_whole_files(self.spark, self.folder.path).select("file_path", "content")
 
-    def parts(self, dataset: Dataset) -> DataFrame:
-        """The part files of a dataset."""
+    def read(self, dataset: Dataset, numbered: bool = False) -> DataFrame:
+        """A dataset with its declared types, optionally with `record_no`. A lost or unreadable record raises."""
+        records = read_ordered_csv(self.spark, [self._folder_of(dataset).path], dataset.schema, numbered)
+        try:
+            found = records.agg(F.count("*"), *map(F.count, dataset.columns)).first()[0]
+        except (Py4JJavaError, PySparkException) as error:
+            raise ExportError(f"{dataset.name}: a header or a record is unreadable") from error
+        if found != (listed := self.entries[dataset.file_name]["row_count"]):
+            raise ExportError(f"{dataset.name}: {listed} records listed, {found} found")
+        return records.fillna("", [field.name for field in dataset.fields if field.is_required])
+
+    def texts(self, dataset: Dataset, ends_only: bool = False) -> DataFrame:
+        """A dataset's `record_no` and fields as published text. `ends_only` reads just the first and the last part."""
+        folder = self._folder_of(dataset)
+        paths = [folder.path]
+        if ends_only:
+            names = part_names(folder)
+            paths = [folder / name for name in {names[0], names[-1]}]
+        schema = ", ".join(f"{name} string" for name in dataset.columns)
+        return read_ordered_csv(self.spark, paths, schema, numbered=True).fillna("")
+
+    def _folder_of(self, dataset: Dataset) -> Folder:
         if not self.folder.exists(f"{dataset.file_name}/{part_name(0)}"):
             raise ExportError(f"{self.folder.path} has no dataset {dataset.name}")
-        return read_parts(self.spark, self.folder / dataset.file_name)
+        return Folder(self.spark, self.folder / dataset.file_name)
 
-    def read(self, dataset: Dataset, numbered: bool = False) -> DataFrame:
-        """A dataset with its declared types, optionally with `record_no`. A lost or unreadable record raises."""
-        records = cut_lineage(read_marking_errors(self.parts(dataset), dataset))
-        listed = self.entries[dataset.file_name]["row_count"]
-        found, readable = records.agg(F.count("*"), F.count_if("is_readable")).first()
-        if not listed == found == readable:
-            raise ExportError(f"{dataset.name}: {listed} records listed, {found} found, {readable} readable")
-        return records.select(*(["record_no"] if numbered else []), *dataset.columns)
+
+def open_current(spark: SparkSession, root: str) -> Build | None:
+    """The build that a site's `current.json` names, found as any outside reader finds it."""
+    folder = Folder(spark, root)
+    if not folder.exists(POINTER_FILE):
+        return None
+    return Build(spark, folder / json.loads(folder.read_text(POINTER_FILE))["datasets_dir"])
 
 
 @dataclass(frozen=True)
@@ -100,28 +120,25 @@ class Export:
 
     def describe(self, datasets: Datasets) -> DataFrame:
         """Per dataset: the header and the names in its first and last record, beside the manifest's figures."""
-        build, header = self.build, F.get("records", 0)
-        label_place = F.array_position(field_names(header), F.col("label")).cast("int") - 1
+        build = self.build
 
-        def label(record: int) -> Column:
-            fields = split_fields(F.element_at("records", record))
-            return F.when(F.size("records") > 1, unquote(F.get(fields, label_place)))
+        def labels(dataset: Dataset) -> DataFrame:
+            name = RECORD_ORDER[dataset.name][-1]
+            label = F.col(name) if name in dataset.columns else F.lit(None).cast("string")
+            return build.texts(dataset, ends_only=True).select(F.lit(dataset.name), label, "record_no")
 
-        parts = stack(
-            build.parts(dataset).withColumns({"dataset": F.lit(name), "label": F.lit(RECORD_ORDER[name][-1])})
-            for name, dataset in datasets.items()
-        )
         entries = {name: build.entries[dataset.file_name] for name, dataset in datasets.items()}
         entry = constant(entries, f"map<string, {ENTRY_TYPE}>")[F.col("dataset")]
+        headers = ({"dataset": name, "header": ",".join(dataset.columns)} for name, dataset in datasets.items())
+        records = (labels(dataset).toDF("dataset", "label", "record_no") for dataset in datasets.values())
         return (
-            parts.withColumn("records", once(split_records("content")))
-            .withColumns({"header": header, "first_label": label(2), "last_label": label(-1)})
+            stack([literal_rows(build.spark, headers, "dataset string, header string"), *records])
             .groupBy("dataset")
             .agg(
-                F.min_by("header", "records_before").alias("header"),
+                F.max("header").alias("header"),
                 entry.row_count.alias("row_count"),
-                F.min_by("first_label", "records_before").alias("first_label"),
-                F.max_by("last_label", "records_before").alias("last_label"),
+                F.min_by("label", "record_no").alias("first_label"),
+                F.max_by("label", "record_no").alias("last_label"),
                 F.lit(build.record["snapshot_date"]).cast("date").alias("snapshot_date"),
                 F.lit(self.no_op).alias("no_op"),
                 entry.size_bytes.alias("size_bytes"),
@@ -131,7 +148,11 @@ class Export:
 
 
 class Site:
-    """An output root with builds under `builds/BUILD_ID/`, of which the last committed one is current."""
+    """An output root with builds under `builds/BUILD_ID/`.
+
+    `current.json` names the current one in `datasets_dir`. Replacing that file is the last step of a promotion, so it
+    always leads to one whole build. The commit log lists all promotions, and keeps two writers from making one at once.
+    """
 
     def __init__(
         self,
@@ -149,7 +170,7 @@ class Site:
 
     def current(self) -> Build | None:
         """The build that readers see, if any has been promoted."""
-        return self._build_at(self.log.head())
+        return open_current(self.spark, self.log.root.path)
 
     def build(self, build_id: str) -> Build:
         """The build with the given id, whether it is current, only staged or not there at all."""
@@ -211,15 +232,14 @@ class Site:
     def _conclude(self, build: Build, datasets: Iterable[Dataset], promote: bool) -> Export:
         head, build_id = self.log.head(), basename(build.folder.path)
         _check_file_set(build, datasets)
-        no_op = self._audit(build, self._build_at(head))
+        no_op = self._audit(build, self.current())
         if promote:
             self.log.commit(head, [_folder_of(build_id)])
+            pointer = {"build_id": build_id, "datasets_dir": _folder_of(build_id)}
+            self.log.root.replace_text(POINTER_FILE, json.dumps(pointer) + "\n")
         log.info("export: build %s, promoted %s, no-op %s", build_id, promote, no_op)
         return Export(build, is_promoted=promote, no_op=no_op)
 
-    def _build_at(self, commit: Commit) -> Build | None:
-        return Build(self.spark, self.log.root / commit.folders[0]) if commit.folders else None
-
     def _write_datasets(self, build: Build, models: Models, chosen: list[Dataset]) -> list[dict[str, Any]]:
         """Write the datasets and return manifest entries for the files as they are on disk."""
 
@@ -284,7 +304,8 @@ def _document_entry(name: str, text: str) -> dict[str, Any]:
 
 def _fingerprints(build: Build) -> dict[str, dict[str, Any]]:
     """One manifest entry per dataset, from the files on disk."""
-    parts = build.files().where(F.col("file_path").rlike(r"\.csv/[^/]+\z"))
+    below_build = F.substr("file_path", F.lit(len(build.folder / "") + 1))
+    parts = build.files().withColumn("path", F.substring_index(below_build, "/", 1)).where(F.col("path").endswith(".csv"))
     return {entry.path: entry.asDict() for entry in manifests.fingerprint_datasets(parts).collect()}
 
 

@@ -7,7 +7,7 @@ moved or deleted, so readers that are under way are never disturbed. Each root h
 
 import json
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,13 @@ from pyspark.sql import SparkSession
 from starledger.sources.files import Folder
 
 
+class BatchId(NamedTuple):
+    """One micro-batch of one streaming query."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Commit:
     """One visible state: its folders, relative to the root, and what the writer noted. Number 0 is empty."""
@@ -23,6 +30,10 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def holds(self, batch: BatchId | None) -> bool:
+        """Whether the micro-batch has been committed already."""
+        return batch is not None and batch.number <= self.notes.get("streams", {}).get(batch.stream, -1)
+
     def next_label(self) -> str:
         """A name for new data that sorts after all committed names and differs from any failed attempt's."""
         return f"{self.number + 1:08d}_{uuid4().hex[:8]}"
@@ -49,8 +60,10 @@ class CommitLog:
         """An earlier or the current commit."""
         return Commit(**json.loads(self._log.read_text(_file_name(number)))) if number else Commit()
 
-    def commit(self, after: Commit, folders: list[str], **notes: Any) -> Commit:
+    def commit(self, after: Commit, folders: list[str], batch: BatchId | None = None, **notes: Any) -> Commit:
         """Make `folders` the visible state. Raises FileExistsError if `after` is no longer the newest."""
+        if batch:
+            notes["streams"] = after.notes.get("streams", {}) | {batch.stream: batch.number}
         commit = Commit(after.number + 1, folders, after.notes | notes)
         self._log.create_text(_file_name(commit.number), json.dumps(asdict(commit)))
         return commit

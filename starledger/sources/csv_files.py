@@ -1,20 +1,24 @@
 """Ordered CSV, stored as a folder of part files that each start with the header."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
-from math import ceil
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions import once, sort_columns, total
+from starledger.functions import constant, once, sort_columns
 from starledger.functions.csv_text import field_names, header_record, split_fields, split_records, unquote
-from starledger.operators.ordering import with_position
+from starledger.operators.ordering import PLACE, SLICE, sort_into_slices
 from starledger.sources.files import Folder
-from starledger.sources.scratch import cut_lineage
 
 # A CSV file with quoted line breaks cannot be split, and it is hashed whole, so no part may grow large.
 PART_BYTES = 32 * 1024 * 1024
 
+_LINE_END = "\r\n"
+_PART = "records_before"
+_PART_DIGITS = 15
+
 
 class NullRecordError(ValueError):
     """Some rows have no text to write."""
@@ -32,76 +36,101 @@ def write_ordered_csv(
 ) -> int:
     """Write `record` of every row as UTF-8 with CRLF line ends to a new folder, and return their number.
 
-    Read in name order, the parts give the records in `order`, in which a minus means descending. Where a part
-    ends depends on the content alone, so equal rows give equal files on any cluster. `records_before`
-    continues the numbering of an earlier folder.
+    Each part lies in a folder named after the number of records before it, starting at `records_before`. Read in name
+    order, the parts give the records in `order`, in which a minus means descending. A part holds the records that start
+    within one stretch of `part_bytes`, so equal rows give equal files on any cluster.
     """
-    records = cut_lineage(rows.select(*(name.removeprefix("-") for name in order), record.alias("_line")))
-    count, with_text, size = records.agg(F.count("*"), F.count("_line"), total(F.octet_length("_line"))).first()
-    if with_text < count:
-        raise NullRecordError(f"{count - with_text} of {count} rows have a null record")
-    per_part = max(1, count * part_bytes // max(size, 1))
-    parts = max(1, ceil(count / per_part))
-    if parts == 1:
-        records, within_part = records.withColumn("_part", F.lit(0)), order
-    else:
-        part = F.floor((F.col("_position") - 1) / per_part).cast("int")
-        numbered = with_position(records, sort_columns(order), "_position")
-        records, within_part = numbered.select("_line", "_position", part.alias("_part")), ["_position"]
-    headers = rows.sparkSession.range(parts, numPartitions=1).select(
-        F.col("id").cast("int").alias("_part"), F.lit(header).alias("_line"), F.lit(True).alias("_is_header")
-    )
+    records = rows.select(*(name.removeprefix("-") for name in order), record.alias("_line"))
+    sliced, size = sort_into_slices(records, sort_columns(order)), F.octet_length("_line") + len(_LINE_END)
+    measured = sliced.groupBy(SLICE).agg(F.struct(F.count("*"), F.count("_line"), F.sum(size)))
+    slices = dict(measured.collect())
+    if not slices:
+        Folder(rows.sparkSession, f"{path}/{part_name(records_before)}").create_text("part-00000.txt", header + _LINE_END)
+        return 0
+    counts, with_text, sizes = zip(*(slices.get(number, (0, 0, 0)) for number in range(max(slices) + 1)))
+    if with_text != counts:
+        raise NullRecordError(f"{sum(counts) - sum(with_text)} of {sum(counts)} rows have a null record")
+
+    slice_starts = list(accumulate(counts, initial=records_before))
+    numbered = sliced.withColumn("_position", constant(slice_starts, "array<bigint>")[F.col(SLICE)] + F.col(PLACE))
+    starts = _part_starts(numbered, size, sizes, part_bytes)
+    within_reach = [starts[bisect_right(starts, a) - 1 : bisect_left(starts, b)] for a, b in pairwise(slice_starts)]
+    position, own_slice = F.col("_position"), constant(within_reach, "array<array<bigint>>")[F.col(SLICE)]
+    opening = F.when(position == F.col("_start"), header + _LINE_END).otherwise("")
     (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartitionById(parts, "_part")
-        .sortWithinPartitions(F.asc_nulls_last("_is_header"), *sort_columns(within_part))
-        .select("_line")
+        numbered.withColumn("_start", F.array_max(F.filter(own_slice, lambda start: start <= position)))
+        .select(F.lpad("_start", _PART_DIGITS, "0").alias(_PART), position, F.concat(opening, "_line").alias("_line"))
+        .repartition(_PART)
+        .sortWithinPartitions(_PART, position)
+        .drop(position)
         .write.option("maxRecordsPerFile", 0)
-        .text(path, compression="none", lineSep="\r\n")
+        .partitionBy(_PART)
+        .text(path, compression="none", lineSep=_LINE_END)
     )
-    folder = Folder(rows.sparkSession, path)
-    for name in folder.glob("part-*"):
-        folder.rename(name, part_name(records_before + per_part * int(name.split("-")[1])))
-    return count
+    return sum(counts)
 
 
-def part_name(records_before: int) -> str:
-    """A part is named after the number of records before it, so each can be numbered without the others."""
-    return f"part-{records_before:015d}.csv"
+def _part_starts(numbered: DataFrame, size: Column, slice_sizes: Sequence[int], part_bytes: int) -> list[int]:
+    """The position of each part's first record. Only the records' sizes are shuffled for it."""
+    before_slice = constant(list(accumulate(slice_sizes, initial=0)), "array<bigint>")[F.col(SLICE)]
+    bytes_before = before_slice + F.sum("_size").over(Window.partitionBy(SLICE).orderBy("_position")) - F.col("_size")
+    sizes = numbered.select(SLICE, "_position", size.alias("_size"))
+    parts = sizes.withColumn("_part", F.floor(bytes_before / part_bytes)).groupBy("_part")
+    return sorted(start for _, start in parts.agg(F.min("_position")).collect())
 
 
-def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per non-empty file at or below the paths: `file_path`, `modified_at` and its text, `content`."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return as_text_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths))
+def part_name(records_before: int) -> str:
+    """The folder of a part. Its name lets each part be numbered without the others."""
+    return f"{_PART}={records_before:0{_PART_DIGITS}d}"
 
 
-def as_text_files(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's binary file source with their content as UTF-8 text."""
-    return binary_files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+def part_names(folder: Folder) -> list[str]:
+    """The parts that `write_ordered_csv` wrote to a folder, in order."""
+    return folder.glob(f"{_PART}=*")
 
 
-def read_parts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The `content` of each part that `write_ordered_csv` wrote, with the number of `records_before` it."""
-    records_before = F.regexp_extract("file_path", r"/part-(\d+)\.csv\z", 1).try_cast("bigint")
-    return read_whole_files(spark, paths).select(once(records_before).alias("records_before"), "content")
+def csv_reader(spark: SparkSession, **options: object) -> DataFrameReader:
+    """Spark's CSV source for files with a header, doubled quotes and line breaks inside quotes."""
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return spark.read.format("csv").options(header=True, multiLine=True, recursiveFileLookup=True, **quoting, **options)
 
 
-def explode_records(files: DataFrame) -> DataFrame:
-    """Replace each file's `content` by one row per record after the header: `record_no` and `csv_line`.
+def read_ordered_csv(spark: SparkSession, paths: Sequence[str], schema: str, numbered: bool = False) -> DataFrame:
+    """What `write_ordered_csv` wrote, optionally with `record_no` from 1. An empty field is null.
 
-    Records are counted from 1 within the file, or across the files if they come from `read_parts`.
+    A header other than the schema's, or a value that is not of its type, fails the job that reads it.
     """
-    offset = F.col("records_before") if "records_before" in files.columns else F.lit(0).cast("bigint")
+    # With a stated line end, Spark leaves the line breaks inside quotes as they are.
+    records = csv_reader(spark, lineSep=_LINE_END, mode="FAILFAST", enforceSchema=False).schema(schema).load(list(paths))
+    if not numbered:
+        return records
+    place = F.row_number().over(Window.partitionBy(_PART).orderBy("_arrival"))
+    located = records.withColumns({_PART: _records_before("_metadata.file_path"), "_arrival": F.monotonically_increasing_id()})
+    return located.select((F.col(_PART) + place).alias("record_no"), *records.columns)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_path` and the text, `content`, of each file that Spark wrote at or below a path."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(F.col("path").alias("file_path"), F.col("content").cast("string"))
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The exact `content` of each part that `write_ordered_csv` wrote, with the number of `records_before` it."""
+    return read_whole_files(spark, path).select(once(_records_before("file_path")).alias(_PART), "content")
+
+
+def _records_before(file_path: str) -> Column:
+    return F.regexp_extract(file_path, rf"/{_PART}=(\d+)/[^/]+\z", 1).try_cast("bigint")
+
+
+def explode_records(files: DataFrame) -> DataFrame:
+    """Replace each CSV text in `content` by one row per record after the header: `record_no` from 1 and `csv_line`."""
     return (
         files.select("*", F.posexplode(split_records("content")).alias("record_no", "csv_line"))
         .where(F.col("record_no") > 0)
-        .withColumn("record_no", offset + F.col("record_no"))
-        .drop("content", "records_before")
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .drop("content")
     )
 
 

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -45,16 +46,29 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear with all its content at once. An existing file is never replaced."""
-        self.rename(self._draft(content), name)
+        self.rename(self._draft(content, self._system), name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Swap a file's content in one step, on file systems that rename atomically."""
+        jvm, target = self.spark._jvm, self._new_path(self / name)
+        # A local file's checksum would be renamed in a second step, so none is written.
+        system = self._system.getRawFileSystem() if self.path.startswith("file:") else self._system
+        draft = self._new_path(self / self._draft(text.encode(), system))
+        if not system.rename(draft, target):
+            option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), system.getConf())
+            context.rename(draft, target, options)
 
     def rename(self, old: str, new: str) -> None:
         """Give a file a name that is not taken yet."""
         if self.exists(new) or not self._system.rename(self._new_path(self / old), self._new_path(self / new)):
             raise FileExistsError(self / new)
 
-    def _draft(self, content: bytes) -> str:
+    def _draft(self, content: bytes, system: JavaObject) -> str:
         name = f".draft-{uuid4().hex}"
-        stream = self._system.create(self._new_path(self / name), False)
+        stream = system.create(self._new_path(self / name), False)
         try:
             stream.write(bytearray(content))
         finally:

@@ -1,26 +1,20 @@
 """Tables whose appends and replacements become visible all at once."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.session import side_by_side
-from starledger.sources.commits import Commit, CommitLog
+from starledger.sources.commits import BatchId, Commit, CommitLog
 from starledger.sources.files import Folder
 from starledger.sources.inputs import literal_rows
 
 _LOAD = "load"
-
-
-class BatchId(NamedTuple):
-    """One micro-batch of one streaming query."""
-
-    stream: str
-    number: int
+_BUCKET = "bucket"
 
 
 class Table:
@@ -70,26 +64,35 @@ class Table:
     def append(self, rows: DataFrame, batch: BatchId | None = None, **notes: Any) -> Commit:
         """Add rows without touching stored files. A micro-batch that is offered again is ignored."""
         head = self.log.head()
-        streams = head.notes.get("streams", {})
-        if batch:
-            if batch.number <= streams.get(batch.stream, -1):
-                return head
-            streams = streams | {batch.stream: batch.number}
         schema = _widen(StructType.fromJson(head.notes["schema"]), rows.schema) if head.number else rows.schema
-        folders = head.folders + self._write(rows, head.next_label())
-        return self.log.commit(head, folders, schema=schema.jsonValue(), streams=streams, **notes)
+        return self._store(head, rows, head.folders, batch, schema=schema.jsonValue(), **notes)
 
-    def replace(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> Commit:
+    def replace(self, rows: DataFrame, keep: Sequence[str] = (), batch: BatchId | None = None, **notes: Any) -> Commit:
         """Make `rows` the whole table, apart from the folders to `keep`. They may be derived from the table."""
-        head = self.log.head()
-        folders = [*keep, *self._write(rows, head.next_label())]
-        return self.log.commit(head, folders, schema=rows.schema.jsonValue(), **notes)
+        return self._store(self.log.head(), rows, keep, batch, schema=rows.schema.jsonValue(), **notes)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], base: Commit | None = None) -> Commit:
+        """Replace the named partitions of a commit, by default the newest, and keep the files of all others."""
+        folders = (base or self.log.head()).folders
+        return self.replace(rows, [folder for folder in folders if self.partition_of(folder) not in partitions])
+
+    @staticmethod
+    def partition_of(folder: str) -> str:
+        """The partition value of one of the table's folders, as text."""
+        return folder.partition("/")[0].partition("=")[2]
 
     @staticmethod
     def written_in(folder: str) -> int:
         """The number of the commit that added one of the table's folders."""
         return int(folder.rpartition("=")[2].partition("_")[0])
 
+    def _store(self, head: Commit, rows: DataFrame, keep: Sequence[str], batch: BatchId | None, **notes: Any) -> Commit:
+        if head.holds(batch):
+            # A stream's state advances only if its rows are computed.
+            rows.write.save(format="noop", mode="append")
+            return head
+        return self.log.commit(head, [*keep, *self._write(rows, head.next_label())], batch, **notes)
+
     def _write(self, rows: DataFrame, label: str) -> list[str]:
         root, load = self.log.root, f"{_LOAD}={label}"
         if not self._partition_by:
@@ -118,6 +121,48 @@ class Table:
         return reader.load([root / folder for folder in folders]).to(schema)
 
 
+class BucketedTable(Table):
+    """A table partitioned by a hash of one key, so that looking up a few keys reads a small part of it."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int):
+        """A table that exists keeps the number of buckets that it was made with."""
+        super().__init__(spark, root, schema=f"{schema}, {_BUCKET} int", partition_by=_BUCKET, sort_by=[key])
+        self._key, self._buckets = key, self.log.head().notes.get("buckets", buckets)
+        self._bucket = F.pmod(F.hash(key), F.lit(self._buckets))
+
+    def add(self, rows: DataFrame, batch: BatchId | None = None) -> DataFrame:
+        """Append rows and return them as stored. For the last micro-batch again, those are the rows it stored then."""
+        commit = self.append(rows.withColumn(_BUCKET, self._bucket), batch, buckets=self._buckets)
+        return self.read_added(commit).drop(_BUCKET)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        head, touched = self.log.head(), keys.agg(F.collect_set(self._bucket.cast("string"))).first()[0]
+        rows = self._read(head, [folder for folder in head.folders if self.partition_of(folder) in touched])
+        return rows.join(keys, self._key, "left_semi").drop(_BUCKET)
+
+
+class SideTable:
+    """Parquet rows about a table's loads, under `root/_NAME/`. They are committed together with the loads."""
+
+    def __init__(self, table: Table, name: str, schema: str):
+        self._log, self._name, self._schema = table.log, name, schema
+
+    def read(self) -> DataFrame:
+        """The rows of all committed loads."""
+        root, folders = self._log.root, self._log.head().notes.get(self._name)
+        if not folders:
+            return literal_rows(root.spark, [], self._schema).limit(0)
+        return root.spark.read.schema(self._schema).parquet(*(root / folder for folder in folders))
+
+    def stage(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows, and return the notes with which the table's next commit makes them visible."""
+        head = self._log.head()
+        folder = f"_{self._name}/{head.next_label()}"
+        rows.write.parquet(self._log.root / folder)
+        return {self._name: [*head.notes.get(self._name, ()), folder]}
+
+
 class Draft:
     """The next build of a table set, which no reader sees yet."""
 

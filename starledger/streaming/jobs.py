@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.metrics import language_or_unknown
-from starledger.functions.times import hour_number, run_month, utc_month
+from starledger.functions.times import hour_number, run_month
 from starledger.ingest import discovery, fetch
 from starledger.ingest.catalog import Catalog, clean_lines
 from starledger.ingest.documents import stage_files
-from starledger.ingest.landing import FETCH_ORDER, SNAPSHOT_KEY, Landing
+from starledger.ingest.landing import SNAPSHOT_KEY, Landing
 from starledger.models.history import History
 from starledger.models.staging import MONTH, usable
 from starledger.models.summaries import summarize_star_histogram
+from starledger.operators.ranking import first_per_key
 from starledger.publish.dashboard import TOTALS
-from starledger.sources.scratch import cut_lineage
-from starledger.sources.tables import BatchId, Table
-from starledger.streaming.changelog import SIGN, Totals, Winners
+from starledger.sources.commits import BatchId
+from starledger.sources.tables import BucketedTable, Table
+from starledger.streaming.winners import add_to_totals, winner_changes
 
 # What every job over flat snapshots needs in order to filter them and to pick the newest.
 _VERSION_COLUMNS = ("meta_entity", "meta_full_name", "snapshot_id", "meta_fetched_at")
@@ -84,14 +85,15 @@ class LoadHistory(StreamJob):
 class TrackCurrentState(StreamJob):
     """Keeps the newest flat snapshot of every repository, with whichever columns the stream has.
 
-    Spark's state holds each repository's winner, so a batch writes those it touched and reads nothing back.
+    Spark's state holds each repository's winner, so a batch writes those it touched and reads nothing back. Readers
+    take each repository's last row; `compact` leaves the others behind.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.current = _newest(spark, f"{root}/current", ["meta_full_name"])
+        self.current = Table(spark, f"{root}/current")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         snapshots = usable(stream)
@@ -99,29 +101,29 @@ class TrackCurrentState(StreamJob):
         return snapshots.groupBy("meta_full_name").agg(newest.alias("newest")).select("newest.*")
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.current.store(rows.withColumn(SIGN, F.lit(1)))
+        self.current.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return first_per_key(self.current.read(), ["meta_full_name"], [F.desc("meta_fetched_at"), F.desc("snapshot_id")])
+
+    def compact(self) -> None:
+        """Store one row per repository. Call it between runs."""
+        self.current.replace(self.result())
 
 
 class TrackMonthlyTotals(StreamJob):
     """Keeps the portfolio's totals per month. A newer fetch replaces its repository's figures for the month."""
 
-    columns = (*_VERSION_COLUMNS, *TOTALS.values())
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.monthly = _newest(spark, f"{root}/monthly", ["meta_full_name", MONTH], partition_by=MONTH)
-        sums = {name: F.col(counter) for name, counter in TOTALS.items()}
-        self.totals = Totals(f"{root}/totals", self.monthly, {"snapshot_month": F.col(MONTH)}, sums)
+        self.totals = Table(spark, f"{root}/totals")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return usable(stream.select(*self.columns))
+        return _newest_changes(stream.select(*_VERSION_COLUMNS, *TOTALS.values()), ["meta_full_name", MONTH])
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.monthly.offer(rows)
-        self.totals.catch_up()
+        sums = {name: F.col(counter) for name, counter in TOTALS.items()}
+        add_to_totals(self.totals, rows, batch, {"snapshot_month": F.col(MONTH)}, sums)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -130,25 +132,19 @@ class TrackMonthlyTotals(StreamJob):
 class TrackLanguageSummary(StreamJob):
     """Keeps the language summary. A histogram of star counts makes the exact median follow replacements too."""
 
-    columns = (*_VERSION_COLUMNS, "language", "stargazers_count", "forks_count", "archived")
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.current = _newest(spark, f"{root}/current", ["meta_full_name"])
-        self.histogram = Totals(
-            f"{root}/histogram",
-            self.current,
-            groups={"language": language_or_unknown(), "stargazers_count": F.col("stargazers_count")},
-            sums={"total_forks": F.col("forks_count"), "archived_repo_count": F.col("archived").cast("int")},
-        )
+        self.histogram = Table(spark, f"{root}/histogram")
         self.summary = Table(spark, f"{root}/summary")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return usable(stream.select(*self.columns))
+        needed = stream.select(*_VERSION_COLUMNS, "language", "stargazers_count", "forks_count", "archived")
+        return _newest_changes(needed, ["meta_full_name"])
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.current.offer(rows)
-        self.histogram.catch_up()
+        groups = {"language": language_or_unknown(), "stargazers_count": F.col("stargazers_count")}
+        sums = {"total_forks": F.col("forks_count"), "archived_repo_count": F.col("archived").cast("int")}
+        add_to_totals(self.histogram, rows, batch, groups, sums)
         self.summary.replace(summarize_star_histogram(self.histogram.read(), "language"))
 
     def result(self) -> DataFrame:
@@ -156,52 +152,52 @@ class TrackLanguageSummary(StreamJob):
 
 
 class LandResponses(StreamJob):
-    """Lands the earliest successful response per run month and repository.
-
-    A narrow index decides whether a response beats the landed one, so the landed JSON is not parsed again.
-    Documents are landed before the index learns of them: a stop in between repeats the same decision.
-    """
+    """Lands the earliest successful response per run month and repository. Spark's state holds its time and id."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.landing = Landing(spark, f"{root}/landing")
-        self.index = Winners(spark, f"{root}/index", SNAPSHOT_KEY, FETCH_ORDER, partition_by="run_month")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return fetch.successes(stream).withColumn("run_month", run_month("run_date"))
+        successes = fetch.successes(stream).withColumn("run_month", run_month("run_date"))
+        return winner_changes(successes, SNAPSHOT_KEY, -F.unix_micros("fetched_at"), -F.col("response_id"), retract=False)
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        earliest = self.index.challengers(rows)
-        changes = cut_lineage(self.index.changes(earliest.select(*SNAPSHOT_KEY, *FETCH_ORDER)))
-        self.landing.land(earliest.join(changes.where(F.col(SIGN) == 1), "response_id", "left_semi"), batch)
-        self.index.store(changes)
+        self.landing.land(rows, batch)
 
     def result(self) -> DataFrame:
         return self.landing.first_fetches()
 
 
 class GrowCatalog(StreamJob):
-    """Extends the catalog from search pages in any order. A page waits in storage for the pages before it."""
+    """Extends the catalog from search pages in any order. A page waits in storage for the pages before it.
+
+    Pages, sightings and known URLs are stored in `buckets`, of which a batch reads only those of its own keys.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, hand_kept: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, hand_kept: DataFrame, buckets: int = 16):
         super().__init__(spark, root)
         self.hand_kept = hand_kept
         self.catalog = Catalog(spark, f"{root}/catalog")
-        self.pages = Table(spark, f"{root}/pages")
-        self.sightings = Table(
-            spark, f"{root}/sightings", schema="search_id bigint, page_no bigint, item_no int, url string"
-        )
+        sighting = "search_id bigint, page_no bigint, item_no int, url string"
+        page = "search_id bigint, page_no bigint, urls array<string>"
+        self.pages = BucketedTable(spark, f"{root}/pages", page, "search_id", buckets)
+        self.sightings = BucketedTable(spark, f"{root}/sightings", sighting, "search_id", buckets)
+        self.known = BucketedTable(spark, f"{root}/known", sighting, "url", buckets)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select("search_id", "page_no", "status_code", "body")
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.catalog.create(self.hand_kept)
-        arrived = self.pages.read_added(self.pages.append(discovery.parse_pages(rows), batch))
-        searches = cut_lineage(arrived.select("search_id").distinct())
-        pages, seen = (table.read().join(searches, "search_id", "left_semi") for table in (self.pages, self.sightings))
-        unseen = discovery.result_urls(cut_lineage(pages.distinct())).join(seen, list(discovery.SIGHTING), "left_anti")
-        discovery.extend_catalog(self.catalog, self.sightings.read_added(self.sightings.append(unseen, batch)))
+        if not self.known.exists():
+            self.catalog.follow(self.hand_kept)
+            self.known.add(clean_lines(self.hand_kept).select("url"))
+        arrived = self.pages.add(discovery.parse_pages(rows).select("search_id", "page_no", "urls"), batch)
+        reached = discovery.result_urls(self.pages.matching(arrived).distinct())
+        unseen = reached.join(self.sightings.matching(arrived), list(discovery.SIGHTING), "left_anti")
+        found = self.sightings.add(unseen, batch)
+        unknown = discovery.first_sightings(found).join(self.known.matching(found), "url", "left_anti")
+        self.catalog.append(self.known.add(unknown, batch), discovery.SIGHTING, batch)
 
     def result(self) -> DataFrame:
         found = self.sightings.read().groupBy("url").agg(
@@ -213,22 +209,15 @@ class GrowCatalog(StreamJob):
 class WatchFetches(StreamJob):
     """Counts each response once, by outcome, in the UTC hour of its fetch, however late it or a repeat comes.
 
-    The ids seen are stored by month. Spark's own deduplication would have to hold all of them in its state for
-    ever, and would send every copy of a response to one task.
+    Spark's state holds the ids seen and the counts. The result has one row per hour, so it is written whole.
     """
 
+    output_mode = "complete"
     outcomes = ("ok", "refused", "not_found", "no_answer", "other_failure")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.seen = Winners(spark, f"{root}/seen", ["month", "response_id"], ["hour"], partition_by="month")
-        self.hours = Totals(
-            f"{root}/hours",
-            self.seen,
-            groups={"hour_start": F.timestamp_seconds(F.col("hour") * 3600)},
-            sums={f"{name}_count": (F.col("outcome") == name).cast("int") for name in self.outcomes},
-            count="request_count",
-        )
+        self.hours = Table(spark, f"{root}/hours")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         status = F.col("status_code")
@@ -239,21 +228,23 @@ class WatchFetches(StreamJob):
             .when(status.isNull(), "no_answer")
             .otherwise("other_failure")
         )
-        return fetch.mark_successes(stream).select(
-            "response_id",
-            utc_month("fetched_at").alias("month"),
-            hour_number("fetched_at").alias("hour"),
-            outcome.alias("outcome"),
+        hour_start = F.timestamp_seconds(hour_number("fetched_at") * 3600)
+        counts = (F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in self.outcomes)
+        return (
+            fetch.mark_successes(stream)
+            .select("response_id", hour_start.alias("hour_start"), outcome.alias("outcome"))
+            .dropDuplicates(["response_id"])
+            .groupBy("hour_start")
+            .agg(F.count("*").alias("request_count"), *counts)
         )
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.seen.offer(rows)
-        self.hours.catch_up()
+        self.hours.replace(rows)
 
     def result(self) -> DataFrame:
         requests = F.col("request_count")
         return self.hours.read().withColumn("failure_rate", (requests - F.col("ok_count")) / requests)
 
 
-def _newest(spark: SparkSession, root: str, keys: list[str], partition_by: str | None = None) -> Winners:
-    return Winners(spark, root, keys, [F.desc("meta_fetched_at"), F.desc("snapshot_id")], partition_by)
+def _newest_changes(flat: DataFrame, keys: list[str]) -> DataFrame:
+    return winner_changes(usable(flat), keys, F.unix_micros("meta_fetched_at"), F.col("snapshot_id"))

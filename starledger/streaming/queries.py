@@ -9,15 +9,13 @@ from starledger.models.staging import MONTH
 from starledger.sources.inputs import read_input
 from starledger.sources.scratch import scratch_path
 from starledger.streaming import jobs
-from starledger.streaming.sources import replay
+from starledger.streaming.sources import BYTES_PER_BATCH, replay
 
-BATCHES = 3
 
-
-def stream_incremental_load(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_incremental_load(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Load snapshot files into the history as they arrive, each exactly once, late ones included."""
     job = jobs.LoadHistory(spark, scratch_path(spark, "load"))
-    return job.run(replay(spark, data_dir, "snapshot_files", batches)).select(
+    return job.run(replay(spark, data_dir, "snapshot_files", bytes_per_batch)).select(
         F.col("arrival_no").alias("file_id"),
         MONTH,
         "meta_full_name",
@@ -31,7 +29,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str, batches: int = B
     )
 
 
-def stream_current_state(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_current_state(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Keep the latest snapshot of every repository up to date as snapshots arrive out of order."""
     shown = (
         "meta_full_name",
@@ -46,37 +44,38 @@ def stream_current_state(spark: SparkSession, data_dir: str, batches: int = BATC
         "pushed_at",
     )
     job = jobs.TrackCurrentState(spark, scratch_path(spark, "current-state"))
-    return job.run(replay(spark, data_dir, "repo_snapshots", batches, ("meta_entity", *shown))).select(*shown)
+    snapshots = replay(spark, data_dir, "repo_snapshots", bytes_per_batch)
+    return job.run(snapshots.select("meta_entity", *shown)).select(*shown)
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Maintain monthly totals from a stream in which a re-fetch replaces the repository's earlier figures."""
     job = jobs.TrackMonthlyTotals(spark, scratch_path(spark, "monthly-totals"))
-    return job.run(replay(spark, data_dir, "repo_snapshots", batches, job.columns))
+    return job.run(replay(spark, data_dir, "repo_snapshots", bytes_per_batch))
 
 
-def stream_language_summary(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_language_summary(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Maintain the language summary from a stream, moving repositories between languages as they change."""
     job = jobs.TrackLanguageSummary(spark, scratch_path(spark, "languages"))
-    return job.run(replay(spark, data_dir, "repo_snapshots", batches, job.columns)).select(
+    return job.run(replay(spark, data_dir, "repo_snapshots", bytes_per_batch)).select(
         "language", "repo_count", "total_stars", "total_forks", "avg_stars", "median_stars", "archived_repo_count"
     )
 
 
-def stream_land_responses(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_land_responses(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Land one snapshot per repository and run month from a stream of responses with retries and repeats."""
     job = jobs.LandResponses(spark, scratch_path(spark, "landing"))
-    landed = job.run(replay(spark, data_dir, "fetch_responses", batches))
+    landed = job.run(replay(spark, data_dir, "fetch_responses", bytes_per_batch))
     return landed.select(*SNAPSHOT_KEY, "response_id", whole_seconds("fetched_at").alias("fetched_at"))
 
 
-def stream_catalog_discovery(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_catalog_discovery(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Grow the catalog from search pages as they arrive, and return the URLs that it gained."""
     job = jobs.GrowCatalog(spark, scratch_path(spark, "discovery"), read_input(spark, data_dir, "catalog_urls"))
-    return job.run(replay(spark, data_dir, "search_pages", batches))
+    return job.run(replay(spark, data_dir, "search_pages", bytes_per_batch))
 
 
-def stream_fetch_failures(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+def stream_fetch_failures(spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Watch a running fetch: hourly counts of successes, refusals and other failures."""
     job = jobs.WatchFetches(spark, scratch_path(spark, "fetch-watch"))
-    return job.run(replay(spark, data_dir, "fetch_responses", batches))
+    return job.run(replay(spark, data_dir, "fetch_responses", bytes_per_batch))

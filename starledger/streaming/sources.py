@@ -1,42 +1,38 @@
 """Streams of input rows."""
 
-from collections.abc import Sequence
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.ingest.documents import as_snapshot_files
-from starledger.sources.csv_files import as_text_files
-from starledger.sources.inputs import SCHEMAS, input_path, read_input
-from starledger.sources.scratch import scratch_path
+from starledger.ingest.documents import read_snapshot_folder, unseen_files
+from starledger.sources.files import Folder
+from starledger.sources.inputs import SCHEMAS, input_path
+
+BYTES_PER_BATCH = 16 * 1024**3
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark would pass over a late file that is a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder, with the declared schema of an input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder, however old, with the schema of an input table.
+
+    A batch holds whole files, and at least one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
-def watch_snapshot_folder(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """Whole-file JSON documents as they appear below a folder, as `file_id`, `file_path` and `content`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default Spark would pass over a late file that is a week older than the newest one.
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(root)
-    return as_snapshot_files(as_text_files(files), root)
+def replay(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A whole stored table as a stream, as for a backfill."""
+    # A pattern, unlike a plain path, may name a single file as well as a folder.
+    return watch_table(spark, input_path(data_dir, f"{{{table}}}"), table, bytes_per_batch)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, batches: int, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """A whole stored table as a stream of about so many batches, as for a backfill.
+def forward_snapshot_folder(spark: SparkSession, root: str, inbox: str) -> None:
+    """Add the whole-file documents that are new below `root` to an inbox of `snapshot_files` rows.
 
-    A file is the smallest thing that a batch can hold, so a table of too few files is first copied into more.
+    Spark's file source cannot watch such a folder itself: it does not see names that start with `_` or `.`.
     """
-    rows, folder = read_input(spark, data_dir, table).select(*columns), input_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_path(spark, table)
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = ceil(len(rows.inputFiles()) / batches)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    files = read_snapshot_folder(spark, root)
+    if Folder(spark, inbox).exists():
+        files = unseen_files(files, spark.read.schema(files.schema).parquet(inbox))
+    files.write.parquet(inbox, mode="append")

@@ -59,7 +59,7 @@ def snapshot_file(repository: str, fetched: str = "2026-04-20T10:00:00Z", stars:
     number = next(_ids)
     return {
         "file_id": number,
-        "file_path": f"extract_date={fetched[:7]}-01/owner={owner}/repo={repo}/{number}.json",
+        "file_path": f"extract_date={fetched[:7]}-01/owner={owner}/repo={repo}/{owner}__{number}.json",
         "owner": owner,
         "landed_at": at("2026-05-04"),
         "content": json.dumps({"_meta": meta, "data": payload(repository, stars, **values)}, indent=2),

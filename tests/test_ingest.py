@@ -8,7 +8,7 @@ import pytest
 from starledger.defaults import AS_OF, HOST
 from starledger.ingest import discovery, documents, queries
 from starledger.ingest.catalog import Catalog, parse_urls
-from starledger.ingest.fetch import fetch
+from starledger.ingest.fetch import FailureReports, fetch
 from starledger.ingest.landing import Landing
 from starledger.models.history import CurrentState, History
 from starledger.models.staging import STAGED_COLUMNS, stage
@@ -43,7 +43,7 @@ def test_a_catalog_file_may_mix_line_ends_and_hosts(spark, tmp_path):
 
 def test_discovery_appends_in_order_reports_failures_and_is_repeatable(spark, tmp_path):
     stored = Catalog(spark, str(tmp_path))
-    stored.create(frame(spark, "catalog_urls", catalog(f" {url('old/a')}\n", None, 'no, "url"', url("old/a"))))
+    stored.follow(frame(spark, "catalog_urls", catalog(f" {url('old/a')}\n", None, 'no, "url"', url("old/a"))))
     before = files_in(tmp_path)
     pages = [
         page(2, 1, "new/a", "new/z", full=True),
@@ -106,11 +106,17 @@ def test_a_fetch_lands_only_what_is_missing_unless_forced(spark, tmp_path):
 
     first = run()
     assert first.counters == {"total": 4, "saved": 1, "skipped": 3, "failed": 2, "rejected_lines": 1}
-    assert rows_of(first.rejected_lines) == [(50, "junk", "invalid")]
+    report = [(30, "http_error", 404, 1), (40, "http_error", 404, 1), (50, "invalid", None, 0)]
+    assert rows_of(first.failures, "line_no", "reason", "status_code", "attempt_count") == report
     assert (run().counters["saved"], landed_stars()) == (0, [1])
     assert (run(force=True).counters["saved"], landed_stars()) == (1, [1, 2])
     assert (run(only="b/unlisted").counters["total"], landed_stars()) == (1, [1, 2, 3])
-    assert {path.parts[0] for path in files_in(tmp_path)} == {"extract_date=2026-05-01"}
+    assert {path.parts[0] for path in files_in(tmp_path)} == {"extract_date=2026-05-01", "_receipts", "_failures"}
+
+    fetch(lines, frame(spark, "fetch_responses", answers), landing, run_date=date(2026, 4, 1), host=HOST)
+    reports = FailureReports(landing)
+    assert rows_of(reports.of_month(date(2026, 5, 1))) == rows_of(first.failures)
+    assert rows_of(reports.of_month(date(2026, 4, 1)), "reason") == [("invalid",), ("not_logged",), ("not_logged",)]
 
 
 def test_the_work_list_can_be_forced_or_replaced(spark, tables):
@@ -145,8 +151,10 @@ def test_landed_documents_hold_each_successful_body_once(spark, data_dir, tables
                 "fetched_at": f"{row['fetched_at']:%Y-%m-%dT%H:%M:%SZ}",
             }
             expected[row["response_id"]] = (meta, body)
-    on_disk = [json.loads(line) for content in files_in(tmp_path).values() for line in content.splitlines()]
-    assert {doc["_response"]["id"]: (doc["_meta"], doc["data"]) for doc in on_disk} == expected
+    lines = [line for path in tmp_path.glob("extract_date=*/*/part-*") for line in path.read_bytes().splitlines()]
+    on_disk = [json.loads(line) for line in lines]
+    wanted = [{"_meta": meta, "data": body} for meta, body in expected.values()]
+    assert sorted(on_disk, key=repr) == sorted(wanted, key=repr)
     assert len(landed) == len(on_disk) == len(expected)
     for row in landed:
         meta, body = expected[row["response_id"]]
@@ -178,6 +186,15 @@ def test_absent_and_mistyped_fields_get_defaults(spark):
     ]
 
 
+def test_only_json_strings_count_as_text(spark):
+    files = [
+        snapshot_file("a/a", language={"a": 1}, topics=["x", 5, {"k": 1}], license={"url": 7}),
+        snapshot_file("a/b", language='{"a":1}', topics=["5"], license={"url": "7"}),
+    ]
+    staged = documents.stage_files(frame(spark, "snapshot_files", files))
+    assert rows_of(staged, "language", "topics", "license_url") == [("", ["x", "", ""], ""), ('{"a":1}', ["5"], "7")]
+
+
 def test_no_value_in_any_field_costs_a_document_its_other_fields(spark):
     # Made-up values of every JSON type, deliberately put where they do not belong.
     odd_values = ['""', '"x"', "1.5", "1e999", "-1", "9" * 30, "true", "null", "[]", "[1, [{}]]", '{"a": 1, "a": [2]}']
@@ -232,12 +249,14 @@ def test_a_folder_of_whole_files_can_be_loaded(spark, tmp_path):
     for file in [
         snapshot_file("a/b%20c", stars=1),
         snapshot_file("a/d", stars=2),
+        snapshot_file("_x/e", stars=3),
+        snapshot_file(".y/f", stars=4),
         stray | {"file_path": stray["file_path"] + ".tmp"},
     ]:
         (root / file["file_path"]).parent.mkdir(parents=True)
         (root / file["file_path"]).write_text(file["content"])
     history = queries.load_snapshot_history(spark, str(tmp_path), folder=str(root))
-    assert rows_of(history, "meta_full_name", "stargazers_count") == [("a/b%20c", 1), ("a/d", 2)]
+    assert rows_of(history, "meta_full_name", "stargazers_count") == [(".y/f", 4), ("_x/e", 3), ("a/b%20c", 1), ("a/d", 2)]
 
 
 def staged(spark, *rows):

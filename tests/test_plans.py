@@ -2,12 +2,14 @@
 
 import json
 from datetime import date
-from unittest.mock import Mock
+from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 
 from starledger.cli import main
 from starledger.defaults import HOST
+from starledger.models.history import History
 from starledger.models.queries import current_state
 from starledger.plans import queries
 from starledger.plans.refresh import Inputs, Portfolio
@@ -16,7 +18,7 @@ from starledger.sources.inputs import SNAPSHOT_SCHEMA, read_input
 from starledger.streaming.jobs import TrackCurrentState
 from tests import brute_force
 from tests.builders import at, catalog, frame, page, read_rows, response, snapshot, snapshot_file, url
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, files_in, final_plan, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -101,13 +103,38 @@ def test_the_samples_files_pass_the_gate_and_its_flat_snapshots_do_not(spark, da
     ]
 
 
-def test_a_refresh_publishes_and_a_second_changes_nothing(spark, month_dir, tmp_path):
+def test_a_refresh_publishes_and_a_second_parses_and_changes_nothing(spark, month_dir, tmp_path):
     root = f"{tmp_path}/team=data/100% open/"
-    for _ in range(2):
+    assert rows_of(queries.monthly_refresh(spark, month_dir, target=root)) == PUBLISHED
+    trend = files_in(Path(root, "warehouse", "trend"))
+    with patch.object(History, "add", autospec=True, side_effect=History.add) as load:
         assert rows_of(queries.monthly_refresh(spark, month_dir, target=root)) == PUBLISHED
+    assert "from_json" not in final_plan(load.call_args.args[1])
+    assert trend and files_in(Path(root, "warehouse", "trend")) == trend
     assert Portfolio(spark, root).history.read().count() == 4
 
 
+def test_a_later_run_follows_catalog_edits_and_loses_no_old_fetch(spark, tmp_path):
+    portfolio, june = Portfolio(spark, str(tmp_path)), date(2026, 6, 5)
+    answers = [response("a/removed", "2026-05-20T08:00", 1), response("b/found", "2026-05-20T08:00", 2)]
+    answers += [response(name, "2026-04-01T08:00", 30, run_date=june) for name in ("a/removed", "b/found", "c/hand")]
+    late, early = snapshot_file("d/late", "2026-01-01T00:00:00Z", 400), snapshot_file("d/early")
+
+    def run(day, listed, files, pages):
+        tables = {"fetch_responses": answers, "catalog_urls": catalog(url(listed))}
+        tables |= {"search_pages": pages, "snapshot_files": files}
+        inputs = Inputs(**{name: frame(spark, name, rows) for name, rows in tables.items()})
+        return portfolio.refresh(inputs, host=HOST, run_date=day, as_of=june, skip_export=True)
+
+    run(date(2026, 5, 5), "a/removed", [early], [page(1, 1, "b/found")])
+    second = run(june, "c/hand", [early, late], [])
+    assert rows_of(second.fetch.outcomes, "repo", "outcome") == [("found", "saved"), ("hand", "saved")]
+    assert rows_of(portfolio.catalog.lines()) == [(1, url("c/hand")), (2, url("b/found"))]
+    stored = [("early", 0), ("found", 2), ("found", 30), ("hand", 30), ("late", 400), ("removed", 1)]
+    assert rows_of(portfolio.history.read(), "meta_repo", "stargazers_count") == stored
+    assert rows_of(second.release.models["repo_trend_monthly"], "repo_name", "stargazers_count") == stored
+
+
 def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month_dir, tmp_path, stopped_at):
     portfolio = Portfolio(spark, str(tmp_path))
     for stage in ("catalog", "landing", "history", "warehouse", "site"):
@@ -122,8 +149,8 @@ def test_a_refresh_that_stops_at_every_stage_ends_in_the_same_state(spark, month
 
 def test_the_next_month_parses_only_its_own_landing(spark, tmp_path, monkeypatch):
     portfolio = Portfolio(spark, str(tmp_path))
-    load = Mock(wraps=portfolio.history.load)
-    monkeypatch.setattr(portfolio.history, "load", load)
+    load = Mock(wraps=portfolio.history.add)
+    monkeypatch.setattr(portfolio.history, "add", load)
     answers = [response("a/kept", stars=1), response("a/vanished", stars=20)]
     answers.append(response("a/kept", "2026-06-02T08:00", 300, run_date=date(2026, 6, 2)))
     lines = catalog(url("a/kept"), url("a/vanished"))
@@ -172,6 +199,7 @@ def test_the_stages_can_be_run_one_by_one_from_the_command_line(spark, month_dir
     assert "nothing is stored" in run("test", expected_code=1)["error"]
     assert run(f"discover --catalog {tmp_path}/urls.csv --search-pages {month_dir}/search_pages.parquet")["added"] == 1
     fetched = run(f"fetch --host forge.example --responses {month_dir}/fetch_responses.parquet --run-date 2026-05-09")
+    assert fetched.pop("reasons") == {"invalid": 1}
     assert fetched == {"total": 2, "saved": 2, "skipped": 0, "failed": 0, "rejected_lines": 1}
     assert len(run("build --as-of 2026-05-05")["models"]) == 14
     assert "repo_top: not_future(snapshot_date)" in run("export --as-of 2026-05-02", expected_code=1)["failures"]

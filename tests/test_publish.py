@@ -17,6 +17,7 @@ from starledger.publish import manifests, promotion, queries
 from starledger.publish.audit import Caps
 from starledger.publish.dashboard import PANELS, Dashboard
 from starledger.publish.datasets import RECORD_ORDER, Dataset, ExportError, Field, write_dataset
+from starledger.publish.differences import compare_builds
 from starledger.publish.promotion import replay_promotions
 from starledger.publish.site import Limits, Site
 from starledger.quality import public_safety
@@ -132,7 +133,7 @@ def test_an_export_describes_the_promoted_files(spark, data_dir, tmp_path):
             "snapshot_date": snapshot_date,
             "no_op": False,
             "size_bytes": len(content),
-            "sha256": hashlib.sha256(content).hexdigest(),
+            "sha256": hashlib.sha256(hashlib.sha256(content).hexdigest().encode()).hexdigest(),
         }
 
     current = Site(spark, str(tmp_path), STANDARD_DATASETS).current()
@@ -229,20 +230,54 @@ def test_a_missing_dataset_or_an_unreadable_value_stops_a_reader(spark, tmp_path
     build = export(Site(spark, str(tmp_path), NARROW), 1, dry_run=True, only=TREND.name).build
     with pytest.raises(ExportError, match="has no dataset"):
         build.read(NARROW["site_kpis"])
-    (local(build) / TREND.file_name / "part-0000001.csv").write_text("snapshot_month,repo_full_name\r\nApril,a\r\n")
-    with pytest.raises(ExportError, match="1 records listed, 2 found, 1 readable"):
-        build.read(TREND)
+    header = "snapshot_month,repo_full_name"
+    faults = {
+        f"{header}\r\nApril,a\r\n": "unreadable",
+        f"{header}\r\n2026-04-01\r\n": "unreadable",
+        "month,name\r\n2026-04-01,a\r\n": "unreadable",
+        f"{header}\r\n2026-04-01,a\r\n": "1 records listed, 2 found",
+    }
+    for content, message in faults.items():
+        (local(build) / TREND.file_name / "part-0000001.csv").write_text(content)
+        with pytest.raises(ExportError, match=message):
+            build.read(TREND)
+
 
+def test_each_folder_gets_one_manifest_sorted_by_path(spark, tmp_path, many_slices):
+    names = {1: list("cab"), 2: [str(number) for number in range(10_001)], 3: ["z"]}
+    files = [{"folder_id": key, "file_name": name, "content": ""} for key in names for name in names[key]]
+    manifests.write_folder_manifests(frame(spark, "export_files", files), str(tmp_path))
+    rest, listed = b"".join(files_in(tmp_path).values()).decode(), []
+    while rest:
+        document, end = json.JSONDecoder().raw_decode(rest)
+        listed.append((document["folder_id"], [entry["path"] for entry in document["files"]]))
+        rest = rest[end:].lstrip()
+    assert listed == [(key, sorted(names[key])) for key in names]
 
-def test_each_folder_gets_a_manifest_sorted_by_path(spark, tmp_path, many_slices):
-    files = [{"folder_id": 1, "file_name": name, "content": ""} for name in "cab"]
-    files += [{"folder_id": 2, "file_name": name, "content": ""} for name in "zyxw"]
-    manifests.write_folder_manifests(frame(spark, "export_files", files), str(tmp_path), page_size=3)
-    written = [json.loads(line) for content in files_in(tmp_path).values() for line in content.splitlines()]
-    listed = sorted(
-        (doc["folder_id"], doc["page"], "".join(entry["path"] for entry in doc["files"])) for doc in written
-    )
-    assert listed == [(1, 1, "abc"), (2, 1, "wxy"), (2, 2, "z")]
+
+def test_an_outside_reader_finds_an_uncapped_build_through_the_pointer(spark, tmp_path):
+    site = Site(spark, str(tmp_path), NARROW)
+    export(site, 100_001)
+    export(site, 1, dry_run=True)
+    current = tmp_path / json.loads((tmp_path / "current.json").read_text())["datasets_dir"]
+    assert b"".join(files_in(current / TREND.file_name).values()).count(b"\r\n") == 1 + 100_001
+
+
+def test_two_builds_are_compared_record_by_record(spark, tmp_path):
+    counts = (Field("stargazers_count", "integer"), Field("forks_count", "integer", is_required=False))
+    datasets = {TREND.name: Dataset(TREND.name, (*TREND.fields, *counts))}
+
+    def publish(*rows):
+        trend = spark.createDataFrame([(date(2026, 4, 1), *row) for row in rows], datasets[TREND.name].schema)
+        models = narrow_models(spark, 0) | {TREND.name: trend}
+        return Site(spark, str(tmp_path), datasets).export(models, run_date=RUN_DATE, tests_passed=True).build
+
+    old, new = publish(("", 1, None), ("gone", 2, 0), ("same", 3, 0)), publish(("", 4, 0), ("new", 5, 0), ("same", 3, 0))
+    assert rows_of(compare_builds(old, new, datasets).drop("dataset")) == [
+        ("2026-04-01 ", "changed", "stargazers_count,forks_count", 1, 4),
+        ("2026-04-01 gone", "removed", None, 2, None),
+        ("2026-04-01 new", "added", None, None, 5),
+    ]
 
 
 def test_check_volume_passes_a_figure_that_equals_its_cap(spark, tables):
@@ -283,8 +318,8 @@ def test_promotions_of_busy_sites_are_exact_across_stretches(spark, many_slices,
 
 
 def test_a_stuck_site_is_settled_in_a_few_passes_however_long_it_is(spark, monkeypatch):
-    passes = Mock(wraps=promotion.set_aside)
-    monkeypatch.setattr(promotion, "set_aside", passes)
+    passes = Mock(wraps=promotion._with_better_start)
+    monkeypatch.setattr(promotion, "_with_better_start", passes)
     builds = [site_build(number, 5_000 if number else 1) for number in range(100)]
     replayed = replay_promotions(frame(spark, "site_builds", builds), stretch_length=5)
     assert set(rows_of(replayed, "current_build_no")) == {(0,)}

@@ -1,5 +1,7 @@
 """Committed tables, ordered CSV folders and scratch space."""
 
+from itertools import product
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -7,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starledger.functions.csv_text import quote
 from starledger.sources import csv_files
-from starledger.sources.commits import CommitLog
+from starledger.sources.commits import BatchId, CommitLog
 from starledger.sources.inputs import MAX_SETTINGS_ROWS, collect_settings
-from starledger.sources.scratch import cut_lineage, set_aside, shared_folder
-from starledger.sources.tables import BatchId, Table, TableSet
+from starledger.sources.scratch import Workspace, cut_lineage, set_aside, shared_folder
+from starledger.sources.tables import BucketedTable, Table, TableSet
+from tests.builders import frame
 from tests.support import files_in, rows_of, values
 
 
@@ -89,11 +92,47 @@ def test_csv_parts_keep_the_order_and_depend_on_content_alone(spark, tmp_path, m
     one, other = (list(files_in(tmp_path / name).values()) for name in ("one", "other"))
     assert one == other and len(one) > 3
     assert all(part.startswith(b'text\r\n"line\n') and part.endswith(b'"\r\n') for part in one)
-    parts = csv_files.read_parts(spark, f"{tmp_path}/one")
-    read_back = rows_of(csv_files.explode_fields(parts, {"text": F.lit("text")}), "record_no", "text")
+    read_back = rows_of(csv_files.read_ordered_csv(spark, [f"{tmp_path}/one"], "text string", numbered=True))
     assert read_back == [(number, f"line\n{200 - number}") for number in range(1, 201)]
 
 
+def test_long_rows_side_by_side_make_no_oversized_part(spark, tmp_path, many_slices):
+    record = F.repeat(F.lit("x"), F.when(F.col("id") < 20, 1_000).otherwise(1))
+    csv_files.write_ordered_csv(
+        spark.range(3_000), f"{tmp_path}/out", header="x", record=record, order=["id"], part_bytes=4_000
+    )
+    assert max(map(len, files_in(tmp_path).values())) < 4_000 + 1_010
+
+
+def test_no_text_changes_on_its_way_through_csv(spark, tmp_path):
+    pieces = ["", " ", "\r", "\n", "\\", '"', ",", "#", "\t", "\0", "\ufeff", "é"]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)] + ["long" * 50_000]
+    rows = frame(spark, "id bigint, text string", [{"id": number, "text": text} for number, text in enumerate(texts)])
+    record = F.concat_ws(",", quote(F.col("text")), "id", quote(F.col("text")))
+    csv_files.write_ordered_csv(rows, f"{tmp_path}/out", header="a,id,b", record=record, order=["id"])
+    read_back = csv_files.read_ordered_csv(spark, [f"{tmp_path}/out"], "a string, id int, b string").fillna("")
+    assert rows_of(read_back, "id", "a", "b") == [(number, text, text) for number, text in enumerate(texts)]
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    BucketedTable(spark, str(tmp_path), "id bigint", "id", buckets=16).add(spark.range(500))
+    found = BucketedTable(spark, str(tmp_path), "id bigint", "id", buckets=3).matching(spark.range(7, 8))
+    assert values(found) == [7] and len(found.inputFiles()) == 1 and len(files_in(tmp_path)) == 16
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+    result, settings = set_aside(spark.range(1)), {key: spark.conf.get(key) for key in Workspace.SETTINGS}
+    with Workspace(spark) as work:
+        first = work.supersede(result, spark.range(2))
+        second = work.supersede(first, first.union(first))
+        assert not folder_of(first).exists() and second.count() == 4
+    assert not folder_of(second).exists() and result.count() == 1
+    assert settings == {key: spark.conf.get(key) for key in settings}
+
+
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         collect_settings(spark.range(MAX_SETTINGS_ROWS + 1))

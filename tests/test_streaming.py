@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,7 @@ from starledger.functions.times import whole_seconds
 from starledger.plain_sql import plain_sql
 from starledger.sources.inputs import read_input
 from starledger.streaming import jobs
-from starledger.streaming.changelog import Totals, Winners
-from starledger.streaming.sources import replay, watch_snapshot_folder, watch_table
+from starledger.streaming.sources import forward_snapshot_folder, replay, watch_table
 from tests.builders import as_arrow, at, catalog, frame, page, read_rows, snapshot, snapshot_file, url
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_connection, values
 
@@ -25,9 +25,10 @@ class Inbox:
         self.folder.mkdir()
         self.stream = watch_table(spark, str(self.folder), table)
 
-    def deliver(self, rows):
+    def deliver(self, rows, days_old=0):
         hidden = self.folder / ".arriving"
         pq.write_table(as_arrow(rows, self.table), hidden)
+        os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
         hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return self.stream
 
@@ -52,7 +53,7 @@ def lose_the_checkpoint_of_the_next_batch(job, stream, monkeypatch):
         ("stream_current_state", jobs.TrackCurrentState, "repo_snapshots", "current"),
         ("stream_monthly_totals", jobs.TrackMonthlyTotals, "repo_snapshots", "totals"),
         ("stream_language_summary", jobs.TrackLanguageSummary, "repo_snapshots", "summary"),
-        ("stream_land_responses", jobs.LandResponses, "fetch_responses", "index"),
+        ("stream_land_responses", jobs.LandResponses, "fetch_responses", "landing"),
         ("stream_catalog_discovery", jobs.GrowCatalog, "search_pages", "catalog"),
         ("stream_fetch_failures", jobs.WatchFetches, "fetch_responses", "hours"),
     ],
@@ -78,17 +79,18 @@ def test_shuffled_arrival_with_restarts(
     if kind is jobs.LandResponses:
         result = result.withColumn("fetched_at", whole_seconds("fetched_at"))
         assert job.landing.documents().groupBy("response_id").count().where("count > 1").isEmpty()
+        assert job.landing.table.read().count() == job.landing.receipts().count()
     if kind is jobs.GrowCatalog:
-        added = job.catalog.lines().where(F.col("line_no") > job.catalog.log.at(1).notes["lines"])
+        added = job.catalog.lines().where(F.col("line_no") > job.catalog.hand_kept_size())
         assert sorted(values(added.select("url"))) == sorted(expected["url"].to_pylist())
     assert_same_rows(result.select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("batches", [1, 5])
-def test_a_table_of_many_files_is_replayed_in_place(spark, small_dir, tmp_path, batches):
-    read_input(spark, small_dir, "repo_snapshots").repartition(10).write.parquet(f"{tmp_path}/repo_snapshots.parquet")
+@pytest.mark.parametrize(("bytes_per_batch", "batches"), [(2**30, 1), (1, 5)])
+def test_a_table_of_many_files_is_replayed_in_place(spark, small_dir, tmp_path, bytes_per_batch, batches):
+    read_input(spark, small_dir, "repo_snapshots").repartition(5).write.parquet(f"{tmp_path}/repo_snapshots.parquet")
     job = jobs.TrackMonthlyTotals(spark, f"{tmp_path}/job")
-    result = job.run(replay(spark, str(tmp_path), "repo_snapshots", batches, job.columns))
+    result = job.run(replay(spark, str(tmp_path), "repo_snapshots", bytes_per_batch))
     assert_matches_sql(result, sql_connection(small_dir), plain_sql("stream_monthly_totals"))
     assert job.totals.log.head().number == batches
 
@@ -125,22 +127,29 @@ def test_a_page_waits_for_the_pages_before_it(spark, tmp_path):
 
 def test_whole_files_are_loaded_as_they_appear_however_old(spark, tmp_path):
     job = jobs.LoadHistory(spark, f"{tmp_path}/job")
-    for name, fetched in {"a/new": "2026-04-20T10:00:00", "a/late": "2026-01-05T10:00:00"}.items():
+    for name, fetched in {"a/new": "2026-04-20T10:00:00", "_x/late": "2026-01-05T10:00:00"}.items():
         file = snapshot_file(name, fetched)
         (tmp_path / "raw" / file["file_path"]).parent.mkdir(parents=True)
         (tmp_path / "raw" / file["file_path"]).write_text(file["content"])
         os.utime(tmp_path / "raw" / file["file_path"], (at(fetched).timestamp(),) * 2)
-        job.run(watch_snapshot_folder(spark, f"{tmp_path}/raw"))
-    assert rows_of(job.history.resolved(), "meta_full_name") == [("a/late",), ("a/new",)]
-
-
-def test_compaction_changes_neither_winners_nor_totals(spark, tmp_path):
-    winners = Winners(spark, f"{tmp_path}/winners", ["key"], [F.desc("amount")], compact_every=2)
-    totals = Totals(f"{tmp_path}/totals", winners, {"everything": F.lit(1)}, {"amount": F.col("amount")})
-    for key, amount in [(1, 5), (2, 1), (1, 7), (1, 6), (2, 3)]:
-        winners.offer(frame(spark, "key int, amount int", [{"key": key, "amount": amount}]))
-        if key == 2:
-            totals.catch_up()
-    assert rows_of(winners.read()) == [(1, 7), (2, 3)]
-    assert rows_of(totals.read()) == [(1, 2, 10)]
-    assert len(winners.table.log.head().folders) == 2
+        forward_snapshot_folder(spark, f"{tmp_path}/raw", f"{tmp_path}/inbox")
+        job.run(watch_table(spark, f"{tmp_path}/inbox", "snapshot_files"))
+    assert rows_of(job.history.read(), "meta_full_name") == [("_x/late",), ("a/new",)]
+
+
+def test_a_month_old_file_is_counted_and_touches_only_its_own_state(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackLanguageSummary(spark, f"{tmp_path}/job")
+    job.run(inbox.deliver([snapshot(f"a/{number}", stars=1) for number in range(50)]))
+    query = job.start(inbox.deliver([snapshot("b/late", stars=100)], days_old=30))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (51, 1)
+    assert rows_of(job.result(), "repo_count", "total_stars") == [(51, 150)]
+
+
+def test_compaction_changes_no_current_row(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackCurrentState(spark, f"{tmp_path}/job")
+    for day in (1, 2):
+        job.run(inbox.deliver([snapshot("a/a", f"2026-04-0{day}", day)]))
+    job.compact()
+    assert rows_of(job.current.read(), "stargazers_count") == rows_of(job.result(), "stargazers_count") == [(2,)]
