@@ -12,11 +12,11 @@ No task holds more than two blocks of a list, and no list is cut short.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,11 +25,13 @@ from starledger.llm.minhash import Similarity
 from starledger.llm.workers import borders_of, prepare_workers, runs_of, unpack
 from starledger.operators.graphs import connected_components
 from starledger.operators.joins import look_up
+from starledger.operators.ranking import top_per_group
 from starledger.sources.scratch import Workspace, set_aside
 
 BLOCK_SIZE = 256
 
 _SKETCH = "set_digest binary, n_shingles long, signature array<long>, summary binary"
+_LISTS_IN_FIRST_PASS = 4
 _PAIRS_AT_ONCE = 50_000
 
 
@@ -123,7 +125,8 @@ def _components(
     posted = work.keep(texts.join(posted, "row_key").dropDuplicates(["node"]).drop("row_key"))
 
     def merge(tiled: DataFrame, first_only: bool) -> DataFrame:
-        members = F.sort_array(F.collect_list(F.struct("block", "node", "component", "n_shingles", "summary")))
+        member = F.struct("block", "node", "component", "n_shingles", "summary", *([] if first_only else ["earlier"]))
+        members = F.sort_array(F.collect_list(member))
         tiles = tiled.join(posted.drop("text"), "node").groupBy("token", "low", "high").agg(members.alias("members"))
         compare = partial(_merge_tiles, similarity=similarity, first_only=first_only)
         return tiles.where(F.size("members") > 1).mapInArrow(compare, "source long, target long")
@@ -181,15 +184,17 @@ def _dealt_into(blocks: Column) -> Column:
 
 
 def _single_blocks(postings: DataFrame, block_size: int) -> DataFrame:
-    """Every block of a list as a tile of its own."""
+    """Every block of a list as a tile of its own. A node joins its first few lists, which its near copies share."""
     block = _dealt_into(F.ceil(F.col("size") / block_size))
-    return postings.withColumns({"component": F.col("node"), "block": block, "low": block, "high": block})
+    first_lists = top_per_group(postings, ["node"], ["token"], _LISTS_IN_FIRST_PASS, "place")
+    return first_lists.withColumns({"component": F.col("node"), "block": block, "low": block, "high": block})
 
 
 def _open_block_pairs(work: Workspace, postings: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
     """Tiles of the blocks `low` and `high`, in which all members of a list meet that are not connected yet.
 
-    The largest component of a long list gets the last blocks, and those are never paired with each other.
+    The largest component of a long list gets the last blocks, and those are never paired with each other. Members
+    carry the tokens of their `earlier` lists, so that a pair is proposed only by the first list that it shares.
     """
     members = work.keep(
         postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -206,8 +211,10 @@ def _open_block_pairs(work: Workspace, postings: DataFrame, components: DataFram
     is_set_apart = is_long & (F.col("component") == F.col("largest.component"))
     front, back = F.ceil((F.col("size") - set_apart) / block_size), F.ceil(set_apart / block_size)
     partner_blocks = F.when(is_set_apart, front).otherwise(front + back)
+    earlier_lists = Window.partitionBy("node").orderBy("token").rowsBetween(Window.unboundedPreceding, -1)
     return (
         look_up(members, open_lists, "token")
+        .withColumn("earlier", F.collect_list("token").over(earlier_lists))
         .withColumn("block", F.when(is_set_apart, front + _dealt_into(back)).otherwise(_dealt_into(front)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
@@ -217,7 +224,7 @@ def _open_block_pairs(work: Workspace, postings: DataFrame, components: DataFram
 def _merge_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, first_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The pairs of each tile that may be links: all of them, or each member's first."""
+    """The pairs of each tile that may be links: each member's first, or all that no earlier list has proposed."""
     for batch in batches:
         members, tile_sizes = batch["members"].flatten(), batch["members"].value_lengths().to_numpy()
         block, node, component, sizes = (
@@ -237,10 +244,17 @@ def _merge_tiles(
             found = found[similarity.may_link(summaries, sizes, left[found], right[found])]
             if first_only:
                 found = found[np.unique(left[found], return_index=True)[1]]
+            else:
+                found = found[_are_disjoint(members.field("earlier"), left[found], right[found])]
             ends = node[left[found]], node[right[found]]
             yield pa.record_batch({"source": np.maximum(*ends), "target": np.minimum(*ends)})
 
 
+def _are_disjoint(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    as_set = cache(lambda place: frozenset(lists[place].values.to_numpy().tolist()))
+    return np.fromiter((as_set(a).isdisjoint(as_set(b)) for a, b in zip(left.tolist(), right.tolist())), bool)
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("boolean")
     def is_linked(left: pa.Array, right: pa.Array) -> pa.Array:
