@@ -78,7 +78,9 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str, b
             .withColumn("node", F.monotonically_increasing_id())
         )
         rows = work.supersede(sketches, sketches.select("row_key", "set_digest", "n_shingles"))
-        members = nodes.join(_components(work, nodes, texts, similarity, block_size), "node", "left").select(
+        postings = _prefix_postings(work, nodes, similarity)
+        nodes = work.supersede(nodes, nodes.drop("signature"))
+        members = nodes.join(_components(work, nodes, postings, texts, similarity, block_size), "node", "left").select(
             "set_digest", "doc_id", F.coalesce("component", "node").alias("component")
         )
         named = look_up(members, members.groupBy("component").agg(F.min("doc_id").alias("smallest")), "component")
@@ -117,10 +119,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(
-    work: Workspace, nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+    work: Workspace, nodes: DataFrame, postings: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
     """`node` and `component` for every node that is linked to a smaller one."""
-    postings = _prefix_postings(work, nodes, similarity)
     posted = nodes.join(postings.select("node").distinct(), "node").select("node", "row_key", "n_shingles", "summary")
     posted = work.keep(texts.join(posted, "row_key").dropDuplicates(["node"]).drop("row_key"))
 
@@ -142,7 +143,9 @@ def _components(
 
 
 def _prefix_postings(work: Workspace, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`token` (a coordinate with its value), `node` and the list's `size`, for all prefix lists of two or more nodes."""
+    """The prefix lists of two or more nodes: the `token` that names a list, its `size`, a `node` in it,
+    and that node's `collisions` with the list's first member.
+    """
 
     def post(rows: DataFrame) -> DataFrame:
         pairs = rows.select("node", F.posexplode("signature").alias("coordinate", "value"))
@@ -167,15 +170,12 @@ def _prefix_postings(work: Workspace, nodes: DataFrame, similarity: Similarity)
         .agg(F.slice(rarest_first, 1, (F.count("*") - similarity.min_matches + 1).cast("int")).alias("prefix"))
     )
     postings = work.supersede(tallies, prefixes.select("node", F.explode("prefix").alias("token")))
-    # Near copies meet in many lists with exactly the same members. One of those is enough.
-    lists = (
-        postings.groupBy("token")
-        .agg(F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all"))
-        .where("size > 1")
-        .groupBy("size", "first", "all")
-        .agg(F.min("token").alias("token"))
-    )
-    return work.supersede(postings, postings.join(lists.select("token", "size"), "token"))
+    # Near copies meet in dozens of lists with almost the same members. Lists with the same first member are united
+    # under its name, which loses no pair and leaves a group only a few.
+    firsts = postings.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
+    united = look_up(postings, firsts, "token").groupBy(F.col("first").alias("token"), "node")
+    united = work.supersede(postings, united.agg(F.count("*").alias("collisions")))
+    return work.supersede(united, look_up(united, united.groupBy("token").agg(F.count("*").alias("size")), "token"))
 
 
 def _dealt_into(blocks: Column) -> Column:
@@ -184,9 +184,9 @@ def _dealt_into(blocks: Column) -> Column:
 
 
 def _single_blocks(postings: DataFrame, block_size: int) -> DataFrame:
-    """Every block of a list as a tile of its own. A node joins its first few lists, which its near copies share."""
+    """Every block of a list as a tile of its own. A node joins the few lists in which it has the most collisions."""
     block = _dealt_into(F.ceil(F.col("size") / block_size))
-    first_lists = top_per_group(postings, ["node"], ["token"], _LISTS_IN_FIRST_PASS, "place")
+    first_lists = top_per_group(postings, ["node"], [F.desc("collisions"), "token"], _LISTS_IN_FIRST_PASS, "place")
     return first_lists.withColumns({"component": F.col("node"), "block": block, "low": block, "high": block})
 
 
