@@ -208,7 +208,9 @@ def field_paths(record: Column) -> Column:
 
     def below(parents: Column, depth: int) -> Column:
         level = F.flatten(F.transform(parents, children))
-        return level["path"] if depth == 1 else let(level, lambda nodes: F.concat(nodes["path"], below(nodes, depth - 1)))
+        if depth == 1:
+            return level["path"]
+        return let(level, lambda nodes: F.concat(nodes["path"], below(nodes, depth - 1)))
 
     return F.sort_array(F.array_distinct(below(F.array(node(F.lit(None).cast("string"), record)), PATH_DEPTH)))
 

@@ -11,8 +11,8 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and how often to use each, so that the demands are met with nearly the fewest bins.
 
-    The revised simplex method starts from patterns of one size each. A knapsack over its dual prices offers the patterns
-    that enter next. The best one's worth also bounds the optimum, which says when the relative `gap` is reached.
+    The revised simplex method starts from patterns of one size each. A knapsack over its dual prices offers the
+    patterns that enter next. The best one's worth also bounds the optimum, and so tells when the `gap` is reached.
     """
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))

@@ -121,7 +121,9 @@ def _wordings() -> Iterator[tuple[str, str]]:
     for license_id, text in TEXTS.items():
         titles = ["", *NAMES[license_id], *(f"The {name}" for name in NAMES[license_id])]
         yield from ((license_id, f"{title}\n{text}") for title in titles)
-    openings = [f"{subject} {verb} under {article}" for subject in _SUBJECTS for verb in _VERBS for article in _ARTICLES]
+    openings = [
+        f"{subject} {verb} under {article}" for subject in _SUBJECTS for verb in _VERBS for article in _ARTICLES
+    ]
     for license_id, names in NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         yield from ((license_id, f"{opening} {name}") for opening in openings for name in (license_id, *names))

@@ -68,7 +68,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return with_checksums(packed_pieces(documents(spark, data_dir), tokenizer_dir)).drop("ids")
 
 
-def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, target: str | None = None) -> DataFrame:
+def token_files(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, target: str | None = None
+) -> DataFrame:
     """Write the corpus as Huffman-coded ids, and describe each document as it is read back."""
     target = target or scratch_path(spark, "tokens")
     encoder = TextEncoder.from_file(spark, vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
@@ -118,7 +120,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed with the byte-level vocabulary."""
-    return pack_documents(docs, TextEncoder.from_file(docs.sparkSession, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir)))
+    encoder = TextEncoder.from_file(docs.sparkSession, vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    return pack_documents(docs, encoder)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ class SecretRule:
         )
 
         def finding(secret: Column, end: Column) -> Column:
-            return F.struct(F.lit(self.version).alias("rule"), (end - F.length(secret)).alias("start"), end.alias("end"))
+            return F.struct(
+                F.lit(self.version).alias("rule"), (end - F.length(secret)).alias("start"), end.alias("end")
+            )
 
         found = F.zip_with(secrets, running_totals(strides), finding)
         long_enough = F.filter(found, lambda span: span["end"] - span["start"] >= self.min_length)

@@ -93,7 +93,9 @@ class TextEncoder:
             ids = np.array(self._separating.encode(joined, add_special_tokens=False).ids, np.int64)
             between, data = np.flatnonzero(ids == separator_id).tolist(), ids.astype(self.dtype).tobytes()
             if len(between) == len(some) - 1:
-                yield from (data[(start + 1) * width : end * width] for start, end in pairwise([-1, *between, len(ids)]))
+                yield from (
+                    data[(start + 1) * width : end * width] for start, end in pairwise([-1, *between, len(ids)])
+                )
             else:
                 yield from (self._at_once(segment.decode()) for segment in some)
 

@@ -51,16 +51,18 @@ def top_k(
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's k best candidates, for integer vectors.
 
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector or component take no
-    part. Shorter vectors, also empty ones, are padded with zeros. A repeated query id is answered once, for its greatest
-    vector, while each candidate row counts by itself. An empty side gives no rows, and other columns are ignored.
-    Scores are exact and must fit 64 bits. `lists` and `components_per_block` change no result.
+    part. Shorter vectors, also empty ones, are padded with zeros. A repeated query id is answered once, for its
+    greatest vector, while each candidate row counts by itself. An empty side gives no rows, and other columns are
+    ignored. Scores are exact and must fit 64 bits. `lists` and `components_per_block` change no result.
     """
     spark = queries.sparkSession
     prepare_workers(spark)
 
     def usable(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.where(F.col(vec_id).isNotNull())
-        rows = rows.select(F.col(vec_id).cast("long").alias(name), once(F.col(vector).cast("array<long>")).alias("vector"))
+        rows = rows.select(
+            F.col(vec_id).cast("long").alias(name), once(F.col(vector).cast("array<long>")).alias("vector")
+        )
         return rows.where(F.forall("vector", lambda x: x.isNotNull()))
 
     def blocks_for(rows: DataFrame) -> int:
@@ -71,9 +73,9 @@ def top_k(
     candidates = usable(candidates, "vec_id")
     blocks = blocks_for(queries)
     shards = max(blocks_for(candidates), math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / blocks))
-    # Rows are dealt in turn and stored, so that copies of one row spread out and a retried task sees the same shard.
-    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
-    candidates = set_aside(candidates.withColumn("shard", turn)).withColumn("block", _each_of(blocks))
+    # Rows are dealt by their place and stored, so that copies spread out and a retried task sees the same shard.
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
+    candidates = set_aside(candidates.withColumn("shard", shard)).withColumn("block", _each_of(blocks))
 
     def on_every_shard(asked: DataFrame, choose: Callable) -> DataFrame:
         asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))

@@ -180,7 +180,9 @@ def _vectors(docs: DataFrame, features: np.ndarray) -> DataFrame:
         rows, found, values = _count_features(texts, features)
         borders = borders_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
         cells = np.searchsorted(features, found).astype(np.int32), values.astype(np.float32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(borders, each) for each in cells], ["columns", "values"])
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(borders, each) for each in cells], ["columns", "values"]
+        )
 
     return docs.withColumn("vector", vector("text")).select("*", "vector.*").drop("text", "vector")
 

@@ -15,7 +15,9 @@ MIT = TEXTS["MIT"]
 # The copyright holders are made up.
 CASES = {
     "verbatim": (MIT, "MIT", ["MIT"]),
-    "title and copyright": (f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Ada Example\r\n\r\n{MIT}", "MIT", ["MIT"]),
+    "title and copyright": (
+        f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Ada Example\r\n\r\n{MIT}", "MIT", ["MIT"]
+    ),
     "case and spelling": (MIT.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "), "MIT", ["MIT"]),
     "wrapped in a comment": (textwrap.indent(textwrap.fill(MIT, 18, break_long_words=False), " * "), "MIT", ["MIT"]),
     "other list marks": (

@@ -30,7 +30,9 @@ def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
 
 def test_remembered_words_give_the_ids_of_whole_texts(byte_encoder, word_encoder):
     chance = random.Random(1)
-    parts = [*"    \n\t\r\x1c\x85\u00a0\u3000\u0301", *"aΣİé×,\U0010fffe", "'s", "'", "7", ".", "the", "中", "<|endoftext|>"]
+    parts = [
+        *"    \n\t\r\x1c\x85\u00a0\u3000\u0301", *"aΣİé×,\U0010fffe", "'s", "'", "7", ".", "the", "中", "<|endoftext|>"
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(3_000)]
     texts += [f"a{character}. {character}\n\n{character}  b" for character in map(chr, range(0x900))]
     for encoder, vocabulary in ((byte_encoder, queries.BYTE_VOCABULARY), (word_encoder, queries.WORD_VOCABULARY)):

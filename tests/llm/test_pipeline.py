@@ -28,7 +28,9 @@ def test_each_decision_takes_effect(spark, data_dir):
     for name, stage in filters:
         before, docs = docs, set_aside(stage(spark, docs, data_dir))
         assert docs.dtypes == before.dtypes
-        dropped[name] = Counter(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
+        dropped[name] = Counter(
+            row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()
+        )
     assert dropped == {
         "quality_rules": Counter([1, 2, 3, 4, 7, 7, -8, 9, 101]),
         "toxicity": Counter([102]),

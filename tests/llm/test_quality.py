@@ -55,7 +55,9 @@ def test_limits_are_inclusive_and_filtering_keeps_rows_whole(spark):
     def with_repeats(n_others: int) -> str:
         return f"{prose(1, 15)} {prose(2, n_others)} {prose(1, 15)}"
 
-    docs = corpus(spark, [(1, prose(1, 20)), (1, prose(1, 20)), (2, with_repeats(70)), (3, with_repeats(69)), (4, None)])
+    docs = corpus(
+        spark, [(1, prose(1, 20)), (1, prose(1, 20)), (2, with_repeats(70)), (3, with_repeats(69)), (4, None)]
+    )
     assert bag(quality.keep_passing(docs)) == bag(docs.where("doc_id < 3"))
 
 
