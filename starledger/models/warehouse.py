@@ -50,8 +50,9 @@ class Warehouse(TableSet):
             current = without_arrival(latest_per_repository(stack([changed, self.tables()["current_state"]])))
 
         def store_trend() -> None:
-            rows = models["repo_trend_monthly"]
-            stored = trend.replace_partitions(rows, months, previous_trend) if months or not built_from else previous_trend
+            rows, stored = models["repo_trend_monthly"], previous_trend
+            if months or not built_from:
+                stored = trend.replace_partitions(rows, months, previous_trend)
             draft.link("repo_trend_monthly", trend, stored, rows.columns)
 
         with self.replacing() as draft:

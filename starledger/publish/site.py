@@ -37,7 +37,7 @@ POINTER_FILE = "current.json"
 
 @dataclass(frozen=True)
 class Limits:
-    """The guards of an export. There are no caps unless some are given, and `growth` of None turns the growth guard off."""
+    """The guards of an export. Caps apply only if given, and `growth` of None turns the growth guard off."""
 
     caps: audit.Caps = audit.NO_CAPS
     growth: audit.GrowthLimits | None = audit.SITE_GROWTH
@@ -305,7 +305,8 @@ def _document_entry(name: str, text: str) -> dict[str, Any]:
 def _fingerprints(build: Build) -> dict[str, dict[str, Any]]:
     """One manifest entry per dataset, from the files on disk."""
     below_build = F.substr("file_path", F.lit(len(build.folder / "") + 1))
-    parts = build.files().withColumn("path", F.substring_index(below_build, "/", 1)).where(F.col("path").endswith(".csv"))
+    parts = build.files().withColumn("path", F.substring_index(below_build, "/", 1))
+    parts = parts.where(F.col("path").endswith(".csv"))
     return {entry.path: entry.asDict() for entry in manifests.fingerprint_datasets(parts).collect()}
 
 

@@ -45,7 +45,8 @@ def write_ordered_csv(
     measured = sliced.groupBy(SLICE).agg(F.struct(F.count("*"), F.count("_line"), F.sum(size)))
     slices = dict(measured.collect())
     if not slices:
-        Folder(rows.sparkSession, f"{path}/{part_name(records_before)}").create_text("part-00000.txt", header + _LINE_END)
+        only_part = Folder(rows.sparkSession, f"{path}/{part_name(records_before)}")
+        only_part.create_text("part-00000.txt", header + _LINE_END)
         return 0
     counts, with_text, sizes = zip(*(slices.get(number, (0, 0, 0)) for number in range(max(slices) + 1)))
     if with_text != counts:
@@ -101,11 +102,14 @@ def read_ordered_csv(spark: SparkSession, paths: Sequence[str], schema: str, num
     A header other than the schema's, or a value that is not of its type, fails the job that reads it.
     """
     # With a stated line end, Spark leaves the line breaks inside quotes as they are.
-    records = csv_reader(spark, lineSep=_LINE_END, mode="FAILFAST", enforceSchema=False).schema(schema).load(list(paths))
+    reader = csv_reader(spark, lineSep=_LINE_END, mode="FAILFAST", enforceSchema=False)
+    records = reader.schema(schema).load(list(paths))
     if not numbered:
         return records
     place = F.row_number().over(Window.partitionBy(_PART).orderBy("_arrival"))
-    located = records.withColumns({_PART: _records_before("_metadata.file_path"), "_arrival": F.monotonically_increasing_id()})
+    located = records.withColumns(
+        {_PART: _records_before("_metadata.file_path"), "_arrival": F.monotonically_increasing_id()}
+    )
     return located.select((F.col(_PART) + place).alias("record_no"), *records.columns)
 
 

@@ -104,7 +104,9 @@ class TrackCurrentState(StreamJob):
         self.current.append(rows, batch)
 
     def result(self) -> DataFrame:
-        return first_per_key(self.current.read(), ["meta_full_name"], [F.desc("meta_fetched_at"), F.desc("snapshot_id")])
+        return first_per_key(
+            self.current.read(), ["meta_full_name"], [F.desc("meta_fetched_at"), F.desc("snapshot_id")]
+        )
 
     def compact(self) -> None:
         """Store one row per repository. Call it between runs."""
@@ -160,7 +162,9 @@ class LandResponses(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataFrame:
         successes = fetch.successes(stream).withColumn("run_month", run_month("run_date"))
-        return winner_changes(successes, SNAPSHOT_KEY, -F.unix_micros("fetched_at"), -F.col("response_id"), retract=False)
+        return winner_changes(
+            successes, SNAPSHOT_KEY, -F.unix_micros("fetched_at"), -F.col("response_id"), retract=False
+        )
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
         self.landing.land(rows, batch)

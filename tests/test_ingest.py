@@ -256,7 +256,9 @@ def test_a_folder_of_whole_files_can_be_loaded(spark, tmp_path):
         (root / file["file_path"]).parent.mkdir(parents=True)
         (root / file["file_path"]).write_text(file["content"])
     history = queries.load_snapshot_history(spark, str(tmp_path), folder=str(root))
-    assert rows_of(history, "meta_full_name", "stargazers_count") == [(".y/f", 4), ("_x/e", 3), ("a/b%20c", 1), ("a/d", 2)]
+    assert rows_of(history, "meta_full_name", "stargazers_count") == [
+        (".y/f", 4), ("_x/e", 3), ("a/b%20c", 1), ("a/d", 2)
+    ]
 
 
 def staged(spark, *rows):

@@ -272,7 +272,8 @@ def test_two_builds_are_compared_record_by_record(spark, tmp_path):
         models = narrow_models(spark, 0) | {TREND.name: trend}
         return Site(spark, str(tmp_path), datasets).export(models, run_date=RUN_DATE, tests_passed=True).build
 
-    old, new = publish(("", 1, None), ("gone", 2, 0), ("same", 3, 0)), publish(("", 4, 0), ("new", 5, 0), ("same", 3, 0))
+    old = publish(("", 1, None), ("gone", 2, 0), ("same", 3, 0))
+    new = publish(("", 4, 0), ("new", 5, 0), ("same", 3, 0))
     assert rows_of(compare_builds(old, new, datasets).drop("dataset")) == [
         ("2026-04-01 ", "changed", "stargazers_count,forks_count", 1, 4),
         ("2026-04-01 gone", "removed", None, 2, None),
