@@ -73,25 +73,35 @@ class UnigramModel:
 
         @F.arrow_udf("array<int>")
         def piece_ids(texts: pa.Array) -> pa.Array:
-            ids, borders = unpack(shared.value._memo.encode(texts), "<i4")
-            return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+            return shared.value.encode_batch(texts)
 
-        return piece_ids(F.when(as_column(text) != "", F.concat(F.lit(" "), text)).otherwise(""))
+        return piece_ids(text_or_empty(text))
 
     def decode(self, spark: SparkSession, ids: ColumnOrName) -> Column:
         """The text of an array of ids. Null, control and unknown ids give nothing, and broken bytes give U+FFFD."""
         prepare_workers(spark)
-        surfaces, nothing = self._surfaces, len(self._surfaces) - 1
+        shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("string")
         def piece_text(lists: pa.Array) -> pa.Array:
-            numbers = lists.flatten().fill_null(nothing).to_numpy()
-            data, borders = unpack(surfaces.take(np.minimum(numbers.view(np.uint32), nothing)), np.uint8)
-            texts = pack(data, borders[borders_of(pc.list_value_length(lists).fill_null(0).to_numpy())]).to_pylist()
-            return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts], pa.string())
+            return shared.value.decode_batch(lists)
 
         return piece_text(as_column(ids).cast("array<int>"))
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """What `encode` does with each batch of non-null texts."""
+        marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        ids, borders = unpack(self._memo.encode(marked), "<i4")
+        return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """What `decode` does with each batch."""
+        nothing = len(self._surfaces) - 1
+        numbers = lists.flatten().fill_null(nothing).to_numpy()
+        data, borders = unpack(self._surfaces.take(np.minimum(numbers.view(np.uint32), nothing)), np.uint8)
+        texts = pack(data, borders[borders_of(pc.list_value_length(lists).fill_null(0).to_numpy())]).to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts], pa.string())
+
     @cached_property
     def _memo(self) -> SegmentMemo:
         return SegmentMemo(
@@ -126,9 +136,15 @@ def encode_documents(docs: DataFrame, model: UnigramModel, doc_id: str = "doc_id
     Every row gives one row, also a repeated one or one without an id, so no rows give no rows. A null text is empty and
     has no ids. Texts of any length are encoded whole, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    encoded = docs.select(
-        F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"), once(model.encode(spark, text)).alias("ids")
-    )
-    round_trip = model.decode(spark, "ids") == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+    prepare_workers(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    # Both directions run in one function, so a task has one Python worker and the ids cross to the JVM once.
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode_batch(ids), texts)], ["ids", "round_trip"])
+
+    encoded = docs.select(F.col(doc_id).alias("doc_id"), there_and_back(text_or_empty(text)).alias("encoded"))
+    n_tokens = F.size("encoded.ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
