@@ -36,14 +36,16 @@ _TYPICAL_WORDS = 200
 class Training:
     """How the classifier is fitted.
 
-    Features are chosen by their counts in all documents. The weights are then fitted in one process on a sample of at
-    most `max_confirmed` confirmed and `max_unlabelled` unlabelled documents, reduced to the `max_features` chosen.
+    Features are chosen by their counts in all documents, which must be `min_odds` times likelier for a toxic feature
+    than for a neutral one. The weights are then fitted in one process on a sample of at most `max_confirmed` confirmed
+    and `max_unlabelled` unlabelled documents, reduced to the `max_features` chosen.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 60_000
     max_features: int = 2_000
-    sparsity: float = 0.01
+    min_odds: float = 20.0
+    sparsity: float = 0.003
     steps: int = 300
     learning_rate: float = 0.3
 
@@ -105,7 +107,7 @@ def train_toxicity(
     marks = F.broadcast(spark.createDataFrame(sampled).withColumn("is_confirmed", F.lit(True)))
     marked = docs.join(marks, "doc_id", "left").fillna({"is_confirmed": False})
     n_docs = docs.count()
-    features = _telling_features(marked, len(sampled) / n_docs, prior, training.max_features)
+    features = _telling_features(marked, len(sampled) / n_docs, prior, training)
 
     is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_docs)) < training.max_unlabelled
     vectors = _vectors(marked.withColumn("is_drawn", is_drawn).where("is_confirmed or is_drawn"), features)
@@ -144,7 +146,7 @@ def fit_weights(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, most: int) -> np.ndarray:
+def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, training: Training) -> np.ndarray:
     """The features whose documents are confirmed as often as toxic ones are, rather than as often as any document."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +167,9 @@ def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, m
         .mapInArrow(count, "feature long, others int, confirmed int")
         .groupBy("feature")
         .agg((F.sum("confirmed") * float(for_it) - F.sum("others") * float(against_it)).alias("log_odds"))
-        .where("log_odds > 0")
+        .where(F.col("log_odds") > float(np.log(training.min_odds)))
         .orderBy(F.desc("log_odds"), "feature")
-        .limit(most)
+        .limit(training.max_features)
     )
     return np.sort(chosen.toArrow()["feature"].to_numpy())
 
