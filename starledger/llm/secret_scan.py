@@ -16,6 +16,7 @@ from starledger.functions import let, once
 from starledger.llm.columns import excerpts, running_totals, text_or_empty
 from starledger.operators.joins import look_up
 from starledger.sources.commits import CommitLog
+from starledger.sources.scratch import Workspace
 
 _ENTRY_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule string, start bigint, end bigint>>"
 
@@ -127,17 +128,29 @@ class BlobLedger:
         return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
     def _scan_unseen(self, blobs: DataFrame) -> None:
-        head = self._log.head()
+        texts, versions = blobs.dropDuplicates(["blob"]), F.lit([rule.version for rule in self.rules])
+        if not self._log.head().folders:
+            self._record(texts.withColumn("rules", versions))
+            return
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        missing = F.array_except(F.lit([rule.version for rule in self.rules]), F.coalesce("seen", F.array()))
-        unseen = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left").withColumn("rules", missing)
+        missing = F.array_except(versions, F.coalesce("seen", F.array())).alias("rules")
+        addresses = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", missing)
+        with Workspace(self.spark) as work:
+            # Stored, the work list has a known size. Spark applies a short one at the scan, so that old texts are never
+            # shuffled, and a long one after the copies are gone, so that no blob is hot.
+            pending = work.keep(addresses.where(F.size("rules") > 0))
+            if not pending.isEmpty():
+                self._record(texts.join(pending.select("blob"), "blob", "left_semi").join(pending, "blob"))
+
+    def _record(self, unseen: DataFrame) -> None:
+        """Apply to each `text` the versions in its `rules`, and commit what they find."""
         findings = (
             F.when(F.array_contains("rules", rule.version), rule.findings(F.col("text"))).otherwise(F.array())
             for rule in self.rules
         )
+        head = self._log.head()
         folder = f"scan_{head.next_label()}"
-        entries = unseen.where(F.size("rules") > 0).select("blob", "rules", F.concat(*findings).alias("findings"))
-        entries.write.parquet(self._log.root / folder)
+        unseen.select("blob", "rules", F.concat(*findings).alias("findings")).write.parquet(self._log.root / folder)
         self._log.commit(head, [*head.folders, folder])
 
     def _spans_by_blob(self) -> DataFrame:
