@@ -48,16 +48,22 @@ def find_near_duplicates(
     and are linked with nothing. A row without an id is linked like any other, but names a component only if no row of
     it has an id. Texts of any length count whole, and other columns are ignored. `block_size` changes no result.
     """
-    return _classify(docs, similarity, doc_id, text, block_size).drop("row_key")
+    return _classify(docs, similarity, doc_id, text, block_size).drop("row_key", "component")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The kept rows with all their columns. Of rows with the same id and text, one stays."""
-    kept = _classify(docs, similarity, doc_id, text, BLOCK_SIZE).where("kept").select("row_key")
+    """One row of each group, with all its columns: that of the smallest id.
+
+    Where several texts of a group have that id, or none has any, a hash of the text decides. Texts without words are
+    in no group and all stay. Of rows with the same id and text, one stays.
+    """
+    kept = _classify(docs, similarity, doc_id, text, BLOCK_SIZE).where("kept")
+    ungrouped = F.when(F.col("component").isNull(), F.col("row_key"))
+    keepers = kept.groupBy("component", ungrouped).agg(F.min("row_key").alias("row_key")).select("row_key")
     rows = docs.select(_row_key(doc_id, text), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["row_key"]).join(kept.distinct(), "row_key", "left_semi").select("row.*")
+    return rows.dropDuplicates(["row_key"]).join(keepers, "row_key", "left_semi").select("row.*")
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -87,8 +93,9 @@ def _classify(docs: DataFrame, similarity: Similarity, doc_id: str, text: str, b
         own_id = F.col("row_key.doc_id")
         component_id = F.coalesce("smallest", own_id)
         return set_aside(
-            rows.join(named.select("set_digest", "smallest").hint("rebalance"), "set_digest", "left").select(
+            look_up(rows, named.drop("doc_id"), "set_digest", "left").select(
                 "row_key",
+                "component",
                 own_id,
                 "n_shingles",
                 component_id.alias("component_id"),

@@ -77,6 +77,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(drop_near_duplicates(corpus(spark, documents))) == bag(corpus(spark, stays))
 
 
+def test_a_group_keeps_one_row_even_if_its_ids_are_equal_or_null(spark):
+    texts = {key: prose(seed, 200) for seed, key in enumerate((1, None))}
+    groups = [(key, f"{text} {ending}") for key, text in texts.items() for ending in ("first", "second", "third")]
+    strangers = [(1, prose(5, 200)), (None, prose(6, 200)), (None, None)]
+    kept = drop_near_duplicates(corpus(spark, [*groups, *strangers]))
+    assert bag(kept, "doc_id") == {(1,): 2, (None,): 3}
+    assert bag(kept, "doc_id", "text").keys() >= set(strangers)
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(corpus(spark, [])).isEmpty()
 
