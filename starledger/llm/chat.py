@@ -161,7 +161,8 @@ def format_chats(
     # Stored, the table of schemas has a known size, so Spark broadcasts it exactly when it is small.
     schemas = set_aside(schema_census(records, layouts, record).select("fingerprint", "layout"))
     parsed = records.select(F.col(conv_id).alias("conv_id"), F.try_parse_json(record).alias("record"))
-    marked = parsed.select("*", once(_fingerprint(field_paths(F.col("record")))).alias("fingerprint"))
+    paths = field_paths(F.col("record"), _depth_for(layouts))
+    marked = parsed.select("*", once(_fingerprint(paths)).alias("fingerprint"))
     turns = F.coalesce(*(F.when(F.col("layout") == layout.name, layout.turns(F.col("record"))) for layout in layouts))
     return (
         marked.join(schemas, "fingerprint", "left")
@@ -175,7 +176,7 @@ def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, recor
     paths = F.col("paths")
     fitting = (F.when(F.size(F.array_except(F.lit(layout.required), paths)) == 0, layout.name) for layout in layouts)
     return (
-        records.groupBy(field_paths(F.try_parse_json(record)).alias("paths"))
+        records.groupBy(field_paths(F.try_parse_json(record), _depth_for(layouts)).alias("paths"))
         .agg(F.count("*").alias("n_records"))
         .select(_fingerprint(paths).alias("fingerprint"), "paths", "n_records", F.coalesce(*fitting).alias("layout"))
     )
@@ -191,8 +192,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(keyed))["said"].alias("turns"))
 
 
-def field_paths(record: Column) -> Column:
-    """The sorted, distinct paths in a variant, such as `messages[].role`, of up to `PATH_DEPTH` steps."""
+def field_paths(record: Column, steps: int = PATH_DEPTH) -> Column:
+    """The sorted, distinct paths in a variant, such as `messages[].role`, of up to so many `steps`."""
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
@@ -212,7 +213,13 @@ def field_paths(record: Column) -> Column:
             return level["path"]
         return let(level, lambda nodes: F.concat(nodes["path"], below(nodes, depth - 1)))
 
-    return F.sort_array(F.array_distinct(below(F.array(node(F.lit(None).cast("string"), record)), PATH_DEPTH)))
+    return F.sort_array(F.array_distinct(below(F.array(node(F.lit(None).cast("string"), record)), steps)))
+
+
+def _depth_for(layouts: Sequence[Layout]) -> int:
+    """`PATH_DEPTH`, or more where a layout is recognised by a longer path."""
+    required = (path for layout in layouts for path in layout.required)
+    return max(PATH_DEPTH, *(1 + path.count(".") + path.count("[]") for path in required))
 
 
 def _fingerprint(paths: Column) -> Column:

@@ -66,6 +66,13 @@ def test_a_fingerprint_depends_on_paths_alone(spark):
     assert len({row["fingerprint"] for row in census}) == 2
 
 
+def test_a_layout_may_lie_at_any_depth(spark):
+    layout = MessageLayout("wrapped", "log.request.body.messages", "author.role", "text")
+    record = {"log": {"request": {"body": {"messages": [{"author": {"role": "user"}, "text": "Q"}]}}}}
+    [row] = dicts(format_chats(records(spark, [record]), layouts=[layout]))
+    assert (row["layout"], pairs(row["turns"])) == ("wrapped", [("user", "Q")])
+
+
 def test_an_own_layout_with_repeated_rows_and_null_ids(spark):
     layout = MessageLayout("thread", "thread.posts", "by.kind", "body", roles=[("bot", "assistant")])
     record = {"thread": {"posts": [{"by": {"kind": "bot"}, "body": "A"}]}}
