@@ -24,30 +24,125 @@ FILE_KEY = ["file_id", "file_path"]
 FROM_FILES = 1
 FROM_LANDING = 2
 
-# The keys of each object in a document, in the code host's order. A key without a kind holds text.
-_META_KEYS = "entity owner repo full_name run_date fetched_at:time"
-_PAYLOAD_KEYS = """
-    id:count node_id name full_name private:flag owner:fragment html_url description fork:flag
-    url forks_url keys_url collaborators_url teams_url hooks_url issue_events_url events_url assignees_url
-    branches_url tags_url blobs_url git_tags_url git_refs_url trees_url statuses_url languages_url
-    stargazers_url contributors_url subscribers_url subscription_url commits_url git_commits_url comments_url
-    issue_comment_url contents_url compare_url merges_url archive_url downloads_url issues_url pulls_url
-    milestones_url notifications_url labels_url releases_url deployments_url
-    created_at:time updated_at:time pushed_at:time git_url ssh_url clone_url svn_url homepage
-    size:count stargazers_count:count watchers_count:count language
-    has_issues:flag has_projects:flag has_downloads:flag has_wiki:flag has_pages:flag has_discussions:flag
-    forks_count:count mirror_url:nullable archived:flag disabled:flag open_issues_count:count license:fragment
-    allow_forking:flag is_template:flag web_commit_signoff_required:flag has_pull_requests:flag
-    pull_request_creation_policy topics:list visibility forks:count open_issues:count watchers:count
-    default_branch temp_clone_token:nullable custom_properties:fragment organization:fragment
-    network_count:count subscribers_count:count
-"""
-_ACCOUNT_KEYS = """
-    login id:count node_id avatar_url gravatar_id url html_url followers_url following_url gists_url
-    starred_url subscriptions_url organizations_url repos_url events_url received_events_url
-    type user_view_type site_admin:flag
-"""
-_LICENSE_KEYS = "key name spdx_id url:nullable node_id"
+# The keys of each object in a document, in the code host's order, and the kind of value that each holds.
+_META_KEYS = {
+    "entity": "text",
+    "owner": "text",
+    "repo": "text",
+    "full_name": "text",
+    "run_date": "text",
+    "fetched_at": "time",
+}
+_PAYLOAD_KEYS = {
+    "id": "count",
+    "node_id": "text",
+    "name": "text",
+    "full_name": "text",
+    "private": "flag",
+    "owner": "fragment",
+    "html_url": "text",
+    "description": "text",
+    "fork": "flag",
+    "url": "text",
+    "forks_url": "text",
+    "keys_url": "text",
+    "collaborators_url": "text",
+    "teams_url": "text",
+    "hooks_url": "text",
+    "issue_events_url": "text",
+    "events_url": "text",
+    "assignees_url": "text",
+    "branches_url": "text",
+    "tags_url": "text",
+    "blobs_url": "text",
+    "git_tags_url": "text",
+    "git_refs_url": "text",
+    "trees_url": "text",
+    "statuses_url": "text",
+    "languages_url": "text",
+    "stargazers_url": "text",
+    "contributors_url": "text",
+    "subscribers_url": "text",
+    "subscription_url": "text",
+    "commits_url": "text",
+    "git_commits_url": "text",
+    "comments_url": "text",
+    "issue_comment_url": "text",
+    "contents_url": "text",
+    "compare_url": "text",
+    "merges_url": "text",
+    "archive_url": "text",
+    "downloads_url": "text",
+    "issues_url": "text",
+    "pulls_url": "text",
+    "milestones_url": "text",
+    "notifications_url": "text",
+    "labels_url": "text",
+    "releases_url": "text",
+    "deployments_url": "text",
+    "created_at": "time",
+    "updated_at": "time",
+    "pushed_at": "time",
+    "git_url": "text",
+    "ssh_url": "text",
+    "clone_url": "text",
+    "svn_url": "text",
+    "homepage": "text",
+    "size": "count",
+    "stargazers_count": "count",
+    "watchers_count": "count",
+    "language": "text",
+    "has_issues": "flag",
+    "has_projects": "flag",
+    "has_downloads": "flag",
+    "has_wiki": "flag",
+    "has_pages": "flag",
+    "has_discussions": "flag",
+    "forks_count": "count",
+    "mirror_url": "nullable",
+    "archived": "flag",
+    "disabled": "flag",
+    "open_issues_count": "count",
+    "license": "fragment",
+    "allow_forking": "flag",
+    "is_template": "flag",
+    "web_commit_signoff_required": "flag",
+    "has_pull_requests": "flag",
+    "pull_request_creation_policy": "text",
+    "topics": "list",
+    "visibility": "text",
+    "forks": "count",
+    "open_issues": "count",
+    "watchers": "count",
+    "default_branch": "text",
+    "temp_clone_token": "nullable",
+    "custom_properties": "fragment",
+    "organization": "fragment",
+    "network_count": "count",
+    "subscribers_count": "count",
+}
+_ACCOUNT_KEYS = {
+    "login": "text",
+    "id": "count",
+    "node_id": "text",
+    "avatar_url": "text",
+    "gravatar_id": "text",
+    "url": "text",
+    "html_url": "text",
+    "followers_url": "text",
+    "following_url": "text",
+    "gists_url": "text",
+    "starred_url": "text",
+    "subscriptions_url": "text",
+    "organizations_url": "text",
+    "repos_url": "text",
+    "events_url": "text",
+    "received_events_url": "text",
+    "type": "text",
+    "user_view_type": "text",
+    "site_admin": "flag",
+}
+_LICENSE_KEYS = {"key": "text", "name": "text", "spdx_id": "text", "url": "nullable", "node_id": "text"}
 
 # The type that each kind is parsed as. Only a variant tells a string from other JSON, and null from a missing key.
 _PARSED_AS = {
@@ -69,11 +164,10 @@ class _Field(NamedTuple):
     kind: str
 
 
-def _fields(prefix: str, parent: tuple[str, ...], keys: str) -> dict[str, _Field]:
-    entries = (entry.partition(":") for entry in keys.split())
+def _fields(prefix: str, parent: tuple[str, ...], keys: dict[str, str]) -> dict[str, _Field]:
     return {
-        prefix + key + ("_json" if kind == "fragment" else ""): _Field((*parent, key), kind or "text")
-        for key, _, kind in entries
+        prefix + key + ("_json" if kind == "fragment" else ""): _Field((*parent, key), kind)
+        for key, kind in keys.items()
     }
 
 

@@ -6,76 +6,145 @@ from starledger.publish.datasets import Dataset, Field
 from starledger.quality.rules import Rule
 from starledger.quality.snapshots import ACCEPTED_VALUES
 
-# The published columns in order. One without a type is an integer, and a question mark makes it optional.
+# The published columns in order.
 _COLUMNS = {
-    "site_kpis": """
-        snapshot_date:date generated_at:timestamp repo_count owner_count language_count topic_count
-        total_stars total_forks active_repo_count archived_repo_count""",
-    "repo_top": """
-        snapshot_date:date generated_at:timestamp popularity_rank repo_full_name:string owner_login:string
-        repo_name:string repo_url:string description:string? primary_language:string
-        stargazers_count forks_count watchers_count days_since_push? repo_popularity_score:number
-        is_archived:boolean is_fork:boolean""",
-    "repo_trend_monthly": """
-        snapshot_month:date repo_full_name:string owner_login:string repo_name:string primary_language:string
-        stargazers_count forks_count watchers_count open_issues_count repo_popularity_score:number""",
-    "owner_summary": """
-        snapshot_date:date owner_group:string repo_count total_stars avg_stars:number total_forks
-        total_watchers total_open_issues archived_repo_count active_repo_count language_count""",
-    "language_summary": """
-        snapshot_date:date language:string repo_count total_stars avg_stars:number median_stars:number
-        total_forks avg_forks:number total_watchers total_open_issues archived_repo_count stale_repo_count""",
-    "topic_summary": """
-        snapshot_date:date topic:string repo_count repo_uniq_count total_stars avg_stars:number
-        median_stars:number total_forks total_watchers archived_repo_count""",
+    "site_kpis": (
+        Field("snapshot_date", "date"),
+        Field("generated_at", "timestamp"),
+        Field("repo_count", "integer"),
+        Field("owner_count", "integer"),
+        Field("language_count", "integer"),
+        Field("topic_count", "integer"),
+        Field("total_stars", "integer"),
+        Field("total_forks", "integer"),
+        Field("active_repo_count", "integer"),
+        Field("archived_repo_count", "integer"),
+    ),
+    "repo_top": (
+        Field("snapshot_date", "date"),
+        Field("generated_at", "timestamp"),
+        Field("popularity_rank", "integer"),
+        Field("repo_full_name", "string"),
+        Field("owner_login", "string"),
+        Field("repo_name", "string"),
+        Field("repo_url", "string"),
+        Field("description", "string", is_required=False),
+        Field("primary_language", "string"),
+        Field("stargazers_count", "integer"),
+        Field("forks_count", "integer"),
+        Field("watchers_count", "integer"),
+        Field("days_since_push", "integer", is_required=False),
+        Field("repo_popularity_score", "number"),
+        Field("is_archived", "boolean"),
+        Field("is_fork", "boolean"),
+    ),
+    "repo_trend_monthly": (
+        Field("snapshot_month", "date"),
+        Field("repo_full_name", "string"),
+        Field("owner_login", "string"),
+        Field("repo_name", "string"),
+        Field("primary_language", "string"),
+        Field("stargazers_count", "integer"),
+        Field("forks_count", "integer"),
+        Field("watchers_count", "integer"),
+        Field("open_issues_count", "integer"),
+        Field("repo_popularity_score", "number"),
+    ),
+    "owner_summary": (
+        Field("snapshot_date", "date"),
+        Field("owner_group", "string"),
+        Field("repo_count", "integer"),
+        Field("total_stars", "integer"),
+        Field("avg_stars", "number"),
+        Field("total_forks", "integer"),
+        Field("total_watchers", "integer"),
+        Field("total_open_issues", "integer"),
+        Field("archived_repo_count", "integer"),
+        Field("active_repo_count", "integer"),
+        Field("language_count", "integer"),
+    ),
+    "language_summary": (
+        Field("snapshot_date", "date"),
+        Field("language", "string"),
+        Field("repo_count", "integer"),
+        Field("total_stars", "integer"),
+        Field("avg_stars", "number"),
+        Field("median_stars", "number"),
+        Field("total_forks", "integer"),
+        Field("avg_forks", "number"),
+        Field("total_watchers", "integer"),
+        Field("total_open_issues", "integer"),
+        Field("archived_repo_count", "integer"),
+        Field("stale_repo_count", "integer"),
+    ),
+    "topic_summary": (
+        Field("snapshot_date", "date"),
+        Field("topic", "string"),
+        Field("repo_count", "integer"),
+        Field("repo_uniq_count", "integer"),
+        Field("total_stars", "integer"),
+        Field("avg_stars", "number"),
+        Field("median_stars", "number"),
+        Field("total_forks", "integer"),
+        Field("total_watchers", "integer"),
+        Field("archived_repo_count", "integer"),
+    ),
 }
 
-_SNAPSHOT_IDENTITY = "meta_snapshot_month meta_owner meta_repo meta_full_name meta_fetched_at id visibility"
+_SNAPSHOT_IDENTITY = (
+    "meta_snapshot_month",
+    "meta_owner",
+    "meta_repo",
+    "meta_full_name",
+    "meta_fetched_at",
+    "id",
+    "visibility",
+)
 
-# The tests that do not follow from a dataset's columns, by model and kind. A plus joins the columns of one test.
+# The tests that do not follow from a dataset's columns, by model and kind. A test of two columns names them as a pair.
 _TESTS = {
     "staged_history": {
-        "not_null": f"{_SNAPSHOT_IDENTITY} meta_entity",
-        "accepted_values": "meta_entity private fork visibility",
+        "not_null": [*_SNAPSHOT_IDENTITY, "meta_entity"],
+        "accepted_values": ["meta_entity", "private", "fork", "visibility"],
     },
     "current_state": {
-        "not_null": _SNAPSHOT_IDENTITY,
-        "accepted_values": "private fork visibility",
-        "unique": "meta_full_name",
+        "not_null": [*_SNAPSHOT_IDENTITY],
+        "accepted_values": ["private", "fork", "visibility"],
+        "unique": ["meta_full_name"],
     },
     "repo_latest": {
-        "not_null": "meta_full_name meta_fetched_at id",
-        "accepted_values": "visibility",
-        "unique": "meta_full_name",
+        "not_null": ["meta_full_name", "meta_fetched_at", "id"],
+        "accepted_values": ["visibility"],
+        "unique": ["meta_full_name"],
     },
     "repo_health": {
-        "not_null": "meta_full_name repo_maturity_score freshness_bucket",
-        "accepted_values": "freshness_bucket",
-        "at_least": "repo_maturity_score",
-        "unique": "meta_full_name",
+        "not_null": ["meta_full_name", "repo_maturity_score", "freshness_bucket"],
+        "accepted_values": ["freshness_bucket"],
+        "at_least": ["repo_maturity_score"],
+        "unique": ["meta_full_name"],
     },
     "popularity_ranking": {
-        "not_null": "popularity_rank meta_full_name meta_fetched_at repo_popularity_score",
-        "at_least": "popularity_rank",
-        "unique": "meta_full_name",
+        "not_null": ["popularity_rank", "meta_full_name", "meta_fetched_at", "repo_popularity_score"],
+        "at_least": ["popularity_rank"],
+        "unique": ["meta_full_name"],
     },
     "language_summary": {
-        "not_null": "language repo_count total_stars snapshot_at",
-        "not_above": "archived_repo_count+repo_count",
-        "unique": "language",
+        "not_null": ["language", "repo_count", "total_stars", "snapshot_at"],
+        "not_above": [("archived_repo_count", "repo_count")],
+        "unique": ["language"],
     },
     "owner_summary": {
-        "not_null": "owner_group repo_count total_stars snapshot_at",
-        "not_above": "active_repo_count+repo_count",
-        "unique": "owner_group",
+        "not_null": ["owner_group", "repo_count", "total_stars", "snapshot_at"],
+        "not_above": [("active_repo_count", "repo_count")],
+        "unique": ["owner_group"],
     },
-    "topic_summary": {"not_null": "topic repo_count total_stars snapshot_at", "unique": "topic"},
-    "site_kpis": {"unique": "snapshot_date"},
-    "repo_top": {"unique": "snapshot_date+repo_full_name snapshot_date+popularity_rank"},
-    "repo_trend_monthly": {"unique": "snapshot_month+repo_full_name", "month_start": "snapshot_month"},
-    "publish_owner_summary": {"unique": "snapshot_date+owner_group"},
-    "publish_language_summary": {"unique": "snapshot_date+language"},
-    "publish_topic_summary": {"unique": "snapshot_date+topic"},
+    "topic_summary": {"not_null": ["topic", "repo_count", "total_stars", "snapshot_at"], "unique": ["topic"]},
+    "site_kpis": {"unique": ["snapshot_date"]},
+    "repo_top": {"unique": [("snapshot_date", "repo_full_name"), ("snapshot_date", "popularity_rank")]},
+    "repo_trend_monthly": {"unique": [("snapshot_month", "repo_full_name")], "month_start": ["snapshot_month"]},
+    "publish_owner_summary": {"unique": [("snapshot_date", "owner_group")]},
+    "publish_language_summary": {"unique": [("snapshot_date", "language")]},
+    "publish_topic_summary": {"unique": [("snapshot_date", "topic")]},
 }
 
 # What a published column of each type is tested for, and the bounds and lists other than 0 and true or false.
@@ -83,19 +152,13 @@ _TEST_OF_TYPE = {"integer": "at_least", "number": "at_least", "boolean": "accept
 _BOUNDS = {"popularity_rank": 1}
 _ACCEPTED = ACCEPTED_VALUES | {"freshness_bucket": ("unknown", "active", "warm", "stale", "cold")}
 
-
-def _field(text: str) -> Field:
-    name, _, type_name = text.removesuffix("?").partition(":")
-    return Field(name, type_name or "integer", is_required=not text.endswith("?"))
-
-
-STANDARD_DATASETS = {name: Dataset(name, tuple(map(_field, text.split()))) for name, text in _COLUMNS.items()}
+STANDARD_DATASETS = {name: Dataset(name, fields) for name, fields in _COLUMNS.items()}
 
 
-def _tests() -> Iterator[tuple[str, str, str]]:
+def _tests() -> Iterator[tuple[str, str, str | tuple[str, str]]]:
     for model, kinds in _TESTS.items():
         for kind, listed in kinds.items():
-            yield from ((model, kind, columns) for columns in listed.split())
+            yield from ((model, kind, columns) for columns in listed)
     for dataset in STANDARD_DATASETS.values():
         for field in dataset.fields:
             if field.is_required:
@@ -109,7 +172,7 @@ STANDARD_RULES = tuple(
         rule_id,
         model,
         kind,
-        columns.split("+"),
+        [columns] if isinstance(columns, str) else list(columns),
         accepted=_ACCEPTED.get(columns, ("false", "true")) if kind == "accepted_values" else None,
         bound=_BOUNDS.get(columns, 0) if kind == "at_least" else None,
     )
