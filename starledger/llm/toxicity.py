@@ -31,12 +31,15 @@ _LONGEST_WORD = 24
 _NEXT_LETTER = np.uint64(0x9E3779B97F4A7C15)
 _TYPICAL_WORDS = 200
 
+# Feature values are added up in whole units, so that their sums do not depend on the partitioning.
+_UNITS = 256
+
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    Features are chosen by their counts in all documents, which must be `min_odds` times likelier for a toxic feature
+    Features are chosen by their rates in all documents, which must be `min_odds` times likelier for a toxic feature
     than for a neutral one. The weights are then fitted in one process on a sample of at most `max_confirmed` confirmed
     and `max_unlabelled` unlabelled documents, reduced to the `max_features` chosen.
     """
@@ -123,7 +126,7 @@ def fit_weights(
 ) -> tuple[np.ndarray, float]:
     """Minimise the non-negative risk under the sigmoid loss with Adam. Rows hold sparse `columns` and `values`.
 
-    Weights stay at or above zero, so padding a toxic text with friendly words cannot cancel it.
+    Weights stay at or above zero, so no friendly word offsets an insult by more than its share of the text's length.
     """
     sample = pa.concat_tables([positive, unlabelled])
     columns, values = (sample[name].combine_chunks().flatten().to_numpy() for name in ("columns", "values"))
@@ -147,26 +150,32 @@ def fit_weights(
 
 
 def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, training: Training) -> np.ndarray:
-    """The features whose documents are confirmed as often as toxic ones are, rather than as often as any document."""
+    """The features whose documents are confirmed as often as toxic ones are, rather than as often as any document.
+
+    A document counts with the feature's value in it. A long one holds many rare words by chance, and would otherwise
+    vouch for each of them as much as a short one does for its insults.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
+        counts = np.zeros((2, 1 << _FEATURE_BITS), np.int64)
         for batch in batches:
-            rows, features, _ = _count_features(batch["text"])
+            rows, features, values = _count_features(batch["text"])
+            units = np.ceil(values * _UNITS).astype(np.int64)
             is_confirmed = batch["is_confirmed"].to_numpy(zero_copy_only=False)[rows]
-            np.add.at(counts[0], features[~is_confirmed], np.int32(1))
-            np.add.at(counts[1], features[is_confirmed], np.int32(1))
+            np.add.at(counts[0], features[~is_confirmed], units[~is_confirmed])
+            np.add.at(counts[1], features[is_confirmed], units[is_confirmed])
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "others": counts[0, seen], "confirmed": counts[1, seen]})
 
     if_toxic = min(confirmed_share / prior, 0.9)
     if_neutral = min(confirmed_share, 0.9 * if_toxic)
     for_it, against_it = np.log(if_toxic / if_neutral), np.log((1 - if_neutral) / (1 - if_toxic))
+    log_odds = (F.sum("confirmed") * float(for_it) - F.sum("others") * float(against_it)) / _UNITS
     chosen = (
         marked.select("text", "is_confirmed")
-        .mapInArrow(count, "feature long, others int, confirmed int")
+        .mapInArrow(count, "feature long, others long, confirmed long")
         .groupBy("feature")
-        .agg((F.sum("confirmed") * float(for_it) - F.sum("others") * float(against_it)).alias("log_odds"))
+        .agg(log_odds.alias("log_odds"))
         .where(F.col("log_odds") > float(np.log(training.min_odds)))
         .orderBy(F.desc("log_odds"), "feature")
         .limit(training.max_features)
@@ -216,7 +225,7 @@ def _count_features(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np
         at, hashes, row_bits = at[going] + 1, hashes[going], row_bits[going]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = cells >> _FEATURE_BITS, cells & (1 << _FEATURE_BITS) - 1
-    return rows, features, np.log2(1 + counts) / np.sqrt(1 + n_words / _TYPICAL_WORDS)[rows]
+    return rows, features, np.log2(1 + counts / (1 + n_words / _TYPICAL_WORDS)[rows])
 
 
 @cache

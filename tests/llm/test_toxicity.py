@@ -56,6 +56,16 @@ def test_nothing_to_learn_from(spark):
     assert train_toxicity(blank, blank, 1.0).classify(blank).where("score between 0 and 1").count() == 2
 
 
+def test_a_word_that_long_confirmed_texts_share_by_chance_is_no_feature(spark):
+    def features_with(stray_word: str) -> list[int]:
+        documents = [(key, toxic_prose(key) if key % 10 == 0 else prose(key, 60)) for key in range(100, 400)]
+        documents += [(key, f"{toxic_prose(key, 3_000)} {stray_word}") for key in range(3)]
+        confirmed = [(key, None) for key in [*range(3), *range(100, 400, 30)]]
+        return train_toxicity(corpus(spark, documents), corpus(spark, confirmed), 0.1).features.tolist()
+
+    assert features_with("hydrangea") == features_with("ba") != []
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = str(Path(data_dir).with_name("sf0.1"))
     labelled = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
