@@ -76,3 +76,23 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str]
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop("_carried")
     )
+
+
+def with_last_known(sliced: DataFrame, keys: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add each value from the group's last earlier row that has one. The slices must be sorted by `keys` first."""
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(SLICE, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    carried_names = {name: f"_carried_{name}" for name in values}
+    carried = (
+        sliced.groupBy(SLICE, *keys)
+        .agg(*(F.max_by(value, F.when(value.isNotNull(), F.col(PLACE))).alias(name) for name, value in values.items()))
+        .withColumns({carried_names[name]: F.last(name, ignorenulls=True).over(earlier_slices) for name in values})
+        .drop(*values)
+        .dropna(how="all", subset=list(carried_names.values()))
+    )
+    return (
+        sliced.withColumns({name: F.last(value, ignorenulls=True).over(earlier_rows) for name, value in values.items()})
+        .join(F.broadcast(carried), [SLICE, *keys], "left")
+        .withColumns({name: F.coalesce(name, carried_names[name]) for name in values})
+        .drop(*carried_names.values())
+    )

@@ -6,18 +6,19 @@ it starts. Stretches whose guess turns out wrong are replayed until none is left
 first build that both promote, so a correction rarely reaches the next stretch and a few passes settle everything.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import is_true, let
-from starledger.operators.ordering import PLACE, SLICE, sort_into_slices
+from starledger.operators.joins import look_up
+from starledger.operators.ordering import PLACE, SLICE, sort_into_slices, with_last_known
 from starledger.publish import audit
 from starledger.publish.manifests import ENTRIES_TYPE, with_files, with_record
 from starledger.sources.scratch import Workspace, cut_lineage, set_aside
 
 STRETCH_LENGTH = 500
 
-_STRETCH = ["output_root", "first_build_no"]
+_STRETCH = ["output_root", SLICE, PLACE]
 _CURRENT_TYPE = f"struct<build_no bigint, datasets {ENTRIES_TYPE}>"
 _DECISIONS_TYPE = "array<struct<build_no bigint, decision string, current_build_no bigint, no_op boolean>>"
 
@@ -39,11 +40,13 @@ def replay_promotions(
         return started.select(*_STRETCH, "start", replay.current.alias("end"))
 
     with Workspace(builds.sparkSession) as work:
-        borders = work.keep(_with_better_start(ends(stretches.withColumn("start", F.lit(None).cast(_CURRENT_TYPE)))))
+        borders = work.keep(ends(stretches.withColumn("start", F.lit(None).cast(_CURRENT_TYPE))))
+        borders = work.supersede(borders, _with_better_start(borders))
         while not (wrong := borders.dropna(subset="better_start")).isEmpty():
             replayed = ends(stretches.join(wrong.select(*_STRETCH, F.col("better_start").alias("start")), _STRETCH))
             unchanged = borders.where(F.col("better_start").isNull()).drop("better_start")
-            borders = work.supersede(borders, _with_better_start(unchanged.unionByName(replayed)))
+            borders = work.supersede(borders, unchanged.unionByName(replayed))
+            borders = work.supersede(borders, _with_better_start(borders))
         borders = set_aside(borders)
     decided = stretches.join(borders, _STRETCH).select("output_root", F.inline(replay.decisions))
     return decided.select("build_no", "output_root", "decision", "current_build_no", "no_op")
@@ -62,7 +65,7 @@ def _stretches(builds: DataFrame, caps: audit.Caps, length: int) -> DataFrame:
         sort_into_slices(audited, ["output_root", "build_no"])
         .groupBy("output_root", SLICE, F.floor(F.col(PLACE) / length))
         .agg(
-            F.min("build_no").alias("first_build_no"),
+            F.min(PLACE).alias(PLACE),
             F.sort_array(F.collect_list(F.struct("build_no", "objection", "datasets"))).alias("builds"),
         )
         .select(*_STRETCH, "builds")
@@ -97,20 +100,15 @@ def _with_better_start(borders: DataFrame) -> DataFrame:
     exactly that. If the stretch before it promoted nothing, the site is stuck behind a small current build. All
     later stretches are then tried against that build at once, instead of one more in every pass.
     """
-    in_order = Window.partitionBy("output_root").orderBy("first_build_no")
 
     def differs(build: Column) -> Column:
         return ~build.build_no.eqNullSafe(F.col("start.build_no"))
 
-    promoted = F.when(differs(F.col("end")), F.col("end"))
-    handed_on = F.struct(
-        F.last(promoted, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("build"),
-        F.lag(promoted).over(in_order).isNull().alias("is_stuck"),
-    )
-    own, first_wrong = F.col("_own"), F.col("_first_wrong")
-    guess = F.when(first_wrong.is_stuck, first_wrong.build).otherwise(own.build)
-    return (
-        borders.withColumn("_own", handed_on)
-        .withColumn("_first_wrong", F.first(F.when(differs(own.build), own), ignorenulls=True).over(in_order))
-        .select(*borders.columns, F.when(differs(guess), guess).alias("better_start"))
-    )
+    promoted, position = F.when(differs(F.col("end")), F.col("end")), F.struct(SLICE, PLACE)
+    handed_on = with_last_known(borders, ["output_root"], {"_build": promoted, "_has_moved": promoted.isNotNull()})
+    build, first_wrong = F.col("_build"), F.col("_first_wrong")
+    fault = F.struct(position.alias("position"), build.alias("build"), (~is_true("_has_moved")).alias("is_stuck"))
+    faults = handed_on.where(differs(build)).groupBy("output_root").agg(F.min_by(fault, position).alias("_first_wrong"))
+    guess = F.when(first_wrong.is_stuck & (first_wrong.position <= position), first_wrong.build).otherwise(build)
+    better_start = F.when(differs(guess), guess).alias("better_start")
+    return look_up(handed_on, faults, "output_root", "left").select(*borders.columns, better_start)

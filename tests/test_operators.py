@@ -49,6 +49,14 @@ def test_running_sums_and_previous_rows_cross_slice_borders(skewed, keys):
     assert_same_rows(*(rows.withColumn("previous", F.to_json("previous")) for rows in (actual, expected)))
 
 
+def test_last_known_values_cross_slices_that_have_none(skewed):
+    known = {"rare": F.when(F.col("id") % 1_500 == 4, F.col("id")), "low": F.when(F.col("amount") < 9, F.col("id"))}
+    actual = ordering.with_last_known(ordering.sort_into_slices(skewed, ["key", "id"]), ["key"], known)
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in known.items()}
+    assert_same_rows(actual.drop(ordering.SLICE, ordering.PLACE), skewed.withColumns(expected))
+
+
 def test_the_median_is_the_upper_middle_value(skewed):
     groups = defaultdict(list)
     for key, amount in rows_of(skewed, "key", "amount"):
