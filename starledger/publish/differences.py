@@ -37,9 +37,11 @@ def _compare(old: Build, new: Build, dataset: Dataset) -> DataFrame:
 
     before, after = F.col("before"), F.col("after")
     differing = F.concat_ws(",", *(F.when(before[name] != after[name], name) for name in dataset.columns))
+    # A dataset without key columns has a constant key, which Spark would join in a nested loop.
     return (
-        records(old, "before")
-        .join(records(new, "after"), "row_key", "full")
+        stack([records(old, "before"), records(new, "after")])
+        .groupBy("row_key")
+        .agg(F.max(before).alias("before"), F.max(after).alias("after"))
         .where(~before.eqNullSafe(after))
         .select(
             F.lit(dataset.name).alias("dataset"),
