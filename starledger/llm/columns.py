@@ -14,6 +14,11 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
+def text_digest(text: ColumnOrName) -> Column:
+    """The SHA-256 of a text, which stands in for it where copies are told apart. Null counts as empty."""
+    return F.unhex(F.sha2(text_or_empty(text), 256))
+
+
 def running_totals(values: Column) -> Column:
     """The inclusive prefix sums of an array. Appending copies an array, so they are built block by block."""
     zero = F.lit(0).cast("long")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import quality
+from starledger.llm.columns import text_digest
 from starledger.llm.licenses import scan_licenses
 from starledger.llm.minhash import Similarity
 from starledger.llm.near_duplicates import find_near_duplicates
@@ -21,6 +22,7 @@ from starledger.llm.token_ids import TextEncoder
 from starledger.llm.top_k import quantize, top_k
 from starledger.llm.toxicity import ToxicityModel, train_toxicity
 from starledger.llm.unigram import UnigramModel, encode_documents
+from starledger.operators.joins import look_up
 from starledger.sources.inputs import input_path
 from starledger.sources.scratch import scratch_path, set_aside
 
@@ -112,10 +114,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier for a corpus. Toxic labels are its confirmed examples; the others only give the class prior."""
+    """The classifier for a corpus. Toxic labels are its confirmed examples; the others only give the class prior.
+
+    The prior is a share of distinct texts, since those are what the classifier learns from.
+    """
+    docs = documents(spark, data_dir)
     labels = spark.read.parquet(input_path(data_dir, "labels")).where(~_is_held_out())
-    prior = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0]
-    return train_toxicity(documents(spark, data_dir), labels.where("toxic = 1"), prior or 0.0)
+    toxic, digests = F.max("toxic").alias("toxic"), docs.select("doc_id", text_digest("text").alias("digest"))
+    labelled = look_up(digests, labels.groupBy("doc_id").agg(toxic), "doc_id")
+    prior = labelled.groupBy("digest").agg(toxic).agg(F.avg("toxic")).first()[0]
+    return train_toxicity(docs, labels.where("toxic = 1"), prior or 0.0)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

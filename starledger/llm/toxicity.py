@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import ColumnOrName
-from starledger.llm.columns import text_or_empty
+from starledger.llm.columns import text_digest, text_or_empty
 from starledger.llm.workers import borders_of, prepare_workers
+from starledger.operators.joins import look_up
 from starledger.sources.scratch import Workspace
 
 THRESHOLD = 0.5
@@ -34,19 +35,20 @@ _TYPICAL_WORDS = 200
 # Feature values are added up in whole units, so that their sums do not depend on the partitioning.
 _UNITS = 256
 
+_BITMAP_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    Features are chosen by their rates in all documents, which must be `min_odds` times likelier for a toxic feature
-    than for a neutral one. The weights are then fitted in one process on a sample of at most `max_confirmed` confirmed
-    and `max_unlabelled` unlabelled documents, reduced to the `max_features` chosen.
+    Every feature is kept whose rates in all distinct texts are `min_odds` times likelier for a toxic feature than for
+    a neutral one. The weights are then fitted in one process on a sample of at most `max_confirmed` confirmed and
+    `max_unlabelled` unlabelled distinct texts.
     """
 
     max_confirmed: int = 20_000
     max_unlabelled: int = 60_000
-    max_features: int = 2_000
     min_odds: float = 20.0
     sparsity: float = 0.003
     steps: int = 300
@@ -94,29 +96,36 @@ def train_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn from the ids in `confirmed` and from all of `docs` as unlabelled text, of which `prior` is toxic.
+    """Learn from the ids in `confirmed` and from the distinct texts of `docs` as unlabelled, of which `prior` is toxic.
 
-    Repeated confirmations count once; null ids and ids without a document confirm nothing. Null texts are empty, and
-    other columns are ignored. Without documents or confirmations, the model calls everything harmless.
+    A text counts once however often it is copied, and is confirmed if any of its copies is. Null ids and ids without a
+    document confirm nothing. Null texts are empty, and other columns are ignored. Without documents or confirmations,
+    the model calls everything harmless.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     docs = docs.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
-    present = confirmed.select(F.col(doc_id).alias("doc_id")).dropna().intersect(docs.select("doc_id"))
-    sampled = present.orderBy(F.xxhash64("doc_id")).limit(training.max_confirmed).toArrow()
-    if not len(sampled) or prior <= 0:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=-10.0)
-
-    marks = F.broadcast(spark.createDataFrame(sampled).withColumn("is_confirmed", F.lit(True)))
-    marked = docs.join(marks, "doc_id", "left").fillna({"is_confirmed": False})
-    n_docs = docs.count()
-    features = _telling_features(marked, len(sampled) / n_docs, prior, training)
-
-    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_docs)) < training.max_unlabelled
-    vectors = _vectors(marked.withColumn("is_drawn", is_drawn).where("is_confirmed or is_drawn"), features)
+    docs = docs.withColumn("digest", text_digest("text"))
+    ids = confirmed.select(F.col(doc_id).alias("doc_id")).distinct().withColumn("mark", F.lit(True))
+    marks = look_up(docs.drop("text"), ids, "doc_id", "left")
+    flags = (F.count("mark") > 0).alias("is_confirmed"), (F.count("*") > 1).alias("is_copied")
     with Workspace(spark) as work:
-        vectors = work.keep(vectors).orderBy(F.xxhash64("doc_id"), "columns", "values")
-        positive = vectors.where("is_confirmed").limit(training.max_confirmed).toArrow()
+        marks = work.keep(marks.groupBy("digest").agg(*flags))
+        n_texts, n_confirmed = marks.agg(F.count("*"), F.count_if("is_confirmed")).first()
+        if not n_confirmed or prior <= 0:
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), bias=-10.0)
+        texts = docs.drop("doc_id")
+        chosen = work.keep(_telling_features(_marked_texts(texts, marks), n_confirmed / n_texts, prior, training))
+        features = np.sort(chosen.toArrow()["feature"].to_numpy())
+
+        sampled = marks.where("is_confirmed").drop("is_copied").orderBy("digest").limit(training.max_confirmed)
+        sample = (
+            texts.join(F.broadcast(sampled), "digest", "left")
+            .withColumn("is_drawn", F.pmod(F.xxhash64("digest"), F.lit(n_texts)) < training.max_unlabelled)
+            .where("is_confirmed or is_drawn")
+        )
+        vectors = work.keep(_vectors(sample, features).dropDuplicates(["digest"])).orderBy("digest")
+        positive = vectors.where("is_confirmed").toArrow()
         unlabelled = vectors.where("is_drawn").limit(training.max_unlabelled).toArrow()
     return ToxicityModel(features, *fit_weights(positive, unlabelled, len(features), prior, training))
 
@@ -149,7 +158,22 @@ def fit_weights(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, training: Training) -> np.ndarray:
+def _marked_texts(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each distinct `text` once, with `is_confirmed`.
+
+    A bitmap of fixed size shows which texts are surely neither copied nor confirmed, and those need no shuffle. The
+    others are settled by their digests, so a crowded bitmap costs time and changes no result.
+    """
+    word, bit = F.pmod(F.xxhash64("digest"), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, pmod(hash(digest), 64))")
+    bitmap = marks.where("is_confirmed or is_copied").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    texts = texts.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_plain = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0
+    plain = texts.where(is_plain).select("text", F.lit(False).alias("is_confirmed"))
+    others = texts.where(~is_plain).select("digest", "text").dropDuplicates(["digest"]).join(marks, "digest")
+    return plain.unionByName(others.select(*plain.columns))
+
+
+def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, training: Training) -> DataFrame:
     """The features whose documents are confirmed as often as toxic ones are, rather than as often as any document.
 
     A document counts with the feature's value in it. A long one holds many rare words by chance, and would otherwise
@@ -171,16 +195,13 @@ def _telling_features(marked: DataFrame, confirmed_share: float, prior: float, t
     if_neutral = min(confirmed_share, 0.9 * if_toxic)
     for_it, against_it = np.log(if_toxic / if_neutral), np.log((1 - if_neutral) / (1 - if_toxic))
     log_odds = (F.sum("confirmed") * float(for_it) - F.sum("others") * float(against_it)) / _UNITS
-    chosen = (
+    return (
         marked.select("text", "is_confirmed")
         .mapInArrow(count, "feature long, others long, confirmed long")
         .groupBy("feature")
         .agg(log_odds.alias("log_odds"))
         .where(F.col("log_odds") > float(np.log(training.min_odds)))
-        .orderBy(F.desc("log_odds"), "feature")
-        .limit(training.max_features)
     )
-    return np.sort(chosen.toArrow()["feature"].to_numpy())
 
 
 def _vectors(docs: DataFrame, features: np.ndarray) -> DataFrame:

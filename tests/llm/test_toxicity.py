@@ -66,6 +66,28 @@ def test_a_word_that_long_confirmed_texts_share_by_chance_is_no_feature(spark):
     assert features_with("hydrangea") == features_with("ba") != []
 
 
+def test_every_telling_feature_is_kept(spark):
+    # Made-up insults, each in 8 of the 800 toxic texts.
+    insults = [" ".join(f"{group:02}{number}grobnik" for number in range(10)) for group in range(100)]
+    documents = [(key, f"{prose(key, 20)} {insults[key % 100] if key < 800 else ''}") for key in range(4_000)]
+    model = train_toxicity(corpus(spark, documents), corpus(spark, documents[:800]), 0.2)
+    assert len(model.features) > 6_900
+    assert bag(model.classify(corpus(spark, enumerate(insults))), "predicted") == {(1,): 100}
+
+
+def test_copies_of_a_long_toxic_text_change_no_score(spark, data_dir, tmp_path):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    long_and_toxic, new_ids = F.col("doc_id") == 9_672, spark.range(-5_000, 0).toDF("doc_id")
+    for table in ("documents", "labels"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        copies = rows.where(long_and_toxic).drop("doc_id").crossJoin(new_ids)
+        rows.unionByName(copies).write.parquet(f"{tmp_path}/{table}.parquet")
+    scores = queries.toxicity_scores(spark, str(tmp_path)).where("doc_id >= 0")
+    toxic = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out and toxic = 1")
+    assert toxic.agg(F.avg("predicted")).first()[0] >= 0.9
+    assert bag(scores) == bag(queries.toxicity_scores(spark, folder))
+
+
 def test_held_out_accuracy(spark, data_dir):
     folder = str(Path(data_dir).with_name("sf0.1"))
     labelled = queries.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
