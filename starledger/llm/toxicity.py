@@ -28,7 +28,7 @@ THRESHOLD = 0.5
 
 _FEATURE_BITS = 22
 _STEM_LENGTHS = range(3, 9)
-_LONGEST_WORD = 24
+_LETTERS_SIDE_BY_SIDE = 24
 _NEXT_LETTER = np.uint64(0x9E3779B97F4A7C15)
 _TYPICAL_WORDS = 200
 
@@ -236,7 +236,7 @@ def _count_features(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np
 
     # All words are hashed side by side, one letter at a time. A word leaves when it ends.
     cells, hashes = [], np.zeros(len(at), np.uint64)
-    for length in range(1, _LONGEST_WORD + 1):
+    for length in range(1, _LETTERS_SIDE_BY_SIDE + 1):
         hashes = (hashes + letters[at]) * _NEXT_LETTER
         if length in _STEM_LENGTHS:
             cells.append(cells_of(hashes, row_bits))
@@ -244,11 +244,25 @@ def _count_features(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np
         ended, going = np.flatnonzero(~goes_on), np.flatnonzero(goes_on)
         cells.append(cells_of(hashes[ended] * _NEXT_LETTER, row_bits[ended]))
         at, hashes, row_bits = at[going] + 1, hashes[going], row_bits[going]
+    if len(at):
+        cells.append(cells_of(_finish_hashes(hashes, letters, at) * _NEXT_LETTER, row_bits))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = cells >> _FEATURE_BITS, cells & (1 << _FEATURE_BITS) - 1
     return rows, features, np.log2(1 + counts / (1 + n_words / _TYPICAL_WORDS)[rows])
 
 
+def _finish_hashes(hashes: np.ndarray, letters: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hashes of long words that go on `at` these places. A hash is a polynomial, so the rest is added at once."""
+    gaps = np.flatnonzero(letters == 0)
+    ends = gaps[np.searchsorted(gaps, at)]
+    sizes = ends - at
+    borders = borders_of(sizes)
+    to_go = np.repeat(borders[1:], sizes) - np.arange(borders[-1])
+    powers = np.cumprod(np.full(sizes.max(), _NEXT_LETTER))
+    terms = letters[np.repeat(ends, sizes) - to_go] * powers[to_go - 1]
+    return hashes * powers[sizes - 1] + np.add.reduceat(terms, borders[:-1])
+
+
 @cache
 def _letter_codes() -> np.ndarray:
     """Each code point if it is a letter or a digit, and otherwise 0."""

@@ -5,11 +5,12 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import queries
-from starledger.llm.toxicity import ToxicityModel, Training, train_toxicity
+from starledger.llm.toxicity import _NEXT_LETTER, ToxicityModel, Training, _count_features, train_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, bag, corpus, prose
 from tests.support import dicts
 
@@ -66,6 +67,17 @@ def test_a_word_that_long_confirmed_texts_share_by_chance_is_no_feature(spark):
     assert features_with("hydrangea") == features_with("ba") != []
 
 
+@pytest.mark.parametrize("length", [24, 25, 26, 100_000])
+def test_a_word_of_any_length_is_hashed_whole(length):
+    words = ["a" * length, "a" * (length - 1) + "b", "中" * (length + 3)]
+    rows, features, _ = _count_features(pa.array([f"so {word}" for word in words]))
+    for row, word in enumerate(words):
+        whole = 0
+        for code in [*map(ord, word), 0]:
+            whole = (whole + code) * int(_NEXT_LETTER) % 2**64
+        assert whole >> 42 in features[rows == row]
+
+
 def test_every_telling_feature_is_kept(spark):
     # Made-up insults, each in 8 of the 800 toxic texts.
     insults = [" ".join(f"{group:02}{number}grobnik" for number in range(10)) for group in range(100)]
