@@ -1,9 +1,10 @@
 """Packing documents into training sequences as a cutting-stock problem.
 
 Documents are cut at the capacity, and the pieces are ranked by length. Only the histogram of lengths is collected. A
-linear program picks patterns of lengths that fill a sequence, and each pattern's slots take a range of ranks. Pieces
-that rounding leaves over, or that no pattern holds without much padding, are laid end to end and cut at the borders
-of the last sequences. Ids are shuffled once, to meet their places.
+linear program picks patterns of rounded lengths that fill a sequence, and each pattern's slots take a range of ranks.
+Rounding wastes too much of a pattern of many short pieces, so a second program packs what is left at nearly exact
+lengths. Pieces that whole uses of patterns leave over, or that no pattern holds without much padding, are laid end to
+end and cut at the borders of the last sequences. Ids are shuffled once, to meet their places.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,8 @@ _RUN = "size long, first_rank long, end_rank long, first_sequence long, per_sequ
 class Packing:
     """Sequences hold `capacity` tokens.
 
-    The linear program sees lengths rounded up to at most `size_classes` sizes. It may use the patterns that leave, on
-    average, no more than the share `max_padding` of a sequence empty.
+    The first linear program sees lengths rounded up to at most `size_classes` sizes. Both may use the patterns that
+    leave, on average, no more than the share `max_padding` of a sequence empty.
     """
 
     capacity: int = 2048
@@ -42,6 +43,11 @@ class Packing:
         fitting = range(-(-self.capacity // self.size_classes), self.capacity + 1)
         return next(tokens for tokens in fitting if self.capacity % tokens == 0)
 
+    def fine_sizes(self, lengths: np.ndarray) -> np.ndarray:
+        """Lengths rounded up within their granule by at most half of `max_padding`, so that short ones stay exact."""
+        steps = np.gcd(self.granule, 1 << np.log2(1 + lengths * self.max_padding / 2).astype(np.int64))
+        return -(-lengths // steps) * steps
+
 
 def pack_documents(
     docs: DataFrame, encoder: TextEncoder, packing: Packing = Packing(), doc_id: str = "doc_id", text: str = "text"
@@ -128,28 +134,35 @@ def _runs(histogram: dict[int, int], packing: Packing) -> Iterator[dict[str, int
     if not histogram:
         return
     lengths, counts = np.array(sorted(histogram.items())).T
-    sizes, firsts, size_of = np.unique(-(-lengths // packing.granule), return_index=True, return_inverse=True)
-    demands = np.add.reduceat(counts, firsts)
-    patterns, uses = solve_relaxation(sizes, demands, packing.capacity // packing.granule)
-    mean_lengths = np.add.reduceat(lengths * counts, firsts) / demands
-    is_full = patterns @ mean_lengths >= (1 - packing.max_padding) * packing.capacity
-    patterns = patterns[is_full]
-
-    def run(size_no: int, first_rank: int, end_rank: int, **place: int) -> dict[str, int]:
-        fields = {"size": sizes[size_no], "first_rank": first_rank, "end_rank": end_rank, **place}
+    classes, ends = -(-lengths // packing.granule), np.cumsum(counts)
+
+    def run(length_no: int, first_rank: int, end_rank: int, **place: int) -> dict[str, int]:
+        fields = {"size": classes[length_no], "first_rank": first_rank, "end_rank": end_rank, **place}
         return {name: int(value) for name, value in fields.items()}
 
-    next_rank, sequence = borders_of(demands)[:-1], 0
-    for pattern, copies in zip(patterns, round_uses(patterns, uses[is_full], demands)):
-        for size_no in np.flatnonzero(pattern * copies):
-            end = next_rank[size_no] + pattern[size_no] * copies
-            yield run(size_no, next_rank[size_no], end, first_sequence=sequence, per_sequence=pattern[size_no])
-            next_rank[size_no] = end
-        sequence += copies
-
-    borders, token = borders_of(counts), 0
-    for length, size_no, first, end in zip(lengths, size_of, borders, borders[1:]):
-        first = max(first, next_rank[size_no])
-        if first < end:
-            yield run(size_no, first, end, first_sequence=sequence, first_token=token)
-            token += (end - first) * length
+    unplaced, sequence = borders_of(counts)[:-1], 0
+    for rounded, unit in ((classes, packing.granule), (packing.fine_sizes(lengths), 1)):
+        waiting = np.flatnonzero(unplaced < ends)
+        if not len(waiting):
+            return
+        left = (ends - unplaced)[waiting]
+        sizes, firsts, size_of = np.unique(rounded[waiting], return_index=True, return_inverse=True)
+        demands = np.add.reduceat(left, firsts)
+        patterns, uses = solve_relaxation(sizes, demands, packing.capacity // unit)
+        mean_lengths = np.add.reduceat(lengths[waiting] * left, firsts) / demands
+        is_full = patterns @ mean_lengths >= (1 - packing.max_padding) * packing.capacity
+        patterns, shortest = patterns[is_full], waiting[firsts]
+
+        next_rank = unplaced[shortest]
+        for pattern, copies in zip(patterns, round_uses(patterns, uses[is_full], demands)):
+            for size_no in np.flatnonzero(pattern * copies):
+                first, slots = next_rank[size_no], pattern[size_no]
+                next_rank[size_no] += slots * copies
+                yield run(shortest[size_no], first, next_rank[size_no], first_sequence=sequence, per_sequence=slots)
+            sequence += copies
+        unplaced[waiting] = np.clip(next_rank[size_of], unplaced[waiting], ends[waiting])
+
+    token = 0
+    for length_no in np.flatnonzero(unplaced < ends):
+        yield run(length_no, unplaced[length_no], ends[length_no], first_sequence=sequence, first_token=token)
+        token += (ends[length_no] - unplaced[length_no]) * lengths[length_no]

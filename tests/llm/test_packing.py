@@ -92,6 +92,12 @@ def test_lengths_that_fit_together_are_not_cut(spark, byte_encoder):
     assert len(pieces) == 120 and len(sequences_of(pieces, 2_048)) == 50
 
 
+def test_short_documents_are_packed_by_patterns_and_not_cut(spark, byte_encoder):
+    documents = enumerate(" a" * (tokens - 1) for tokens in ([33] * 31 + [41] * 25) * 20)
+    pieces = dicts(pack_documents(corpus(spark, documents), byte_encoder))
+    assert len(pieces) == 1_120 and len(sequences_of(pieces, 2_048)) == 20
+
+
 @pytest.mark.parametrize("tokens, n_documents", [(1_100, 100), (1, 5_000)])
 def test_lengths_that_fit_no_pattern_are_laid_end_to_end(spark, byte_encoder, tokens, n_documents):
     pieces = dicts(pack_documents(corpus(spark, enumerate([" a" * (tokens - 1)] * n_documents)), byte_encoder))
