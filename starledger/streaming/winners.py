@@ -8,6 +8,7 @@ with `sign` -1. A batch touches only the state of its own keys, and no key expir
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,8 +27,17 @@ def winner_changes(
     """The rows that beat all earlier ones of their key, by two integers of which the higher wins. A repeat does not.
 
     Without `retract`, beaten rows are not emitted again, and the state holds nothing but the two integers.
+
+    Only each key's best row of an Arrow batch is shuffled, so a hot key does not gather in one task.
     """
 
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = pa.table(batch).drop_columns("row").append_column("row", pa.array(range(len(batch)), pa.int64()))
+            ranked = ranks.sort_by([("merit", "descending"), ("tie_break", "descending")])
+            best = ranked.group_by(list(keys), use_threads=False).aggregate([("row", "first")])
+            yield batch.take(best["row_first"].combine_chunks())
+
     def follow(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         best = max(tuple(row[-3:]) for chunk in chunks for row in chunk.to_numpy().tolist())
         holder = state.getOption
@@ -37,8 +47,9 @@ def winner_changes(
             yield pd.DataFrame({"row": rows, "sign": [1, -1][: len(rows)]})
 
     row = F.to_json(F.struct(*stream.columns), _EXACT_TIMES)
+    entries = stream.select(*keys, merit.alias("merit"), tie_break.alias("tie_break"), row.alias("row"))
     changes = (
-        stream.select(*keys, merit.alias("merit"), tie_break.alias("tie_break"), row.alias("row"))
+        entries.mapInArrow(contenders, entries.schema)
         .groupBy(*keys)
         .applyInPandasWithState(
             follow,

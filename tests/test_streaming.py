@@ -147,6 +147,19 @@ def test_a_month_old_file_is_counted_and_touches_only_its_own_state(spark, tmp_p
     assert rows_of(job.result(), "repo_count", "total_stars") == [(51, 150)]
 
 
+def test_a_hot_repository_is_reduced_before_the_shuffle(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackMonthlyTotals(spark, f"{tmp_path}/job")
+    polled = [snapshot("a/hot", "2026-04-02", stars) | {"snapshot_id": 2**60 + stars} for stars in range(3_000)]
+    random.Random(7).shuffle(polled)
+    query = job.start(inbox.deliver([*polled, snapshot("a/hot", "2026-04-01", 9), snapshot("a/b", "2026-04-01", 1)]))
+    query.awaitTermination()
+    assert rows_of(job.result(), "repo_count", "total_stars") == [(2, 3_000)]
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 2
+
+
 def test_compaction_changes_no_current_row(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackCurrentState(spark, f"{tmp_path}/job")
     for day in (1, 2):
