@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import ColumnOrName, once
-from starledger.llm.columns import text_or_empty
+from starledger.llm.columns import running_totals, text_or_empty
 from starledger.llm.known_licenses import known_licenses
 from starledger.operators.joins import look_up
 
@@ -40,33 +40,33 @@ _IGNORED_AT_LINE_START = rf"(?m)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{_COPYRIGHT}|{_L
 
 def canonical_digest(text: ColumnOrName) -> Column:
     """The SHA-256 of a text's canonical form, in hex. Null counts as empty."""
-    return _digest(_canonical_lines(text))
+    return F.sha2(_joined(_canonical_lines(text)), 256)
 
 
 def scan_licenses(
     docs: DataFrame, known: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Look up each whole text, and each of its paragraphs and lines, among the `known` (`license_id`, `text`) rows.
+    """Look up each whole text, and each run of its consecutive lines, among the `known` (`license_id`, `text`) rows.
 
     Returns `doc_id`, the text's canonical `digest`, the `license_id` that the entire text is or null, and the sorted
-    `license_ids` of all matches, which also covers headers and notices inside other text.
+    `license_ids` of all matches, which also covers licences and notices on lines of their own inside other text.
 
     Null and empty texts match nothing. Rows with the same id and digest are reported once, and null is an id like
     any other. Of known licences with equal wording the smallest id wins. Other columns are ignored, no rows give
     no rows, and texts of any length are read whole. Only digests are shuffled.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    licenses = (
-        known.select("license_id", once(canonical_digest("text")).alias("unit"))
-        .where(F.col("unit") != _digest(F.lit("")))
-        .groupBy("unit")
-        .agg(F.min("license_id").alias("license_id"))
-    )
-    lines = F.col("lines")
-    parts = F.array_distinct(F.concat(F.split(lines, "\n\n"), F.split(lines, "\n")))
+    wordings = known.select("license_id", once(_joined(_canonical_lines("text"))).alias("wording"))
+    wordings = wordings.where(F.length("wording") > 0)
+    licenses = wordings.groupBy(F.sha2("wording", 256).alias("unit")).agg(F.min("license_id").alias("license_id"))
+    lines = F.filter(F.split("canonical", "\n"), lambda line: line != "")
+    line_ends = F.array_join(F.transform("sizes", lambda size: F.lpad(F.lit("\n"), size, " ")), "").cast("binary")
     units = (
-        docs.select(F.col(doc_id).alias("doc_id"), once(_canonical_lines(text)).alias("lines"))
-        .select("doc_id", once(F.transform(F.array_union(F.array(lines), parts), _digest)).alias("units"))
+        docs.select(F.col(doc_id).alias("doc_id"), once(_canonical_lines(text)).alias("canonical"))
+        .withColumn("sizes", once(F.transform(lines, F.octet_length)))
+        .select("doc_id", "sizes", once(_joined(F.col("canonical"))).alias("wording"))
+        .withColumn("line_ends", once(line_ends))
+        .select("doc_id", once(F.array_union(F.array(F.sha2("wording", 256)), _run_digests(wordings))).alias("units"))
         .select("doc_id", F.col("units")[0].alias("digest"), F.posexplode("units").alias("place", "unit"))
     )
     is_whole = F.col("place") == 0
@@ -89,5 +89,33 @@ def _canonical_lines(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
+def _joined(lines: Column) -> Column:
+    """Canonical lines without their ends, as bytes, in which any place is found directly."""
+    return F.replace(lines, F.lit("\n"), F.lit("")).cast("binary")
+
+
+def _run_digests(known: DataFrame) -> Column:
+    """The digests of the runs of lines that open like a `known` wording and are as long. No other run can match.
+
+    A row holds its `wording`, the `sizes` of its lines, and `line_ends`, with a line feed at each line's last byte.
+    """
+    size = F.length("wording")
+    shortest = known.agg(F.min(size)).first()[0] or 0
+
+    def stretch(start: Column, length: Column) -> Column:
+        return F.substring("wording", start + 1, length)
+
+    def opening(start: Column) -> Column:
+        return F.xxhash64(stretch(start, F.lit(shortest)))
+
+    openings = known.groupBy(opening(F.lit(0))).agg(F.collect_set(size)).collect()
+    entries = ", ".join(f"{key}L, array({', '.join(map(str, lengths))})" for key, lengths in openings)
+    lengths_of = F.expr(f"map({entries})").cast("map<bigint, array<int>>")
+
+    def runs_from(start: Column) -> Column:
+        lengths = F.try_element_at(lengths_of, opening(start))
+        fitting = F.filter(lengths, lambda length: F.substring("line_ends", start + length, 1) == F.lit(b"\n"))
+        return F.transform(fitting, lambda length: F.sha2(stretch(start, length), 256))
+
+    starts = F.array_prepend(running_totals(F.col("sizes")).cast("array<int>"), 0)
+    return F.flatten(F.array_compact(F.transform(starts, runs_from)))

@@ -34,6 +34,12 @@ CASES = {
         None,
         ["Apache-2.0", "MIT"],
     ),
+    **{
+        f"{name} before prose": (f"{text}\n\n{prose(3, 50)}", None, [name]) for name, text in TEXTS.items()
+    },
+    "a comment amid code": (f"größe = 1\n{textwrap.indent(MIT, '# ')}\nprint(größe)", None, ["MIT"]),
+    "two licences": (f"{TEXTS['ISC']}\n{textwrap.fill(MIT, 18, break_long_words=False)}", None, ["ISC", "MIT"]),
+    "a clause put in": (MIT.replace("\n\n", "\n\nUse it for good.\n\n", 1) + "\n\nimport os", None, []),
     "a denial": ("This is not released under the MIT License.", None, []),
 }
 
@@ -62,6 +68,7 @@ def test_own_licences_with_ties_and_blank_texts(spark):
     docs = corpus(spark, [(1, "do as\nyou please"), (2, "")])
     assert bag(scan_licenses(docs, known), "doc_id", "license_id") == {(1, "a"): 1, (2, None): 1}
     assert scan_licenses(corpus(spark, []), known).isEmpty()
+    assert bag(scan_licenses(docs, known.limit(0)), "license_id") == {(None,): 2}
 
 
 def test_the_query_finds_every_notice(spark, small_dir):
