@@ -18,22 +18,28 @@ from starledger.operators.joins import look_up
 from starledger.sources.commits import CommitLog
 from starledger.sources.scratch import Workspace
 
-_ENTRY_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule string, start bigint, end bigint>>"
+_ENTRY_SCHEMA = """
+    blob binary, rules array<string>,
+    findings array<struct<rule string, start bigint, secret_start bigint, end bigint>>"""
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A pattern whose `group` is the secret and ends the match. Matches with a shorter secret are dropped."""
+    """A pattern whose `group` is the secret and ends the match. Matches with a shorter secret are dropped.
+
+    The span reported is the secret, or with `whole_match` also what leads up to it. Only the secret is ever masked.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """A name that changes whenever the rule does, so that an edited rule sees every blob again."""
-        definition = f"{self.group} {self.min_length} {self.pattern}"
+        definition = f"{self.group} {self.min_length} {self.whole_match} {self.pattern}"
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
     def findings(self, text: Column) -> Column:
@@ -44,13 +50,17 @@ class SecretRule:
             lambda gaps: F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match)),
         )
 
-        def finding(secret: Column, end: Column) -> Column:
+        def finding(hit: Column, end: Column) -> Column:
             return F.struct(
-                F.lit(self.version).alias("rule"), (end - F.length(secret)).alias("start"), end.alias("end")
+                F.lit(self.version).alias("rule"),
+                (end - F.length(hit["reported"])).alias("start"),
+                (end - F.length(hit["secret"])).alias("secret_start"),
+                end.alias("end"),
             )
 
-        found = F.zip_with(secrets, running_totals(strides), finding)
-        long_enough = F.filter(found, lambda span: span["end"] - span["start"] >= self.min_length)
+        hits = F.arrays_zip((matches if self.whole_match else secrets).alias("reported"), secrets.alias("secret"))
+        found = F.zip_with(hits, running_totals(strides), finding)
+        long_enough = F.filter(found, lambda span: span["end"] - span["secret_start"] >= self.min_length)
         return F.when(text.rlike(self.pattern), long_enough).otherwise(F.array())
 
 
@@ -60,6 +70,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     SecretRule("access", "AKIA[A-Z0-9]+", min_length=18),
     SecretRule("hex", "[0-9a-f]{16,}"),
@@ -119,12 +130,12 @@ class BlobLedger:
         if length:
             changed = changed.withField(length, F.length(masked).cast(versions.schema[length].dataType))
         redacted = once(F.when(F.size(spans) > 0, changed).otherwise(row))
-        return self._with_spans(versions, text).select(redacted.alias("row")).select("row.*")
+        return self._with_spans(versions, text, "secret_start").select(redacted.alias("row")).select("row.*")
 
-    def _with_spans(self, versions: DataFrame, text: str) -> DataFrame:
+    def _with_spans(self, versions: DataFrame, text: str, start: str = "start") -> DataFrame:
         addressed = versions.select(F.struct("*").alias("row"), F.unhex(F.sha2(text_or_empty(text), 256)).alias("blob"))
         self._scan_unseen(addressed.select("blob", text_or_empty(F.col("row")[text]).alias("text")))
-        joined = look_up(addressed, self._spans_by_blob(), "blob", "left")
+        joined = look_up(addressed, self._spans_by_blob(start), "blob", "left")
         return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
     def _scan_unseen(self, blobs: DataFrame) -> None:
@@ -153,7 +164,7 @@ class BlobLedger:
         unseen.select("blob", "rules", F.concat(*findings).alias("findings")).write.parquet(self._log.root / folder)
         self._log.commit(head, [*head.folders, folder])
 
-    def _spans_by_blob(self) -> DataFrame:
+    def _spans_by_blob(self, start: str) -> DataFrame:
         """What the current rules have found. Findings of retired versions stay stored but are not reported."""
         kinds = F.lit([rule.kind for rule in self.rules])
         place = F.array_position(F.lit([rule.version for rule in self.rules]), F.col("rule")).cast("int")
@@ -163,5 +174,5 @@ class BlobLedger:
             return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 
         current = self.entries().select("blob", F.inline("findings")).withColumn("place", place).where("place > 0")
-        in_order = F.sort_array(F.collect_list(F.struct("start", "place", "end")))
+        in_order = F.sort_array(F.collect_list(F.struct(F.col(start).alias("start"), "place", "end")))
         return current.groupBy("blob").agg(F.transform(in_order, span).alias("spans"))

@@ -16,5 +16,5 @@ def test_a_job_stores_its_result_and_overwrites_nothing(spark, tmp_path):
     main(arguments, spark)
     with pytest.raises(AnalysisException, match="already exists"):
         main(arguments, spark)
-    assert bag(spark.read.parquet(output), "doc_id", "spans") == {(1, "assign:11:27"): 1, (2, ""): 1}
+    assert bag(spark.read.parquet(output), "doc_id", "spans") == {(1, "assign:0:27"): 1, (2, ""): 1}
     assert BlobLedger(spark, ledger).entries().count() == 2
