@@ -1,6 +1,7 @@
 """Streaming jobs. Each keeps its tables and its checkpoint under one root and resumes from there."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,21 @@ from starledger.functions.times import hour_number, run_month
 from starledger.ingest import discovery, fetch
 from starledger.ingest.catalog import Catalog, clean_lines
 from starledger.ingest.documents import stage_files
-from starledger.ingest.landing import SNAPSHOT_KEY, Landing
+from starledger.ingest.landing import FETCH_ORDER, SNAPSHOT_KEY, Landing
 from starledger.models.history import History
 from starledger.models.staging import MONTH, usable
 from starledger.models.summaries import summarize_star_histogram
 from starledger.operators.ranking import first_per_key
 from starledger.publish.dashboard import TOTALS
 from starledger.sources.commits import BatchId
+from starledger.sources.scratch import Workspace
 from starledger.sources.tables import BucketedTable, Table
-from starledger.streaming.winners import add_to_totals, winner_changes
+from starledger.streaming.winners import WinnerLog, add_to_totals, best_per_key
 
-# What every job over flat snapshots needs in order to filter them and to pick the newest.
-_VERSION_COLUMNS = ("meta_entity", "meta_full_name", "snapshot_id", "meta_fetched_at")
+_VERSION_ORDER = ("meta_fetched_at", "snapshot_id")
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -113,40 +117,66 @@ class TrackCurrentState(StreamJob):
         self.current.replace(self.result())
 
 
-class TrackMonthlyTotals(StreamJob):
-    """Keeps the portfolio's totals per month. A newer fetch replaces its repository's figures for the month."""
+class TrackNewest(StreamJob):
+    """A job that follows some `columns` of each key's newest snapshot.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The state grows with the keys and would outgrow the heap, so it is kept on disk unless the session names a store.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str]):
         super().__init__(spark, root)
-        self.totals = Table(spark, f"{root}/totals")
+        self.winners = WinnerLog(spark, f"{root}/winners", keys)
+        self._columns = columns
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = stream.sparkSession.conf
+        if settings.get(_STATE_STORE, None):
+            return super().start(stream, every)
+        # A query copies the session's settings as it starts.
+        settings.set(_STATE_STORE, _STATE_ON_DISK)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.unset(_STATE_STORE)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return _newest_changes(stream.select(*_VERSION_COLUMNS, *TOTALS.values()), ["meta_full_name", MONTH])
+        keys = self.winners.keys
+        return best_per_key(usable(stream).select(*keys, *_VERSION_ORDER, *self._columns), keys, _VERSION_ORDER)
+
+    def compact(self) -> None:
+        """Leave behind the logged winners that no batch will need again. Call it between runs."""
+        self.winners.compact()
+
+
+class TrackMonthlyTotals(TrackNewest):
+    """Keeps the portfolio's totals per month. A newer fetch replaces its repository's figures for the month."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["meta_full_name", MONTH], list(TOTALS.values()))
+        self.totals = Table(spark, f"{root}/totals")
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
         sums = {name: F.col(counter) for name, counter in TOTALS.items()}
-        add_to_totals(self.totals, rows, batch, {"snapshot_month": F.col(MONTH)}, sums)
+        add_to_totals(self.totals, self.winners.changes(rows, batch), batch, {"snapshot_month": F.col(MONTH)}, sums)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-class TrackLanguageSummary(StreamJob):
+class TrackLanguageSummary(TrackNewest):
     """Keeps the language summary. A histogram of star counts makes the exact median follow replacements too."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+        super().__init__(spark, root, ["meta_full_name"], ["language", "stargazers_count", "forks_count", "archived"])
         self.histogram = Table(spark, f"{root}/histogram")
         self.summary = Table(spark, f"{root}/summary")
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        needed = stream.select(*_VERSION_COLUMNS, "language", "stargazers_count", "forks_count", "archived")
-        return _newest_changes(needed, ["meta_full_name"])
-
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
         groups = {"language": language_or_unknown(), "stargazers_count": F.col("stargazers_count")}
         sums = {"total_forks": F.col("forks_count"), "archived_repo_count": F.col("archived").cast("int")}
-        add_to_totals(self.histogram, rows, batch, groups, sums)
+        add_to_totals(self.histogram, self.winners.changes(rows, batch), batch, groups, sums)
         self.summary.replace(summarize_star_histogram(self.histogram.read(), "language"))
 
     def result(self) -> DataFrame:
@@ -154,20 +184,20 @@ class TrackLanguageSummary(StreamJob):
 
 
 class LandResponses(StreamJob):
-    """Lands the earliest successful response per run month and repository. Spark's state holds its time and id."""
+    """Lands the earliest successful response per run month and repository, judged by a log of times and ids."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.landing = Landing(spark, f"{root}/landing")
+        self.winners = WinnerLog(spark, f"{root}/winners", SNAPSHOT_KEY)
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        successes = fetch.successes(stream).withColumn("run_month", run_month("run_date"))
-        return winner_changes(
-            successes, SNAPSHOT_KEY, -F.unix_micros("fetched_at"), -F.col("response_id"), retract=False
-        )
+        return fetch.successes(stream).withColumn("run_month", run_month("run_date"))
 
     def on_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.landing.land(rows, batch)
+        with Workspace(self.spark) as work:
+            earliest = work.keep(first_per_key(rows, SNAPSHOT_KEY, FETCH_ORDER))
+            self.landing.land(self.winners.new_firsts(earliest, batch, FETCH_ORDER), batch)
 
     def result(self) -> DataFrame:
         return self.landing.first_fetches()
@@ -248,7 +278,3 @@ class WatchFetches(StreamJob):
     def result(self) -> DataFrame:
         requests = F.col("request_count")
         return self.hours.read().withColumn("failure_rate", (requests - F.col("ok_count")) / requests)
-
-
-def _newest_changes(flat: DataFrame, keys: list[str]) -> DataFrame:
-    return winner_changes(usable(flat), keys, F.unix_micros("meta_fetched_at"), F.col("snapshot_id"))

@@ -1,65 +1,67 @@
 """The best row per key of a stream, as signed changes, and totals that follow them.
 
-Spark cannot aggregate the output of a streaming aggregation whose rows may still change. So each key's winner is kept
-in Spark's state store, and a batch emits what it changes: the new winner with `sign` 1, and the row that it beats
-with `sign` -1. A batch touches only the state of its own keys, and no key expires, so a row may be any amount late.
+A streaming aggregation keeps each key's winner in Spark's state store, but does not tell which row a new winner beats.
+So the winners are also logged, and a batch looks up those of its own keys to find what it changes: the new winner with
+`sign` 1, and the one before with `sign` -1. No key expires, so a row may be any amount late.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from starledger.functions import all_of
+from starledger.operators.ranking import first_per_key, top_per_group
 from starledger.sources.commits import BatchId
-from starledger.sources.tables import Table
+from starledger.sources.scratch import Workspace
+from starledger.sources.tables import BucketedTable, Table
 
 SIGN = "sign"
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_HASH = "key_hash"
+_BATCH = "batch_no"
 
 
-def winner_changes(
-    stream: DataFrame, keys: Sequence[str], merit: Column, tie_break: Column, retract: bool = True
-) -> DataFrame:
-    """The rows that beat all earlier ones of their key, by two integers of which the higher wins. A repeat does not.
+def best_per_key(stream: DataFrame, keys: Sequence[str], merit: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest `merit` columns. Spark reduces a hot key before the shuffle."""
+    others = (name for name in stream.columns if name not in (*keys, *merit))
+    return stream.groupBy(*keys).agg(F.max(F.struct(*merit, *others)).alias("best")).select(*keys, "best.*")
 
-    Without `retract`, beaten rows are not emitted again, and the state holds nothing but the two integers.
 
-    Only each key's best row of an Arrow batch is shuffled, so a hot key does not gather in one task.
+class WinnerLog:
+    """The winners of every micro-batch, at most one per key and batch. The last batch may be offered again.
+
+    A batch reads only the buckets of its own keys. Hashes narrow the search; the keys themselves tell rows apart.
     """
 
-    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranks = pa.table(batch).drop_columns("row").append_column("row", pa.array(range(len(batch)), pa.int64()))
-            ranked = ranks.sort_by([("merit", "descending"), ("tie_break", "descending")])
-            best = ranked.group_by(list(keys), use_threads=False).aggregate([("row", "first")])
-            yield batch.take(best["row_first"].combine_chunks())
-
-    def follow(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = max(tuple(row[-3:]) for chunk in chunks for row in chunk.to_numpy().tolist())
-        holder = state.getOption
-        if holder is None or best[:2] > holder[:2]:
-            state.update(best if retract else (*best[:2], None))
-            rows = [best[2], holder[2]] if holder and retract else [best[2]]
-            yield pd.DataFrame({"row": rows, "sign": [1, -1][: len(rows)]})
-
-    row = F.to_json(F.struct(*stream.columns), _EXACT_TIMES)
-    entries = stream.select(*keys, merit.alias("merit"), tie_break.alias("tie_break"), row.alias("row"))
-    changes = (
-        entries.mapInArrow(contenders, entries.schema)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            follow,
-            outputStructType="row string, sign long",
-            stateStructType="merit long, tie_break long, row string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    return changes.select(F.inline(F.array(F.from_json("row", stream.schema, _EXACT_TIMES))), SIGN)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 16):
+        self.keys = keys
+        self.table = BucketedTable(spark, root, f"{_HASH} bigint, {_BATCH} bigint", _HASH, buckets)
+
+    def changes(self, winners: DataFrame, batch: BatchId) -> DataFrame:
+        """Log a batch's winners. Return them with `sign` 1, and the rows that they replace with `sign` -1."""
+        with Workspace(self.table.spark) as work:
+            # A stateful batch runs without adaptive execution, so each of its tasks would write a file per bucket.
+            logged = self._record(work.keep(winners), batch)
+        replaced_in = F.lead(_BATCH).over(Window.partitionBy(_HASH, *self.keys).orderBy(_BATCH))
+        sign = F.when(F.col(_BATCH) == batch.number, 1).when(replaced_in == batch.number, -1)
+        return logged.select(*winners.columns, sign.alias(SIGN)).dropna(subset=[SIGN])
+
+    def new_firsts(self, winners: DataFrame, batch: BatchId, order: Sequence[str]) -> DataFrame:
+        """Log only the keys and `order` of a batch's winners. Return those that sort before all of earlier batches."""
+        logged = self._record(winners.select(*self.keys, *order), batch)
+        firsts = first_per_key(logged, [_HASH, *self.keys], [*order, _BATCH]).where(F.col(_BATCH) == batch.number)
+        return winners.join(firsts, all_of(winners[key].eqNullSafe(firsts[key]) for key in self.keys), "left_semi")
+
+    def compact(self) -> None:
+        """Keep each key's last two rows, which is all that `changes` needs even for a repeated batch."""
+        recent = top_per_group(self.table.read(), [_HASH, *self.keys], [F.desc(_BATCH)], 2, "_rank")
+        self.table.replace(recent.drop("_rank"))
+
+    def _record(self, winners: DataFrame, batch: BatchId) -> DataFrame:
+        """Store the winners once, and return them with all earlier rows of the same hashes."""
+        marks = {_HASH: F.xxhash64(*self.keys), _BATCH: F.lit(batch.number).cast("long")}
+        return self.table.matching(self.table.add(winners.withColumns(marks), batch))
 
 
 def add_to_totals(

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from starledger.plain_sql import plain_sql
 from starledger.sources.inputs import read_input
 from starledger.streaming import jobs
 from starledger.streaming.sources import forward_snapshot_folder, replay, watch_table
-from tests.builders import as_arrow, at, catalog, frame, page, read_rows, snapshot, snapshot_file, url
+from tests.builders import as_arrow, at, catalog, frame, page, read_rows, response, snapshot, snapshot_file, url
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_connection, values
 
 
@@ -160,6 +161,42 @@ def test_a_hot_repository_is_reduced_before_the_shuffle(spark, tmp_path):
     assert step.metrics().apply("shuffleRecordsWritten").value() == 2
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "row"),
+    [
+        (jobs.TrackMonthlyTotals, "repo_snapshots", snapshot),
+        (jobs.TrackLanguageSummary, "repo_snapshots", snapshot),
+        (jobs.LandResponses, "fetch_responses", response),
+    ],
+)
+def test_keys_neither_pass_through_python_nor_fill_the_heap(spark, tmp_path, kind, table, row):
+    query = kind(spark, f"{tmp_path}/job").start(Inbox(spark, tmp_path, table).deliver([row("a/a")]))
+    query.awaitTermination()
+    assert not re.search("Python|Pandas|Arrow", query._jsq.streamingQuery().lastExecution().executedPlan().toString())
+    assert all("rocksdbPutCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_compaction_keeps_what_a_stopped_batch_must_take_back(spark, tmp_path, stopped_at):
+    inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackMonthlyTotals(spark, f"{tmp_path}/job")
+    *earlier, last = (snapshot("a/a", f"2026-04-0{day}", 10**day, meta_full_name=None) for day in (1, 2, 3))
+    for row in earlier:
+        job.run(inbox.deliver([row]))
+    with stopped_at("totals"):
+        job.run(inbox.deliver([last]))
+    job.compact()
+    assert job.winners.table.read().count() == 2
+    assert rows_of(job.run(inbox.stream), "repo_count", "total_stars") == [(1, 1_000)]
+
+
+def test_only_a_response_earlier_than_all_before_is_landed(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "fetch_responses"), jobs.LandResponses(spark, f"{tmp_path}/job")
+    for hours in ([5, 6], [5, 7], [4, 4]):
+        job.run(inbox.deliver([response("a/a", f"2026-05-02T0{hour}:00", response_id=hour) for hour in hours]))
+    assert rows_of(job.landing.receipts(), "response_id") == [(4,), (5,)]
+    assert rows_of(job.result(), "response_id") == [(4,)]
+
+
 def test_compaction_changes_no_current_row(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "repo_snapshots"), jobs.TrackCurrentState(spark, f"{tmp_path}/job")
     for day in (1, 2):
